@@ -4,6 +4,8 @@
 and go wrong around a daylight-saving change, so these helpers stay clear of them.
 """
 
+from datetime import timedelta
+
 from hailhouse.domain import DAY_PERIODS, NIGHT, PEAK_HOURS
 
 
@@ -22,24 +24,36 @@ def at_hour(day: str, hour: str) -> str:
     return f"(CAST({day} AS TIMESTAMP_NTZ) + make_dt_interval(0, {hour}))"
 
 
+def period_start(moment: str, length: timedelta) -> str:
+    """The timestamp rounded down to a period that divides the day.
+
+    This is a tumbling window, which is plain integer arithmetic and so several times faster than
+    calendar functions. Spark allows one per select list, and drops rows where the timestamp is null.
+    """
+    return f"window({moment}, '{length.total_seconds():.0f} seconds').start"
+
+
 def hour_start(moment: str) -> str:
-    """The start of the hour that holds the timestamp."""
-    return at_hour(f"CAST({moment} AS DATE)", f"hour({moment})")
+    return period_start(moment, timedelta(hours=1))
 
 
 def is_weekend(day: str) -> str:
     return f"(weekday({day}) >= 5)"
 
 
+def hour_and_kind_of_day(moment: str) -> str:
+    """0 to 23 for the hours of weekdays, 24 to 47 for those of weekends."""
+    return f"(hour({moment}) + if({is_weekend(moment)}, 24, 0))"
+
+
 def period_of_day(hour: str) -> str:
-    cases = " ".join(
-        f"WHEN {hour} BETWEEN {first} AND {last} THEN '{name}'" for name, (first, last) in DAY_PERIODS.items()
-    )
-    return f"CASE {cases} ELSE '{NIGHT}' END"
+    named = {at: name for name, (first, last) in DAY_PERIODS.items() for at in range(first, last + 1)}
+    return f"array({', '.join(repr(named.get(at, NIGHT)) for at in range(24))})[{hour}]"
 
 
 def is_peak_hour(hour: str) -> str:
-    return "(" + " OR ".join(f"{hour} BETWEEN {first} AND {last}" for first, last in PEAK_HOURS) + ")"
+    hours = (str(at) for first, last in PEAK_HOURS for at in range(first, last + 1))
+    return f"({hour} IN ({', '.join(hours)}))"
 
 
 def seconds_between(start: str, end: str) -> str:

@@ -23,6 +23,13 @@ def to_units(value: str, places: int) -> str:
     )
 
 
+def fits_decimal(value: str, precision: int, places: int) -> str:
+    """Whether the double, rounded as by ``to_units``, fits ``DECIMAL(precision, places)``."""
+    half, whole_digits = Decimal("0.5"), precision - places
+    limit = 10**whole_digits - half.scaleb(-places) - half.scaleb(whole_digits - 15)
+    return f"(abs({value}) {'<=' if float(limit) < limit else '<'} {float(limit)!r}D)"
+
+
 def from_units(units: str, places: int, precision: int) -> str:
     """A whole number of ``10 ** -places`` as ``DECIMAL(precision, places)``."""
     unit = Decimal(1).scaleb(-places)

@@ -46,6 +46,11 @@ def without_nan(schema: Schema) -> list[str]:
     return [f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in schema.items()]
 
 
+def fingerprint(columns: Iterable[str]) -> str:
+    """A 64-bit hash of the columns. Spark's hash skips nulls, so they are marked to keep their place."""
+    return f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+
+
 def is_set(flag: str) -> str:
     """True for exactly 'Y'; false for any other text and for null."""
     return f"({flag} <=> 'Y')"

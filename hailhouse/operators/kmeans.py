@@ -7,55 +7,59 @@ leave a cluster empty. This one starts from a fixed rule and runs until no point
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Centre = list[float]
+# Centres by name. A seed takes any free number, a mean the lowest id among its points.
+Centres = dict[int, tuple[float, ...]]
 
 # Centres are rounded to this many places, which hides the order in which a mean was added up.
 _CENTRE_PLACES = 12
 
 
 def k_means(points: DataFrame, k: int) -> DataFrame:
-    """Add each point's ``cluster`` number and its Euclidean ``distance`` from that cluster's mean.
+    """Add each point's ``cluster``, which is its lowest id, and the Euclidean ``distance`` from its mean.
 
-    ``points`` has a unique ``id``, an array ``features`` and a positive ``confidence``, and is read
-    once per iteration. Confidence only guides the choice of starting centres, away from points that
-    differ by noise alone. There are ``k`` clusters unless there are fewer distinct points.
+    ``points`` has a unique whole ``id``, an array ``features`` and a positive ``confidence``, and is
+    read once per iteration. Confidence only guides the choice of starting centres, away from points
+    that differ by noise alone. There are ``k`` clusters unless there are fewer distinct points.
     """
-    centres: list[Centre] = []
-    seen = set()
-    while (state := tuple(map(tuple, centres))) not in seen:
-        seen.add(state)
+    centres: Centres = {}
+    seen = []
+    while centres not in seen:
+        seen.append(dict(centres))
         while len(centres) < k and (seed := _worst_served(points, centres)):
-            centres.append(seed)
+            centres[max(centres, default=0) + 1] = seed
         centres = _means(_assign(points, centres))
     return _assign(points, centres)
 
 
-def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
     if not centres:
-        return points.selectExpr("*", "0 AS cluster", "1D AS distance")
-    literals = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squares = "aggregate(zip_with(features, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x)"
-    nearest = f"array_min(transform(array({literals}), (centre, i) -> struct({squares} AS squares, i AS cluster)))"
+        return points.selectExpr("*", "0L AS cluster", "1D AS distance")
+    literals = ", ".join(
+        f"struct({name}L AS name, array({', '.join(f'{value!r}D' for value in centre)}) AS at)"
+        for name, centre in centres.items()
+    )
+    squares = "aggregate(zip_with(features, centre.at, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x)"
+    nearest = f"array_min(transform(array({literals}), centre -> struct({squares} AS squares, centre.name AS name)))"
     return points.selectExpr("*", f"{nearest} AS nearest").selectExpr(
-        *points.columns, "nearest.cluster", "sqrt(nearest.squares) AS distance"
+        *points.columns, "nearest.name AS cluster", "sqrt(nearest.squares) AS distance"
     )
 
 
-def _worst_served(points: DataFrame, centres: list[Centre]) -> Centre | None:
+def _worst_served(points: DataFrame, centres: Centres) -> tuple[float, ...] | None:
     """The point that most clearly lacks a centre; none if every point lies on one."""
     apart = _assign(points, centres).where(F.col("distance") > 10.0 ** (2 - _CENTRE_PLACES))
     worst = apart.orderBy(F.expr(f"round(confidence * distance * distance, {_CENTRE_PLACES})").desc(), "id").first()
-    return worst.features if worst else None
+    return tuple(worst.features) if worst else None
 
 
-def _means(assigned: DataFrame) -> list[Centre]:
-    """The mean of each cluster that has points; at most k rows are collected."""
+def _means(assigned: DataFrame) -> Centres:
+    """The mean of each cluster that has points. Only the centres are collected."""
     means = (
-        assigned.selectExpr("cluster", "posexplode(features) AS (axis, value)")
+        assigned.selectExpr("cluster", "id", "posexplode(features) AS (axis, value)")
         .groupBy("cluster", "axis")
-        .agg(F.round(F.avg("value"), _CENTRE_PLACES))
+        .agg(F.min("id"), F.round(F.avg("value"), _CENTRE_PLACES))
     )
-    centres: dict[int, Centre] = {}
-    for cluster, _, value in sorted(means.collect()):
-        centres.setdefault(cluster, []).append(value)
-    return list(centres.values())
+    centres: Centres = {}
+    for _, _, lowest_id, value in sorted(means.collect()):
+        centres[lowest_id] = (*centres.get(lowest_id, ()), value)
+    return centres

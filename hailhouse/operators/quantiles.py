@@ -1,78 +1,78 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here equal
-values are counted first and then sorted into narrow bands. The band totals show which few bands
-hold a wanted position, and only those are looked into, each on its own. No task sees more than
-one group's band totals or one band's distinct values.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here equal values
+are counted before the shuffle, each distinct value learns its position in the sorted group, and a
+quantile is then an ordinary aggregate::
+
+    counts = value_counts(trips, ["zone"], "fare")
+    with_positions(counts, ["zone"]).groupBy("zone").agg(continuous_quantile(0.9))
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailhouse.functions.values import any_of
-
-# Bands are about a thousandth of their value wide; 0 to ten million takes 16,500 of them.
-_BAND = "coalesce(floor(signum(value) * log1p(abs(CAST(value AS DOUBLE))) * 1024), 0)"
+# Bands are about 0.4% of their value wide; 0 to ten million takes some 4,000 of them.
+_BAND = "coalesce(floor(signum(value) * log1p(abs(CAST(value AS DOUBLE))) * 256), 0)"
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often (``n``) each ``value`` occurs in each group. Keys must not be null, values finite."""
+    """How often (``n``) each ``value`` occurs in each group. Values must be finite and not null."""
     return rows.groupBy(*keys, F.expr(value).alias("value")).agg(F.count("*").alias("n"))
 
 
-def discrete_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group of ``value_counts``, its ``value_count`` n and the value at position q * n, rounded up."""
-    positions = {}
-    for name, quantile in quantiles.items():
-        top, bottom = _fraction(quantile)
-        positions[name] = f"greatest(({top} * value_count + {bottom - 1}) div {bottom}, 1)"
-    return _values_at(counts, keys, positions)
+def with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each value's ``last_position`` in its sorted group, and the ``group_size``. Keys must not be null.
+
+    A group's values are split into narrow bands that are sorted on their own and then shifted by
+    the totals of the bands below, so no task sees more than one band or one group's band totals.
+    """
+    band = [*keys, "band"]
+    banded = counts.selectExpr("*", f"{_BAND} AS band").repartition(*band)
+    totals = banded.groupBy(*band).agg(F.sum("n").alias("n"))
+    shifts = _accumulate(totals, keys, "band").selectExpr(*band, "last_position - n AS below", "group_size")
+    shifted = _accumulate(banded, band, "value").drop("group_size").join(shifts, band)
+    return shifted.selectExpr(*counts.columns, "below + last_position AS last_position", "group_size")
+
+
+def with_positions_unsplit(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_positions`` in a single shuffle, for values from a bounded set such as whole seconds.
+
+    One task sorts all distinct values of a group, and that set bounds their number.
+    """
+    return _accumulate(counts, keys, "value")
+
 
+def discrete_quantile(quantile: float) -> Column:
+    """Of a group's n sorted values, the one at position ``quantile * n``, rounded up and counted from 1."""
+    top, bottom = _fraction(quantile)
+    return F.expr(_value_at(f"({top} * group_size + {bottom - 1}) div {bottom}"))
 
-def continuous_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
-    """Like ``discrete_quantiles``, but interpolated at position q * (n - 1), counted from 0."""
-    positions, results = {}, []
-    for name, quantile in quantiles.items():
-        top, bottom = _fraction(quantile)
-        below = f"({top} * (value_count - 1)) div {bottom} + 1"
-        positions[f"{name}_below"] = below
-        positions[f"{name}_above"] = f"least({below} + 1, value_count)"
-        weight = f"({top} * (value_count - 1)) % {bottom} / {bottom}"
-        results.append(f"{name}_below + ({name}_above - {name}_below) * ({weight}) AS {name}")
-    return _values_at(counts, keys, positions).selectExpr(*keys, "value_count", *results)
+
+def continuous_quantile(quantile: float) -> Column:
+    """A group's n sorted values, read at position ``quantile * (n - 1)`` from 0 and interpolated."""
+    top, bottom = _fraction(quantile)
+    position = f"({top} * (group_size - 1)) div {bottom} + 1"
+    below, above = _value_at(position), _value_at(f"least({position} + 1, group_size)")
+    weight = f"({top} * (sum(n) - 1)) % {bottom} / {bottom}"
+    return F.expr(f"{below} + ({above} - {below}) * ({weight})")
+
+
+def _accumulate(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns({"last_position": F.sum("n").over(so_far), "group_size": F.sum("n").over(whole)})
+
+
+def _value_at(position: str) -> str:
+    return f"min(value) FILTER (WHERE last_position >= {position})"
 
 
 def _fraction(quantile: float) -> tuple[int, int]:
     """The quantile as written, so that positions are worked out in whole numbers."""
     if not 0 <= quantile <= 1:
         raise ValueError(f"quantile {quantile} is not between 0 and 1")
-    return Fraction(quantile).limit_denominator(10**6).as_integer_ratio()
-
-
-def _values_at(counts: DataFrame, keys: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
-    """The values at positions that count from 1 and are expressions of ``value_count``."""
-    band = [*keys, "band"]
-    banded = counts.selectExpr("*", f"{_BAND} AS band").repartition(*band)
-    in_band = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        banded.join(_bands_holding(banded, keys, positions.values()), band)
-        .withColumn("last_position", F.col("before") + F.sum("n").over(in_band))
-        .groupBy(*keys, "value_count")
-        .agg(*(F.expr(f"min(value) FILTER (WHERE last_position >= {at}) AS {name}") for name, at in positions.items()))
-    )
-
-
-def _bands_holding(banded: DataFrame, keys: Sequence[str], positions: Iterable[str]) -> DataFrame:
-    in_group = Window.partitionBy(*keys).orderBy("band")
-    so_far = F.sum("size").over(in_group.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("size").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        banded.groupBy(*keys, "band")
-        .agg(F.sum("n").alias("size"))
-        .withColumns({"before": so_far - F.col("size"), "value_count": total})
-        .where(any_of(f"{at} BETWEEN before + 1 AND before + size" for at in positions))
-        .drop("size")
-    )
+    return Fraction(quantile).limit_denominator(10**4).as_integer_ratio()

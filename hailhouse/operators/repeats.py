@@ -1,0 +1,21 @@
+"""Finding the few repeated rows of a wide table without grouping all of it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hailhouse.functions.values import fingerprint
+from hailhouse.sources.scratch import materialize
+
+
+def split_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly unique in ``columns``, and the suspects, which include all repeated rows.
+
+    Only an eight-byte fingerprint per row is grouped. Two different rows with the same fingerprint
+    just become suspects, so grouping the suspects by the real columns gives exact results.
+    """
+    printed = F.expr(fingerprint(columns))
+    repeated = materialize(rows.groupBy(printed.alias("_print")).count().where("count > 1").select("_print"))
+    is_repeated = printed == F.col("_print")
+    return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")

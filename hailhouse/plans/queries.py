@@ -10,7 +10,7 @@ from hailhouse.sources import inputs
 from hailhouse.sources.scratch import materialize
 from hailhouse.sources.table import Table
 from hailhouse.warehouse import Warehouse, dimensions, measures
-from hailhouse.warehouse.queries import star_warehouse, zones
+from hailhouse.warehouse.scratch import star_warehouse, zones
 from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_TRIP
 
 

@@ -11,19 +11,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailhouse.domain import UNREALISTIC_MPH
 from hailhouse.functions.exact import from_units, rounded_ratio, to_units
 from hailhouse.sources import catalog
 from hailhouse.warehouse import dimensions, measures
-from hailhouse.warehouse.measures import total_of
+from hailhouse.warehouse.measures import IS_UNREALISTIC_SPEED, total_of
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_TRIP, STAR_TABLES
 
 NAMESPACE = FACT_TRIP.layer
 
-# Speed compared in whole numbers: miles / seconds * 3600 >= limit.
-IS_UNREALISTIC_SPEED = f"millimiles * 36 >= CAST(trip_time_seconds AS BIGINT) * {UNREALISTIC_MPH * 10}"
-
 _DAY = "full_date, day_name, is_weekend"
 _HOUR = "hour, time_label, period_of_day, is_peak_hour"
 _TRIPS_PER_DAY = "(SELECT date_id, count(*) AS total_trips FROM {trips} GROUP BY date_id)"

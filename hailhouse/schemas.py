@@ -36,8 +36,8 @@ TRIP: Schema = {
     "cbd_congestion_fee": "double",
 }
 
-# Columns that trip files of the older layout lack.
-ADDED_TRIP_COLUMNS = ("cbd_congestion_fee",)
+# Trip files from before the central district fee. Their column order differs, which doesn't matter.
+OLDER_TRIP: Schema = {name: kind for name, kind in TRIP.items() if name != "cbd_congestion_fee"}
 
 # The money columns in file order, and those among them that the rider pays.
 AMOUNTS = tuple(name for name, kind in TRIP.items() if kind == "double" and name != "trip_miles")

@@ -1,9 +1,13 @@
-"""The tables of an input folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The tables of an input folder, each a Parquet file or folder named ``<table>.parquet``.
+
+They are read with their declared schemas, so opening one costs no Spark job. The jobs that take a
+file from outside into the warehouse use ``parquet.read_checked`` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse import schemas
-from hailhouse.sources.parquet import read_declared, read_trip_file, stream_declared
+from hailhouse.sources.parquet import read_declared, stream_declared
 
 TRIPS = "trip_records"
 DELIVERIES = "trip_deliveries"
@@ -19,12 +23,12 @@ def path(data_dir: str, table: str) -> str:
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current monthly trip file."""
-    return read_trip_file(spark, path(data_dir, TRIPS))
+    return read_declared(spark, path(data_dir, TRIPS), schemas.TRIP)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """An earlier monthly file of the older layout."""
-    return read_trip_file(spark, path(data_dir, ARCHIVE), older_layout=True)
+    return read_declared(spark, path(data_dir, ARCHIVE), schemas.OLDER_TRIP)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

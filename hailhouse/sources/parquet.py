@@ -1,7 +1,6 @@
-"""Parquet input, read with a declared schema that is first checked against the file's own."""
+"""Parquet input, read with a declared schema."""
 
 import posixpath
-from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +27,19 @@ def read_as_found(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def read_declared(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
-    """The declared columns, matched by name in any case and order. Absent ``optional`` ones are null.
+def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The declared columns, matched by name in any case and order."""
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
+def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """``read_declared``, after a check of the file's own columns.
 
     Left alone, Spark would fill a missing column with nulls and report a wrong type only from
-    inside a task, so both are checked up front.
+    inside a task.
     """
     found = {name.lower(): kind for name, kind in read_as_found(spark, path).dtypes}
-    faults = [f"column {name} is missing" for name in schema if name not in found and name not in optional]
+    faults = [f"column {name} is missing" for name in schema if name not in found]
     faults += [
         f"column {name} is {found[name]}, expected {kind}"
         for name, kind in schema.items()
@@ -43,12 +47,13 @@ def read_declared(spark: SparkSession, path: str, schema: Schema, optional: Coll
     ]
     if faults:
         raise InputError(f"{path}: {'; '.join(faults)}")
-    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+    return read_declared(spark, path, schema)
 
 
-def read_trip_file(spark: SparkSession, path: str, older_layout: bool = False) -> DataFrame:
-    """A trip file in the current 25-column layout; an older file gets nulls for what it lacks."""
-    return read_declared(spark, path, schemas.TRIP, schemas.ADDED_TRIP_COLUMNS if older_layout else ())
+def read_trip_file(spark: SparkSession, path: str, layout: Schema = schemas.TRIP) -> DataFrame:
+    """A checked trip file in the current 25 columns; one of an older layout gets nulls for what it lacks."""
+    columns = (name if name in layout else f"CAST(NULL AS {kind}) AS {name}" for name, kind in schemas.TRIP.items())
+    return read_checked(spark, path, layout).selectExpr(*columns)
 
 
 def stream_declared(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ Check = Callable[[DataFrame], None]
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The column that names a table's sub-folders, and how it follows from a row."""
+    """The column that names a table's sub-folders, and how it follows from a row that lacks it."""
 
     column: str
     kind: str
@@ -101,9 +101,11 @@ class Table:
         """The partitions that hold rows."""
         return {_partition(folder) for folder in self.version().folders}
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that the rows belong in."""
-        return [row[0] for row in rows.selectExpr(self.spec.partitioning.expression).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The existing partitions that any of the rows belong in."""
+        existing = self.partitions()
+        wanted = rows.selectExpr(self.spec.partitioning.expression).distinct()
+        return existing and existing.intersection(str(value) for (value,) in wanted.collect())
 
     def replace(self, rows: DataFrame, notes: dict | None = None, check: Check | None = None) -> None:
         """Replace all rows and all notes."""
@@ -152,13 +154,13 @@ class Table:
         catalog.refresh(self)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        rows = conform(rows, self.spec.columns)
         partitioning = self.spec.partitioning
         if partitioning is None:
-            rows.write.parquet(f"{self.data_path}/{folder}")
+            conform(rows, self.spec.columns).write.parquet(f"{self.data_path}/{folder}")
             return [folder]
-        if partitioning.column not in self.spec.columns:
+        if partitioning.column not in rows.columns:
             rows = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}")
+        rows = conform(rows, {**self.spec.columns, partitioning.column: partitioning.kind})
         if self.spec.sort_by:
             # Unlike repartition, rebalance splits a partition that is too large for one task.
             rows = rows.hint("rebalance", partitioning.column)

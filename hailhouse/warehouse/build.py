@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from hailhouse import schemas
 from hailhouse.plans.views import publish_views
 from hailhouse.sources import catalog, zone_csv
-from hailhouse.sources.parquet import read_declared
+from hailhouse.sources.parquet import read_checked
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import load_zone_file, store_dimension, zone_dimension
 from hailhouse.warehouse.modeled import build_modeled, extend_modeled
@@ -28,7 +28,7 @@ def load_zones(warehouse: Warehouse, path: str) -> None:
     if path.lower().endswith(".csv"):
         load_zone_file(warehouse, zone_csv.read_lines(warehouse.spark, path))
     else:
-        store_dimension(warehouse, DIM_ZONE, zone_dimension(read_declared(warehouse.spark, path, schemas.ZONE_LIST)))
+        store_dimension(warehouse, DIM_ZONE, zone_dimension(read_checked(warehouse.spark, path, schemas.ZONE_LIST)))
 
 
 def build_warehouse(warehouse: Warehouse, trips_path: str, zones_path: str) -> DataFrame:

@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hailhouse.functions.clock import centiminutes_between, date_id
+from hailhouse.domain import MAX_WAIT_SECONDS, UNREALISTIC_MPH
+from hailhouse.functions.clock import centiminutes_between, date_id, seconds_between
 from hailhouse.functions.exact import from_units, to_units
 from hailhouse.functions.values import is_airport, or_zero
 from hailhouse.schemas import AMOUNTS, FLAGS, RIDER_CHARGES
@@ -35,6 +36,9 @@ FACT_KEYS = (
     f"{is_airport('pu_location_id')} OR {is_airport('do_location_id')} AS is_airport_trip",
 )
 
+# Speed compared in whole numbers: miles / seconds * 3600 >= limit.
+IS_UNREALISTIC_SPEED = f"millimiles * 36 >= CAST(trip_time_seconds AS BIGINT) * {UNREALISTIC_MPH * 10}"
+
 
 def with_measures(trips: DataFrame) -> DataFrame:
     """Clean trips with whole-number measures and boolean flags in place of the raw columns.
@@ -69,6 +73,14 @@ def fact_trips(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     return with_measures(rules.in_listed_zones(licensed, dim_zone)).selectExpr("*", *FACT_KEYS)
 
 
+def with_wait(trips: DataFrame) -> DataFrame:
+    """The raw trips that have a believable wait, with its unrounded ``wait_seconds``."""
+    # Behind a generator the costly subtraction runs once; Spark would copy it into the filter otherwise.
+    wait = f"explode(array({seconds_between('request_datetime', 'pickup_datetime')})) AS wait_seconds"
+    in_order = trips.where("request_datetime <= pickup_datetime")
+    return in_order.selectExpr("*", wait).where(f"wait_seconds <= {MAX_WAIT_SECONDS}")
+
+
 def as_decimals(trips: DataFrame) -> DataFrame:
     """Add the decimal columns to trips that have their whole-number twins."""
     decimals = (f"{from_units(*measure)} AS {name}" for name, measure in MEASURES.items())

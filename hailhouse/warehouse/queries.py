@@ -9,25 +9,13 @@ from hailhouse.warehouse import build, current_trips, dimensions, modeled, rules
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import store_dimension
 from hailhouse.warehouse.run_log import RunLog
+from hailhouse.warehouse.scratch import star_warehouse, zones
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import DIM_DATE, DIM_PROVIDER, DIM_TIME, DIM_ZONE, FACT_TRIP, TRIP_CLEAN, TRIP_RAW
 
 MONTHLY_DATASET = "trips_2026-01.parquet"
 
 
-def zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The input folder's zone list as a zone dimension, without storing it."""
-    return dimensions.zone_dimension(inputs.zone_list(spark, data_dir))
-
-
-def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse with the modeled table and the star schema of the input folder."""
-    warehouse = Warehouse.temporary(spark)
-    modeled.build_modeled(warehouse, rules.staged_trips(inputs.trips(spark, data_dir)))
-    star.build_star(warehouse, inputs.zone_list(spark, data_dir))
-    return warehouse
-
-
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every layer and the views, and report each table's row count."""
     paths = inputs.path(data_dir, inputs.TRIPS), inputs.path(data_dir, inputs.ZONE_LIST)
@@ -73,7 +61,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after loading a file of the older layout beside the current one."""
     warehouse = Warehouse.temporary(spark)
-    staging.ingest_file(warehouse, inputs.path(data_dir, inputs.ARCHIVE), inputs.ARCHIVE, older_layout=True)
+    staging.ingest_file(warehouse, inputs.path(data_dir, inputs.ARCHIVE), inputs.ARCHIVE, layout=schemas.OLDER_TRIP)
     staging.ingest_file(warehouse, inputs.path(data_dir, inputs.TRIPS), inputs.TRIPS)
     return warehouse[TRIP_RAW].read().selectExpr("dataset AS source_table", *schemas.TRIP)
 

@@ -59,14 +59,16 @@ def passes(rules: Sequence[Rule]) -> str:
     return all_of(rule.holds for rule in rules)
 
 
-def first_broken(rules: Sequence[Rule]) -> str:
-    """The name of the first broken rule; null if all hold."""
-    return f"coalesce({_broken(rules)})"
+def passed_in_a_row() -> str:
+    """How many of all the rules hold before the first broken one, which is that rule's index."""
+    cases = " ".join(f"WHEN ({rule.holds}) IS NOT TRUE THEN {index}" for index, rule in enumerate(ALL_RULES))
+    return f"CASE {cases} ELSE {len(ALL_RULES)} END"
 
 
 def broken_rows(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The trips that break any of the rules, with the names of all those in ``reasons``."""
-    return trips.where(f"({passes(rules)}) IS NOT TRUE").selectExpr("*", f"concat_ws(',', {_broken(rules)}) AS reasons")
+    broken = ", ".join(f"if({rule.holds}, NULL, '{rule.name}')" for rule in rules)
+    return trips.where(f"({passes(rules)}) IS NOT TRUE").selectExpr("*", f"concat_ws(',', {broken}) AS reasons")
 
 
 def staged_trips(trips: DataFrame) -> DataFrame:
@@ -94,7 +96,3 @@ def with_zone_check(trips: DataFrame, dim_zone: DataFrame, locations: Sequence[s
         checked = checked.join(zones, F.expr(f"{column} = _{column}"), "left")
     listed = all_of(f"{column} <=> _{column}" for column in locations)
     return checked.selectExpr(*trips.columns, f"{listed} AS zones_listed")
-
-
-def _broken(rules: Sequence[Rule]) -> str:
-    return ", ".join(f"if({rule.holds}, NULL, '{rule.name}')" for rule in rules)

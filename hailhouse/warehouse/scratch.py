@@ -1,0 +1,20 @@
+"""Parts of a warehouse made on the spot from an input folder, for queries that have no stored one."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hailhouse.sources import inputs
+from hailhouse.warehouse import dimensions, modeled, rules, star
+from hailhouse.warehouse.store import Warehouse
+
+
+def zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input folder's zone list as a zone dimension, without storing it."""
+    return dimensions.zone_dimension(inputs.zone_list(spark, data_dir))
+
+
+def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse with the modeled table and the star schema of the input folder."""
+    warehouse = Warehouse.temporary(spark)
+    modeled.build_modeled(warehouse, rules.staged_trips(inputs.trips(spark, data_dir)))
+    star.build_star(warehouse, inputs.zone_list(spark, data_dir))
+    return warehouse

@@ -28,7 +28,12 @@ def staging_rows(delivered: DataFrame) -> DataFrame:
 
 
 def ingest_file(
-    warehouse: Warehouse, path: str, dataset: str | None = None, *, replace: bool = False, older_layout: bool = False
+    warehouse: Warehouse,
+    path: str,
+    dataset: str | None = None,
+    *,
+    replace: bool = False,
+    layout: schemas.Schema = schemas.TRIP,
 ) -> LoadCounts:
     """Load one trip file into staging as a logged run. Rows are counted while they are written.
 
@@ -38,7 +43,7 @@ def ingest_file(
     run = Run(dataset or posixpath.basename(path.rstrip("/")))
     with RunLog(warehouse).running([run]):
         counters = Observation()
-        trips = read_trip_file(warehouse.spark, path, older_layout).observe(counters, *load_counters())
+        trips = read_trip_file(warehouse.spark, path, layout).observe(counters, *load_counters())
         origin = {"dataset": F.lit(run.dataset), "delivery_id": F.lit(None), "delivered_at": F.lit(None)}
         earlier = literal_rows(warehouse.spark, [(None, run.dataset, None)], schemas.DELIVERY).selectExpr(LOAD_KEY)
         warehouse[TRIP_RAW].replace_partitions(
