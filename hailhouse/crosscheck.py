@@ -16,4 +16,9 @@ _LAYERS = Path(__file__).parent / "warehouse" / "duckdb" / "trip_layers.sql"
 def duckdb_sql(query: Callable) -> str | None:
     """The complete statement for a query function; none if SQL can't state its result."""
     path = Path(inspect.getfile(query)).parent / "duckdb" / f"{query.__name__}.sql"
-    return f"{_LAYERS.read_text()}SELECT * FROM (\n{path.read_text()})" if path.exists() else None
+    return over_layers(path.read_text()) if path.exists() else None
+
+
+def over_layers(statement: str) -> str:
+    """The statement with the shared definitions in front of it."""
+    return f"{_LAYERS.read_text()}SELECT * FROM (\n{statement})"

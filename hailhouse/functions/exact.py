@@ -1,8 +1,8 @@
 """Exact money and distance arithmetic.
 
 Source amounts are doubles. Each is rounded once, to a whole number of its smallest unit (cents,
-thousandths of a mile). Whole numbers add up exactly in any order, and Spark sums them about five
-times faster than decimals, so they only become decimals when they are stored or shown.
+thousandths of a mile). Whole numbers add up exactly in any order, and Spark sums them faster than
+decimals, so they only become decimals when they are stored or shown.
 """
 
 from decimal import Decimal
@@ -32,8 +32,16 @@ def fits_decimal(value: str, precision: int, places: int) -> str:
 
 def from_units(units: str, places: int, precision: int) -> str:
     """A whole number of ``10 ** -places`` as ``DECIMAL(precision, places)``."""
-    unit = Decimal(1).scaleb(-places)
-    return f"CAST(CAST({units} AS DECIMAL({precision}, 0)) * {unit:f} AS DECIMAL({precision}, {places}))"
+    unit = f"{Decimal(1).scaleb(-places):f}"
+    if precision - places <= 12:
+        # A decimal product allocates a BigDecimal per value; an interval is scaled as a plain long.
+        return f"CAST(INTERVAL '{unit}' SECOND * ({units}) AS DECIMAL({precision}, {places}))"
+    return f"CAST(CAST({units} AS DECIMAL({precision}, 0)) * {unit} AS DECIMAL({precision}, {places}))"
+
+
+def decimal_to_units(value: str, places: int) -> str:
+    """The reverse of ``from_units``, for decimals of up to 15 digits, which a double holds closely enough."""
+    return f"floor({value} * {10**places}D + 0.5D)"
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int, precision: int) -> str:

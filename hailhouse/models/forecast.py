@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import at_hour
-from hailhouse.models.supervised import record_metrics
+from hailhouse.models.registry import record_metrics
 from hailhouse.reports.demand import hourly_pickups
 from hailhouse.sources.scratch import materialize
 from hailhouse.sources.table import TableSpec
@@ -83,7 +83,7 @@ def store_forecast(warehouse: Warehouse, trips: DataFrame, dim_zone: DataFrame,
         "sum(pow(forecast_trips - actual_trips, 2)) AS squared_error",
         "sum(pow(week_before_trips - actual_trips, 2)) AS baseline_error",
     )
-    record_metrics(warehouse, DEMAND_FORECAST.name, errors.first().asDict(), table.path)
+    record_metrics(warehouse, DEMAND_FORECAST.name, errors.first().asDict())
     return table.read()
 
 

@@ -8,7 +8,7 @@ from hailhouse.models import anomalies, clusters, forecast, rate_card, specs
 from hailhouse.models.supervised import train_and_score
 from hailhouse.sources import inputs
 from hailhouse.warehouse import Warehouse
-from hailhouse.warehouse.scratch import zones
+from hailhouse.warehouse.adhoc import zones
 
 # Models learn from the trips before this day and are judged on the rest of the month.
 LAST_WEEK = date(2026, 1, 25)

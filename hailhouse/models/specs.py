@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hailhouse.domain import PROVIDER_NAMES
 from hailhouse.functions.clock import hour_and_kind_of_day
 from hailhouse.functions.values import all_of, is_airport, is_finite, is_positive, is_set, or_zero
-from hailhouse.models.supervised import ModelSpec
+from hailhouse.models.linear import ModelSpec
 
 # Trips beyond these limits are taken for faults, and are neither learned from nor scored.
 MAX_MILES, MAX_SECONDS, MAX_FARE = 200, 21_600, 2_000

@@ -1,141 +1,45 @@
-"""Training, storing and evaluating a linear MLlib model of trips.
-
-Trips are first folded into weighted cells of nearly equal features. That is the only pass over the
-training rows: the solver's own passes read the cells, whose number the features bound.
-"""
+"""The jobs that train a model of trips and apply a stored one."""
 
 import logging
-import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from hailhouse.models import linear, registry
 from hailhouse.models.evaluation import absolute_errors, ranking_quality
-from hailhouse.sources.frames import literal_rows
-from hailhouse.sources.scratch import materialize
+from hailhouse.models.linear import ModelSpec, Weights
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# One row per training run and metric. The table's notes name each model's newest folder.
-MODEL_METRICS = TableSpec(
-    "analytics",
-    "model_metrics",
-    {"model": "string", "path": "string", "trained_at": "timestamp_ntz", "metric": "string", "value": "double"},
-    appendable=True,
-)
-
-# Numeric features are logarithms, so a cell spans about 10% of the underlying value.
-_CELL_WIDTH = 0.1
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """What a model learns, from which trips and features. All expressions are Spark SQL.
-
-    ``categories`` are small codes from 0 and ``numbers`` are finite; neither may be null. With
-    ``bounds`` the ``target`` column is a positive quantity, fitted as a logarithm and predicted
-    within them. Without, it is a boolean whose probability is predicted. ``penalty`` is the weight,
-    in trips, of the belief that a feature has no effect.
-    """
-
-    name: str
-    usable: str
-    target: str
-    prediction: str
-    categories: Mapping[str, str]
-    numbers: Mapping[str, str]
-    shown: tuple[str, ...]
-    bounds: tuple[float, float] | None = None
-    penalty: float = 5.0
-
-
-def train(spec: ModelSpec, trips: DataFrame) -> PipelineModel | None:
-    """Fit the model to usable trips; none without any."""
-    cell = [*spec.categories, *(F.floor(F.col(name) / _CELL_WIDTH) for name in spec.numbers)]
-    if spec.bounds:
-        label = F.ln(spec.target)
-    else:
-        cell, label = [*cell, spec.target], F.col(spec.target).cast("double")
-    means = (F.avg(name).alias(name) for name in spec.numbers)
-    cells = _with_features(spec, trips).groupBy(*cell)
-    cells = cells.agg(*means, F.avg(label).alias("label"), F.count("*").alias("weight"))
-    cells = materialize(cells.select(*spec.categories, *spec.numbers, "label", "weight"))
-    trip_count = cells.agg(F.sum("weight")).first()[0]
-    if not trip_count:
-        return None
-
-    encoded = [f"{name}_encoded" for name in spec.categories]
-    settings = {"weightCol": "weight", "regParam": spec.penalty / trip_count, "standardization": False}
-    # A touch of L1 selects the solver that copes with codes that never occur.
-    estimator = LinearRegression(elasticNetParam=0.001, **settings) if spec.bounds else LogisticRegression(**settings)
-    stages = [
-        OneHotEncoder(inputCols=list(spec.categories), outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*spec.numbers, *encoded], outputCol="features"),
-        estimator,
-    ]
-    return Pipeline(stages=stages).fit(cells)
-
-
-def predict(spec: ModelSpec, model: PipelineModel | None, trips: DataFrame) -> DataFrame:
-    """Add the prediction to usable trips; null without a model. Unseen codes have no effect."""
-    if model is None:
-        return trips.withColumn(spec.prediction, F.lit(None).cast("double"))
-    if spec.bounds:
-        lowest, highest = map(F.lit, spec.bounds)
-        predicted = F.greatest(lowest, F.least(highest, F.exp("prediction")))
-    else:
-        predicted = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(spec, trips)).select(*trips.columns, predicted.alias(spec.prediction))
-
 
 def train_and_score(warehouse: Warehouse, spec: ModelSpec, trips: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the trips before ``cutoff`` and return the later ones scored.
+    """Learn from the usable trips before ``cutoff`` and return the later ones scored.
 
     The model, the scored trips and how well it did on them are all stored in the warehouse.
     """
-    usable = trips.where(spec.usable)
-    earlier = usable.where(f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
-    later = usable.where(f"pickup_datetime >= TIMESTAMP_NTZ '{cutoff}'")
-    model = train(spec, earlier)
-    scored = predict(spec, model, later).selectExpr(*spec.shown, spec.prediction)
-    if model is None:
+    earlier = trips.where(spec.usable).where(f"pickup_datetime < TIMESTAMP_NTZ '{cutoff}'")
+    weights = linear.train(spec, earlier)
+    scored = _scored(spec, weights, trips.where(f"pickup_datetime >= TIMESTAMP_NTZ '{cutoff}'"))
+    if weights is None:
         log.warning("%s: there are no usable trips before %s", spec.name, cutoff)
         return scored
 
     scores = warehouse[TableSpec("analytics", f"{spec.name}_scores", dict(scored.dtypes))]
-    path = f"{warehouse.folder('models', spec.name)}/{uuid.uuid4().hex}"
-    warehouse.run_together(lambda: model.save(path), lambda: scores.replace(scored))
+    warehouse.run_together(
+        lambda: scores.replace(scored), lambda: registry.store_weights(warehouse, spec.name, weights)
+    )
     outcome = scores.read(), spec.target, spec.prediction
     metrics = absolute_errors(*outcome, earlier) if spec.bounds else ranking_quality(*outcome)
-    record_metrics(warehouse, spec.name, metrics, path)
+    registry.record_metrics(warehouse, spec.name, metrics)
     return scores.read()
 
 
-def record_metrics(warehouse: Warehouse, name: str, metrics: Mapping[str, float | None], path: str) -> None:
-    """Log and store how well the model kept at ``path`` did, and mark it as the newest of its name."""
-    log.info("%s: %s", name, metrics)
-    now = datetime.now()
-    rows = [(name, path, now, metric, value) for metric, value in metrics.items()]
-    warehouse[MODEL_METRICS].append(literal_rows(warehouse.spark, rows, MODEL_METRICS.columns).coalesce(1), {name: path})
-
-
-def load_model(warehouse: Warehouse, spec: ModelSpec) -> PipelineModel:
-    """The newest stored model, for ``predict``."""
-    path = warehouse[MODEL_METRICS].version().notes.get(spec.name)
-    if path is None:
-        raise ValueError(f"the warehouse has no {spec.name} yet")
-    return PipelineModel.load(path)
+def score(warehouse: Warehouse, spec: ModelSpec, trips: DataFrame) -> DataFrame:
+    """The usable trips of a batch or a stream, scored by the stored model."""
+    return _scored(spec, registry.load_weights(warehouse, spec.name), trips)
 
 
-def _with_features(spec: ModelSpec, trips: DataFrame) -> DataFrame:
-    return trips.withColumns({name: F.expr(text) for name, text in {**spec.categories, **spec.numbers}.items()})
+def _scored(spec: ModelSpec, weights: Weights | None, trips: DataFrame) -> DataFrame:
+    return trips.where(spec.usable).select(*spec.shown, linear.prediction(spec, weights).alias(spec.prediction))

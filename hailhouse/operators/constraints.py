@@ -5,8 +5,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hailhouse.functions.values import any_of
+from hailhouse.operators.numbering import id_blocks
 
 
 class ConstraintError(ValueError):
@@ -21,13 +23,14 @@ def violations(
 ) -> DataFrame:
     """One row per ``constraint`` and ``column_name``, with the number of rows that break it.
 
-    ``foreign_keys`` maps a column to a one-column frame of its allowed values, and null is never
-    among them.
+    Of several rows with the same unique columns, all but one count. ``foreign_keys`` maps a
+    whole-number column to a one-column frame of its allowed values, and null is never among them.
     """
     parts = [_repeats(rows, columns) for columns in unique]
-    parts += [_orphans(rows, column, parent) for column, parent in (foreign_keys or {}).items()]
     if required:
         parts.append(_nulls(rows, required))
+    if foreign_keys:
+        parts.append(_unresolved(rows, foreign_keys))
     return reduce(DataFrame.union, parts).toDF("constraint", "column_name", "violations")
 
 
@@ -38,18 +41,36 @@ def enforce(found: DataFrame, table_name: str) -> None:
         raise ConstraintError(f"{table_name} would break {'; '.join(sorted(broken))}")
 
 
-def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    repeated = rows.groupBy(*columns).count().where("count > 1")
-    return repeated.selectExpr("'unique'", f"'{', '.join(columns)}'", "coalesce(sum(count), 0)")
+def enforce_ids(rows: DataFrame, column: str, ids: range) -> None:
+    """Raise unless the column holds each of the ids exactly once, and nothing else."""
+    blocks = id_blocks(rows, column, F.col(column).between(ids.start, ids.stop - 1).alias("expected"))
+    row_count, found = blocks.selectExpr("sum(row_count)", "sum(if(expected, distinct_ids, 0))").fillna(0).first()
+    if not row_count == found == len(ids):
+        raise ConstraintError(f"{row_count} rows hold {found} of the {len(ids)} expected values of {column}")
 
 
-def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    orphans = rows.groupBy(column).count().join(parent.toDF(column), column, "left_anti")
-    return orphans.selectExpr("'foreign_key'", f"'{column}'", "coalesce(sum(count), 0)")
+def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if len(columns) == 1 and isinstance(rows.schema[columns[0]].dataType, IntegralType):
+        groups = id_blocks(rows, *columns).selectExpr("row_count - greatest(distinct_ids, 1) AS surplus")
+    else:
+        groups = rows.groupBy(*columns).count().selectExpr("count - 1 AS surplus")
+    return groups.selectExpr("'unique'", f"'{', '.join(columns)}'", "coalesce(sum(surplus), 0)")
 
 
 def _nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The filter reaches the Parquet reader, which skips every row group that has no nulls.
     incomplete = rows.where(any_of(f"{column} IS NULL" for column in columns))
     counts = ", ".join(f"'not_null', '{column}', count_if({column} IS NULL)" for column in columns)
-    return incomplete.select(F.expr(f"stack({len(columns)}, {counts})"))
+    return incomplete.selectExpr(f"stack({len(columns)}, {counts})")
+
+
+def _unresolved(rows: DataFrame, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """All foreign keys in one pass. Values are counted first, so the join sees each of them once."""
+    used = rows.selectExpr(f"posexplode(array({', '.join(foreign_keys)})) AS (key, value)").groupBy("key", "value")
+    parents = (parent.selectExpr(str(key), "*") for key, parent in enumerate(foreign_keys.values()))
+    unresolved = used.count().join(reduce(DataFrame.union, parents).toDF("key", "value"), ["key", "value"], "left_anti")
+    counts = ", ".join(
+        f"'foreign_key', '{column}', coalesce(sum(count) FILTER (WHERE key = {key}), 0)"
+        for key, column in enumerate(foreign_keys)
+    )
+    return unresolved.selectExpr(f"stack({len(foreign_keys)}, {counts})")

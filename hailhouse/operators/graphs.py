@@ -4,10 +4,13 @@ Each pass chains several steps in one Spark job and stores its result, which cut
 lets the planner broadcast whichever side turns out to be small.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.sources.scratch import materialize
+from hailhouse.sources.scratch import materialize, materialize_with_totals
+
+# Up to this many edges, some 30 MB, are broadcast. Beyond it every step of a walk is a shuffle join.
+MAX_BROADCAST_EDGES = 1_000_000
 
 _WALK_STEPS_PER_PASS = 10
 _LEGS_PER_PASS = 4
@@ -24,7 +27,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     moves = edges.join(outflow, "source").selectExpr("source AS node", "target", "weight / outflow AS chance")
     # An edge of chance 0 to itself keeps a node without arrivals in the result of every step.
-    moves = materialize(moves.union(nodes.selectExpr("node", "node", "0D")))
+    moves, size = materialize_with_totals(moves.union(nodes.selectExpr("node", "node", "0D")), edges="count(*)")
+    is_small = size["edges"] <= MAX_BROADCAST_EDGES
 
     scores = nodes.join(outflow.withColumnRenamed("source", "node"), "node", "left")
     scores, totals = _stored_scores(scores.selectExpr("node", "outflow IS NULL AS stuck", "1D AS score", "0D AS old"))
@@ -32,23 +36,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         # What arrives by jumps is held fixed within a pass. That affects the sum of the scores
         # that the steps tend to, but not their proportions.
         jumps = ((1 - damping) * totals["mass"] + damping * totals["stuck_mass"]) / totals["nodes"]
-        walked = scores
+        # With broadcast moves and the scores in one partition, a whole pass is a single stage.
+        walked, ways = (scores.coalesce(1), F.broadcast(moves)) if is_small else (scores, moves)
         for _ in range(_WALK_STEPS_PER_PASS):
-            arrivals = walked.join(moves, "node").groupBy(F.col("target").alias("node"))
+            arrivals = walked.join(ways, "node").groupBy(F.expr("target AS node"))
             walked = arrivals.agg(F.expr(f"{damping}D * sum(score * chance) + {jumps!r}D AS score"))
         scores, totals = _stored_scores(scores.selectExpr("node", "stuck", "score AS old").join(walked, "node"))
     return scores.select("node", (F.col("score") / F.lit(totals["mass"])).alias("score"))
 
 
 def _stored_scores(scores: DataFrame) -> tuple[DataFrame, dict]:
-    totals = Observation()
-    measures = (
-        "count(*) AS nodes",
-        "sum(score) AS mass",
-        "sum(if(stuck, score, 0D)) AS stuck_mass",
-        "sum(abs(score - old)) AS change",
+    return materialize_with_totals(
+        scores,
+        nodes="count(*)",
+        mass="sum(score)",
+        stuck_mass="sum(if(stuck, score, 0D))",
+        change="sum(abs(score - old))",
     )
-    return materialize(scores.observe(totals, *map(F.expr, measures))), totals.get
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -76,9 +80,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.min("cost").alias("cost"), F.expr("NOT min(cost) <=> min(known) AS fresh"))
         )
-        progress = Observation()
-        best = materialize(merged.observe(progress, F.expr("count_if(fresh) AS improved")))
-        improved = progress.get["improved"]
+        best, totals = materialize_with_totals(merged, improved="count_if(fresh)")
+        improved = totals["improved"]
     return best.where("source != target").selectExpr(
         "source", "target", f"cost div {base} AS length", f"CAST(cost % {base} AS INT) AS hops"
     )

@@ -7,28 +7,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.sources.frames import literal_rows
-from hailhouse.sources.scratch import materialize
+from hailhouse.sources.scratch import checkpoint
 
 
-def number_rows(rows: DataFrame, column: str, order_by: Sequence[Column] = (), first: int = 1) -> DataFrame:
-    """Add ``column``, which counts up from ``first`` in the given order, or in any order without one.
+def number_rows(rows: DataFrame, column: str, first: int = 1) -> tuple[DataFrame, range]:
+    """Add ``column``, which counts up from ``first`` in no particular order; also return the numbers used.
 
-    Each task numbers its own rows, and then every number is shifted by the rows of the tasks
-    before. The local numbers are stored in between, so a task that is run again after an executor
-    was lost can't hand out different ones.
+    One pass counts the rows of each partition. In the next, each task numbers its own rows after
+    those of the tasks before, so nothing is shuffled. Both passes must see the same partitions:
+    pass a checkpoint, or else verify the stored result with ``constraints.enforce_ids``.
     """
-    columns = rows.columns
-    if order_by:
-        # The last range key lets a great many equal rows spread over neighbouring tasks.
-        rows = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order_by, F.col("_source"))
-        rows = rows.sortWithinPartitions(*order_by)
-    placed = materialize(
-        rows.selectExpr(*columns, "spark_partition_id() AS _task", "monotonically_increasing_id() AS _position")
-    )
+    placed = rows.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _position")
 
     # One row per task, so both the collect and the broadcast are bounded by the size of the job.
     tasks = sorted(placed.groupBy("_task").agg(F.min("_position"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in tasks), initial=first)
-    shifts = [(task, start - lowest) for (task, lowest, _), start in zip(tasks, starts)]
-    shifts = literal_rows(rows.sparkSession, shifts, {"_task": "int", "_shift": "bigint"})
-    return placed.join(F.broadcast(shifts), "_task").selectExpr(f"_position + _shift AS {column}", *columns)
+    starts = list(accumulate((size for _, _, size in tasks), initial=first))
+    shifts = literal_rows(
+        rows.sparkSession,
+        [(task, start - lowest) for (task, lowest, _), start in zip(tasks, starts)],
+        {"_task": "int", "_shift": "bigint"},
+    )
+    numbered = placed.join(F.broadcast(shifts), "_task").selectExpr(f"_position + _shift AS {column}", *rows.columns)
+    return numbered, range(first, starts[-1])
+
+
+def number_in_order(rows: DataFrame, column: str, order_by: Sequence[Column | str], first: int = 1) -> DataFrame:
+    """Add ``column``, which counts up from ``first`` in the given order.
+
+    The sorted ranges are checkpointed, so a task that runs again after an executor was lost can't
+    hand out different numbers.
+    """
+    # The last range key lets a great many equal rows spread over neighbouring tasks.
+    ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order_by, "_source")
+    numbered, _ = number_rows(checkpoint(ranges.drop("_source").sortWithinPartitions(*order_by)), column, first)
+    return numbered
+
+
+def id_blocks(rows: DataFrame, column: str, *keys: Column | str) -> DataFrame:
+    """The ``row_count`` and ``distinct_ids`` of each block of 64 neighbouring whole-number ids, per key.
+
+    Adding them up counts distinct ids exactly. A block is one bit mask, so ids that were handed out
+    in sequence shuffle a 64th of the rows that ``count(DISTINCT)`` would.
+    """
+    return rows.groupBy(*keys, F.shiftright(column, 6).alias("block")).agg(
+        F.count("*").alias("row_count"),
+        F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, {column} & 63))), 0) AS distinct_ids"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.plans.metrics import run_measured
 from hailhouse.plans.views import VIEWS, Star
+from hailhouse.session import compilable_code
 from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.table import Table, TableSpec
 from hailhouse.warehouse.store import Warehouse
@@ -67,7 +68,8 @@ def store_layout(warehouse: Warehouse, fact: DataFrame, layout: str) -> Table:
     elif layout not in (PLAIN, BY_DATE):
         raise ValueError(f"unknown layout {layout}")
     table = warehouse[spec if layout == BY_DATE else replace(spec, partitioning=None, sort_by=())]
-    table.replace(fact)
+    with compilable_code(warehouse.spark):
+        table.replace(fact)
     return table
 
 

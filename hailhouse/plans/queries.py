@@ -10,8 +10,8 @@ from hailhouse.sources import inputs
 from hailhouse.sources.scratch import materialize
 from hailhouse.sources.table import Table
 from hailhouse.warehouse import Warehouse, dimensions, measures
-from hailhouse.warehouse.scratch import star_warehouse, zones
-from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_TRIP
+from hailhouse.warehouse.adhoc import star_warehouse, zones
+from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_OUTLINE, FACT_TRIP
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +76,10 @@ def layout_top_pickup_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run time and data read of the views and two drill-downs, on each layout of the fact table."""
+    """Run time and data read on each layout of the fact table: for the views, the busiest date and zone."""
     warehouse, copies = _layout_trial(spark, data_dir, layout.BY_DATE, layout.BY_ZONE)
     fact = copies[layout.PLAIN].read()
-    day, zone = fact.select(F.expr("percentile_approx(date_id, 0.5)"), F.max("pu_location_id")).first()
+    day, zone = fact.select(F.mode("date_id", deterministic=True), F.mode("pu_location_id", deterministic=True)).first()
     _, timings = layout.compare_layouts(warehouse, copies, layout.reporting_workload(day or 0, zone or 0))
     return timings.drop("measured_at")
 
@@ -92,9 +92,7 @@ def pickup_range_extract(
 ) -> DataFrame:
     """The trips picked up in a time range, by default one long weekend, from a fact table stored by date."""
     table = layout.store_layout(Warehouse.temporary(spark), _fact(spark, data_dir), layout.BY_DATE)
-    return layout.pickups_between(table.read(), start, end).select(
-        "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "trip_miles", "total_fare"
-    )
+    return layout.pickups_between(table.read(), start, end).select(*FACT_OUTLINE)
 
 
 def _star(spark: SparkSession, data_dir: str) -> views.Star:

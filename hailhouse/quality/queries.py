@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailhouse.quality import checks, deliveries, drift, outliers, rejects, runs
+from hailhouse.quality import checks, deliveries, drift, outliers, rejects, runs, times
 from hailhouse.sources import inputs
 from hailhouse.sources.parquet import read_as_found
 from hailhouse.warehouse import Warehouse
-from hailhouse.warehouse.scratch import zones
+from hailhouse.warehouse.adhoc import zones
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,16 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[rejects.TRIP_QUARANTINE].read()
 
 
+def restore_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined trips made whole for replay, with a missing pickup, dropoff or duration worked out."""
+    return times.restore_times(inputs.trips(spark, data_dir), zones(spark, data_dir))
+
+
+def meter_clock_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and day, the trips whose metered time is at odds with their timestamps."""
+    return times.meter_against_clock(inputs.trips(spark, data_dir))
+
+
 def last_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest run's counters and status."""
     return runs.last_run(inputs.run_log(spark, data_dir))

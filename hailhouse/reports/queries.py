@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.reports import demand, network, places, providers, routes, service
 from hailhouse.sources import inputs
-from hailhouse.warehouse.scratch import zones
+from hailhouse.warehouse.adhoc import zones
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,20 @@
-"""The Spark session used by the command line and the tests."""
+"""Spark settings: those of the library's own session, and the one that wide jobs need in any session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# HotSpot never compiles a method of more than 8,000 bytes, but Spark generates up to 65,535 by default.
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    _METHOD_LIMIT: "8000",
     # Recording the Python call site of every Column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +28,19 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     """
     builder = SparkSession.builder.appName("hailhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Keep generated methods small enough to be compiled while the block runs, unless the session has a limit.
+
+    Rounding all measures of a trip in one stage exceeds that size, and runs four times slower if interpreted.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None):
+        yield
+        return
+    spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+    try:
+        yield
+    finally:
+        spark.conf.unset(_METHOD_LIMIT)

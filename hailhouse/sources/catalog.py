@@ -5,6 +5,7 @@ The entries are external tables: changing or dropping one never touches a file.
 
 from __future__ import annotations
 
+import posixpath
 from typing import TYPE_CHECKING
 
 from hailhouse.schemas import ddl
@@ -26,7 +27,7 @@ def register(table: Table) -> None:
         if registered != table.path:
             spark.sql(f"DROP TABLE {spec.full_name}")
     partitioned_by = f"PARTITIONED BY ({', '.join(spec.folder_columns)})" if spec.folder_columns else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.layer}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.layer} LOCATION {_quoted(posixpath.dirname(table.path))}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {spec.full_name} ({ddl({**spec.columns, **spec.folder_columns})}) "
         f"USING parquet {partitioned_by} LOCATION {_quoted(table.data_path)} "

@@ -4,7 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hailhouse.sources.filesystem import FileSystem
 
@@ -28,6 +29,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of the named SQL aggregates over all rows, gathered in the same pass."""
+    totals = Observation()
+    stored = materialize(rows.observe(totals, *(F.expr(text).alias(name) for name, text in aggregates.items())))
+    return stored, totals.get
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them exactly as they lie: in the same partitions and order."""
+    context = rows.sparkSession.sparkContext
+    root = _shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while the block runs. Their lineage stays, so lost parts are recomputed."""

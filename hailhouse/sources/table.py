@@ -11,6 +11,7 @@ that it replaces. Nothing is deleted. A table has one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -73,6 +74,10 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def without(self, partitions: Iterable) -> "Version":
+        dropped = set(_in_partitions(self.folders, partitions))
+        return Version(self.number, [folder for folder in self.folders if folder not in dropped], self.notes)
+
 
 class Table:
     """A stored table.
@@ -92,6 +97,13 @@ class Table:
         newest = self._files.last_match(f"{self.path}/versions/*.json")
         return Version(**json.loads(self._files.read_text(newest))) if newest else Version()
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, with or without rows."""
+        return self.version().number > 0
+
+    def notes(self) -> dict:
+        return self.version().notes
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they are now, in declared order; only those of ``partitions`` if given."""
         folders = self.version().folders
@@ -102,25 +114,33 @@ class Table:
         return {_partition(folder) for folder in self.version().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The existing partitions that any of the rows belong in."""
+        """The existing partitions that any of the rows belong in. One value per partition is collected."""
         existing = self.partitions()
-        wanted = rows.selectExpr(self.spec.partitioning.expression).distinct()
-        return existing and existing.intersection(str(value) for (value,) in wanted.collect())
+        if not existing:
+            return set()
+        wanted = rows.selectExpr(self.spec.partitioning.expression).distinct().collect()
+        return existing.intersection(str(value) for (value,) in wanted)
 
     def replace(self, rows: DataFrame, notes: dict | None = None, check: Check | None = None) -> None:
         """Replace all rows and all notes."""
-        self._commit(Version(self.version().number), rows, notes, check)
+        self._commit(Version(self.version().number), self._write(rows), notes, check)
 
     def append(self, rows: DataFrame, notes: dict | None = None, check: Check | None = None) -> None:
         if not self.spec.folder_columns:
             raise TypeError(f"{self.spec.full_name} is not declared appendable")
-        self._commit(self.version(), rows, notes, check)
+        self._commit(self.version(), self._write(rows), notes, check)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, notes: dict | None = None) -> None:
         """Empty the given partitions and add the rows, in one step. Other partitions aren't touched."""
-        current = self.version()
-        kept = set(current.folders).difference(_in_partitions(current.folders, partitions))
-        self._commit(Version(current.number, sorted(kept), current.notes), rows, notes, None)
+        self._commit(self.version().without(partitions), self._write(rows), notes)
+
+    def write_partition(self, rows: DataFrame, partition: str, replace: bool) -> None:
+        """Add to or replace one partition. Naming it spares Spark from sorting the rows by partition."""
+        current, column = self.version(), self.spec.partitioning.column
+        folder = f"{_new_write()}/{column}={partition}"
+        columns = {name: kind for name, kind in self.spec.columns.items() if name != column}
+        conform(rows, columns).write.parquet(f"{self.data_path}/{folder}")
+        self._commit(current.without([partition]) if replace else current, [folder])
 
     def upsert(self, rows: DataFrame, keep_if: str = "true", notes: dict | None = None) -> None:
         """Insert or overwrite rows by key, rewriting only their partitions.
@@ -133,28 +153,33 @@ class Table:
         same_key = reduce(Column.__and__, (stored[name].eqNullSafe(rows[name]) for name in self.spec.key))
         self.replace_partitions(stored.join(rows, same_key, "left_anti").union(rows.where(keep_if)), touched, notes)
 
+    def compact(self) -> int:
+        """Rewrite each partition that several writes have added to as one, and return their number."""
+        writes = Counter(map(_partition, self.version().folders))
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+        return len(scattered)
+
     def add_notes(self, notes: dict) -> None:
-        current = self.version()
-        self._publish(Version(current.number + 1, current.folders, {**current.notes, **notes}))
+        self._commit(self.version(), [], notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped writes, for a retention job to clear."""
         live = {f"{self.data_path}/{folder}" for folder in self.version().folders}
         return [folder for folder in self._leaf_folders("write_id=*") if folder not in live]
 
-    def _commit(self, base: Version, rows: DataFrame, notes: dict | None, check: Check | None) -> None:
-        number = base.number + 1
-        written = self._write(rows, f"write_id={number}-{uuid.uuid4().hex[:12]}")
+    def _commit(self, base: Version, added: list[str], notes: dict | None = None, check: Check | None = None) -> None:
+        """Publish the version after ``base``. This fails if another writer got there first."""
         if check:
-            check(self._scan(written))
-        self._publish(Version(number, base.folders + written, {**base.notes, **(notes or {})}))
-
-    def _publish(self, version: Version) -> None:
+            check(self._scan(added))
+        version = Version(base.number + 1, base.folders + added, {**base.notes, **(notes or {})})
         self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
         catalog.refresh(self)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        partitioning = self.spec.partitioning
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write the rows where no reader looks yet, and return the folders that hold them."""
+        partitioning, folder = self.spec.partitioning, _new_write()
         if partitioning is None:
             conform(rows, self.spec.columns).write.parquet(f"{self.data_path}/{folder}")
             return [folder]
@@ -180,6 +205,10 @@ class Table:
         return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).selectExpr(*self.spec.columns)
 
 
+def _new_write() -> str:
+    return f"write_id={uuid.uuid4().hex[:16]}"
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 

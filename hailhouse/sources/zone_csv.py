@@ -7,7 +7,8 @@ A wrong zone name would reach every report, so the lines are split strictly here
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.operators.numbering import number_rows
+from hailhouse.operators.numbering import number_in_order
+from hailhouse.sources.filesystem import FileSystem
 from hailhouse.sources.parquet import InputError
 
 # Header names of the fields in use, and the columns they become.
@@ -21,10 +22,12 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One text file as ``line_no`` and ``line_text``."""
+    if not FileSystem(spark, path).is_file(path):
+        raise InputError(f"no zone file at {path}")
     lines = spark.read.text(path).selectExpr(
         "value AS line_text", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS position"
     )
-    return number_rows(lines, "line_no", [F.col("block"), F.col("position")]).select("line_no", "line_text")
+    return number_in_order(lines, "line_no", ["block", "position"]).select("line_no", "line_text")
 
 
 def parse_zone_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

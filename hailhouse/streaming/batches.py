@@ -31,7 +31,7 @@ class Batch:
 
     def is_new_to(self, table: Table) -> bool:
         (note,) = self.notes
-        taken = table.version().notes.get(note, -1)
+        taken = table.notes().get(note, -1)
         if taken > self.number:
             raise RuntimeError(f"{table.spec.full_name} is ahead of stream {self.stream}: was its checkpoint lost?")
         return taken < self.number

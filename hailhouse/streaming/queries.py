@@ -11,7 +11,7 @@ from hailhouse.sources.table import TableSpec
 from hailhouse.streaming import ingest, spells, totals
 from hailhouse.streaming.batches import catch_up
 from hailhouse.warehouse import Warehouse
-from hailhouse.warehouse.scratch import zones
+from hailhouse.warehouse.adhoc import zones
 from hailhouse.warehouse.tables import TRIP_RAW
 
 

@@ -14,13 +14,14 @@ from hailhouse.warehouse.modeled import build_modeled, extend_modeled
 from hailhouse.warehouse.staging import ingest_file
 from hailhouse.warehouse.star import build_star, extend_star
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import AUDIT_TABLES, DATA_TABLES, DIM_ZONE
+from hailhouse.warehouse.tables import AUDIT_TABLES, DATA_TABLES, DIM_ZONE, TRIP_CLEAN, TRIP_RAW
 
 
-def register_tables(warehouse: Warehouse) -> None:
-    """Create the three namespaces and their typed tables in the catalog, where they are absent."""
-    for spec in (*DATA_TABLES, *AUDIT_TABLES):
+def publish(warehouse: Warehouse) -> None:
+    """Put the three namespaces, their typed tables and the views in the catalog, creating what is absent."""
+    for spec in (TRIP_RAW, TRIP_CLEAN, *AUDIT_TABLES):
         catalog.register(warehouse[spec])
+    publish_views(warehouse)
 
 
 def load_zones(warehouse: Warehouse, path: str) -> None:
@@ -41,8 +42,7 @@ def build_warehouse(warehouse: Warehouse, trips_path: str, zones_path: str) -> D
     )
     build_modeled(warehouse)
     build_star(warehouse)
-    register_tables(warehouse)
-    publish_views(warehouse)
+    publish(warehouse)
     return row_counts(warehouse)
 
 
@@ -63,3 +63,14 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         warehouse[spec].read().selectExpr(f"'{spec.layer}'", f"'{spec.name}'", "count(*)") for spec in DATA_TABLES
     )
     return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
+
+
+def compact_tables(warehouse: Warehouse) -> list[str]:
+    """Merge the files of the partitions that several loads have added to, and return all unused folders.
+
+    Those are left in place, because a running query may still be reading them.
+    """
+    tables = [warehouse[spec] for spec in (*DATA_TABLES, *AUDIT_TABLES)]
+    for table in tables:
+        table.compact()
+    return [folder for table in tables for folder in table.unused_folders()]

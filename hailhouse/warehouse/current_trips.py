@@ -28,6 +28,9 @@ TRIP_CURRENT = TableSpec(
 # to chance and merging the same rows again changes nothing.
 _PRECEDENCE = ("delivery_id", "tips", *(name for name in TRIP if name not in (*TRIP_IDENTITY, "tips")))
 
+# Spark groups these rows by sorting them, which is quickest if the first key tells most of them apart.
+_GROUPING = ("pickup_datetime", *(name for name in TRIP_IDENTITY if name != "pickup_datetime"))
+
 
 def merge_trips(warehouse: Warehouse, trips: DataFrame) -> dict[str, int]:
     """Merge trips into the table by their identity, and return its number of rows per ``action``.
@@ -45,7 +48,7 @@ def merge_trips(warehouse: Warehouse, trips: DataFrame) -> dict[str, int]:
     stored = table.read(dates).selectExpr(*TRIP, "delivery_id", "action != 'inserted' AS in_monthly_file")
     winners = (
         stored.union(changes.selectExpr("*", "delivery_id IS NULL"))
-        .groupBy(*TRIP_IDENTITY)
+        .groupBy(*_GROUPING)
         .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.max("in_monthly_file").alias("in_monthly_file"))
         .selectExpr(
             *TRIP_IDENTITY,

@@ -69,9 +69,10 @@ class DeliveryLoader:
 
     def write(self, batch: Sequence[Delivery]) -> None:
         """Stage the batch's accepted rows, in place of those of any earlier attempt."""
-        wanted = literal_rows(self._staging.spark, [delivery[:2] for delivery in batch], _DELIVERY)
+        loads = [(delivery.delivery_id, delivery.dataset, delivery.load_key) for delivery in batch]
+        wanted = literal_rows(self._staging.spark, loads, {**_DELIVERY, "load_key": "string"})
         in_range = F.col("delivery_id").between(batch[0].delivery_id, batch[-1].delivery_id)
-        rows = self._delivered.where(in_range).join(F.broadcast(wanted), list(_DELIVERY), "left_semi")
+        rows = self._delivered.where(in_range).join(F.broadcast(wanted), list(_DELIVERY))
 
         replaced = {delivery.load_key for delivery in batch}
         if self._replace_earlier:

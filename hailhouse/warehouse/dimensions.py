@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import date_id, is_peak_hour, is_weekend, period_of_day
 from hailhouse.functions.values import or_unknown, provider_name
-from hailhouse.operators.numbering import number_rows
+from hailhouse.operators.numbering import number_in_order
 from hailhouse.sources.frames import conform
 from hailhouse.sources.table import TableSpec
 from hailhouse.sources.zone_csv import parse_zone_lines
@@ -140,5 +140,5 @@ def _read_zone_file(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame,
 
 def _providers(licenses: DataFrame, order: list[str], after: int) -> DataFrame:
     # Nothing bounds the number of licenses in a dirty feed, so they are numbered like trips.
-    numbered = number_rows(licenses, "provider_id", [F.col(name) for name in order], first=after + 1)
+    numbered = number_in_order(licenses, "provider_id", order, first=after + 1)
     return numbered.selectExpr("*", f"{provider_name('hvfhs_license_num')} AS provider_name")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from hailhouse.domain import MAX_WAIT_SECONDS, UNREALISTIC_MPH
 from hailhouse.functions.clock import centiminutes_between, date_id, seconds_between
-from hailhouse.functions.exact import from_units, to_units
+from hailhouse.functions.exact import decimal_to_units, from_units, to_units
 from hailhouse.functions.values import is_airport, or_zero
 from hailhouse.schemas import AMOUNTS, FLAGS, RIDER_CHARGES
 from hailhouse.warehouse import rules
@@ -69,8 +69,7 @@ def fact_trips(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
     Nothing is stored or shuffled, so reports can run straight from a file or a stream.
     """
-    licensed = rules.clean_trips(trips).where(rules.MISSING_LICENSE.holds)
-    return with_measures(rules.in_listed_zones(licensed, dim_zone)).selectExpr("*", *FACT_KEYS)
+    return with_measures(rules.accepted_trips(trips, dim_zone)).selectExpr("*", *FACT_KEYS)
 
 
 def with_wait(trips: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def as_decimals(trips: DataFrame) -> DataFrame:
 
 def units_of_decimals() -> list[str]:
     """The select list that recovers the whole-number twins from a stored table."""
-    return [f"CAST({name} * {10**places} AS BIGINT) AS {units}" for name, (units, places, _) in MEASURES.items()]
+    return [f"{decimal_to_units(name, places)} AS {units}" for name, (units, places, _) in MEASURES.items()]
 
 
 def total_of(amount: str) -> str:

@@ -1,15 +1,23 @@
 """The modeled layer: staged trips filtered, typed and numbered."""
 
+import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hailhouse.operators.numbering import number_rows
+from hailhouse.operators.constraints import ConstraintError, enforce_ids
+from hailhouse.operators.numbering import number_in_order, number_rows
 from hailhouse.schemas import TRIP
+from hailhouse.session import compilable_code
+from hailhouse.sources.scratch import checkpoint
+from hailhouse.sources.table import Check
 from hailhouse.warehouse import measures, rules
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_RAW, TRIP_REJECTS
 
+log = logging.getLogger(__name__)
+
 # The order of reproducible trip ids.
 _ID_ORDER = (
     "pickup_datetime",
@@ -27,38 +35,40 @@ def build_modeled(warehouse: Warehouse, staged: DataFrame | None = None) -> None
     Trips are numbered from 1 without gaps. Those that break a cleaning rule, such as a value out of
     range, are kept in the rejects table with their reasons.
     """
-    loads = [] if staged is not None else sorted(warehouse[TRIP_RAW].partitions())
-    staged = staged if staged is not None else warehouse[TRIP_RAW].read(loads)
-
-    def store_clean() -> None:
-        clean, last_trip_id = _modeled_rows(staged, after=0)
-        notes = {"loads": loads, "last_trip_id": last_trip_id, "numbering": uuid.uuid4().hex}
-        warehouse[TRIP_CLEAN].replace(clean, notes)
+    loads = []
+    if staged is None:
+        loads = sorted(warehouse[TRIP_RAW].partitions())
+        staged = warehouse[TRIP_RAW].read(loads)
 
-    warehouse.run_together(store_clean, lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": loads}))
+    # A new ``numbering`` tells the star that the trip ids it holds are void.
+    notes = {"loads": loads, "numbering": uuid.uuid4().hex}
+    warehouse.run_together(
+        lambda: _store_clean(warehouse[TRIP_CLEAN].replace, staged, 1, notes),
+        lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": loads}),
+    )
 
 
 def extend_modeled(warehouse: Warehouse) -> None:
     """Append the staged loads that the modeled table hasn't seen, continuing its ids.
 
-    Each table notes its loads together with their rows, so a restart adds nothing twice. Trips that
-    were replaced in staging since they were modeled stay until the next ``build_modeled``.
+    Each table notes its loads together with their rows, so a restart adds nothing twice. A load that
+    was changed in staging after it was modeled stays as it was until the next ``build_modeled``.
     """
     staging, clean, rejects = warehouse[TRIP_RAW], warehouse[TRIP_CLEAN], warehouse[TRIP_REJECTS]
-    if not clean.version().number:
-        return build_modeled(warehouse)
+    if not clean.exists():
+        build_modeled(warehouse)
+        return
     staged_loads = staging.partitions()
 
     def extend_clean() -> None:
-        notes = clean.version().notes
-        if new := staged_loads.difference(notes["loads"]):
-            rows, last_trip_id = _modeled_rows(staging.read(new), after=notes["last_trip_id"])
-            clean.append(rows, {"loads": [*notes["loads"], *sorted(new)], "last_trip_id": last_trip_id})
+        notes = clean.notes()
+        if new := sorted(staged_loads.difference(notes["loads"])):
+            _store_clean(clean.append, staging.read(new), notes["last_trip_id"] + 1, {"loads": notes["loads"] + new})
 
     def extend_rejects() -> None:
-        seen = rejects.version().notes.get("loads", [])
-        if new := staged_loads.difference(seen):
-            rejects.append(_rejects(staging.read(new)), {"loads": [*seen, *sorted(new)]})
+        seen = rejects.notes().get("loads", [])
+        if new := sorted(staged_loads.difference(seen)):
+            rejects.append(_rejects(staging.read(new)), {"loads": seen + new})
 
     warehouse.run_together(extend_clean, extend_rejects)
 
@@ -66,14 +76,28 @@ def extend_modeled(warehouse: Warehouse) -> None:
 def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     """Number the trips that have a pickup from 1 in pickup order, the same way for any split into files."""
     picked_up = trips.where("pickup_datetime IS NOT NULL")
-    return number_rows(picked_up, "trip_id", [picked_up[name].asc_nulls_last() for name in _ID_ORDER])
+    return number_in_order(picked_up, "trip_id", [picked_up[name].asc_nulls_last() for name in _ID_ORDER])
+
 
+def _store_clean(write: Callable[[DataFrame, dict, Check], None], staged: DataFrame, first_id: int, notes: dict) -> None:
+    """Number the clean trips while they are written, and verify the ids before the rows become visible.
+
+    Spark splits the same files in the same way for the count and for the write, unless the cluster
+    changes its size in between. Only then are the trips copied to a checkpoint, whose split is fixed.
+    """
 
-def _modeled_rows(staged: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """The clean trips with ids above ``after``, and the highest id in use then."""
-    measured = measures.with_measures(rules.clean_trips(staged.select(*TRIP)))
-    numbered = number_rows(measured, "trip_id", first=after + 1)
-    return measures.as_decimals(numbered), after + numbered.count()
+    def attempt(clean: DataFrame) -> None:
+        numbered, ids = number_rows(clean, "trip_id", first_id)
+        typed = measures.as_decimals(measures.with_measures(numbered))
+        with compilable_code(staged.sparkSession):
+            write(typed, {**notes, "last_trip_id": ids.stop - 1}, lambda stored: enforce_ids(stored, "trip_id", ids))
+
+    trips = rules.clean_trips(staged.selectExpr(*TRIP))
+    try:
+        attempt(trips)
+    except ConstraintError as error:
+        log.warning("numbering the trips again from a checkpoint: %s", error)
+        attempt(checkpoint(trips))
 
 
 def _rejects(staged: DataFrame) -> DataFrame:

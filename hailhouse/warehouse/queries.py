@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse import schemas
+from hailhouse.operators.numbering import id_blocks
 from hailhouse.sources import inputs
 from hailhouse.warehouse import build, current_trips, dimensions, modeled, rules, staging, star, summary
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import store_dimension
 from hailhouse.warehouse.run_log import RunLog
-from hailhouse.warehouse.scratch import star_warehouse, zones
+from hailhouse.warehouse.adhoc import star_warehouse, zones
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import DIM_DATE, DIM_PROVIDER, DIM_TIME, DIM_ZONE, FACT_TRIP, TRIP_CLEAN, TRIP_RAW
+from hailhouse.warehouse.tables import (
+    DIM_DATE,
+    DIM_PROVIDER,
+    DIM_TIME,
+    DIM_ZONE,
+    FACT_OUTLINE,
+    FACT_TRIP,
+    TRIP_CLEAN,
+    TRIP_RAW,
+)
 
 MONTHLY_DATASET = "trips_2026-01.parquet"
 
@@ -110,20 +120,34 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the fact table's trips before and after the deliveries were added to it."""
     warehouse = star_warehouse(spark, data_dir)
     fact = warehouse[FACT_TRIP]
-    last_old_id = fact.version().notes["last_trip_id"]
+    is_old = (F.col("trip_id") <= fact.notes()["last_trip_id"]).alias("is_old")
     build.load_new_deliveries(warehouse, inputs.deliveries(spark, data_dir))
     return (
-        fact.read()
+        id_blocks(fact.read(), "trip_id", "date_id", is_old)
         .groupBy("date_id")
         .agg(
-            F.count_if(F.col("trip_id") <= last_old_id).alias("trips_before"),
-            F.count_if(F.col("trip_id") > last_old_id).alias("trips_added"),
-            F.count("*").alias("trips_after"),
-            F.count_distinct("trip_id").alias("distinct_trip_ids"),
+            F.expr("sum(if(is_old, row_count, 0)) AS trips_before"),
+            F.expr("sum(if(is_old, 0, row_count)) AS trips_added"),
+            F.sum("row_count").alias("trips_after"),
+            F.sum("distinct_ids").alias("distinct_trip_ids"),
         )
     )
 
 
+def readmit_orphan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that join the fact table once the new zone file, merged into the dimension, lists their zones."""
+    warehouse = star_warehouse(spark, data_dir)
+    dimensions.merge_zone_file(warehouse, inputs.zone_file_lines(spark, data_dir))
+    return star.readmit_orphans(warehouse).select(*FACT_OUTLINE)
+
+
+def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break each of the star's constraints after the new zone file has replaced the dimension."""
+    warehouse = star_warehouse(spark, data_dir)
+    dimensions.load_zone_file(warehouse, inputs.zone_file_lines(spark, data_dir))
+    return star.audit_star(warehouse)
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date dimension: the dates on which clean trips start."""
     dates = dimensions.date_dimension(rules.clean_trips(inputs.trips(spark, data_dir)))

@@ -81,6 +81,11 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     return trips.where(passes((*INGEST_RULES, *CLEAN_RULES)))
 
 
+def accepted_trips(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """The raw or staged trips that reach the fact table, still in their raw form."""
+    return in_listed_zones(clean_trips(trips).where(MISSING_LICENSE.holds), dim_zone)
+
+
 def in_listed_zones(trips: DataFrame, dim_zone: DataFrame, locations: Sequence[str] = RAW_LOCATIONS) -> DataFrame:
     """The trips whose locations are all in the zone dimension."""
     for column in locations:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.sources.frames import literal_rows
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import ETL_RUN_LOG
+from hailhouse.warehouse.tables import ETL_RUN_LOG, RUN_PAGE_BITS
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ class Run:
 
 
 class RunLog:
+    """The stored log, with one row per run."""
+
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse[ETL_RUN_LOG]
 
@@ -58,14 +60,14 @@ class RunLog:
 
     def adopt(self, earlier_runs: DataFrame) -> None:
         """Start from the log of another system. New runs are numbered after its last."""
-        if self._table.version().number:
+        if self._table.exists():
             raise ValueError("the run log has entries already")
         last_run_id = earlier_runs.agg(F.max("run_id")).first()[0]
         self._table.replace(earlier_runs.selectExpr("*", "NULL AS delivery_id"), {"last_run_id": last_run_id or 0})
 
     def open(self, runs: Sequence[Run]) -> None:
         """Number the runs in order and store them as RUNNING."""
-        first = self._table.version().notes.get("last_run_id", 0) + 1
+        first = self._table.notes().get("last_run_id", 0) + 1
         for run_id, run in enumerate(runs, first):
             run.run_id = run_id
         self._store(runs, RUNNING, notes={"last_run_id": runs[-1].run_id})
@@ -88,4 +90,6 @@ class RunLog:
 
     def _store(self, runs: Sequence[Run], status: str, error: str | None = None, notes: dict | None = None) -> None:
         rows = literal_rows(self._table.spark, [run.row(status, error) for run in runs], ETL_RUN_LOG.columns)
-        self._table.upsert(rows, notes=notes)
+        pages = {run.run_id >> RUN_PAGE_BITS for run in runs}
+        others = self._table.read(pages).where(f"run_id NOT BETWEEN {runs[0].run_id} AND {runs[-1].run_id}")
+        self._table.replace_partitions(others.union(rows).coalesce(len(pages)), pages, notes)

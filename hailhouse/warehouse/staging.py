@@ -45,10 +45,9 @@ def ingest_file(
         counters = Observation()
         trips = read_trip_file(warehouse.spark, path, layout).observe(counters, *load_counters())
         origin = {"dataset": F.lit(run.dataset), "delivery_id": F.lit(None), "delivered_at": F.lit(None)}
-        earlier = literal_rows(warehouse.spark, [(None, run.dataset, None)], schemas.DELIVERY).selectExpr(LOAD_KEY)
-        warehouse[TRIP_RAW].replace_partitions(
-            staging_rows(trips.withColumns(origin)), earlier.first() if replace else ()
-        )
+        load = literal_rows(warehouse.spark, [(None, run.dataset, None)], schemas.DELIVERY)
+        (load_key,) = load.selectExpr(LOAD_KEY).first()
+        warehouse[TRIP_RAW].write_partition(staging_rows(trips.withColumns(origin)), load_key, replace)
         run.counts = LoadCounts(**counters.get)
     return run.counts
 
@@ -61,7 +60,7 @@ def fold_repeats(warehouse: Warehouse) -> int:
     """
     table = warehouse[TRIP_RAW]
     staged = table.read()
-    distinct = staged.groupBy(*schemas.DELIVERED_TRIP).agg(F.sum("copies").alias("copies"))
+    distinct = staged.groupBy(*schemas.DELIVERED_TRIP, "load_key").agg(F.sum("copies").alias("copies"))
     table.replace_partitions(distinct, table.partitions())
     removed = staged.count() - table.read().count()
     log.info("removed %s repeated rows from staging", f"{removed:,}")

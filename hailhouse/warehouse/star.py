@@ -1,12 +1,27 @@
 """The star schema: the trip fact table and its four dimensions, built from the modeled table."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import dimensions, rules
 from hailhouse.warehouse.dimensions import store_dimension
 from hailhouse.warehouse.measures import FACT_KEYS
-from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import DIM_DATE, DIM_PROVIDER, DIM_TIME, DIM_ZONE, FACT_TRIP, TRIP_CLEAN, TRIP_ORPHANS
+from hailhouse.warehouse.store import MissingStep, Warehouse
+from hailhouse.warehouse.tables import (
+    DIM_DATE,
+    DIM_PROVIDER,
+    DIM_TIME,
+    DIM_ZONE,
+    FACT_TRIP,
+    STAR_TABLES,
+    TRIP_CLEAN,
+    TRIP_ORPHANS,
+)
+
+log = logging.getLogger(__name__)
 
 _LOCATIONS = ("pu_location_id", "do_location_id")
 
@@ -19,24 +34,27 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
     replaces, so the job can be started again after a stop.
     """
     clean, progress = _modeled_state(warehouse)
-    fact = warehouse[FACT_TRIP]
-    if zone_list is None and not warehouse[DIM_ZONE].version().number:
-        raise ValueError("the warehouse has no zones yet: load a zone file or pass a zone list")
-    if fact.version().number:
-        # From here until the fact table is replaced, its provider ids may not be the dimension's.
-        fact.add_notes({"numbering": None})
+    fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
+    if zone_list is None and not warehouse[DIM_ZONE].exists():
+        raise MissingStep("the warehouse has no zones yet: load a zone file or pass a zone list")
+    # From here until they are replaced, the two tables may not agree with the dimensions.
+    for table in (fact, orphans):
+        if table.exists():
+            table.add_notes({"numbering": None})
 
     steps = [
+        lambda: store_dimension(warehouse, DIM_PROVIDER, dimensions.provider_dimension(clean)),
         lambda: store_dimension(warehouse, DIM_DATE, dimensions.date_dimension(clean)),
         lambda: store_dimension(warehouse, DIM_TIME, dimensions.hour_dimension(warehouse.spark)),
-        lambda: store_dimension(warehouse, DIM_PROVIDER, dimensions.provider_dimension(clean)),
     ]
     if zone_list is not None:
         steps.append(lambda: store_dimension(warehouse, DIM_ZONE, dimensions.zone_dimension(zone_list)))
     warehouse.run_together(*steps)
 
-    warehouse[TRIP_ORPHANS].replace(_orphans(warehouse, clean), progress)
-    fact.replace(fact_rows(warehouse, clean), progress, warehouse.constraints(FACT_TRIP))
+    warehouse.run_together(
+        lambda: fact.replace(_fact_rows(warehouse, clean), progress, warehouse.constraints(FACT_TRIP)),
+        lambda: orphans.replace(_orphans(warehouse, clean), progress),
+    )
 
 
 def extend_star(warehouse: Warehouse) -> None:
@@ -47,23 +65,51 @@ def extend_star(warehouse: Warehouse) -> None:
     """
     clean, progress = _modeled_state(warehouse)
     fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
-    taken = fact.version().notes
-    if taken.get("numbering") != progress["numbering"]:
-        return build_star(warehouse)
-    if taken == progress:
-        return
-
-    new = clean.where(clean.trip_id > taken["last_trip_id"])
-    unsorted = clean.where(clean.trip_id > orphans.version().notes["last_trip_id"])
-    warehouse.run_together(
-        lambda: dimensions.add_dates(warehouse, new),
-        lambda: dimensions.add_providers(warehouse, new, arrival="trip_id"),
-        lambda: orphans.append(_orphans(warehouse, unsorted), progress),
+    if not _is_in_step(warehouse):
+        build_star(warehouse)
+    elif fact.notes() != progress:
+        new = clean.where(clean.trip_id > fact.notes()["last_trip_id"])
+        unjudged = clean.where(clean.trip_id > orphans.notes()["last_trip_id"])
+        warehouse.run_together(
+            lambda: dimensions.add_providers(warehouse, new, arrival="trip_id"),
+            lambda: dimensions.add_dates(warehouse, new),
+            lambda: orphans.append(_orphans(warehouse, unjudged), progress),
+        )
+        fact.append(_fact_rows(warehouse, new), progress, warehouse.constraints(FACT_TRIP))
+
+
+def readmit_orphans(warehouse: Warehouse) -> DataFrame:
+    """Move the orphans that resolve by now into the fact table, and return them as fact rows.
+
+    Trips often name a new zone before the zone list does. The fact table takes them first and skips
+    the ids that it holds, so a stop before the orphans table is rewritten doubles nothing.
+    """
+    if not _is_in_step(warehouse):
+        raise MissingStep("the star is unfinished or older than the modeled table: build it first")
+    fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
+    waiting = orphans.read().drop("reasons")
+    resolved = materialize(_fact_rows(warehouse, waiting).selectExpr(*FACT_TRIP.columns))
+    missing = resolved.join(fact.read(fact.partitions_of(resolved)), "trip_id", "left_anti")
+    fact.append(missing, check=warehouse.constraints(FACT_TRIP))
+    orphans.replace(_orphans(warehouse, waiting), orphans.notes())
+    log.info("%d orphans now resolve and are in %s", resolved.count(), FACT_TRIP.full_name)
+    return resolved
+
+
+def audit_star(warehouse: Warehouse) -> DataFrame:
+    """Every constraint of the stored star with the rows that break it now.
+
+    Each write checks only its own rows. This also finds what a later change to another table broke,
+    such as a zone list that has dropped a zone with trips.
+    """
+    audits = (
+        warehouse.violations(spec, warehouse[spec].read()).selectExpr(f"'{spec.name}' AS table_name", "*")
+        for spec in STAR_TABLES
     )
-    fact.append(fact_rows(warehouse, new), progress, warehouse.constraints(FACT_TRIP))
+    return reduce(DataFrame.union, audits)
 
 
-def fact_rows(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
+def _fact_rows(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """The modeled trips that resolve against the stored dimensions, with their keys."""
     providers = warehouse[DIM_PROVIDER].read().select("hvfhs_license_num", "provider_id")
     located = rules.in_listed_zones(clean, warehouse[DIM_ZONE].read(), _LOCATIONS)
@@ -77,7 +123,13 @@ def _orphans(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 def _modeled_state(warehouse: Warehouse) -> tuple[DataFrame, dict]:
     """The modeled trips, and the notes of a table that has taken them all."""
     table = warehouse[TRIP_CLEAN]
-    notes = table.version().notes
+    notes = table.notes()
     if not notes:
-        raise ValueError("the warehouse has no modeled table yet")
+        raise MissingStep("the warehouse has no modeled table yet")
     return table.read(), {"numbering": notes["numbering"], "last_trip_id": notes["last_trip_id"]}
+
+
+def _is_in_step(warehouse: Warehouse) -> bool:
+    """Whether the star was completely built from the modeled table's present numbering."""
+    numberings = {warehouse[spec].notes().get("numbering") for spec in (TRIP_CLEAN, FACT_TRIP, TRIP_ORPHANS)}
+    return len(numberings) == 1 and None not in numberings

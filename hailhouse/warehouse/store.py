@@ -11,6 +11,10 @@ from hailhouse.sources.scratch import scratch_folder
 from hailhouse.sources.table import Check, Table, TableSpec
 
 
+class MissingStep(RuntimeError):
+    """A job needs a table that an earlier job has yet to build."""
+
+
 class Warehouse:
     """The tables under ``root``. A table that was never written reads as empty."""
 

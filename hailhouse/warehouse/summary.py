@@ -93,7 +93,7 @@ def _revise(warehouse: Warehouse, kept: DataFrame, taken_back: DataFrame, added:
 
 def _refresh_changed_days(warehouse: Warehouse) -> None:
     summary, contributions = warehouse[DAILY_SUMMARY], warehouse[CONTRIBUTIONS]
-    seen, newest = summary.version().notes.get("revision", 0), contributions.version().number
+    seen, newest = summary.notes().get("revision", 0), contributions.version().number
     if seen == newest:
         return
     rows = contributions.read()

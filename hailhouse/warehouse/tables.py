@@ -24,17 +24,19 @@ TRIP_RAW = TableSpec(
     "staging",
     "trip_raw",
     # ``copies`` is 1 until repeated rows are folded into one.
-    {**schemas.TRIP, **schemas.DELIVERY, "copies": "bigint"},
+    {**schemas.TRIP, **schemas.DELIVERY, "copies": "bigint", "load_key": "string"},
     partitioning=Partitioning("load_key", "string", LOAD_KEY),
 )
 
+# The log is kept in pages of 2 ** 10 runs, so that updating a run rewrites just one small file.
+RUN_PAGE_BITS = 10
+
 ETL_RUN_LOG = TableSpec(
     "staging",
     "etl_run_log",
     {**schemas.RUN_LOG, "delivery_id": "bigint"},
     key=("run_id",),
-    partitioning=Partitioning("page", "bigint", "run_id div 1000"),
-    sort_by=("run_id",),
+    partitioning=Partitioning("page", "bigint", f"shiftright(run_id, {RUN_PAGE_BITS})"),
 )
 
 ZONE_REJECTS = TableSpec("staging", "zone_rejects", {**schemas.TEXT_LINES, "reason": "string"})
@@ -146,6 +148,9 @@ FACT_TRIP = TableSpec(
     sort_by=("pickup_datetime",),
 )
 
+# The fact columns that a listing of single trips shows.
+FACT_OUTLINE = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "trip_miles", "total_fare")
+
 STAR_TABLES = (DIM_DATE, DIM_TIME, DIM_ZONE, DIM_PROVIDER, FACT_TRIP)
 DATA_TABLES = (TRIP_RAW, TRIP_CLEAN, *STAR_TABLES)
 AUDIT_TABLES = (ETL_RUN_LOG, ZONE_REJECTS, TRIP_REJECTS, TRIP_ORPHANS)
