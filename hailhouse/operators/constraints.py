@@ -60,7 +60,8 @@ def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The filter reaches the Parquet reader, which skips every row group that has no nulls.
     incomplete = rows.where(any_of(f"{column} IS NULL" for column in columns))
-    counts = ", ".join(f"'not_null', '{column}', count_if({column} IS NULL)" for column in columns)
+    # Repeating the filter's null tests in the counts would make the optimizer try all their combinations.
+    counts = ", ".join(f"'not_null', '{column}', count(*) - count({column})" for column in columns)
     return incomplete.selectExpr(f"stack({len(columns)}, {counts})")
 
 

@@ -7,7 +7,7 @@ from the better compression.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
@@ -20,7 +20,7 @@ from hailhouse.session import compilable_code
 from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.table import Table, TableSpec
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_TRIP
+from hailhouse.warehouse.tables import FACT_TRIP
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,6 @@ TOP_PICKUP_NAMES = """
     ORDER BY trip_count DESC, zone_name, borough
     LIMIT 10"""
 
-Query = Callable[[Star], DataFrame]
-
 
 def store_layout(warehouse: Warehouse, fact: DataFrame, layout: str) -> Table:
     """Store a copy of the fact table in the given layout, beside the table itself."""
@@ -81,31 +79,29 @@ def pickups_between(fact: DataFrame, start: datetime, end: datetime) -> DataFram
     )
 
 
-def reporting_workload(day: int, zone: int) -> dict[str, Query]:
+def reporting_workload(date_id: int, zone: int) -> dict[str, str]:
     """The nine views, and the drill-downs into one date and one zone that a layout is meant to help."""
-    fares = "SELECT time_id, count(*) AS trips, sum(total_fare) AS fares FROM {{trips}} WHERE {} GROUP BY time_id"
-    statements = {
+    fares = "SELECT time_id, count(*) AS trips, sum(total_fare) AS fares FROM {trips}"
+    return {
         **VIEWS,
-        "one_date": fares.format(f"date_id = {day}"),
-        "one_pickup_zone": fares.format(f"pu_location_id = {zone}"),
+        "one_date": f"{fares} WHERE date_id = {date_id} GROUP BY time_id",
+        "one_pickup_zone": f"{fares} WHERE pu_location_id = {zone} GROUP BY time_id",
     }
-    return {name: lambda star, text=text: star.sql(text) for name, text in statements.items()}
 
 
 def compare_layouts(
-    warehouse: Warehouse, layouts: Mapping[str, Table], queries: Mapping[str, Query]
+    warehouse: Warehouse, layouts: Mapping[str, Table], statements: Mapping[str, str]
 ) -> tuple[dict[tuple[str, str], DataFrame], DataFrame]:
-    """Run small-result queries on each copy of the fact table, with the warehouse's dimensions.
+    """Run reports, written like the views, on each copy of the fact table. They return a row per day at most.
 
-    Returns the result of each (query, layout), and the costs, which are also appended to the timings
-    table. A query's first run pays for code generation, so compare times only at realistic sizes.
+    Returns the result of each (report, layout), and the costs, which are also appended to the timings
+    table. A report's first run pays for code generation, so compare times only at realistic sizes.
     """
-    dimensions = [warehouse[spec].read() for spec in (DIM_DATE, DIM_TIME, DIM_ZONE)]
-    stars = {layout: Star.around(table.read(), *dimensions) for layout, table in layouts.items()}
+    stars = {layout: Star.stored(warehouse, table.read()) for layout, table in layouts.items()}
     results, costs = {}, []
-    for name, query in queries.items():
+    for name, statement in statements.items():
         for layout, star in stars.items():
-            plan = query(star)
+            plan = star.sql(statement)
             rows, cost = run_measured(plan, layouts[layout].path)
             log.info("%s on layout %s: %s", name, layout, cost)
             results[name, layout] = literal_rows(warehouse.spark, rows, dict(plan.dtypes))

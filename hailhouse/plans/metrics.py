@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
+_SCAN_METRICS = ("numFiles", "filesSize", "numOutputRows")
+
 
 class Cost(NamedTuple):
     """``files`` and ``file_bytes`` are left after partition pruning, ``rows_read`` also after min/max skipping."""
@@ -18,6 +20,8 @@ class Cost(NamedTuple):
 
 def run_measured(query: DataFrame, table_path: str) -> tuple[list[Row], Cost]:
     """Collect a small result, and total the metrics of the scans of the table at ``table_path``."""
+    # A plan that has run before would reuse its file list and shuffles, so measure a fresh one.
+    query = query.selectExpr("*")
     started = time.perf_counter()
     rows = query.collect()
     seconds = time.perf_counter() - started
@@ -26,7 +30,7 @@ def run_measured(query: DataFrame, table_path: str) -> tuple[list[Row], Cost]:
         for scan in _file_scans(query._jdf.queryExecution().executedPlan())
         if scan.relation().location().rootPaths().head().toString().startswith(f"{table_path}/")
     ]
-    totals = (sum(scan.metrics().apply(name).value() for scan in scans) for name in ("numFiles", "filesSize", "numOutputRows"))
+    totals = (sum(scan.metrics().apply(name).value() for scan in scans) for name in _SCAN_METRICS)
     return rows, Cost(seconds, *totals)
 
 

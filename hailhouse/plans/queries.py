@@ -127,6 +127,6 @@ def _layout_trial(spark: SparkSession, data_dir: str, *layouts: str) -> tuple[Wa
 
 def _before_and_after(spark: SparkSession, data_dir: str, arranged: str, name: str, statement: str) -> DataFrame:
     warehouse, copies = _layout_trial(spark, data_dir, arranged)
-    results, _ = layout.compare_layouts(warehouse, copies, {name: lambda star: star.sql(statement)})
+    results, _ = layout.compare_layouts(warehouse, copies, {name: statement})
     before, after = results[name, layout.PLAIN], results[name, arranged]
     return before.selectExpr("'before' AS layout", "*").union(after.selectExpr("'after'", "*"))

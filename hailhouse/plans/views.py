@@ -1,166 +1,32 @@
 """The nine reporting views.
 
-Each is written once, in Spark SQL over the placeholders ``{trips}``, ``{dim_date}``, ``{dim_time}``
-and ``{dim_zone}``, and can be published in the catalog or run on DataFrames. All follow one plan:
-aggregate the trips on their integer keys first, and join the dimensions to the few rows left. So no
-trip is shuffled, and a day or zone with a third of all trips costs no more than any other.
+Each is one file of Spark SQL in the ``sql`` folder, written over the placeholders ``{trips}``,
+``{dim_date}``, ``{dim_time}`` and ``{dim_zone}``, and can be published in the catalog or run on
+DataFrames. All follow one plan: aggregate the trips on their integer keys first, and join the
+dimensions to the few rows left. So no trip is shuffled, and a day or zone with a third of all trips
+costs no more than any other.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hailhouse.functions.exact import from_units, rounded_ratio, to_units
 from hailhouse.sources import catalog
 from hailhouse.warehouse import dimensions, measures
-from hailhouse.warehouse.measures import IS_UNREALISTIC_SPEED, total_of
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_TRIP, STAR_TABLES
 
 NAMESPACE = FACT_TRIP.layer
 
-_DAY = "full_date, day_name, is_weekend"
-_HOUR = "hour, time_label, period_of_day, is_peak_hour"
-_TRIPS_PER_DAY = "(SELECT date_id, count(*) AS total_trips FROM {trips} GROUP BY date_id)"
-
-
-def _mean(units: str, per_whole: int, places: int = 2) -> str:
-    return rounded_ratio(f"sum({units})", f"count(*) * {per_whole}", places, 10)
-
-
-# The window runs over one row per day.
-DAILY_DEMAND = f"""
-    SELECT {_DAY}, total_trips, CAST(rank() OVER (ORDER BY total_trips DESC) AS BIGINT) AS demand_rank
-    FROM {_TRIPS_PER_DAY} JOIN {{dim_date}} USING (date_id)
-    ORDER BY full_date"""
-
-BUSIEST_DAYS = f"""
-    SELECT {_DAY}, total_trips
-    FROM {_TRIPS_PER_DAY} JOIN {{dim_date}} USING (date_id)
-    ORDER BY total_trips DESC, full_date
-    LIMIT 5"""
-
-PEAK_HOURS = f"""
-    WITH cells AS (SELECT date_id, time_id, count(*) AS trips FROM {{trips}} GROUP BY date_id, time_id)
-    SELECT {_HOUR},
-           sum(if(is_weekend, 0, trips)) AS weekday_trips,
-           sum(if(is_weekend, trips, 0)) AS weekend_trips,
-           sum(trips) AS total_trips
-    FROM cells JOIN {{dim_date}} USING (date_id) JOIN {{dim_time}} USING (time_id)
-    GROUP BY {_HOUR}
-    ORDER BY hour"""
-
-# A wait is one of the 12,001 hundredths of a minute up to two hours, so the exact median works on a
-# histogram of at most that many rows per hour, however many trips there are.
-SERVICE_RESPONSIVENESS = f"""
-    WITH waits AS (
-        SELECT time_id, wait_centiminutes AS wait, count(*) AS trips
-        FROM {{trips}}
-        WHERE wait_centiminutes >= 0
-        GROUP BY time_id, wait_centiminutes
-    ), hours AS (
-        SELECT time_id,
-               sum(trips) AS total_trips,
-               {rounded_ratio("sum(wait * trips)", "sum(trips) * 100", 2, 10)} AS avg_wait_minutes,
-               {from_units("min(wait)", 2, 10)} AS min_wait_minutes,
-               {from_units("max(wait)", 2, 10)} AS max_wait_minutes,
-               {from_units("ceil(percentile(wait, 0.5, trips))", 2, 10)} AS median_wait_minutes
-        FROM waits
-        GROUP BY time_id
-    )
-    SELECT {_HOUR}, hours.* EXCEPT (time_id)
-    FROM hours JOIN {{dim_time}} USING (time_id)
-    ORDER BY hour"""
-
-TRIP_EFFICIENCY = f"""
-    WITH hours AS (
-        SELECT time_id,
-               count(*) AS total_trips,
-               avg(millimiles * 36 / (trip_time_seconds * 10D)) AS speed,
-               count_if({IS_UNREALISTIC_SPEED}) AS unrealistic_speed_count,
-               {_mean("millimiles", 1000, places=3)} AS avg_trip_miles,
-               {_mean("duration_centiminutes", 100)} AS avg_duration_minutes
-        FROM {{trips}}
-        WHERE millimiles > 0 AND trip_time_seconds > 0
-        GROUP BY time_id
-    )
-    SELECT {_HOUR}, total_trips, {from_units(to_units("speed", 2), 2, 18)} AS avg_speed_mph,
-           unrealistic_speed_count, avg_trip_miles, avg_duration_minutes
-    FROM hours JOIN {{dim_time}} USING (time_id)
-    ORDER BY hour"""
-
-REVENUE_COMPONENTS = f"""
-    WITH days AS (
-        SELECT date_id,
-               count(*) AS total_trips,
-               {total_of("base_passenger_fare")} AS total_base_fare,
-               {total_of("tips")} AS total_tips,
-               {total_of("total_fare")} AS total_revenue,
-               {total_of("driver_pay")} AS total_driver_pay,
-               {total_of("tolls")} AS total_tolls,
-               {total_of("congestion_surcharge")} AS total_congestion,
-               {total_of("cbd_congestion_fee")} AS total_cbd_fee,
-               {rounded_ratio("sum(tips_cents) * 100", "sum(base_passenger_fare_cents)", 2, 20)} AS tips_pct_of_fare
-        FROM {{trips}}
-        GROUP BY date_id
-    )
-    SELECT {_DAY}, days.* EXCEPT (date_id)
-    FROM days JOIN {{dim_date}} USING (date_id)
-    ORDER BY full_date"""
-
-
-def _top_zones(location: str, end: str) -> str:
-    """Every zone with more trips than one of the ten is among them, so only those ten are ranked."""
-    return f"""
-    WITH zones AS (
-        SELECT {location} AS location_id,
-               count(*) AS total_trips,
-               {_mean("millimiles", 1000)} AS avg_trip_miles,
-               {_mean("base_passenger_fare_cents", 100)} AS avg_fare
-        FROM {{trips}}
-        GROUP BY {location}
-    ), busiest AS (
-        SELECT location_id, zone_name AS {end}_zone, borough AS {end}_borough, total_trips, avg_trip_miles, avg_fare
-        FROM zones JOIN {{dim_zone}} USING (location_id)
-        ORDER BY total_trips DESC, location_id
-        LIMIT 10
-    )
-    SELECT *, CAST(rank() OVER (ORDER BY total_trips DESC) AS BIGINT) AS {end}_rank
-    FROM busiest
-    ORDER BY total_trips DESC, location_id"""
-
-
-# Grouped by name, so that zones which share name and borough count as one place.
-LOCATION_HOTSPOTS = f"""
-    WITH routes AS (
-        SELECT pu_location_id, do_location_id, count(*) AS trips, sum(millimiles) AS millimiles
-        FROM {{trips}}
-        GROUP BY pu_location_id, do_location_id
-    )
-    SELECT origin.zone_name AS pickup_zone, origin.borough AS pickup_borough,
-           destination.zone_name AS dropoff_zone, destination.borough AS dropoff_borough,
-           sum(trips) AS trip_count,
-           {rounded_ratio("sum(millimiles)", "sum(trips) * 1000", 2, 10)} AS avg_miles
-    FROM routes
-    JOIN {{dim_zone}} AS origin ON origin.location_id = pu_location_id
-    JOIN {{dim_zone}} AS destination ON destination.location_id = do_location_id
-    GROUP BY 1, 2, 3, 4
-    ORDER BY trip_count DESC, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough
-    LIMIT 10"""
-
 VIEWS = {
-    "v_daily_demand": DAILY_DEMAND,
-    "v_top5_busiest_days": BUSIEST_DAYS,
-    "v_peak_hours": PEAK_HOURS,
-    "v_service_responsiveness": SERVICE_RESPONSIVENESS,
-    "v_trip_efficiency": TRIP_EFFICIENCY,
-    "v_revenue_components": REVENUE_COMPONENTS,
-    "v_top_pickup_zones": _top_zones("pu_location_id", "pickup"),
-    "v_top_dropoff_zones": _top_zones("do_location_id", "dropoff"),
-    "v_location_hotspots": LOCATION_HOTSPOTS,
+    file.name.removesuffix(".sql"): file.read_text()
+    for file in sorted((resources.files(__package__) / "sql").iterdir(), key=str)
 }
 
+_DIMENSIONS = (DIM_DATE, DIM_TIME, DIM_ZONE)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -172,13 +38,11 @@ class Star:
     dim_zone: DataFrame
 
     @classmethod
-    def stored(cls, warehouse: Warehouse) -> "Star":
-        return cls.around(warehouse[FACT_TRIP].read(), *(warehouse[spec].read() for spec in (DIM_DATE, DIM_TIME, DIM_ZONE)))
-
-    @classmethod
-    def around(cls, fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_zone: DataFrame) -> "Star":
-        """The star of any copy of the fact table."""
-        return cls(fact.selectExpr("*", *measures.units_of_decimals()), dim_date, dim_time, dim_zone)
+    def stored(cls, warehouse: Warehouse, fact: DataFrame | None = None) -> "Star":
+        """The warehouse's star, or its dimensions around another copy of the ``fact`` table."""
+        if fact is None:
+            fact = warehouse[FACT_TRIP].read()
+        return cls(fact.selectExpr("*", *measures.FROM_DECIMALS), *(warehouse[spec].read() for spec in _DIMENSIONS))
 
     @classmethod
     def unstored(cls, trips: DataFrame, dim_zone: DataFrame) -> "Star":
@@ -202,8 +66,8 @@ def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the views in the catalog. They follow every later write to the star."""
     for spec in STAR_TABLES:
         catalog.register(warehouse[spec])
-    sources = {spec.name: spec.full_name for spec in (DIM_DATE, DIM_TIME, DIM_ZONE)}
-    sources["trips"] = f"(SELECT *, {', '.join(measures.units_of_decimals())} FROM {FACT_TRIP.full_name})"
+    sources = {spec.name: spec.full_name for spec in _DIMENSIONS}
+    sources["trips"] = f"(SELECT *, {', '.join(measures.FROM_DECIMALS)} FROM {FACT_TRIP.full_name})"
     for name, statement in VIEWS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {NAMESPACE}.{name} AS {statement.format(**sources)}")
 

@@ -8,7 +8,7 @@ from hailhouse.functions.clock import micros_between
 from hailhouse.functions.exact import from_units, rounded_ratio, to_units
 from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions
 from hailhouse.sources.scratch import materialize
-from hailhouse.warehouse.measures import IS_UNREALISTIC_SPEED, fact_trips
+from hailhouse.warehouse.measures import fact_trips
 
 
 def too_fast(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def too_fast(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
     A believable clock speed points to a wrong duration, an equally high one to a wrong distance.
     """
-    fast = fact_trips(trips, dim_zone).where(f"trip_time_seconds > 0 AND {IS_UNREALISTIC_SPEED}")
+    fast = fact_trips(trips, dim_zone).where("is_unrealistic_speed")
     clock_micros = micros_between("pickup_datetime", "dropoff_datetime")
     return fast.selectExpr(
         "hvfhs_license_num",

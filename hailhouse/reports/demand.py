@@ -63,13 +63,12 @@ def hourly_flow(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     sums = F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")
     busy_hours = ends.groupBy("location_id", F.expr(hour_start("moment")).alias("hour_start")).agg(*sums)
 
-    # Quiet hours are filled in from the dates. The list of zone ids is as small as the zone dimension.
+    # Quiet hours are filled in as zeros: each zone's hours of the day, joined to those of each date.
+    hour = "explode(sequence(0, 23)) AS hour"
     dates = busy_hours.where("pickups + dropoffs > 0").selectExpr("CAST(hour_start AS DATE) AS day").distinct()
-    zone_ids = dim_zone.agg(F.collect_list("location_id")).scalar()
     all_hours = (
-        dates.select("day", zone_ids.alias("zone_ids"))
-        .selectExpr("day", "explode(zone_ids) AS location_id")
-        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
+        dates.selectExpr("day", hour)
+        .join(dim_zone.selectExpr("location_id", hour), "hour")
         .selectExpr("location_id", f"{at_hour('day', 'hour')} AS hour_start", "0L AS pickups", "0L AS dropoffs")
     )
 

@@ -50,8 +50,8 @@ def _registered_path(table: Table) -> str | None:
 def _point_at_current_rows(table: Table) -> None:
     spark, name, folders = table.spark, table.spec.full_name, table.version().folders
     if not table.spec.folder_columns:
-        for folder in folders:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(f'{table.data_path}/{folder}')}")
+        location = f"{table.data_path}/{folders[0]}" if folders else f"{table.path}/empty"
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
         return
     listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if stale := listed.difference(folders):

@@ -93,6 +93,17 @@ WITH all_rows AS NOT MATERIALIZED (
     FROM clean JOIN hours ON hours.hour = hour(pickup_datetime)
     WHERE hvfhs_license_num IS NOT NULL
         AND pu_location_id IN (SELECT location_id FROM zones) AND do_location_id IN (SELECT location_id FROM zones)
+), fact_table AS NOT MATERIALIZED (
+    SELECT strftime(full_date, '%Y%m%d')::INT AS date_id, hour AS time_id, pu_location_id, do_location_id, provider_id,
+        pickup_datetime, dropoff_datetime, request_datetime, wait_time_minutes,
+        trip_miles, trip_time_seconds, trip_duration_minutes,
+        base_passenger_fare, tolls, bcf, sales_tax, congestion_surcharge, airport_fee, tips, driver_pay,
+        cbd_congestion_fee, total_fare, shared_request_flag, shared_match_flag,
+        list_has_any([pu_location_id, do_location_id], [1, 132, 138]) AS is_airport_trip
+    FROM facts JOIN (
+        SELECT hvfhs_license_num, row_number() OVER (ORDER BY hvfhs_license_num) AS provider_id
+        FROM (SELECT DISTINCT hvfhs_license_num FROM clean WHERE hvfhs_license_num IS NOT NULL)
+    ) USING (hvfhs_license_num)
 ), judged_trips AS NOT MATERIALIZED (
     SELECT *, list_filter([
         if(pickup_datetime IS NULL, 'missing_pickup', NULL),

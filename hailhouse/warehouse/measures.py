@@ -17,6 +17,8 @@ from hailhouse.warehouse import rules
 
 
 class Measure(NamedTuple):
+    """A decimal column's twin, which counts in ``10 ** -places``."""
+
     units: str
     places: int
     precision: int
@@ -36,8 +38,16 @@ FACT_KEYS = (
     f"{is_airport('pu_location_id')} OR {is_airport('do_location_id')} AS is_airport_trip",
 )
 
-# Speed compared in whole numbers: miles / seconds * 3600 >= limit.
-IS_UNREALISTIC_SPEED = f"millimiles * 36 >= CAST(trip_time_seconds AS BIGINT) * {UNREALISTIC_MPH * 10}"
+# Speed is compared in whole numbers: miles / seconds * 3600 >= limit.
+_UNREALISTIC_SPEED = (
+    f"trip_time_seconds > 0 AND millimiles * 36 >= trip_time_seconds * {UNREALISTIC_MPH * 10}L AS is_unrealistic_speed"
+)
+
+# The select list that gives rows of the stored fact table the columns that ``fact_trips`` has.
+FROM_DECIMALS = (
+    *(f"{decimal_to_units(name, measure.places)} AS {measure.units}" for name, measure in MEASURES.items()),
+    _UNREALISTIC_SPEED,
+)
 
 
 def with_measures(trips: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def fact_trips(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
     Nothing is stored or shuffled, so reports can run straight from a file or a stream.
     """
-    return with_measures(rules.accepted_trips(trips, dim_zone)).selectExpr("*", *FACT_KEYS)
+    return with_measures(rules.accepted_trips(trips, dim_zone)).selectExpr("*", *FACT_KEYS, _UNREALISTIC_SPEED)
 
 
 def with_wait(trips: DataFrame) -> DataFrame:
@@ -86,11 +96,6 @@ def as_decimals(trips: DataFrame) -> DataFrame:
     return trips.selectExpr("*", *decimals)
 
 
-def units_of_decimals() -> list[str]:
-    """The select list that recovers the whole-number twins from a stored table."""
-    return [f"{decimal_to_units(name, places)} AS {units}" for name, (units, places, _) in MEASURES.items()]
-
-
 def total_of(amount: str) -> str:
     """The exact sum of an amount over a group of trips."""
     return from_units(f"sum({amount}_cents)", 2, 20)

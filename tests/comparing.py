@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,14 +11,20 @@ from pyspark.sql import DataFrame
 INPUT_TABLES = ("trip_records", "trip_deliveries", "trip_archive", "zone_lookup", "zone_file_lines", "etl_run_log")
 
 
-def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
+@cache
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with the folder's tables."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
-        connection.execute(f"CREATE TABLE {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        path = Path(data_dir) / f"{table}.parquet"
+        connection.execute(f"CREATE TABLE {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return duckdb_over(data_dir).execute(statement).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples. Arrow keeps wall-clock timestamps clear of the machine's time zone."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
