@@ -93,9 +93,9 @@ def _readmit(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge the small files that incremental loads leave, and list the folders that are no longer in use."""
-    for folder in build.compact_tables(_warehouse(args)):
-        print(folder)
+    """Merge the small files that incremental loads leave, and list the paths that are no longer in use."""
+    for path in build.compact_tables(_warehouse(args)):
+        print(path)
 
 
 def _status(args: Namespace) -> None:

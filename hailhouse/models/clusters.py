@@ -11,16 +11,15 @@ from hailhouse.warehouse import rules
 
 def rhythm_profiles(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """Each zone's ``trips`` and ``profile``: their shares in the 24 hours of weekdays and then of weekends."""
-    counts = (
-        trips.where("pickup_datetime IS NOT NULL")
-        .groupBy(F.col("pulocationid").alias("location_id"), F.expr(hour_and_kind_of_day("pickup_datetime")).alias("slot"))
-        .count()
+    pickups = trips.where("pickup_datetime IS NOT NULL").selectExpr(
+        "pulocationid AS location_id", f"{hour_and_kind_of_day('pickup_datetime')} AS slot"
     )
+    shares = "transform(sequence(0, 47), slot -> coalesce(counts[slot], 0) / trips)"
     return (
-        rules.in_listed_zones(counts, dim_zone, ["location_id"])
+        rules.in_listed_zones(pickups.groupBy("location_id", "slot").count(), dim_zone, ["location_id"])
         .groupBy("location_id")
         .agg(F.sum("count").alias("trips"), F.expr("map_from_entries(collect_list(struct(slot, count))) AS counts"))
-        .selectExpr("location_id", "trips", "transform(sequence(0, 47), s -> coalesce(counts[s], 0) / trips) AS profile")
+        .selectExpr("location_id", "trips", f"{shares} AS profile")
     )
 
 

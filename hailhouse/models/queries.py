@@ -19,6 +19,11 @@ def fare_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_card.rate_cards(inputs.trips(spark, data_dir))
 
 
+def hourly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each provider's fares lie above or below its own price list, by hour and kind of day."""
+    return rate_card.price_index(inputs.trips(spark, data_dir))
+
+
 def fare_model(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
     """The trips from the cutoff on, each with the base fare that earlier trips suggest for it."""
     return train_and_score(Warehouse.temporary(spark), specs.FARE_MODEL, inputs.trips(spark, data_dir), cutoff)

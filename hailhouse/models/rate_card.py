@@ -5,11 +5,14 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.functions.clock import is_weekend
 from hailhouse.models.specs import CHARGED, METERED
 
 # A share of a variance below this is rounding noise.
 _NOISE = 1e-12
 
+_VARIABLES = ("miles", "minutes", "fare")
+
 
 def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per license: flat charge, price per mile and per minute, and the fit's root mean squared error.
@@ -17,15 +20,11 @@ def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     One pass gathers means and covariances, from which the normal equations are solved in closed form.
     Where miles or minutes are constant or move in lockstep, no single answer exists and all are null.
     """
-    variables = ("miles", "minutes", "fare")
-    priced = trips.where(f"hvfhs_license_num IS NOT NULL AND {METERED} AND {CHARGED}").selectExpr(
-        "hvfhs_license_num", "trip_miles AS miles", "trip_time / 60 AS minutes", "base_passenger_fare AS fare"
-    )
-    moments = priced.groupBy("hvfhs_license_num").agg(
+    moments = _priced(trips).groupBy("hvfhs_license_num").agg(
         F.count("*").alias("trips"),
         F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
-        *(F.avg(name).alias(f"mean_{name}") for name in variables),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(_VARIABLES, 2)),
     )
     determinant = "miles_miles * minutes_minutes - miles_minutes * miles_minutes"
     solvable = f"both_vary AND {determinant} > {_NOISE}D * miles_miles * minutes_minutes"
@@ -47,3 +46,36 @@ def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
             f"sqrt(if({unexplained} < {_NOISE}D * fare_fare, 0D, {unexplained})) AS rmse",
         )
     )
+
+
+def price_index(trips: DataFrame) -> DataFrame:
+    """Per provider with a rate card, kind of day and hour: the fares charged over those that the card gives.
+
+    Trips are longer at some hours and slower at others, so mean fares say little about prices. An
+    index above 1 is a surcharge on trips of the same length and duration.
+    """
+    hours = (
+        _priced(trips)
+        .where("pickup_datetime IS NOT NULL")
+        .groupBy(
+            "hvfhs_license_num",
+            F.expr(is_weekend("pickup_datetime")).alias("is_weekend"),
+            F.hour("pickup_datetime").cast("smallint").alias("hour"),
+        )
+        .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in _VARIABLES))
+    )
+    cards = rate_cards(trips).where("per_mile IS NOT NULL").drop("trips")
+    return hours.join(cards, "hvfhs_license_num").selectExpr(
+        "hvfhs_license_num",
+        "is_weekend",
+        "hour",
+        "trips",
+        "fare AS avg_fare",
+        "try_divide(fare, flat_charge + per_mile * miles + per_minute * minutes) AS price_index",
+    )
+
+
+def _priced(trips: DataFrame) -> DataFrame:
+    return trips.where(f"hvfhs_license_num IS NOT NULL AND {METERED} AND {CHARGED}").selectExpr(
+        "*", "trip_miles AS miles", "trip_time / 60 AS minutes", "base_passenger_fare AS fare"
+    )

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.functions.values import fingerprint
-from hailhouse.sources.scratch import materialize
+from hailhouse.sources.scratch import materialize_with_totals
 
+# Up to this many fingerprints, 40 MB of them, are broadcast.
+MAX_BROADCAST_PRINTS = 5_000_000
 
-def split_repeats(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that are certainly unique in ``columns``, and the suspects, which include all repeated rows.
 
-    Only an eight-byte fingerprint per row is grouped. Two different rows with the same fingerprint
-    just become suspects, so grouping the suspects by the real columns gives exact results.
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A part of the rows that has all those whose ``columns`` occur more than once, and maybe others.
+
+    Only an eight-byte fingerprint per row is grouped, and rows with a unique one are left out. If too
+    many repeat for a broadcast, all rows are returned: a shuffle join would cost more than it saves.
     """
     printed = F.expr(fingerprint(columns))
-    repeated = materialize(rows.groupBy(printed.alias("_print")).count().where("count > 1").select("_print"))
-    is_repeated = printed == F.col("_print")
-    return rows.join(repeated, is_repeated, "left_anti"), rows.join(repeated, is_repeated, "left_semi")
+    counts = rows.groupBy(printed.alias("_print")).count()
+    repeated, size = materialize_with_totals(counts.where("count > 1").select("_print"), prints="count(*)")
+    if size["prints"] > MAX_BROADCAST_PRINTS:
+        return rows
+    return rows.join(F.broadcast(repeated), printed == F.col("_print"), "left_semi")

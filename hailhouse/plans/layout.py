@@ -1,8 +1,8 @@
 """Physical layouts of the fact table, which do for Parquet what indexes do for a database.
 
 By date, the table has a folder per pickup date with rows in pickup order, so a time range opens only
-its dates and skips row groups within them. By zone, rows are sorted on both locations, so a zone is
-one contiguous run. A layout speeds up the reads that filter on it; a report over all trips gains only
+its dates and skips row groups within them. By zone, rows are sorted on both locations, so a read skips
+the pages of other zones. A layout speeds up the reads that filter on it; a report over all trips gains only
 from the better compression.
 """
 
@@ -26,6 +26,12 @@ log = logging.getLogger(__name__)
 
 PLAIN, BY_DATE, BY_ZONE = "plain", "by_date", "by_zone"
 
+LAYOUTS = {
+    PLAIN: replace(FACT_TRIP, partitioning=None, sort_by=()),
+    BY_DATE: FACT_TRIP,
+    BY_ZONE: replace(FACT_TRIP, partitioning=None, sort_by=("pu_location_id", "do_location_id")),
+}
+
 LAYOUT_TIMINGS = TableSpec(
     "analytics",
     "layout_timings",
@@ -36,6 +42,7 @@ LAYOUT_TIMINGS = TableSpec(
         "files": "bigint",
         "file_bytes": "bigint",
         "rows_read": "bigint",
+        "plan": "string",
         "result_rows": "bigint",
         "measured_at": "timestamp_ntz",
     },
@@ -57,15 +64,7 @@ TOP_PICKUP_NAMES = """
 
 def store_layout(warehouse: Warehouse, fact: DataFrame, layout: str) -> Table:
     """Store a copy of the fact table in the given layout, beside the table itself."""
-    spec = replace(FACT_TRIP, name=f"{FACT_TRIP.name}_{layout}", columns=dict(fact.dtypes))
-    if layout == BY_ZONE:
-        # Ranges rather than a folder per zone: the busiest zones spread over many tasks and files.
-        order = ("pu_location_id", "do_location_id", "pickup_datetime")
-        fact = fact.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
-        fact = fact.sortWithinPartitions(*order)
-    elif layout not in (PLAIN, BY_DATE):
-        raise ValueError(f"unknown layout {layout}")
-    table = warehouse[spec if layout == BY_DATE else replace(spec, partitioning=None, sort_by=())]
+    table = warehouse[replace(LAYOUTS[layout], name=f"{FACT_TRIP.name}_{layout}", columns=dict(fact.dtypes))]
     with compilable_code(warehouse.spark):
         table.replace(fact)
     return table
@@ -103,7 +102,7 @@ def compare_layouts(
         for layout, star in stars.items():
             plan = star.sql(statement)
             rows, cost = run_measured(plan, layouts[layout].path)
-            log.info("%s on layout %s: %s", name, layout, cost)
+            log.info("%s on layout %s: %.2f s, %d rows read", name, layout, cost.seconds, cost.rows_read)
             results[name, layout] = literal_rows(warehouse.spark, rows, dict(plan.dtypes))
             costs.append((name, layout, *cost, len(rows), datetime.now()))
     timings = literal_rows(warehouse.spark, costs, LAYOUT_TIMINGS.columns)

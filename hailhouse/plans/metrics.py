@@ -16,6 +16,7 @@ class Cost(NamedTuple):
     files: int
     file_bytes: int
     rows_read: int
+    plan: str
 
 
 def run_measured(query: DataFrame, table_path: str) -> tuple[list[Row], Cost]:
@@ -25,13 +26,15 @@ def run_measured(query: DataFrame, table_path: str) -> tuple[list[Row], Cost]:
     started = time.perf_counter()
     rows = query.collect()
     seconds = time.perf_counter() - started
+    # PySpark has no EXPLAIN ANALYZE, so the figures are taken from the plan that ran.
+    plan = query._jdf.queryExecution().executedPlan()
     scans = [
         scan
-        for scan in _file_scans(query._jdf.queryExecution().executedPlan())
+        for scan in _file_scans(plan)
         if scan.relation().location().rootPaths().head().toString().startswith(f"{table_path}/")
     ]
     totals = (sum(scan.metrics().apply(name).value() for scan in scans) for name in _SCAN_METRICS)
-    return rows, Cost(seconds, *totals)
+    return rows, Cost(seconds, *totals, plan.toString())
 
 
 def _file_scans(node) -> Iterator:

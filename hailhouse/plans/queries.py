@@ -81,7 +81,7 @@ def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = copies[layout.PLAIN].read()
     day, zone = fact.select(F.mode("date_id", deterministic=True), F.mode("pu_location_id", deterministic=True)).first()
     _, timings = layout.compare_layouts(warehouse, copies, layout.reporting_workload(day or 0, zone or 0))
-    return timings.drop("measured_at")
+    return timings.drop("plan", "measured_at")
 
 
 def pickup_range_extract(

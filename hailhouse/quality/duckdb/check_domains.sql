@@ -2,7 +2,8 @@ WITH trip_fits AS (
     SELECT length(COLUMNS('_num$')) <= 10,
         TRY_CAST(COLUMNS('locationid') AS SMALLINT) IS NOT NULL OR COLUMNS('locationid') <> COLUMNS('locationid'),
         trip_time >= -(2 ** 31) AND trip_time < 2 ** 31 AS trip_time,
-        round(printf('%.15g', if(abs(trip_miles) > 1e9, 1e9, trip_miles))::DECIMAL(30, 12), 3).abs() < 1e7 AS trip_miles,
+        round(printf('%.15g', if(abs(trip_miles) > 1e9, 1e9, trip_miles))::DECIMAL(30, 12), 3).abs() < 1e7
+            AS trip_miles,
         COLUMNS('_flag$') IN ('Y', 'N'),
         list_transform(
             [COLUMNS('fare|tolls|bcf|tax|surcharge|fee|tips|pay')],

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.domain import MAX_VALUE
-from hailhouse.functions.clock import micros_between
+from hailhouse.functions.clock import micros_between, month_id
 from hailhouse.functions.exact import from_units, rounded_ratio, to_units
-from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions
+from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions, with_positions_unsplit
 from hailhouse.sources.scratch import materialize
-from hailhouse.warehouse.measures import fact_trips
+from hailhouse.warehouse import rules
+from hailhouse.warehouse.measures import fact_trips, with_measures
+
+# Tax rates are whole numbers of this many parts of the taxable amount.
+_RATE_PARTS = 100_000
 
 
 def too_fast(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
@@ -54,3 +58,35 @@ def far_out_fares(trips: DataFrame, min_group_size: int = 20, reach: int = 3) ->
         *(f"{from_units(cents, 2, 10)} AS {cents}" for cents in ("fare", "q1", "q3")),
         "if(fare > q3, 'high', 'low') AS side",
     )
+
+
+def mistaxed_trips(trips: DataFrame) -> DataFrame:
+    """The clean trips whose sales tax is more than two cents and one percent off the month's usual rate.
+
+    Tax is due on the base fare and the tolls, and the usual rate is the lower median. Where a trip
+    departs from it, either the tax wasn't charged or the fare was changed after it was taxed.
+    """
+    taxed = (
+        with_measures(rules.clean_trips(trips))
+        .withColumn("month", F.expr(month_id("pickup_datetime")))
+        .withColumn("taxable", F.col("base_passenger_fare_cents") + F.col("tolls_cents"))
+        .where("taxable > 0")
+    )
+    rate = f"least(greatest(sales_tax_cents * {_RATE_PARTS} div taxable, 0), {_RATE_PARTS})"
+    rates = with_positions_unsplit(value_counts(taxed, ["month"], rate), ["month"])
+    usual = materialize(rates.groupBy("month").agg(discrete_quantile(0.5).alias("rate")))
+    return (
+        taxed.join(usual, "month")
+        .selectExpr("*", f"(taxable * rate + {_RATE_PARTS // 2}) div {_RATE_PARTS} AS expected")
+        .where("abs(sales_tax_cents - expected) * 100 > greatest(200, expected)")
+        .selectExpr(
+            "hvfhs_license_num",
+            "pickup_datetime",
+            "pu_location_id",
+            "do_location_id",
+            f"{from_units('taxable', 2, 10)} AS taxable_amount",
+            f"{from_units('sales_tax_cents', 2, 10)} AS sales_tax",
+            f"{from_units('expected', 2, 10)} AS expected_tax",
+            f"rate / {_RATE_PARTS} AS usual_rate",
+        )
+    )

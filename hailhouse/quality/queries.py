@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.quality import checks, deliveries, drift, outliers, rejects, runs, times
+from hailhouse.quality.zones import edition_impact
 from hailhouse.sources import inputs
 from hailhouse.sources.parquet import read_as_found
+from hailhouse.sources.zone_csv import parse_zone_lines
 from hailhouse.warehouse import Warehouse
 from hailhouse.warehouse.adhoc import zones
+from hailhouse.warehouse.dimensions import zone_dimension
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +106,17 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.far_out_fares(inputs.trips(spark, data_dir))
 
 
+def sales_tax_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose sales tax doesn't fit their fare at the month's usual rate."""
+    return outliers.mistaxed_trips(inputs.trips(spark, data_dir))
+
+
+def zone_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the new zone file adds, alters or drops, and how many trips each concerns."""
+    edition, _ = parse_zone_lines(inputs.zone_file_lines(spark, data_dir))
+    return edition_impact(inputs.trips(spark, data_dir), zones(spark, data_dir), zone_dimension(edition))
+
+
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shift of distance, duration, fare and pay from the older trip file to the current one."""
     return drift.stability_index(inputs.archive(spark, data_dir), inputs.trips(spark, data_dir))

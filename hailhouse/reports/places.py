@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.domain import MAX_VALUE
 from hailhouse.functions.values import is_airport, is_finite, is_positive, or_zero
+from hailhouse.sources.scratch import materialize
 
 SPREAD_MEASURES = ("trip_miles", "trip_time", "base_passenger_fare")
 
@@ -33,10 +34,10 @@ def airport_traffic(trips: DataFrame) -> DataFrame:
 def year_over_year(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each pickup location's share of trips and its traffic speed in an older file and in the current one."""
     both = _trips_and_speeds(old, "old").join(_trips_and_speeds(new, "new"), "location_id", "full")
-    both = both.fillna(0, ["old_trips", "new_trips"])
+    both = materialize(both.fillna(0, ["old_trips", "new_trips"]))
     shares = {
-        f"{side}_share": F.try_divide(f"{side}_trips", trips.agg(F.count("pulocationid")).scalar())
-        for side, trips in (("old", old), ("new", new))
+        f"{side}_share": F.try_divide(f"{side}_trips", both.agg(F.sum(f"{side}_trips")).scalar())
+        for side in ("old", "new")
     }
     return both.withColumns(shares).selectExpr(
         "location_id",

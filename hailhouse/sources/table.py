@@ -39,8 +39,8 @@ class Partitioning:
 class TableSpec:
     """A table's declaration.
 
-    With ``sort_by``, the rows of each partition are brought together and sorted before they are
-    written. ``foreign_keys`` maps a column to the table whose key it holds.
+    With ``sort_by``, rows are brought together by partition, or else by the first of those columns,
+    and sorted before they are written. ``foreign_keys`` maps a column to the table whose key it holds.
     """
 
     layer: str
@@ -109,6 +109,10 @@ class Table:
         folders = self.version().folders
         return self._scan(folders if partitions is None else _in_partitions(folders, partitions))
 
+    def read_appended(self, after: int) -> DataFrame:
+        """The rows of an appendable table without those of its first ``after`` writes, whose files stay unopened."""
+        return self._scan(self.version().folders[after:])
+
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
         return {_partition(folder) for folder in self.version().folders}
@@ -164,33 +168,36 @@ class Table:
     def add_notes(self, notes: dict) -> None:
         self._commit(self.version(), [], notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped writes, for a retention job to clear."""
-        live = {f"{self.data_path}/{folder}" for folder in self.version().folders}
-        return [folder for folder in self._leaf_folders("write_id=*") if folder not in live]
+    def unused_paths(self) -> list[str]:
+        """The folders and version files that replaced versions and stopped writes left, for a retention job."""
+        current = self.version()
+        live = {self._version_file(current), *(f"{self.data_path}/{folder}" for folder in current.folders)}
+        found = self._leaf_folders("write_id=*") + self._files.glob(f"{self.path}/versions/*")
+        return [path for path in found if path not in live]
 
     def _commit(self, base: Version, added: list[str], notes: dict | None = None, check: Check | None = None) -> None:
         """Publish the version after ``base``. This fails if another writer got there first."""
         if check:
             check(self._scan(added))
         version = Version(base.number + 1, base.folders + added, {**base.notes, **(notes or {})})
-        self._files.create_text(f"{self.path}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._files.create_text(self._version_file(version), json.dumps(asdict(version)))
         catalog.refresh(self)
 
+    def _version_file(self, version: Version) -> str:
+        return f"{self.path}/versions/{version.number:012d}.json"
+
     def _write(self, rows: DataFrame) -> list[str]:
         """Write the rows where no reader looks yet, and return the folders that hold them."""
         partitioning, folder = self.spec.partitioning, _new_write()
-        if partitioning is None:
-            conform(rows, self.spec.columns).write.parquet(f"{self.data_path}/{folder}")
-            return [folder]
-        if partitioning.column not in rows.columns:
+        partition_by = {partitioning.column: partitioning.kind} if partitioning else {}
+        if partitioning and partitioning.column not in rows.columns:
             rows = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}")
-        rows = conform(rows, {**self.spec.columns, partitioning.column: partitioning.kind})
+        rows = conform(rows, {**self.spec.columns, **partition_by})
         if self.spec.sort_by:
-            # Unlike repartition, rebalance splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", partitioning.column)
-            rows = rows.sortWithinPartitions(partitioning.column, *self.spec.sort_by)
-        rows.write.partitionBy(partitioning.column).parquet(f"{self.data_path}/{folder}")
+            # Unlike repartition, rebalance splits the rows of a value that are too many for one task.
+            order = (*partition_by, *self.spec.sort_by)
+            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.data_path}/{folder}")
         return [path.removeprefix(f"{self.data_path}/") for path in self._leaf_folders(folder)]
 
     def _leaf_folders(self, pattern: str) -> list[str]:

@@ -37,7 +37,9 @@ class Batch:
         return taken < self.number
 
 
-def for_each_batch(stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[Batch], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[Batch], None]
+) -> DataStreamWriter:
     """A writer, ready for a trigger and ``start``, whose checkpoint lives in the warehouse beside its tables.
 
     Columns and filters reach the files only if they are applied to ``stream``, not inside ``write``.

@@ -13,7 +13,7 @@ from hailhouse.streaming.batches import Batch, for_each_batch
 from hailhouse.warehouse import Warehouse, rules
 from hailhouse.warehouse.run_log import LoadCounts
 from hailhouse.warehouse.staging import load_counters, staging_rows
-from hailhouse.warehouse.tables import BY_PICKUP_DATE, LOAD_KEY, TRIP_RAW
+from hailhouse.warehouse.tables import BY_PICKUP_DATE, LOAD_KEY, TRIP_RAW, by_page, page_of
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ BATCH_LOG = TableSpec(
         "rejected_rows": "bigint",
     },
     key=("batch_id",),
-    appendable=True,
+    partitioning=by_page("batch_id"),
 )
 
 TRIP_DISTINCT = TableSpec("staging", "trip_distinct", TRIP, partitioning=BY_PICKUP_DATE, sort_by=("pickup_datetime",))
@@ -51,7 +51,9 @@ def stage_trips(warehouse: Warehouse, delivered: DataFrame) -> DataStreamWriter:
         if batch.is_new_to(batch_log):
             counts = stage(batch)
             entry = (batch.number, datetime.now(), *counts, counts.rejected_rows)
-            batch_log.append(literal_rows(warehouse.spark, [entry], BATCH_LOG.columns), batch.notes)
+            page = [page_of(batch.number)]
+            entries = batch_log.read(page).union(literal_rows(warehouse.spark, [entry], BATCH_LOG.columns))
+            batch_log.replace_partitions(entries.coalesce(1), page, batch.notes)
             log.info("batch %d: %s", batch.number, counts)
 
     return for_each_batch(delivered, warehouse, "stage_trips", write)

@@ -131,8 +131,8 @@ def hourly_close(warehouse: Warehouse, delivered: DataFrame) -> DataStreamWriter
         warehouse.run_together(lambda: set_aside(batch), lambda: count(batch))
 
     trips = delivered.selectExpr("*", f"{hour_start('pickup_datetime')} AS hour_start")
-    closes_at = F.col("hour_start") + F.lit(timedelta(hours=1) + GRACE)
-    return for_each_batch(trips.withColumn("late", F.col("delivered_at") >= closes_at), warehouse, "hourly_close", write)
+    is_late = F.col("delivered_at") >= F.col("hour_start") + F.lit(timedelta(hours=1) + GRACE)
+    return for_each_batch(trips.withColumn("late", is_late), warehouse, "hourly_close", write)
 
 
 def _sums(*columns: str) -> list[str]:

@@ -66,11 +66,11 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def compact_tables(warehouse: Warehouse) -> list[str]:
-    """Merge the files of the partitions that several loads have added to, and return all unused folders.
+    """Merge the files of the partitions that several loads have added to, and return all unused paths.
 
     Those are left in place, because a running query may still be reading them.
     """
     tables = [warehouse[spec] for spec in (*DATA_TABLES, *AUDIT_TABLES)]
     for table in tables:
         table.compact()
-    return [folder for table in tables for folder in table.unused_folders()]
+    return [path for table in tables for path in table.unused_paths()]

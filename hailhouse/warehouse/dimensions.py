@@ -60,6 +60,25 @@ def zone_dimension(zone_list: DataFrame) -> DataFrame:
     )
 
 
+def zone_changes(dim_zone: DataFrame, new_edition: DataFrame) -> DataFrame:
+    """Every zone of either dimension with its latest and its old names, and the ``action`` that leads there."""
+    old = dim_zone.selectExpr("location_id", "zone_name AS old_zone_name", "borough AS old_borough")
+    action = (
+        F.when(F.isnull("old_zone_name"), "inserted")
+        .when(F.isnull("zone_name"), "retired")
+        .when(F.expr("zone_name != old_zone_name OR borough != old_borough"), "updated")
+        .otherwise("unchanged")
+    )
+    return old.join(new_edition, "location_id", "full").select(
+        "location_id",
+        F.coalesce("zone_name", "old_zone_name").alias("zone_name"),
+        F.coalesce("borough", "old_borough").alias("borough"),
+        "old_zone_name",
+        "old_borough",
+        action.alias("action"),
+    )
+
+
 def provider_dimension(trips: DataFrame) -> DataFrame:
     """One row per license, numbered in code point order so that a rebuild gives the same ids."""
     licenses = trips.select("hvfhs_license_num").dropna().distinct()
@@ -110,20 +129,7 @@ def merge_zone_file(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     A zone that the file no longer lists is 'retired' but stays, so that old trips still resolve.
     """
     zones, _ = _read_zone_file(warehouse, lines)
-    old = warehouse[DIM_ZONE].read().selectExpr("location_id", "zone_name AS old_zone_name", "borough AS old_borough")
-    action = """
-        CASE WHEN old_zone_name IS NULL THEN 'inserted'
-             WHEN zone_name IS NULL THEN 'retired'
-             WHEN zone_name != old_zone_name OR borough != old_borough THEN 'updated'
-             ELSE 'unchanged' END"""
-    changes = old.join(zones, "location_id", "full").selectExpr(
-        "location_id",
-        "coalesce(zone_name, old_zone_name) AS zone_name",
-        "coalesce(borough, old_borough) AS borough",
-        "old_zone_name",
-        "old_borough",
-        f"{action} AS action",
-    )
+    changes = zone_changes(warehouse[DIM_ZONE].read(), zones)
     store_dimension(warehouse, DIM_ZONE, changes.selectExpr("*", "NULL AS zone_code"))
     return changes
 

@@ -1,4 +1,5 @@
-SELECT location_id, coalesce(file.zone_name, old.zone_name) AS zone_name, coalesce(file.borough, old.borough) AS borough,
+SELECT location_id,
+    coalesce(file.zone_name, old.zone_name) AS zone_name, coalesce(file.borough, old.borough) AS borough,
     old.zone_name AS old_zone_name, old.borough AS old_borough,
     CASE WHEN old.location_id IS NULL THEN 'inserted'
         WHEN file.location_id IS NULL THEN 'retired'

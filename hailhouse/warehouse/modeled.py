@@ -18,6 +18,8 @@ from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_RAW, TRIP_REJECTS
 
 log = logging.getLogger(__name__)
 
+_Write = Callable[[DataFrame, dict, Check], None]
+
 # The order of reproducible trip ids.
 _ID_ORDER = (
     "pickup_datetime",
@@ -59,6 +61,8 @@ def extend_modeled(warehouse: Warehouse) -> None:
         build_modeled(warehouse)
         return
     staged_loads = staging.partitions()
+    if replaced := set(clean.notes()["loads"]).difference(staged_loads):
+        log.warning("%d modeled loads have been replaced in staging; rebuild to drop their trips", len(replaced))
 
     def extend_clean() -> None:
         notes = clean.notes()
@@ -79,7 +83,7 @@ def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     return number_in_order(picked_up, "trip_id", [picked_up[name].asc_nulls_last() for name in _ID_ORDER])
 
 
-def _store_clean(write: Callable[[DataFrame, dict, Check], None], staged: DataFrame, first_id: int, notes: dict) -> None:
+def _store_clean(write: _Write, staged: DataFrame, first_id: int, notes: dict) -> None:
     """Number the clean trips while they are written, and verify the ids before the rows become visible.
 
     Spark splits the same files in the same way for the count and for the write, unless the cluster

@@ -119,11 +119,10 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the fact table's trips before and after the deliveries were added to it."""
     warehouse = star_warehouse(spark, data_dir)
-    fact = warehouse[FACT_TRIP]
-    is_old = (F.col("trip_id") <= fact.notes()["last_trip_id"]).alias("is_old")
+    is_old = (F.col("trip_id") <= warehouse[TRIP_CLEAN].notes()["last_trip_id"]).alias("is_old")
     build.load_new_deliveries(warehouse, inputs.deliveries(spark, data_dir))
     return (
-        id_blocks(fact.read(), "trip_id", "date_id", is_old)
+        id_blocks(warehouse[FACT_TRIP].read(), "trip_id", "date_id", is_old)
         .groupBy("date_id")
         .agg(
             F.expr("sum(if(is_old, row_count, 0)) AS trips_before"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.sources.frames import literal_rows
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import ETL_RUN_LOG, RUN_PAGE_BITS
+from hailhouse.warehouse.tables import ETL_RUN_LOG, page_of
 
 log = logging.getLogger(__name__)
 
@@ -90,6 +90,6 @@ class RunLog:
 
     def _store(self, runs: Sequence[Run], status: str, error: str | None = None, notes: dict | None = None) -> None:
         rows = literal_rows(self._table.spark, [run.row(status, error) for run in runs], ETL_RUN_LOG.columns)
-        pages = {run.run_id >> RUN_PAGE_BITS for run in runs}
+        pages = {page_of(run.run_id) for run in runs}
         others = self._table.read(pages).where(f"run_id NOT BETWEEN {runs[0].run_id} AND {runs[-1].run_id}")
         self._table.replace_partitions(others.union(rows).coalesce(len(pages)), pages, notes)

@@ -33,7 +33,7 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
     break a key, a required column or a foreign key keeps its old ones, and the job fails. Every step
     replaces, so the job can be started again after a stop.
     """
-    clean, progress = _modeled_state(warehouse)
+    clean, progress = warehouse[TRIP_CLEAN].read(), _progress(warehouse)
     fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
     if zone_list is None and not warehouse[DIM_ZONE].exists():
         raise MissingStep("the warehouse has no zones yet: load a zone file or pass a zone list")
@@ -60,16 +60,15 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
 def extend_star(warehouse: Warehouse) -> None:
     """Add the modeled trips that the star lacks, with their dates and providers. Nothing stored changes.
 
-    The fact and orphans tables note the last trip id that they have taken, so a restart adds nothing
-    twice. If the modeled table was renumbered or a rebuild is unfinished, the star is rebuilt.
+    The fact and orphans tables note how many writes of the modeled table they have taken, so a restart
+    adds nothing twice. If that table was renumbered or a rebuild is unfinished, the star is rebuilt.
     """
-    clean, progress = _modeled_state(warehouse)
+    progress = _progress(warehouse)
     fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
     if not _is_in_step(warehouse):
         build_star(warehouse)
     elif fact.notes() != progress:
-        new = clean.where(clean.trip_id > fact.notes()["last_trip_id"])
-        unjudged = clean.where(clean.trip_id > orphans.notes()["last_trip_id"])
+        new, unjudged = (warehouse[TRIP_CLEAN].read_appended(table.notes()["writes"]) for table in (fact, orphans))
         warehouse.run_together(
             lambda: dimensions.add_providers(warehouse, new, arrival="trip_id"),
             lambda: dimensions.add_dates(warehouse, new),
@@ -120,13 +119,12 @@ def _orphans(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     return rules.broken_rows(rules.with_zone_check(clean, warehouse[DIM_ZONE].read(), _LOCATIONS), rules.FACT_RULES)
 
 
-def _modeled_state(warehouse: Warehouse) -> tuple[DataFrame, dict]:
-    """The modeled trips, and the notes of a table that has taken them all."""
-    table = warehouse[TRIP_CLEAN]
-    notes = table.notes()
-    if not notes:
+def _progress(warehouse: Warehouse) -> dict:
+    """The notes of a table that has taken all modeled trips."""
+    modeled = warehouse[TRIP_CLEAN].version()
+    if not modeled.number:
         raise MissingStep("the warehouse has no modeled table yet")
-    return table.read(), {"numbering": notes["numbering"], "last_trip_id": notes["last_trip_id"]}
+    return {"numbering": modeled.notes["numbering"], "writes": len(modeled.folders)}
 
 
 def _is_in_step(warehouse: Warehouse) -> bool:

@@ -10,12 +10,24 @@ LOAD_KEY = "concat(substr(sha2(dataset, 256), 1, 32), '-', coalesce(CAST(deliver
 
 BY_PICKUP_DATE = Partitioning("date_id", "int", date_id("pickup_datetime"))
 
+# A page of a log holds 2 ** 10 entries.
+_PAGE_BITS = 10
+
 
 def by_month(column: str) -> Partitioning:
     """Monthly partitions, the right size for tables of aggregates."""
     return Partitioning("month_id", "int", month_id(column))
 
 
+def by_page(column: str) -> Partitioning:
+    """Pages of consecutive entries of a log, so that adding or updating one rewrites just one small file."""
+    return Partitioning("page", "bigint", f"shiftright({column}, {_PAGE_BITS})")
+
+
+def page_of(entry_id: int) -> int:
+    return entry_id >> _PAGE_BITS
+
+
 def _all_but(columns: schemas.Schema, *nullable: str) -> tuple[str, ...]:
     return tuple(name for name in columns if name not in nullable)
 
@@ -28,15 +40,12 @@ TRIP_RAW = TableSpec(
     partitioning=Partitioning("load_key", "string", LOAD_KEY),
 )
 
-# The log is kept in pages of 2 ** 10 runs, so that updating a run rewrites just one small file.
-RUN_PAGE_BITS = 10
-
 ETL_RUN_LOG = TableSpec(
     "staging",
     "etl_run_log",
     {**schemas.RUN_LOG, "delivery_id": "bigint"},
     key=("run_id",),
-    partitioning=Partitioning("page", "bigint", f"shiftright(run_id, {RUN_PAGE_BITS})"),
+    partitioning=by_page("run_id"),
 )
 
 ZONE_REJECTS = TableSpec("staging", "zone_rejects", {**schemas.TEXT_LINES, "reason": "string"})

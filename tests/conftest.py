@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any result which depends on the session's zone goes wrong.
         "spark.sql.session.timeZone": "America/New_York",
-        # On a few rows, zeroing large memory pages and listing folders in a job would take most of the time.
+        # On a few rows, zeroing memory, listing folders and compiling code again would take most of the time.
         "spark.buffer.pageSize": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.codegen.cache.maxEntries": "3000",

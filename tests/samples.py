@@ -154,6 +154,7 @@ def random_trips(rng: random.Random, count: int) -> list[dict]:
             dolocationid=rng.choice([1, 2, 3, 4, 5, 132]),
             trip_miles=miles,
             base_passenger_fare=round(3 + 2.5 * miles + rng.random(), 3),
+            sales_tax=rng.choice([0.0, *[round(0.28 + 0.2 * miles, 2)] * 9]),
             tips=rng.choice([0.0, 0.0, 1.115, 2.0]),
         )
         rows.append(row | {flag: rng.choice("YNN") for flag in schemas.FLAGS})

@@ -29,7 +29,8 @@ def data(tmp_path):
 
 
 def test_a_warehouse_is_built_extended_and_queried(spark, run, data, tmp_path):
-    assert "fact_trip" in run("build", "--trips", f"{data}/trip_records.parquet", "--zones", f"{data}/zone_lookup.parquet")
+    counts = run("build", "--trips", f"{data}/trip_records.parquet", "--zones", f"{data}/zone_lookup.parquet")
+    assert "|fact_trip|3|" in counts.replace(" ", "")
     run("deliveries", f"{data}/trip_deliveries.parquet")
     assert "inserted" in run("zones", f"{data}/zones.csv", "--merge")
     run("readmit")

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from hailhouse import schemas
+from hailhouse.crosscheck import over_layers
 from hailhouse.sources import inputs
 from hailhouse.sources.parquet import InputError
 from hailhouse.warehouse import current_trips, queries, staging, summary
@@ -31,8 +32,8 @@ def logged(warehouse, *columns):
 
 def test_an_ingest_adds_one_closed_run_to_the_existing_log(spark, awkward_dir):
     log = queries.ingest_run_log(spark, awkward_dir)
-    accepted = "pickup_datetime NOTNULL AND dropoff_datetime NOTNULL AND trip_miles BETWEEN 0 AND 'inf' AND trip_time >= 0"
-    [(read, loaded)] = sql_rows(awkward_dir, f"SELECT count(*), count(*) FILTER ({accepted}) FROM trip_records")
+    counts = "SELECT (SELECT count(*) FROM trips), count(*) FROM all_staged WHERE source_table = 'trip_records'"
+    [(read, loaded)] = sql_rows(awkward_dir, over_layers(counts))
 
     assert_same_rows(log.where("run_id <= 1023"), inputs.run_log(spark, awkward_dir))
     [(run_id, dataset, start, end, *outcome)] = rows_of(log.where("run_id > 1023"))

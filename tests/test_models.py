@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,20 @@ def test_a_rate_card_is_null_where_no_single_answer_exists(spark):
     assert_same_rows(cards, [(name, 30, None, None, None, None) for name in ("same miles", "lockstep")])
 
 
+def test_the_price_index_shows_a_surcharge_but_not_longer_trips(spark):
+    def priced(provider, hour, miles, minutes, surcharge=1.0):
+        fare = surcharge * (3 + 2 * miles + 0.5 * minutes)
+        row = trip(MONDAY.replace(hour=hour), seconds=60 * minutes, hvfhs_license_num=provider)
+        return row | {"trip_miles": miles, "base_passenger_fare": fare}
+
+    rows = [priced("too few", 8, 1.0, 1)]
+    for miles, minutes in product([1.0, 2.0, 3.0, 4.0], [5, 10, 15, 20]):
+        rows += [priced("surging", 3, miles, minutes), priced("surging", 8, miles, minutes, surcharge=1.5)]
+        rows += [priced("steady", 3, miles, minutes), priced("steady", 8, 5 * miles, minutes)]
+    index = rate_card.price_index(samples.trips(spark, *rows)).select("hvfhs_license_num", "hour", "price_index")
+    assert_same_rows(index, [("surging", 3, 0.8), ("surging", 8, 1.2), ("steady", 3, 1.0), ("steady", 8, 1.0)])
+
+
 @pytest.mark.parametrize("folder", ["small_city_dir", "city_dir"])
 def test_the_forecast_beats_repeating_the_week_before(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -159,7 +174,8 @@ def test_an_odd_mix_of_ordinary_values_gets_the_highest_score(spark):
 
     def typical(miles):
         seconds, fare, pay = (miles * rate * rng.uniform(0.8, 1.25) for rate in (200, 4, 3))
-        return trip(wait=rng.uniform(60, 600), seconds=int(seconds), trip_miles=miles, base_passenger_fare=fare, driver_pay=pay)
+        row = trip(wait=rng.uniform(60, 600), seconds=int(seconds))
+        return row | {"trip_miles": miles, "base_passenger_fare": fare, "driver_pay": pay}
 
     rows += [typical(rng.uniform(2, 20)) for _ in range(500)]
     rows += [typical(18.0) | {"base_passenger_fare": 10.0}, typical(3.0) | {"trip_time": 3500, "driver_pay": None}]

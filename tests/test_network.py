@@ -15,7 +15,8 @@ pytestmark = pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir", "cit
 def test_importance_is_the_stationary_share_of_the_walk(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     zones = [zone for (zone,) in sql_rows(data_dir, "SELECT locationid FROM zone_lookup")]
-    edges = sql_rows(data_dir, over_layers("SELECT pulocationid, dolocationid, count(*) FROM listed_trips GROUP BY ALL"))
+    routes = "SELECT pulocationid, dolocationid, count(*) FROM listed_trips GROUP BY ALL"
+    edges = sql_rows(data_dir, over_layers(routes))
     trips_out, trips_in = Counter(), Counter()
     for source, target, trips in edges:
         trips_out[source] += trips

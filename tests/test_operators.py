@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailhouse.operators import constraints, graphs, intervals, numbering, quantiles
+from hailhouse.operators import constraints, graphs, intervals, numbering, quantiles, repeats
 from hailhouse.operators.kmeans import k_means
 from hailhouse.sources.frames import literal_rows
 from tests import brute_force
@@ -150,3 +150,11 @@ def test_k_means_ends_in_the_same_stable_split_however_partitioned(spark):
 def test_k_means_makes_one_cluster_per_distinct_point_if_there_are_few(spark):
     points = {1: [0.1, 0.9], 2: [0.1, 0.9], 3: [0.1, 0.9], 4: [1 / 3, 2 / 3]}
     brute_force.assert_stable_clusters(points, clusters_of(spark, points, partitions=2), clusters=2)
+
+
+@pytest.mark.parametrize(("broadcast_limit", "unique_rows_kept"), [(2, 0), (1, 2)])
+def test_possible_repeats_include_every_repeated_row(spark, monkeypatch, broadcast_limit, unique_rows_kept):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_PRINTS", broadcast_limit)
+    repeated, unique = [(1, None, 10), (1, None, 11), (2, 2, 12), (2, 2, 12)], [(None, 1, 13), (2, 3, 14)]
+    found = repeats.possible_repeats(numbers(spark, repeated + unique, "a", "b", "other"), ["a", "b"])
+    assert_same_rows(found, repeated + unique[:unique_rows_kept])

@@ -42,8 +42,9 @@ SUMMARIES = [
 
 
 @pytest.fixture
-def explain(spark, city_dir, configure, capsys):
+def explain(spark, city_dir, configure, capsys, monkeypatch):
     """A function that returns a query's complete physical plan as text."""
+    monkeypatch.setattr("hailhouse.reports.places.materialize", lambda rows: rows)
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.maxMetadataStringLength", "5000")
 

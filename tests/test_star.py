@@ -82,7 +82,8 @@ def test_every_staged_trip_is_a_fact_an_orphan_or_a_reject(awkward_star, awkward
 def test_published_views_match_sql(spark, awkward_star, awkward_dir):
     views.publish_views(awkward_star)
     for name in views.VIEWS:
-        assert_same_rows(spark.sql(f"SELECT * FROM analytics.{name}"), sql_rows(awkward_dir, duckdb_sql(VIEW_QUERIES[name])))
+        expected = sql_rows(awkward_dir, duckdb_sql(VIEW_QUERIES[name]))
+        assert_same_rows(spark.sql(f"SELECT * FROM analytics.{name}"), expected)
 
 
 def test_views_show_a_rebuilt_star(spark, small_star):
@@ -115,7 +116,8 @@ def test_an_incremental_load_survives_stops_and_changes_no_key(spark, small_star
     fact = small_star[FACT_TRIP].read()
     assert_same_rows(fact.where("trip_id <= 3"), before)
     assert_same_rows(fact.where("trip_id > 3").select("date_id", "provider_id"), [(20260105, 1), (20260214, 3)])
-    assert_same_rows(small_star[DIM_PROVIDER].read(), [(1, "HV0003", "Uber"), (2, "HV0005", "Lyft"), (3, "HV0002", "Juno")])
+    providers = [(1, "HV0003", "Uber"), (2, "HV0005", "Lyft"), (3, "HV0002", "Juno")]
+    assert_same_rows(small_star[DIM_PROVIDER].read(), providers)
     assert_same_rows(small_star[DIM_DATE].read().select("date_id"), [(20260105,), (20260214,)])
     assert_same_rows(small_star[TRIP_ORPHANS].read().select("reasons"), [("unknown_zone",), ("missing_license",)])
 

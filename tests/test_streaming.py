@@ -64,7 +64,7 @@ def delivery_landing(warehouse, tmp_path):
     ],
     ids=["revenue", "demand", "waits", "spells"],
 )
-def test_totals_do_not_depend_on_batches(warehouse, trip_landing, dim_zone, awkward_dir, job, table, query, needs_zones):
+def test_totals_ignore_batch_borders(warehouse, trip_landing, dim_zone, awkward_dir, job, table, query, needs_zones):
     lookups = [dim_zone] if needs_zones else []
     trip_landing.run_shuffled_with_a_stop(samples.awkward_tables()["records"], table, job, *lookups)
     assert_same_rows(warehouse[table].read().drop("total_wait_seconds"), sql_rows(awkward_dir, duckdb_sql(query)))
@@ -99,7 +99,8 @@ def test_late_trips_are_counted_and_set_aside_once(warehouse, delivery_landing,
 
 def test_an_hour_closes_exactly_two_days_after_its_end(warehouse, delivery_landing):
     closing = MONDAY + timedelta(hours=49)
-    delivery_landing.add(delivery(1, "a", [trip()], closing - timedelta.resolution) + delivery(2, "b", [trip()], closing))
+    in_time, late = delivery(1, "a", [trip()], closing - timedelta.resolution), delivery(2, "b", [trip()], closing)
+    delivery_landing.add(in_time + late)
     delivery_landing.run(totals.hourly_close)
     assert_same_rows(warehouse[totals.LIVE_HOURS].read(), [(MONDAY, 1, 1, closing)])
 

@@ -41,7 +41,7 @@ def test_a_stopped_write_leaves_rows_and_notes_as_they_were(warehouse, rows):
         table.append(rows((2, "b")), {"step": 2})
     assert_same_rows(table.read(), [(1, "a")])
     assert table.notes() == {"step": 1}
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
 
 
 def test_rows_that_break_a_constraint_never_become_visible(warehouse, rows):
