@@ -4,19 +4,13 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
-
-from hailhouse import schemas
+from hailhouse import commands
 from hailhouse.directory import QUERIES
+from hailhouse.models.specs import TRIP_MODELS
 from hailhouse.operators.constraints import ConstraintError
-from hailhouse.quality.runs import last_run
-from hailhouse.session import get_spark
-from hailhouse.sources import parquet, zone_csv
-from hailhouse.streaming.batches import catch_up
-from hailhouse.streaming.ingest import stage_trips
-from hailhouse.warehouse import Warehouse, build, dimensions, modeled, staging, star
-from hailhouse.warehouse.run_log import RunLog
+from hailhouse.sources.parquet import InputError
 from hailhouse.warehouse.store import MissingStep
 
 
@@ -27,169 +21,65 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hailhouse").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (parquet.InputError, ConstraintError, MissingStep) as error:
+    except (InputError, ConstraintError, MissingStep) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _build(args: Namespace) -> None:
-    """Build every layer and the views from a trip file and a zone list."""
-    build.build_warehouse(_warehouse(args), args.trips, args.zones).show()
-
-
-def _ingest(args: Namespace) -> None:
-    """Load a trip file into staging."""
-    layout = schemas.OLDER_TRIP if args.older_layout else schemas.TRIP
-    print(staging.ingest_file(_warehouse(args), args.trips, args.dataset, replace=args.replace, layout=layout))
-
-
-def _zones(args: Namespace) -> None:
-    """Replace the zone dimension, or merge a new edition of the CSV file into it."""
-    warehouse = _warehouse(args)
-    if args.merge:
-        changes = dimensions.merge_zone_file(warehouse, zone_csv.read_lines(warehouse.spark, args.zones))
-        changes.groupBy("action").count().show()
-    else:
-        build.load_zones(warehouse, args.zones)
-
-
-def _clean(args: Namespace) -> None:
-    """Rebuild the modeled table from staging."""
-    modeled.build_modeled(_warehouse(args))
-
-
-def _star(args: Namespace) -> None:
-    """Rebuild the dimensions and the fact table from the modeled table."""
-    star.build_star(_warehouse(args))
-
-
-def _deliveries(args: Namespace) -> None:
-    """Take the deliveries that are new through all layers."""
-    warehouse = _warehouse(args)
-    delivered = parquet.read_checked(warehouse.spark, args.landing, schemas.DELIVERED_TRIP)
-    build.load_new_deliveries(warehouse, delivered)
-
-
-def _stream(args: Namespace) -> None:
-    """Stage deliveries continuously as they land."""
-    warehouse = _warehouse(args)
-    landing = parquet.stream_declared(warehouse.spark, args.landing, schemas.DELIVERED_TRIP, args.files_per_batch)
-    writer = stage_trips(warehouse, landing)
-    if args.once:
-        catch_up(writer)
-    else:
-        writer.start().awaitTermination()
-
-
-def _dedupe(args: Namespace) -> None:
-    """Fold the repeated rows of staging."""
-    print(f"{staging.fold_repeats(_warehouse(args)):,} rows removed")
-
-
-def _readmit(args: Namespace) -> None:
-    """Move the trips whose zones are listed by now into the fact table."""
-    star.readmit_orphans(_warehouse(args))
-
-
-def _compact(args: Namespace) -> None:
-    """Merge the small files that incremental loads leave, and list the paths that are no longer in use."""
-    for path in build.compact_tables(_warehouse(args)):
-        print(path)
-
-
-def _status(args: Namespace) -> None:
-    """Show the last ingest run and each table's row count."""
-    warehouse = _warehouse(args)
-    last_run(RunLog(warehouse).read()).show()
-    build.row_counts(warehouse).show()
-
-
-def _audit(args: Namespace) -> None:
-    """Check every key, required column and foreign key of the stored star."""
-    broken = star.audit_star(_warehouse(args)).where("violations > 0").collect()
-    if broken:
-        raise ConstraintError("; ".join("{} breaks {} ({}): {} rows".format(*row) for row in broken))
-    print("all constraints hold")
-
-
-def _sql(args: Namespace) -> None:
-    """Run a SQL statement over the warehouse's tables and views."""
-    warehouse = _warehouse(args)
-    build.publish(warehouse)
-    _put_out(warehouse.spark.sql(args.statement), args)
-
-
-def _query(args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
-    _put_out(QUERIES[args.name](get_spark(), args.data), args)
-
-
-def _list(args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, query in QUERIES.items():
-        print(f"{name:28}{query.__doc__.splitlines()[0]}")
-
-
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(get_spark(), args.warehouse)
-
-
-def _put_out(rows: DataFrame, args: Namespace) -> None:
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(args.rows, truncate=False)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="hailhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    shown = ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
-    shown.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
-
-    def add(name: str, run: Callable[[Namespace], None], *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    def add(run: Callable[[Namespace], None], *options: ArgumentParser) -> ArgumentParser:
+        command = subparsers.add_parser(run.__name__, parents=options, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         return command
 
-    command = add("build", _build, stored)
+    warehouse, trip_file, landing, model, result = (ArgumentParser(add_help=False) for _ in range(5))
+    warehouse.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    trip_file.add_argument("trips", help="Parquet file or folder of trips")
+    landing.add_argument("landing", help="folder in which Parquet trip files land")
+    landing.add_argument("--tagged", action="store_true", help="the rows carry their delivery's id, dataset and time")
+    model.add_argument("--model", required=True, choices=TRIP_MODELS)
+    result.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+    result.add_argument("--rows", type=int, default=50, help="rows to show (default: %(default)s)")
+
+    command = add(commands.build, warehouse)
     command.add_argument("--trips", required=True, help="Parquet file or folder of trips")
     command.add_argument("--zones", required=True, help="zone list, as CSV or Parquet")
 
-    command = add("ingest", _ingest, stored)
-    command.add_argument("trips", help="Parquet file or folder of trips")
+    add(commands.profile, trip_file, result)
+
+    command = add(commands.ingest, warehouse, trip_file)
     command.add_argument("--dataset", help="name in the run log (default: the file's name)")
     command.add_argument("--replace", action="store_true", help="replace earlier ingests of the same dataset")
     command.add_argument("--older-layout", action="store_true", help="the file lacks the central district fee")
 
-    command = add("zones", _zones, stored)
+    command = add(commands.zones, warehouse)
     command.add_argument("zones", help="zone list, as CSV or Parquet")
     command.add_argument("--merge", action="store_true", help="keep the zones that the CSV file no longer lists")
 
-    add("clean", _clean, stored)
-    add("star", _star, stored)
-    add("deliveries", _deliveries, stored).add_argument("landing", help="Parquet folder of delivered trips")
+    add(commands.clean, warehouse)
+    add(commands.star, warehouse)
+    add(commands.deliveries, warehouse, landing)
 
-    command = add("stream", _stream, stored)
-    command.add_argument("landing", help="Parquet folder of delivered trips")
+    command = add(commands.stream, warehouse, landing)
+    command.add_argument("--job", choices=commands.STREAMS, default="stage_trips", help="default: %(default)s")
     command.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
-    command.add_argument("--once", action="store_true", help="stop when the files landed so far are staged")
+    command.add_argument("--once", action="store_true", help="stop after the files that have landed so far")
 
-    add("dedupe", _dedupe, stored)
-    add("readmit", _readmit, stored)
-    add("compact", _compact, stored)
-    add("status", _status, stored)
-    add("audit", _audit, stored)
-    add("sql", _sql, stored, shown).add_argument("statement", help="such as: SELECT * FROM analytics.v_peak_hours")
+    for upkeep in (commands.dedupe, commands.readmit, commands.compact, commands.status, commands.audit):
+        add(upkeep, warehouse)
+    add(commands.sql, warehouse, result).add_argument("statement", help="such as: SELECT * FROM analytics.v_peak_hours")
+    add(commands.layouts, warehouse, result)
 
-    command = add("query", _query, shown)
-    command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    command.add_argument("--data", required=True, help="folder of input tables")
+    command = add(commands.train, warehouse, model, trip_file)
+    command.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first date held out for evaluation")
+    add(commands.score, warehouse, model, trip_file, result)
 
-    add("list", _list)
+    command = add(commands.query, result)
+    command.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
+    command.add_argument("--data", required=True, help="folder of input tables")
+    add(commands.queries)
     return parser

@@ -37,6 +37,10 @@ def hour_start(moment: str) -> str:
     return period_start(moment, timedelta(hours=1))
 
 
+def day_start(moment: str) -> str:
+    return period_start(moment, timedelta(days=1))
+
+
 def is_weekend(day: str) -> str:
     return f"(weekday({day}) >= 5)"
 

@@ -60,6 +60,8 @@ TIP_MODEL = ModelSpec(
     shown=(*_TRIP, "base_passenger_fare", "tipped"),
 )
 
+TRIP_MODELS = {spec.name: spec for spec in (FARE_MODEL, TRIP_TIME_MODEL, TIP_MODEL)}
+
 
 def with_tipped(trips: DataFrame) -> DataFrame:
     """Add the tip model's target."""

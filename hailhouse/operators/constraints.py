@@ -24,7 +24,7 @@ def violations(
     """One row per ``constraint`` and ``column_name``, with the number of rows that break it.
 
     Of several rows with the same unique columns, all but one count. ``foreign_keys`` maps a
-    whole-number column to a one-column frame of its allowed values, and null is never among them.
+    column to a one-column frame of its allowed values, and null is never among them.
     """
     parts = [_repeats(rows, columns) for columns in unique]
     if required:
@@ -66,12 +66,7 @@ def _nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _unresolved(rows: DataFrame, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """All foreign keys in one pass. Values are counted first, so the join sees each of them once."""
-    used = rows.selectExpr(f"posexplode(array({', '.join(foreign_keys)})) AS (key, value)").groupBy("key", "value")
-    parents = (parent.selectExpr(str(key), "*") for key, parent in enumerate(foreign_keys.values()))
-    unresolved = used.count().join(reduce(DataFrame.union, parents).toDF("key", "value"), ["key", "value"], "left_anti")
-    counts = ", ".join(
-        f"'foreign_key', '{column}', coalesce(sum(count) FILTER (WHERE key = {key}), 0)"
-        for key, column in enumerate(foreign_keys)
-    )
-    return unresolved.selectExpr(f"stack({len(foreign_keys)}, {counts})")
+    for column, parent in foreign_keys.items():
+        rows = rows.join(parent.toDF(f"_{column}"), F.expr(f"{column} = _{column}"), "left")
+    counts = ", ".join(f"'foreign_key', '{column}', count(*) - count(_{column})" for column in foreign_keys)
+    return rows.selectExpr(f"stack({len(foreign_keys)}, {counts})")

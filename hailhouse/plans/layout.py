@@ -78,14 +78,17 @@ def pickups_between(fact: DataFrame, start: datetime, end: datetime) -> DataFram
     )
 
 
-def reporting_workload(date_id: int, zone: int) -> dict[str, str]:
-    """The nine views, and the drill-downs into one date and one zone that a layout is meant to help."""
+def benchmark(warehouse: Warehouse, layouts: Mapping[str, Table]) -> DataFrame:
+    """The cost on each layout of the nine views, and of drill-downs into the busiest date and pickup zone."""
+    busiest = (F.mode(column, deterministic=True) for column in ("date_id", "pu_location_id"))
+    date_id, zone = layouts[PLAIN].read().select(*busiest).fillna(0).first()
     fares = "SELECT time_id, count(*) AS trips, sum(total_fare) AS fares FROM {trips}"
-    return {
-        **VIEWS,
+    drill_downs = {
         "one_date": f"{fares} WHERE date_id = {date_id} GROUP BY time_id",
         "one_pickup_zone": f"{fares} WHERE pu_location_id = {zone} GROUP BY time_id",
     }
+    _, timings = compare_layouts(warehouse, layouts, VIEWS | drill_downs)
+    return timings.drop("plan", "measured_at")
 
 
 def compare_layouts(

@@ -3,10 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailhouse.plans import layout, views
 from hailhouse.sources import inputs
+from hailhouse.sources.frames import conform
 from hailhouse.sources.scratch import materialize
 from hailhouse.sources.table import Table
 from hailhouse.warehouse import Warehouse, dimensions, measures
@@ -77,11 +77,7 @@ def layout_top_pickup_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run time and data read on each layout of the fact table: for the views, the busiest date and zone."""
-    warehouse, copies = _layout_trial(spark, data_dir, layout.BY_DATE, layout.BY_ZONE)
-    fact = copies[layout.PLAIN].read()
-    day, zone = fact.select(F.mode("date_id", deterministic=True), F.mode("pu_location_id", deterministic=True)).first()
-    _, timings = layout.compare_layouts(warehouse, copies, layout.reporting_workload(day or 0, zone or 0))
-    return timings.drop("plan", "measured_at")
+    return layout.benchmark(*_layout_trial(spark, data_dir, layout.BY_DATE, layout.BY_ZONE))
 
 
 def pickup_range_extract(
@@ -102,9 +98,7 @@ def _star(spark: SparkSession, data_dir: str) -> views.Star:
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table without its surrogate keys, which no layout or report depends on."""
     trips = measures.as_decimals(measures.fact_trips(inputs.trips(spark, data_dir), zones(spark, data_dir)))
-    return trips.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in FACT_TRIP.columns.items() if name in trips.columns)
-    )
+    return conform(trips, {name: kind for name, kind in FACT_TRIP.columns.items() if name in trips.columns})
 
 
 def _layout_trial(spark: SparkSession, data_dir: str, *layouts: str) -> tuple[Warehouse, dict[str, Table]]:

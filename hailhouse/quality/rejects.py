@@ -1,5 +1,7 @@
 """What the rules leave out between the raw file and the fact table: counted, reconciled or set aside."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from hailhouse.functions.exact import from_units, to_units
 from hailhouse.schemas import TRIP
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import Warehouse, rules
+from hailhouse.warehouse.tables import FACT_TRIP, TRIP_CLEAN, TRIP_ORPHANS, TRIP_RAW, TRIP_REJECTS
 
 TRIP_ACCEPTED = TableSpec("staging", "trip_accepted", TRIP)
 TRIP_QUARANTINE = TableSpec("staging", "trip_quarantine", {**TRIP, "reasons": "string"})
@@ -40,6 +43,25 @@ def reconcile_layers(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     )
 
 
+def balance_stored_layers(warehouse: Warehouse) -> DataFrame:
+    """Per pickup date, the rows that each stored table really holds, and whether they are ``balanced``.
+
+    They are if each layer has handed every trip to the next or set it aside. Otherwise a load is
+    unfinished, or staging has changed since the later layers were built.
+    """
+    tables = (TRIP_RAW, TRIP_CLEAN, TRIP_REJECTS, FACT_TRIP, TRIP_ORPHANS)
+    dates = (
+        warehouse[spec].read().selectExpr("CAST(pickup_datetime AS DATE) AS pickup_date", f"'{spec.name}' AS place")
+        for spec in tables
+    )
+    return (
+        reduce(DataFrame.union, dates)
+        .groupBy("pickup_date")
+        .agg(*(F.count_if(F.col("place") == spec.name).alias(spec.name) for spec in tables))
+        .selectExpr("*", "trip_raw = trip_clean + trip_rejects AND trip_clean = fact_trip + trip_orphans AS balanced")
+    )
+
+
 def quarantine(warehouse: Warehouse, trips: DataFrame, dim_zone: DataFrame) -> None:
     """Split raw trips into those that would reach the fact table and the rest, replacing both tables.
 

@@ -66,3 +66,17 @@ def stream_declared(spark: SparkSession, path: str, schema: Schema, files_per_ba
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     return reader.parquet(path)
+
+
+def files_as_deliveries(trips: DataFrame) -> DataFrame:
+    """Tag trips that come straight from files with their delivery: the file's name, and when it was written.
+
+    A file that is overwritten so becomes a later delivery of the same dataset. A stream, however,
+    reads each name only once.
+    """
+    return trips.selectExpr(
+        "unix_millis(_metadata.file_modification_time) AS delivery_id",
+        "_metadata.file_name AS dataset",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS delivered_at",
+        "*",
+    )

@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.functions.clock import date_id, is_peak_hour, is_weekend, period_of_day
+from hailhouse.functions.clock import date_id, day_start, is_peak_hour, is_weekend, period_of_day
 from hailhouse.functions.values import or_unknown, provider_name
 from hailhouse.operators.numbering import number_in_order
 from hailhouse.sources.frames import conform
 from hailhouse.sources.table import TableSpec
 from hailhouse.sources.zone_csv import parse_zone_lines
-from hailhouse.warehouse.store import Warehouse
+from hailhouse.warehouse.store import MissingStep, Warehouse
 from hailhouse.warehouse.tables import DIM_DATE, DIM_PROVIDER, DIM_TIME, DIM_ZONE, ZONE_REJECTS
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,8 @@ _NAME_WIDTH = 9
 
 def date_dimension(trips: DataFrame) -> DataFrame:
     """One row per date on which a trip starts. The week starts with Sunday as 0; weeks are ISO weeks."""
-    dates = trips.where("pickup_datetime IS NOT NULL").selectExpr("CAST(pickup_datetime AS DATE) AS full_date")
-    described = dates.distinct().selectExpr(
+    midnights = trips.selectExpr(f"{day_start('pickup_datetime')} AS midnight").distinct()
+    described = midnights.selectExpr("CAST(midnight AS DATE) AS full_date").selectExpr(
         f"{date_id('full_date')} AS date_id",
         "full_date",
         "year(full_date) AS year",
@@ -92,6 +92,13 @@ def store_dimension(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> D
     return table.read()
 
 
+def stored_zones(warehouse: Warehouse) -> DataFrame:
+    """The zone dimension. Jobs that would turn down every trip without it fail instead."""
+    if not warehouse[DIM_ZONE].exists():
+        raise MissingStep("the warehouse has no zones yet: load a zone list first")
+    return warehouse[DIM_ZONE].read()
+
+
 def add_dates(warehouse: Warehouse, trips: DataFrame) -> None:
     """Add the trips' pickup dates that the date dimension lacks."""
     store_dimension(warehouse, DIM_DATE, warehouse[DIM_DATE].read().union(date_dimension(trips)).distinct())

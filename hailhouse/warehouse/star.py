@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import dimensions, rules
-from hailhouse.warehouse.dimensions import store_dimension
+from hailhouse.warehouse.dimensions import store_dimension, stored_zones
 from hailhouse.warehouse.measures import FACT_KEYS
 from hailhouse.warehouse.store import MissingStep, Warehouse
 from hailhouse.warehouse.tables import (
@@ -35,8 +35,6 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
     """
     clean, progress = warehouse[TRIP_CLEAN].read(), _progress(warehouse)
     fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
-    if zone_list is None and not warehouse[DIM_ZONE].exists():
-        raise MissingStep("the warehouse has no zones yet: load a zone file or pass a zone list")
     # From here until they are replaced, the two tables may not agree with the dimensions.
     for table in (fact, orphans):
         if table.exists():
@@ -111,12 +109,12 @@ def audit_star(warehouse: Warehouse) -> DataFrame:
 def _fact_rows(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """The modeled trips that resolve against the stored dimensions, with their keys."""
     providers = warehouse[DIM_PROVIDER].read().select("hvfhs_license_num", "provider_id")
-    located = rules.in_listed_zones(clean, warehouse[DIM_ZONE].read(), _LOCATIONS)
+    located = rules.in_listed_zones(clean, stored_zones(warehouse), _LOCATIONS)
     return located.join(providers, "hvfhs_license_num").selectExpr("*", *FACT_KEYS)
 
 
 def _orphans(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
-    return rules.broken_rows(rules.with_zone_check(clean, warehouse[DIM_ZONE].read(), _LOCATIONS), rules.FACT_RULES)
+    return rules.broken_rows(rules.with_zone_check(clean, stored_zones(warehouse), _LOCATIONS), rules.FACT_RULES)
 
 
 def _progress(warehouse: Warehouse) -> dict:

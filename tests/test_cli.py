@@ -4,17 +4,19 @@ import pytest
 
 from hailhouse import cli
 from hailhouse.directory import QUERIES
+from hailhouse.streaming.totals import LIVE_REVENUE
+from hailhouse.warehouse.tables import TRIP_RAW
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import delivery, trip
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys):
+def run(warehouse, capsys):
     """A function that runs a command on one warehouse, checks its exit status and returns what it printed."""
 
     def run_command(command, *arguments, status=0):
-        assert cli.main([command, "--warehouse", str(tmp_path / "warehouse"), *map(str, arguments)]) == status
+        assert cli.main([command, "--warehouse", warehouse.root, *map(str, arguments)]) == status
         return "".join(capsys.readouterr())
 
     return run_command
@@ -31,7 +33,7 @@ def data(tmp_path):
 def test_a_warehouse_is_built_extended_and_queried(spark, run, data, tmp_path):
     counts = run("build", "--trips", f"{data}/trip_records.parquet", "--zones", f"{data}/zone_lookup.parquet")
     assert "|fact_trip|3|" in counts.replace(" ", "")
-    run("deliveries", f"{data}/trip_deliveries.parquet")
+    run("deliveries", f"{data}/trip_deliveries.parquet", "--tagged")
     assert "inserted" in run("zones", f"{data}/zones.csv", "--merge")
     run("readmit")
     assert "fact_trip/data" in run("compact")
@@ -47,7 +49,7 @@ def test_a_warehouse_is_built_extended_and_queried(spark, run, data, tmp_path):
 def test_the_layers_can_be_run_one_by_one(run, data):
     assert "5 rows read, 4 loaded, 1 rejected" in run("ingest", f"{data}/trip_records.parquet")
     run("ingest", f"{data}/trip_archive.parquet", "--older-layout")
-    run("stream", f"{data}/trip_deliveries.parquet", "--once")
+    run("stream", f"{data}/trip_deliveries.parquet", "--tagged", "--once")
     assert "1 rows removed" in run("dedupe")
     run("zones", f"{data}/zones.csv")
     run("clean")
@@ -57,6 +59,30 @@ def test_the_layers_can_be_run_one_by_one(run, data):
     assert "|fact_trip|4|" in status
 
 
+def test_an_overwritten_file_is_a_new_delivery_and_the_audit_asks_for_a_rebuild(run, warehouse, data, tmp_path):
+    run("zones", f"{data}/zones.csv")
+    for tips in (1.0, 2.0):
+        samples.write_parquet(tmp_path / "landing" / "monday.parquet", [trip(tips=tips)])
+        run("deliveries", tmp_path / "landing")
+    assert_same_rows(warehouse[TRIP_RAW].read().select("dataset", "tips"), [("monday.parquet", 2.0)])
+    assert "don't add up on 1 dates" in run("audit", status=1)
+
+
+def test_a_stream_of_totals_reads_plain_files_and_the_stored_zones(run, warehouse, data):
+    command = "stream", f"{data}/trip_records.parquet", "--job", "daily_revenue", "--once"
+    assert "no zones" in run(*command, status=1)
+    run("zones", f"{data}/zone_lookup.parquet")
+    run(*command)
+    assert_same_rows(warehouse[LIVE_REVENUE].read().select("total_trips", "total_revenue"), [(3, 36)])
+
+
+def test_a_trained_model_scores_a_file(run, data):
+    trips = "--model", "trip_time_model", f"{data}/trip_records.parquet"
+    assert "no trip_time_model" in run("score", *trips, status=1)
+    run("train", *trips, "--cutoff", "2026-02-01")
+    assert "predicted_seconds" in run("score", *trips)
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(run, tmp_path):
     assert "no Parquet data" in run("ingest", tmp_path / "absent.parquet", status=1)
     assert "no zone file" in run("zones", tmp_path / "absent.csv", status=1)
@@ -64,7 +90,12 @@ def test_mistakes_end_with_a_message_and_a_failing_status(run, tmp_path):
 
 
 def test_ready_made_queries_are_listed_and_run(spark, data, capsys):
-    assert cli.main(["list"]) == 0
+    assert cli.main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     assert cli.main(["query", "daily_demand", "--data", data]) == 0
     assert "2026-01-05|Monday" in capsys.readouterr().out
+
+
+def test_a_file_of_any_layout_can_be_profiled(spark, data, capsys):
+    assert cli.main(["profile", f"{data}/zone_lookup.parquet"]) == 0
+    assert "|zone_name|string|8|1|0|" in capsys.readouterr().out.replace(" ", "")

@@ -21,7 +21,6 @@ CUTOFF = date(2026, 1, 25)
 LATER = "pickup_datetime >= '2026-01-25'"
 METERED = "trip_miles > 0 AND trip_miles <= 200 AND trip_time BETWEEN 1 AND 21600"
 CHARGED = "base_passenger_fare > 0 AND base_passenger_fare <= 2000"
-TRIP_MODELS = [specs.FARE_MODEL, specs.TRIP_TIME_MODEL, specs.TIP_MODEL]
 
 
 def trips_of(spark, data_dir):
@@ -62,7 +61,7 @@ def test_tip_chances_rank_trips_and_add_up(spark, warehouse, city_dir):
     assert metrics_of(warehouse)["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
 
-@pytest.mark.parametrize("spec", TRIP_MODELS, ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", specs.TRIP_MODELS.values(), ids=specs.TRIP_MODELS)
 def test_the_stored_model_owes_nothing_to_later_trips(spark, warehouse, awkward_dir, spec):
     trips = trips_of(spark, awkward_dir)
     scored = supervised.train_and_score(warehouse, spec, trips, CUTOFF)
