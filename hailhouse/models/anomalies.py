@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import seconds_between
+from hailhouse.functions.shapes import double_array
 from hailhouse.schemas import TRIP_IDENTITY
 
 MEASURES = ("trip_miles", "trip_time", "wait_seconds", "base_passenger_fare", "driver_pay")
@@ -26,7 +27,8 @@ _LOG_LIMIT = 30.0
 # Added to each variance. It keeps the covariance invertible where a measure is constant.
 _VARIANCE_FLOOR = 1e-4
 
-_AXES = range(len(MEASURES))
+# The measures that a trip has are a bit mask, its ``present`` column.
+_ALL_PRESENT = 2 ** len(MEASURES) - 1
 
 
 @dataclass(frozen=True)
@@ -36,80 +38,100 @@ class Cloud:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def precisions(self) -> np.ndarray:
+        """For each mask of present measures, the inverse of their covariance, with zeros for the others."""
+        precisions = np.zeros((_ALL_PRESENT + 1, *self.covariance.shape))
+        for mask in range(1, _ALL_PRESENT + 1):
+            present = [axis for axis in range(len(MEASURES)) if mask >> axis & 1]
+            block = np.ix_(present, present)
+            precisions[mask][block] = np.linalg.inv(self.covariance[block])
+        return precisions
+
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
-    """Every trip with its ``anomaly_score`` and the ``odd_measure`` that fits the others least.
+    """Every trip with its ``anomaly_score``, whether that ``is_unusual``, and the ``odd_measure`` that fits least.
 
     A missing measure is left out of the distance; ``measures_used`` counts the rest. A trip without
     any scores 0.
     """
-    points = _log_measures(trips)
-    cloud = _fit(points, "true")
-    cloud = _fit(_distances(points, cloud), f"anomaly_score <= {ORDINARY_SCORE}")
-    return _distances(points, cloud).selectExpr(
-        *TRIP_IDENTITY, *MEASURES, "bit_count(present) AS measures_used", "anomaly_score", "odd_measure"
+    points = _with_logs(trips)
+    rough = _fit(points, chosen="true")
+    cloud = _fit(_with_score(points, rough), chosen=f"anomaly_score <= {ORDINARY_SCORE}")
+    return _with_odd_measure(_with_score(points, cloud), cloud).selectExpr(
+        *TRIP_IDENTITY,
+        *MEASURES,
+        "bit_count(present) AS measures_used",
+        "anomaly_score",
+        f"anomaly_score > {ORDINARY_SCORE} AS is_unusual",
+        "odd_measure",
     )
 
 
-def _log_measures(trips: DataFrame) -> DataFrame:
-    """Add the signed logarithms x0 to x4, and a bit mask of those that are ``present``."""
+def _with_logs(trips: DataFrame) -> DataFrame:
+    """Add each measure's signed logarithm, and the mask of those that are ``present``."""
     waited = trips.selectExpr("*", f"{seconds_between('request_datetime', 'pickup_datetime')} AS wait_seconds")
     logs = (
-        f"nanvl(signum({name}) * least(log1p(abs(double({name}))), {_LOG_LIMIT}D), NULL) AS x{axis}"
-        for axis, name in enumerate(MEASURES)
+        f"nanvl(signum({name}) * least(log1p(abs(double({name}))), {_LOG_LIMIT}D), NULL) AS log_{name}"
+        for name in MEASURES
     )
-    mask = " + ".join(f"if(x{axis} IS NULL, 0, {1 << axis})" for axis in _AXES)
+    mask = " + ".join(f"if(log_{name} IS NULL, 0, {1 << axis})" for axis, name in enumerate(MEASURES))
     return waited.selectExpr("*", *logs).selectExpr("*", f"{mask} AS present")
 
 
 def _fit(points: DataFrame, chosen: str) -> Cloud:
-    """The cloud of the chosen trips that have all measures, from one pass that returns one row of sums."""
-    complete = points.selectExpr("*", f"present = {2 ** len(MEASURES) - 1} AND {chosen} AS counts")
-    terms = [*(f"x{axis}" for axis in _AXES), "1D"]
-    upper = np.triu_indices(len(terms))
-    sums = (f"sum(if(counts, {terms[row]} * {terms[column]}, 0D))" for row, column in zip(*upper))
-    moments = np.zeros((len(terms), len(terms)))
-    moments[upper] = moments.T[upper] = [total or 0.0 for total in complete.selectExpr(*sums).first()]
-    if not moments[-1, -1]:
+    """The cloud of the chosen trips that have all measures, from one pass that returns one row of sums.
+
+    The sums are those of all products of two logs. A constant 1 among them yields the plain sums and the count.
+    """
+    marked = points.selectExpr("*", f"present = {_ALL_PRESENT} AND {chosen} AS counts")
+    factors = [*(f"log_{name}" for name in MEASURES), "1D"]
+    upper = np.triu_indices(len(factors))
+    sums = marked.selectExpr(*(f"sum(if(counts, {factors[a]} * {factors[b]}, 0D))" for a, b in zip(*upper))).first()
+
+    count = sums[-1]
+    if not count:
         return Cloud(np.zeros(len(MEASURES)), np.eye(len(MEASURES)))
-    moments /= moments[-1, -1]
+    moments = np.zeros((len(factors), len(factors)))
+    moments[upper] = moments.T[upper] = np.array(sums) / count
     mean = moments[-1, :-1]
     return Cloud(mean, moments[:-1, :-1] - np.outer(mean, mean) + _VARIANCE_FLOOR * np.eye(len(MEASURES)))
 
 
-def _distances(points: DataFrame, cloud: Cloud) -> DataFrame:
-    precisions = _precisions(cloud.covariance)
+def _with_score(points: DataFrame, cloud: Cloud) -> DataFrame:
+    """Add each log's offset from the mean, the offsets times the precision matrix as pulls, and the distance."""
+    precisions = cloud.precisions()
 
-    def by_mask(values: np.ndarray) -> str:
-        return f"array({', '.join(f'{value:.12g}D' for value in values)})[present]"
+    def pull(row: int) -> str:
+        weights = (_by_mask(precisions[:, row, column]) for column in range(len(MEASURES)))
+        return " + ".join(f"{weight} * offset_{name}" for weight, name in zip(weights, MEASURES))
 
-    offsets = (f"coalesce(x{axis} - ({cloud.mean[axis]:.12g}D), 0D) AS d{axis}" for axis in _AXES)
-    pulls = (
-        " + ".join(f"{by_mask(precisions[:, row, column])} * d{column}" for column in _AXES) + f" AS pull{row}"
-        for row in _AXES
+    offsets = {
+        f"offset_{name}": F.coalesce(F.col(f"log_{name}") - mean, F.lit(0.0))
+        for name, mean in zip(MEASURES, cloud.mean.tolist())
+    }
+    squared_distance = " + ".join(f"offset_{name} * pull_{name}" for name in MEASURES)
+    return (
+        points.withColumns(offsets)
+        .withColumns({f"pull_{name}": F.expr(pull(row)) for row, name in enumerate(MEASURES)})
+        .withColumn("anomaly_score", F.expr(f"sqrt(abs({squared_distance}))"))
     )
-    # How far a measure lies from what the others predict for it, in standard deviations.
-    spreads = np.sqrt(precisions.diagonal(axis1=1, axis2=2))
-    scales = np.divide(1, spreads, out=np.zeros_like(spreads), where=spreads > 0)
-    misfits = {f"misfit{axis}": F.expr(f"abs(pull{axis}) * {by_mask(scales[:, axis])}") for axis in _AXES}
-    worst = " ".join(f"WHEN misfit{axis} THEN '{name}'" for axis, name in enumerate(MEASURES))
+
+
+def _with_odd_measure(scored: DataFrame, cloud: Cloud) -> DataFrame:
+    """Name the measure that lies the most standard deviations from what the others predict for it."""
+    roots = np.sqrt(cloud.precisions().diagonal(axis1=1, axis2=2))
+    deviations = np.divide(1, roots, out=np.zeros_like(roots), where=roots > 0)
+    misfits = {
+        f"misfit_{name}": F.expr(f"abs(pull_{name}) * {_by_mask(deviations[:, axis])}")
+        for axis, name in enumerate(MEASURES)
+    }
+    names = " ".join(f"WHEN misfit_{name} THEN '{name}'" for name in MEASURES)
     return (
-        points.selectExpr("*", *offsets)
-        .selectExpr("*", *pulls)
-        .withColumns(misfits)
-        .selectExpr(
-            "*",
-            f"sqrt(abs({' + '.join(f'd{axis} * pull{axis}' for axis in _AXES)})) AS anomaly_score",
-            f"CASE greatest({', '.join(misfits)}) WHEN 0 THEN NULL {worst} END AS odd_measure",
-        )
+        scored.withColumns(misfits)
+        .withColumn("worst", F.greatest(*misfits))
+        .withColumn("odd_measure", F.expr(f"CASE worst WHEN 0 THEN NULL {names} END"))
     )
 
 
-def _precisions(covariance: np.ndarray) -> np.ndarray:
-    """For each mask of present measures, the inverse of their covariance, with zeros for the others."""
-    precisions = np.zeros((2 ** len(MEASURES), *covariance.shape))
-    for mask in range(1, len(precisions)):
-        present = [axis for axis in _AXES if mask >> axis & 1]
-        block = np.ix_(present, present)
-        precisions[mask][block] = np.linalg.inv(covariance[block])
-    return precisions
+def _by_mask(values: np.ndarray) -> str:
+    return f"{double_array(values)}[present]"

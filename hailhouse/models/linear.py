@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.functions.shapes import double_array
 from hailhouse.sources.scratch import materialize_with_totals
 
 # A fitted model: by feature, one weight for a number or the intercept, and one per code for a category.
@@ -75,8 +76,7 @@ def prediction(spec: ModelSpec, weights: Weights | None) -> Column:
     for name, number in spec.numbers.items():
         score += F.expr(number) * weights[name][0]
     for name, code in spec.categories.items():
-        by_code = ", ".join(f"{weight!r}D" for weight in weights[name])
-        score += F.expr(f"coalesce(get(array({by_code}), CAST({code} AS INT)), 0D)")
+        score += F.expr(f"coalesce(get({double_array(weights[name])}, CAST({code} AS INT)), 0D)")
     if spec.bounds:
         lowest, highest = map(F.lit, spec.bounds)
         return F.greatest(lowest, F.least(highest, F.exp(score)))

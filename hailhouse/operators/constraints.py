@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.functions.values import any_of
 from hailhouse.operators.numbering import id_blocks
 
+_REPORT = ("constraint", "column_name", "violations")
+
 
 class ConstraintError(ValueError):
     """Rows break a constraint of the table that they were meant for."""
@@ -31,7 +34,7 @@ def violations(
         parts.append(_nulls(rows, required))
     if foreign_keys:
         parts.append(_unresolved(rows, foreign_keys))
-    return reduce(DataFrame.union, parts).toDF("constraint", "column_name", "violations")
+    return reduce(DataFrame.union, parts).toDF(*_REPORT)
 
 
 def enforce(found: DataFrame, table_name: str) -> None:
@@ -54,19 +57,19 @@ def _repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         groups = id_blocks(rows, *columns).selectExpr("row_count - greatest(distinct_ids, 1) AS surplus")
     else:
         groups = rows.groupBy(*columns).count().selectExpr("count - 1 AS surplus")
-    return groups.selectExpr("'unique'", f"'{', '.join(columns)}'", "coalesce(sum(surplus), 0)")
+    return groups.selectExpr("'unique'", quoted(", ".join(columns)), "coalesce(sum(surplus), 0)")
 
 
 def _nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # The filter reaches the Parquet reader, which skips every row group that has no nulls.
     incomplete = rows.where(any_of(f"{column} IS NULL" for column in columns))
     # Repeating the filter's null tests in the counts would make the optimizer try all their combinations.
-    counts = ", ".join(f"'not_null', '{column}', count(*) - count({column})" for column in columns)
-    return incomplete.selectExpr(f"stack({len(columns)}, {counts})")
+    counts = (("'not_null'", quoted(column), f"count(*) - count({column})") for column in columns)
+    return incomplete.selectExpr(stacked(_REPORT, counts))
 
 
 def _unresolved(rows: DataFrame, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
     for column, parent in foreign_keys.items():
         rows = rows.join(parent.toDF(f"_{column}"), F.expr(f"{column} = _{column}"), "left")
-    counts = ", ".join(f"'foreign_key', '{column}', count(*) - count(_{column})" for column in foreign_keys)
-    return rows.selectExpr(f"stack({len(foreign_keys)}, {counts})")
+    counts = (("'foreign_key'", quoted(column), f"count(*) - count(_{column})") for column in foreign_keys)
+    return rows.selectExpr(stacked(_REPORT, counts))

@@ -7,6 +7,8 @@ leave a cluster empty. This one starts from a fixed rule and runs until no point
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.functions.shapes import double_array
+
 # Centres by name. A seed takes any free number, a mean the lowest id among its points.
 Centres = dict[int, tuple[float, ...]]
 
@@ -22,6 +24,7 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
     that differ by noise alone. There are ``k`` clusters unless there are fewer distinct points.
     """
     centres: Centres = {}
+    # Stopping at any repeat, not only of the last centres, also ends a cycle between tied assignments.
     seen = []
     while centres not in seen:
         seen.append(dict(centres))
@@ -32,12 +35,10 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
 
 
 def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add each point's nearest centre and its distance. Before there is any, all points are equally far."""
     if not centres:
         return points.selectExpr("*", "0L AS cluster", "1D AS distance")
-    literals = ", ".join(
-        f"struct({name}L AS name, array({', '.join(f'{value!r}D' for value in centre)}) AS at)"
-        for name, centre in centres.items()
-    )
+    literals = ", ".join(f"struct({name}L AS name, {double_array(centre)} AS at)" for name, centre in centres.items())
     squares = "aggregate(zip_with(features, centre.at, (a, b) -> (a - b) * (a - b)), 0D, (total, x) -> total + x)"
     nearest = f"array_min(transform(array({literals}), centre -> struct({squares} AS squares, centre.name AS name)))"
     return points.selectExpr("*", f"{nearest} AS nearest").selectExpr(

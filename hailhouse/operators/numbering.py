@@ -31,14 +31,18 @@ def number_rows(rows: DataFrame, column: str, first: int = 1) -> tuple[DataFrame
     return numbered, range(first, starts[-1])
 
 
-def number_in_order(rows: DataFrame, column: str, order_by: Sequence[Column | str], first: int = 1) -> DataFrame:
+def number_in_order(
+    rows: DataFrame, column: str, order_by: Sequence[Column | str], first: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Add ``column``, which counts up from ``first`` in the given order.
 
-    The sorted ranges are checkpointed, so a task that runs again after an executor was lost can't
+    The rows are sorted in ``tasks`` ranges of about equal length, or else in as many as Spark picks for
+    their size. The ranges are checkpointed, so a task that runs again after an executor was lost can't
     hand out different numbers.
     """
     # The last range key lets a great many equal rows spread over neighbouring tasks.
-    ranges = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order_by, "_source")
+    tagged, keys = rows.withColumn("_source", F.spark_partition_id()), [*order_by, "_source"]
+    ranges = tagged.repartitionByRange(tasks, *keys) if tasks else tagged.repartitionByRange(*keys)
     numbered, _ = number_rows(checkpoint(ranges.drop("_source").sortWithinPartitions(*order_by)), column, first)
     return numbered
 

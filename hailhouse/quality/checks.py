@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.functions.exact import fits_decimal
+from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.functions.values import is_missing, without_nan
 from hailhouse.operators.repeats import possible_repeats
 from hailhouse.schemas import AMOUNTS, FLAGS, TRIP, TRIP_IDENTITY
@@ -59,13 +60,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def missing_required(delivered: DataFrame) -> DataFrame:
     """Per delivery and required column, the rows in which it is null or NaN."""
-    counts = ", ".join(f"'{name}', count_if({is_missing(name, TRIP[name])})" for name in REQUIRED_COLUMNS)
-    return (
-        delivered.groupBy("delivery_id")
-        .agg(F.count("*").alias("checked_rows"), F.expr(f"map({counts}) AS missing"))
-        .selectExpr("*", "explode(missing) AS (column_name, violations)")
-        .selectExpr("delivery_id", "column_name", "checked_rows", "violations", "violations = 0 AS passed")
-    )
+    counts = ((quoted(name), "count(*)", f"count_if({is_missing(name, TRIP[name])})") for name in REQUIRED_COLUMNS)
+    per_column = F.expr(stacked(("column_name", "checked_rows", "violations"), counts))
+    return delivered.groupBy("delivery_id").agg(per_column).withColumn("passed", F.col("violations") == 0)
 
 
 def domain_violations(rows: DataFrame, table_name: str, domains: Mapping[str, str]) -> DataFrame:
@@ -73,9 +70,9 @@ def domain_violations(rows: DataFrame, table_name: str, domains: Mapping[str, st
     kinds, counts = dict(rows.dtypes), []
     for name, condition in domains.items():
         present = f"NOT {is_missing(name, kinds[name])}"
-        counts.append(f"'{name}', count_if({present}), count_if({present} AND NOT ({condition.format(name)}))")
-    stacked = rows.selectExpr(f"stack({len(counts)}, {', '.join(counts)}) AS (column_name, checked, violations)")
-    return stacked.select(F.lit(table_name).alias("table_name"), "*")
+        broken = f"{present} AND NOT ({condition.format(name)})"
+        counts.append((quoted(table_name), quoted(name), f"count_if({present})", f"count_if({broken})"))
+    return rows.selectExpr(stacked(("table_name", "column_name", "checked", "violations"), counts))
 
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
@@ -90,11 +87,12 @@ def unresolved_keys(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
     Trips are counted per key first, so the join sees one row per id.
     """
-    keys = rules.clean_trips(trips).selectExpr(
-        "pickup_datetime",
-        "stack(3, 'pu_location_id', pulocationid, true, 'do_location_id', dolocationid, true, "
-        "'provider_id', NULL, hvfhs_license_num IS NULL) AS (fact_column, missing_id, in_doubt)",
-    )
+    lookups = [
+        ("'pu_location_id'", "pulocationid", "true"),
+        ("'do_location_id'", "dolocationid", "true"),
+        ("'provider_id'", "NULL", "hvfhs_license_num IS NULL"),
+    ]
+    keys = rules.clean_trips(trips).selectExpr("*", stacked(("fact_column", "missing_id", "in_doubt"), lookups))
     used = (
         keys.where("in_doubt")
         .groupBy("fact_column", "missing_id")

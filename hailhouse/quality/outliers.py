@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hailhouse.domain import MAX_VALUE
 from hailhouse.functions.clock import micros_between, month_id
 from hailhouse.functions.exact import from_units, rounded_ratio, to_units
+from hailhouse.functions.shapes import computed_once
 from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions, with_positions_unsplit
 from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import rules
@@ -66,26 +67,23 @@ def mistaxed_trips(trips: DataFrame) -> DataFrame:
     Tax is due on the base fare and the tolls, and the usual rate is the lower median. Where a trip
     departs from it, either the tax wasn't charged or the fare was changed after it was taxed.
     """
-    taxed = (
-        with_measures(rules.clean_trips(trips))
-        .withColumn("month", F.expr(month_id("pickup_datetime")))
-        .withColumn("taxable", F.col("base_passenger_fare_cents") + F.col("tolls_cents"))
-        .where("taxable > 0")
-    )
-    rate = f"least(greatest(sales_tax_cents * {_RATE_PARTS} div taxable, 0), {_RATE_PARTS})"
+    amounts = computed_once(taxable="base_passenger_fare_cents + tolls_cents", tax="sales_tax_cents")
+    clean = with_measures(rules.clean_trips(trips)).selectExpr("*", f"{month_id('pickup_datetime')} AS month", amounts)
+    taxed = clean.where("taxable > 0")
+    rate = f"least(greatest(tax * {_RATE_PARTS} div taxable, 0), {_RATE_PARTS})"
     rates = with_positions_unsplit(value_counts(taxed, ["month"], rate), ["month"])
     usual = materialize(rates.groupBy("month").agg(discrete_quantile(0.5).alias("rate")))
     return (
         taxed.join(usual, "month")
         .selectExpr("*", f"(taxable * rate + {_RATE_PARTS // 2}) div {_RATE_PARTS} AS expected")
-        .where("abs(sales_tax_cents - expected) * 100 > greatest(200, expected)")
+        .where("abs(tax - expected) * 100 > greatest(200, expected)")
         .selectExpr(
             "hvfhs_license_num",
             "pickup_datetime",
             "pu_location_id",
             "do_location_id",
             f"{from_units('taxable', 2, 10)} AS taxable_amount",
-            f"{from_units('sales_tax_cents', 2, 10)} AS sales_tax",
+            f"{from_units('tax', 2, 10)} AS sales_tax",
             f"{from_units('expected', 2, 10)} AS expected_tax",
             f"rate / {_RATE_PARTS} AS usual_rate",
         )

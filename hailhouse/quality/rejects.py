@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.functions.exact import from_units, to_units
+from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.schemas import TRIP
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import Warehouse, rules
@@ -19,8 +20,8 @@ def count_rejects(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     """The rows that each rule removes, counting a row under the first rule that it breaks."""
     judged = rules.with_zone_check(trips, dim_zone).selectExpr(f"{rules.passed_in_a_row()} AS passed")
     outcomes = [*((rule.stage, rule.name) for rule in rules.ALL_RULES), ("fact", "accepted")]
-    counts = ", ".join(f"'{stage}', '{name}', count_if(passed = {at})" for at, (stage, name) in enumerate(outcomes))
-    return judged.selectExpr(f"stack({len(outcomes)}, {counts}) AS (stage, reason, row_count)")
+    counts = ((quoted(stage), quoted(name), f"count_if(passed = {at})") for at, (stage, name) in enumerate(outcomes))
+    return judged.selectExpr(stacked(("stage", "reason", "row_count"), counts))
 
 
 def reconcile_layers(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.domain import MAX_VALUE
@@ -22,11 +22,10 @@ def airport_traffic(trips: DataFrame) -> DataFrame:
         .selectExpr("*", "stack(2, pulocationid, 'from', dolocationid, 'to') AS (airport_id, direction)")
         .where(is_airport("airport_id"))
     )
-    believable_mean = f"avg({{0}}) FILTER (WHERE {{0}} BETWEEN 0 AND {MAX_VALUE})".format
     return visits.groupBy("airport_id", "direction", F.hour("pickup_datetime").cast("smallint").alias("hour")).agg(
         F.count("*").alias("trips"),
-        F.expr(believable_mean("trip_miles")).alias("avg_miles"),
-        F.expr(believable_mean("base_passenger_fare")).alias("avg_fare"),
+        _believable_mean("trip_miles").alias("avg_miles"),
+        _believable_mean("base_passenger_fare").alias("avg_fare"),
         F.expr(f"count_if({or_zero('airport_fee')} <= 0) AS trips_without_fee"),
     )
 
@@ -80,6 +79,10 @@ def estimate_spread(trips: DataFrame, measures: Sequence[str] = SPREAD_MEASURES)
     )
 
 
+def _believable_mean(column: str) -> Column:
+    return F.avg(F.when(F.col(column).between(0, MAX_VALUE), F.col(column)))
+
+
 def _trips_and_speeds(trips: DataFrame, side: str) -> DataFrame:
     moving = f"FILTER (WHERE {is_positive('trip_miles')} AND {is_positive('trip_time')})"
     return (

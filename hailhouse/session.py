@@ -30,6 +30,10 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def compilable_code(spark: SparkSession) -> Iterator[None]:
     """Keep generated methods small enough to be compiled while the block runs, unless the session has a limit.

@@ -8,6 +8,7 @@ from __future__ import annotations
 import posixpath
 from typing import TYPE_CHECKING
 
+from hailhouse.functions.shapes import quoted
 from hailhouse.schemas import ddl
 
 if TYPE_CHECKING:
@@ -27,11 +28,11 @@ def register(table: Table) -> None:
         if registered != table.path:
             spark.sql(f"DROP TABLE {spec.full_name}")
     partitioned_by = f"PARTITIONED BY ({', '.join(spec.folder_columns)})" if spec.folder_columns else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.layer} LOCATION {_quoted(posixpath.dirname(table.path))}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.layer} LOCATION {quoted(posixpath.dirname(table.path))}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {spec.full_name} ({ddl({**spec.columns, **spec.folder_columns})}) "
-        f"USING parquet {partitioned_by} LOCATION {_quoted(table.data_path)} "
-        f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {_quoted(table.path)})"
+        f"USING parquet {partitioned_by} LOCATION {quoted(table.data_path)} "
+        f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {quoted(table.path)})"
     )
     _point_at_current_rows(table)
 
@@ -51,7 +52,7 @@ def _point_at_current_rows(table: Table) -> None:
     spark, name, folders = table.spark, table.spec.full_name, table.version().folders
     if not table.spec.folder_columns:
         location = f"{table.data_path}/{folders[0]}" if folders else f"{table.path}/empty"
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         return
     listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if stale := listed.difference(folders):
@@ -62,8 +63,4 @@ def _point_at_current_rows(table: Table) -> None:
 
 def _partition_clause(folder: str) -> str:
     pairs = (part.split("=") for part in folder.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in pairs)})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"PARTITION ({', '.join(f'{column} = {quoted(value)}' for column, value in pairs)})"

@@ -12,6 +12,9 @@ from hailhouse.sources.filesystem import FileSystem
 # Narrower types that are read as the declared one without loss.
 _WIDENS_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
+# A stream works off a larger backlog in several micro-batches, which bounds the work that a stop can undo.
+_BATCH_BYTES = 2**40
+
 
 class InputError(ValueError):
     """An input is missing or doesn't have the expected layout."""
@@ -58,9 +61,8 @@ def read_trip_file(spark: SparkSession, path: str, layout: Schema = schemas.TRIP
 
 def stream_declared(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, or one single file, as a stream."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _BATCH_BYTES)
+    reader = spark.readStream.schema(ddl(schema)).option(*batch_size)
     if FileSystem(spark, path).is_file(path):
         # The file source takes folders and patterns only; this pattern matches just the one name.
         folder, name = posixpath.split(path)

@@ -12,19 +12,26 @@ that it replaces. Nothing is deleted. A table has one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hailhouse.schemas import Schema, ddl
+from hailhouse.session import shuffle_partitions
 from hailhouse.sources import catalog
 from hailhouse.sources.filesystem import FileSystem
 from hailhouse.sources.frames import conform, literal_rows
+from hailhouse.sources.scratch import materialize
 
 Check = Callable[[DataFrame], None]
 
+# A clustered write has few distinct keys. With this many shuffle partitions they seldom share one.
+_MIN_SLOTS = 200
+_SALTS = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -147,13 +154,10 @@ class Table:
         self._commit(current.without([partition]) if replace else current, [folder])
 
     def upsert(self, rows: DataFrame, keep_if: str = "true", notes: dict | None = None) -> None:
-        """Insert or overwrite rows by key, rewriting only their partitions.
-
-        A row that fails ``keep_if`` deletes its key. The rows are read three times, so they should
-        be cached or stored.
-        """
+        """Insert or overwrite rows by key, rewriting only their partitions. One that fails ``keep_if`` deletes."""
+        rows = materialize(conform(rows, self.spec.columns))
         touched = self.partitions_of(rows)
-        rows, stored = conform(rows, self.spec.columns), self.read(touched)
+        stored = self.read(touched)
         same_key = reduce(Column.__and__, (stored[name].eqNullSafe(rows[name]) for name in self.spec.key))
         self.replace_partitions(stored.join(rows, same_key, "left_anti").union(rows.where(keep_if)), touched, notes)
 
@@ -194,9 +198,7 @@ class Table:
             rows = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}")
         rows = conform(rows, {**self.spec.columns, **partition_by})
         if self.spec.sort_by:
-            # Unlike repartition, rebalance splits the rows of a value that are too many for one task.
-            order = (*partition_by, *self.spec.sort_by)
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+            rows = _clustered(rows, [*partition_by, *self.spec.sort_by])
         rows.write.partitionBy(*partition_by).parquet(f"{self.data_path}/{folder}")
         return [path.removeprefix(f"{self.data_path}/") for path in self._leaf_folders(folder)]
 
@@ -212,6 +214,17 @@ class Table:
         return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).selectExpr(*self.spec.columns)
 
 
+def _clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Bring the rows with the same first column together in a few tasks, and sort them there.
+
+    A value that occurs all over the input is salted by the task that it comes from. Unlike
+    repartition, rebalance then splits what is still too large for one task and merges what is small.
+    """
+    slots = max(shuffle_partitions(rows.sparkSession), _MIN_SLOTS)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.hint("rebalance", slots, order[0], "_salt").drop("_salt").sortWithinPartitions(*order)
+
+
 def _new_write() -> str:
     return f"write_id={uuid.uuid4().hex[:16]}"
 

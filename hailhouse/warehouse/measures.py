@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from hailhouse.domain import MAX_WAIT_SECONDS, UNREALISTIC_MPH
 from hailhouse.functions.clock import centiminutes_between, date_id, seconds_between
 from hailhouse.functions.exact import decimal_to_units, from_units, to_units
+from hailhouse.functions.shapes import computed_once
 from hailhouse.functions.values import is_airport, or_zero
 from hailhouse.schemas import AMOUNTS, FLAGS, RIDER_CHARGES
 from hailhouse.warehouse import rules
@@ -84,8 +85,7 @@ def fact_trips(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 def with_wait(trips: DataFrame) -> DataFrame:
     """The raw trips that have a believable wait, with its unrounded ``wait_seconds``."""
-    # Behind a generator the costly subtraction runs once; Spark would copy it into the filter otherwise.
-    wait = f"explode(array({seconds_between('request_datetime', 'pickup_datetime')})) AS wait_seconds"
+    wait = computed_once(wait_seconds=seconds_between("request_datetime", "pickup_datetime"))
     in_order = trips.where("request_datetime <= pickup_datetime")
     return in_order.selectExpr("*", wait).where(f"wait_seconds <= {MAX_WAIT_SECONDS}")
 

@@ -5,11 +5,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailhouse.operators.constraints import ConstraintError, enforce_ids
 from hailhouse.operators.numbering import number_in_order, number_rows
 from hailhouse.schemas import TRIP
-from hailhouse.session import compilable_code
+from hailhouse.session import compilable_code, shuffle_partitions
 from hailhouse.sources.scratch import checkpoint
 from hailhouse.sources.table import Check
 from hailhouse.warehouse import measures, rules
@@ -80,7 +81,8 @@ def extend_modeled(warehouse: Warehouse) -> None:
 def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     """Number the trips that have a pickup from 1 in pickup order, the same way for any split into files."""
     picked_up = trips.where("pickup_datetime IS NOT NULL")
-    return number_in_order(picked_up, "trip_id", [picked_up[name].asc_nulls_last() for name in _ID_ORDER])
+    order = [F.asc_nulls_last(name) for name in _ID_ORDER]
+    return number_in_order(picked_up, "trip_id", order, tasks=shuffle_partitions(trips.sparkSession))
 
 
 def _store_clean(write: _Write, staged: DataFrame, first_id: int, notes: dict) -> None:

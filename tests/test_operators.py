@@ -28,10 +28,9 @@ def test_rows_of_uneven_and_empty_partitions_are_numbered_without_gaps(spark):
     assert sorted(row.number for row in numbered.collect()) == list(used)
 
 
-def test_ordered_numbering_spreads_equal_rows_over_tasks(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_ordered_numbering_spreads_equal_rows_over_tasks(spark):
     rows = spark.range(0, 4000, numPartitions=8).selectExpr("if(id % 2 = 0, 500, id) AS value")
-    numbered = numbering.number_in_order(rows, "number", ["value"])
+    numbered = numbering.number_in_order(rows, "number", ["value"], tasks=8)
     assert sorted(rows_of(numbered)) == list(enumerate(sorted(value for (value,) in rows_of(rows)), 1))
     assert numbered.where("value = 500").select(F.spark_partition_id()).distinct().count() > 2
 

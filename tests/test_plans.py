@@ -39,6 +39,7 @@ SUMMARIES = [
     "zone_wait_percentiles",
     "zone_year_over_year",
 ]
+TRIP_LISTS = ["restore_trip_times", "sales_tax_audit", "trip_anomaly_scores", "unrealistic_speed_trips"]
 
 
 @pytest.fixture
@@ -78,7 +79,7 @@ def test_trips_are_aggregated_before_any_shuffle(explain, name):
         assert "HashAggregate" in above[: above.index("Exchange")]
 
 
-@pytest.mark.parametrize("name", [*VIEW_QUERIES, "check_domains", "reject_report", "trip_anomaly_scores"])
+@pytest.mark.parametrize("name", [*SUMMARIES, *TRIP_LISTS])
 def test_generated_methods_are_small_enough_to_be_compiled(explain, name):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(name, "codegen")))) < 8000
 

@@ -97,3 +97,11 @@ def test_an_unrelated_catalog_table_is_left_alone(spark, warehouse, tmp_path):
     spark.sql(f"CREATE TABLE {spec.full_name} (id INT) USING parquet LOCATION '{tmp_path / 'other'}'")
     with pytest.raises(ValueError, match="unrelated"):
         catalog.register(warehouse[spec])
+
+
+def test_a_partition_with_most_of_the_rows_is_written_by_several_tasks(spark, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = warehouse[BY_TENS]
+    table.replace(spark.range(0, 800, numPartitions=8).selectExpr("if(id = 0, 10, 1) AS id", "'a' AS label"))
+    assert len(table.read([0]).inputFiles()) > 4
+    assert len(table.read([1]).inputFiles()) == 1
