@@ -62,7 +62,9 @@ def _parser() -> ArgumentParser:
 
     add(commands.clean, warehouse)
     add(commands.star, warehouse)
-    add(commands.deliveries, warehouse, landing)
+
+    command = add(commands.deliveries, warehouse, landing)
+    command.add_argument("--retract", action="store_true", help="take out the earlier trips of files sent again")
 
     command = add(commands.stream, warehouse, landing)
     command.add_argument("--job", choices=commands.STREAMS, default="stage_trips", help="default: %(default)s")

@@ -69,7 +69,7 @@ def deliveries(args: Namespace) -> None:
     """Take the files that have newly landed through all layers."""
     warehouse = _warehouse(args)
     rows = parquet.read_checked(warehouse.spark, args.landing, schemas.DELIVERED_TRIP if args.tagged else schemas.TRIP)
-    layers.load_new_deliveries(warehouse, rows if args.tagged else parquet.files_as_deliveries(rows))
+    layers.load_new_deliveries(warehouse, rows if args.tagged else parquet.files_as_deliveries(rows), args.retract)
 
 
 def stream(args: Namespace) -> None:

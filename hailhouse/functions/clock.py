@@ -10,13 +10,19 @@ from hailhouse.domain import DAY_PERIODS, NIGHT, PEAK_HOURS
 
 
 def date_id(moment: str) -> str:
-    """The date as the number YYYYMMDD."""
-    return f"(year({moment}) * 10000 + month({moment}) * 100 + day({moment}))"
+    """The date as the number YYYYMMDD; -1 for null."""
+    return _key(f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})")
 
 
 def month_id(moment: str) -> str:
-    """The month as the number YYYYMM."""
-    return f"(year({moment}) * 100 + month({moment}))"
+    """The month as the number YYYYMM; -1 for null."""
+    return _key(f"year({moment}) * 100 + month({moment})")
+
+
+def time_id(moment: str) -> str:
+    """The hour of the day; -1 for null."""
+    hour = _key(f"hour({moment})")
+    return f"CAST({hour} AS SMALLINT)"
 
 
 def at_hour(day: str, hour: str) -> str:
@@ -77,3 +83,8 @@ def centiminutes_between(start: str, end: str) -> str:
     seconds. Stretched to seconds, that count is what the cast returns.
     """
     return f"CAST(({end} - {start}) / 600000 * 1000000 AS BIGINT)"
+
+
+def _key(number: str) -> str:
+    """A join on a key that may be null works it out a second time for every trip, just to test that."""
+    return f"coalesce({number}, -1)"

@@ -23,6 +23,7 @@ NAMESPACE = FACT_TRIP.layer
 VIEWS = {
     file.name.removesuffix(".sql"): file.read_text()
     for file in sorted((resources.files(__package__) / "sql").iterdir(), key=str)
+    if file.name.endswith(".sql")
 }
 
 _DIMENSIONS = (DIM_DATE, DIM_TIME, DIM_ZONE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.functions.clock import is_peak_hour
+from hailhouse.functions.clock import is_peak_hour, time_id
 from hailhouse.functions.values import is_set
 from hailhouse.operators.quantiles import continuous_quantile, value_counts, with_positions
 from hailhouse.warehouse.measures import with_wait
@@ -16,7 +16,7 @@ def wait_percentiles(trips: DataFrame) -> DataFrame:
     """Exact wait percentiles per pickup location, in and outside peak hours."""
     keys = ["location_id", "is_peak_hour"]
     waits = with_wait(trips.where("pulocationid IS NOT NULL")).selectExpr(
-        "pulocationid AS location_id", f"{is_peak_hour('hour(pickup_datetime)')} AS is_peak_hour", "wait_seconds"
+        "pulocationid AS location_id", f"{is_peak_hour(time_id('pickup_datetime'))} AS is_peak_hour", "wait_seconds"
     )
     return (
         with_positions(value_counts(waits, keys, "wait_seconds"), keys)

@@ -89,8 +89,8 @@ class Version:
 class Table:
     """A stored table.
 
-    Every write takes ``notes`` to record, and a ``check`` that gets the written rows before they
-    become visible and may raise to keep them out.
+    A write's ``notes`` are recorded together with its rows. Its ``check`` gets the written rows before
+    they become visible, and may raise to keep them out.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -141,6 +141,11 @@ class Table:
             raise TypeError(f"{self.spec.full_name} is not declared appendable")
         self._commit(self.version(), self._write(rows), notes, check)
 
+    def undo_appends(self, after: int, notes: dict | None = None) -> None:
+        """Drop the rows that ``read_appended`` returns. No file is read or written for it."""
+        current = self.version()
+        self._commit(Version(current.number, current.folders[:after], current.notes), [], notes)
+
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, notes: dict | None = None) -> None:
         """Empty the given partitions and add the rows, in one step. Other partitions aren't touched."""
         self._commit(self.version().without(partitions), self._write(rows), notes)

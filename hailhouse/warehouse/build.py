@@ -1,5 +1,6 @@
 """The jobs that run through all layers."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,14 @@ from hailhouse.sources import catalog, zone_csv
 from hailhouse.sources.parquet import read_checked
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import load_zone_file, store_dimension, zone_dimension
-from hailhouse.warehouse.modeled import build_modeled, extend_modeled
+from hailhouse.warehouse.modeled import build_modeled, extend_modeled, first_outdated_write, rewind_modeled
 from hailhouse.warehouse.staging import ingest_file
-from hailhouse.warehouse.star import build_star, extend_star
+from hailhouse.warehouse.star import build_star, extend_star, rewind_star
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import AUDIT_TABLES, DATA_TABLES, DIM_ZONE, TRIP_CLEAN, TRIP_RAW
 
+log = logging.getLogger(__name__)
+
 
 def publish(warehouse: Warehouse) -> None:
     """Put the three namespaces, their typed tables and the views in the catalog, creating what is absent."""
@@ -46,13 +49,20 @@ def build_warehouse(warehouse: Warehouse, trips_path: str, zones_path: str) -> D
     return row_counts(warehouse)
 
 
-def load_new_deliveries(warehouse: Warehouse, delivered: DataFrame) -> None:
+def load_new_deliveries(warehouse: Warehouse, delivered: DataFrame, retract: bool = False) -> None:
     """Take each dataset's newest delivery through all layers, unless it has been loaded before.
 
-    The star only grows: trips aren't matched against those it holds, so a file that is sent again
-    after it was loaded counts twice until the modeled table and the star are rebuilt from staging.
+    By default the star only grows and no trip id changes, so a file that is sent again after it was
+    loaded counts twice. With ``retract`` its earlier trips are taken out. What was loaded with or after
+    them is modeled again and gets new ids, while older trips stay as they are.
     """
     DeliveryLoader(warehouse, delivered, replace_earlier=True).run()
+    outdated = first_outdated_write(warehouse)
+    if outdated is not None and retract:
+        rewind_star(warehouse, outdated)
+        rewind_modeled(warehouse)
+    elif outdated is not None:
+        log.warning("the star holds trips of files that were sent again; retract them or rebuild")
     extend_modeled(warehouse)
     extend_star(warehouse)
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from hailhouse.domain import MAX_WAIT_SECONDS, UNREALISTIC_MPH
-from hailhouse.functions.clock import centiminutes_between, date_id, seconds_between
+from hailhouse.functions.clock import centiminutes_between, date_id, seconds_between, time_id
 from hailhouse.functions.exact import decimal_to_units, from_units, to_units
 from hailhouse.functions.shapes import computed_once
 from hailhouse.functions.values import is_airport, or_zero
@@ -35,7 +35,7 @@ MEASURES = {
 # The fact table's columns that follow from a trip's pickup and locations.
 FACT_KEYS = (
     f"{date_id('pickup_datetime')} AS date_id",
-    "CAST(hour(pickup_datetime) AS SMALLINT) AS time_id",
+    f"{time_id('pickup_datetime')} AS time_id",
     f"{is_airport('pu_location_id')} OR {is_airport('do_location_id')} AS is_airport_trip",
 )
 

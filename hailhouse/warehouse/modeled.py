@@ -1,4 +1,8 @@
-"""The modeled layer: staged trips filtered, typed and numbered."""
+"""The modeled layer: staged trips filtered, typed and numbered.
+
+The modeled table and its rejects grow write by write. For each write, their notes list the ``loads`` of
+staging that it took, and for the modeled table also the last trip id in use (``last_ids``).
+"""
 
 import logging
 import uuid
@@ -12,7 +16,7 @@ from hailhouse.operators.numbering import number_in_order, number_rows
 from hailhouse.schemas import TRIP
 from hailhouse.session import compilable_code, shuffle_partitions
 from hailhouse.sources.scratch import checkpoint
-from hailhouse.sources.table import Check
+from hailhouse.sources.table import Check, TableSpec
 from hailhouse.warehouse import measures, rules
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_RAW, TRIP_REJECTS
@@ -44,10 +48,10 @@ def build_modeled(warehouse: Warehouse, staged: DataFrame | None = None) -> None
         staged = warehouse[TRIP_RAW].read(loads)
 
     # A new ``numbering`` tells the star that the trip ids it holds are void.
-    notes = {"loads": loads, "numbering": uuid.uuid4().hex}
+    notes = {"loads": [loads], "last_ids": [], "numbering": uuid.uuid4().hex}
     warehouse.run_together(
-        lambda: _store_clean(warehouse[TRIP_CLEAN].replace, staged, 1, notes),
-        lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": loads}),
+        lambda: _store_clean(warehouse[TRIP_CLEAN].replace, staged, notes),
+        lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": [loads]}),
     )
 
 
@@ -55,29 +59,47 @@ def extend_modeled(warehouse: Warehouse) -> None:
     """Append the staged loads that the modeled table hasn't seen, continuing its ids.
 
     Each table notes its loads together with their rows, so a restart adds nothing twice. A load that
-    was changed in staging after it was modeled stays as it was until the next ``build_modeled``.
+    was ingested again or folded after it was modeled stays as it was until the next ``build_modeled``.
     """
     staging, clean, rejects = warehouse[TRIP_RAW], warehouse[TRIP_CLEAN], warehouse[TRIP_REJECTS]
-    if not clean.exists():
+    if not (clean.exists() and rejects.exists()):
         build_modeled(warehouse)
         return
-    staged_loads = staging.partitions()
-    if replaced := set(clean.notes()["loads"]).difference(staged_loads):
-        log.warning("%d modeled loads have been replaced in staging; rebuild to drop their trips", len(replaced))
 
     def extend_clean() -> None:
         notes = clean.notes()
-        if new := sorted(staged_loads.difference(notes["loads"])):
-            _store_clean(clean.append, staging.read(new), notes["last_trip_id"] + 1, {"loads": notes["loads"] + new})
+        if new := sorted(staging.partitions().difference(*notes["loads"])):
+            _store_clean(clean.append, staging.read(new), {**notes, "loads": [*notes["loads"], new]})
 
     def extend_rejects() -> None:
-        seen = rejects.notes().get("loads", [])
-        if new := sorted(staged_loads.difference(seen)):
-            rejects.append(_rejects(staging.read(new)), {"loads": seen + new})
+        seen = rejects.notes()["loads"]
+        if new := sorted(staging.partitions().difference(*seen)):
+            rejects.append(_rejects(staging.read(new)), {"loads": [*seen, new]})
 
     warehouse.run_together(extend_clean, extend_rejects)
 
 
+def first_outdated_write(warehouse: Warehouse, spec: TableSpec = TRIP_CLEAN) -> int | None:
+    """The position of the table's first write with a load that has since been replaced in staging, if any."""
+    staged = warehouse[TRIP_RAW].partitions()
+    writes = warehouse[spec].notes().get("loads", [])
+    return next((position for position, loads in enumerate(writes) if not staged.issuperset(loads)), None)
+
+
+def rewind_modeled(warehouse: Warehouse) -> None:
+    """Undo all writes from the first outdated one on. ``extend_modeled`` then adds again what is still staged."""
+    # The modeled table goes last: as long as it is outdated, a restart comes here again.
+    for spec in (TRIP_REJECTS, TRIP_CLEAN):
+        kept, notes = first_outdated_write(warehouse, spec), warehouse[spec].notes()
+        if kept is not None:
+            warehouse[spec].undo_appends(kept, {key: notes[key][:kept] for key in notes.keys() & {"loads", "last_ids"}})
+
+
+def last_trip_id(warehouse: Warehouse, writes: int | None = None) -> int:
+    """The highest id in the modeled table, or in its first ``writes``; 0 without any."""
+    return max(warehouse[TRIP_CLEAN].notes()["last_ids"][:writes], default=0)
+
+
 def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     """Number the trips that have a pickup from 1 in pickup order, the same way for any split into files."""
     picked_up = trips.where("pickup_datetime IS NOT NULL")
@@ -85,7 +107,7 @@ def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     return number_in_order(picked_up, "trip_id", order, tasks=shuffle_partitions(trips.sparkSession))
 
 
-def _store_clean(write: _Write, staged: DataFrame, first_id: int, notes: dict) -> None:
+def _store_clean(write: _Write, staged: DataFrame, notes: dict) -> None:
     """Number the clean trips while they are written, and verify the ids before the rows become visible.
 
     Spark splits the same files in the same way for the count and for the write, unless the cluster
@@ -93,10 +115,11 @@ def _store_clean(write: _Write, staged: DataFrame, first_id: int, notes: dict) -
     """
 
     def attempt(clean: DataFrame) -> None:
-        numbered, ids = number_rows(clean, "trip_id", first_id)
+        numbered, ids = number_rows(clean, "trip_id", max(notes["last_ids"], default=0) + 1)
         typed = measures.as_decimals(measures.with_measures(numbered))
+        last_ids = [*notes["last_ids"], ids.stop - 1]
         with compilable_code(staged.sparkSession):
-            write(typed, {**notes, "last_trip_id": ids.stop - 1}, lambda stored: enforce_ids(stored, "trip_id", ids))
+            write(typed, {**notes, "last_ids": last_ids}, lambda stored: enforce_ids(stored, "trip_id", ids))
 
     trips = rules.clean_trips(staged.selectExpr(*TRIP))
     try:

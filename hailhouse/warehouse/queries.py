@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse import schemas
+from hailhouse.functions.clock import time_id
 from hailhouse.operators.numbering import id_blocks
 from hailhouse.sources import inputs
+from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import build, current_trips, dimensions, modeled, rules, staging, star, summary
+from hailhouse.warehouse.adhoc import star_warehouse, zones
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import store_dimension
 from hailhouse.warehouse.run_log import RunLog
-from hailhouse.warehouse.adhoc import star_warehouse, zones
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import (
     DIM_DATE,
@@ -119,7 +121,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the fact table's trips before and after the deliveries were added to it."""
     warehouse = star_warehouse(spark, data_dir)
-    is_old = (F.col("trip_id") <= warehouse[TRIP_CLEAN].notes()["last_trip_id"]).alias("is_old")
+    is_old = (F.col("trip_id") <= modeled.last_trip_id(warehouse)).alias("is_old")
     build.load_new_deliveries(warehouse, inputs.deliveries(spark, data_dir))
     return (
         id_blocks(warehouse[FACT_TRIP].read(), "trip_id", "date_id", is_old)
@@ -133,6 +135,16 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retract_replaced_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date, the fact table's trips after each file was loaded as first sent and then as corrected."""
+    warehouse, delivered = star_warehouse(spark, data_dir), inputs.deliveries(spark, data_dir)
+    first_sent = materialize(delivered.groupBy("dataset").agg(F.min("delivery_id").alias("delivery_id")))
+    build.load_new_deliveries(warehouse, delivered.join(first_sent, first_sent.columns, "left_semi"))
+    build.load_new_deliveries(warehouse, delivered, retract=True)
+    dates = id_blocks(warehouse[FACT_TRIP].read(), "trip_id", "date_id").groupBy("date_id")
+    return dates.agg(F.sum("row_count").alias("trips"), F.sum("distinct_ids").alias("distinct_trip_ids"))
+
+
 def readmit_orphan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that join the fact table once the new zone file, merged into the dimension, lists their zones."""
     warehouse = star_warehouse(spark, data_dir)
@@ -156,7 +168,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hour dimension, with the number of the file's pickups in each hour."""
     hours = store_dimension(Warehouse.temporary(spark), DIM_TIME, dimensions.hour_dimension(spark))
-    pickups = inputs.trips(spark, data_dir).groupBy(F.hour("pickup_datetime").alias("time_id")).count()
+    pickups = inputs.trips(spark, data_dir).groupBy(F.expr(time_id("pickup_datetime")).alias("time_id")).count()
     return hours.join(pickups, "time_id", "left").selectExpr(*DIM_TIME.columns, "coalesce(count, 0) AS pickups")
 
 

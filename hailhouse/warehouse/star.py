@@ -9,6 +9,7 @@ from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import dimensions, rules
 from hailhouse.warehouse.dimensions import store_dimension, stored_zones
 from hailhouse.warehouse.measures import FACT_KEYS
+from hailhouse.warehouse.modeled import last_trip_id
 from hailhouse.warehouse.store import MissingStep, Warehouse
 from hailhouse.warehouse.tables import (
     DIM_DATE,
@@ -75,6 +76,19 @@ def extend_star(warehouse: Warehouse) -> None:
         fact.append(_fact_rows(warehouse, new), progress, warehouse.constraints(FACT_TRIP))
 
 
+def rewind_star(warehouse: Warehouse, writes: int) -> None:
+    """Take out the trips after the first ``writes`` of the modeled table. Only their dates are rewritten."""
+    if not _is_in_step(warehouse):
+        return
+    fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
+    is_kept = f"trip_id <= {last_trip_id(warehouse, writes)}"
+    if fact.notes()["writes"] > writes:
+        dates = fact.partitions_of(warehouse[TRIP_CLEAN].read_appended(writes))
+        fact.replace_partitions(fact.read(dates).where(is_kept), dates, {"writes": writes})
+    if orphans.notes()["writes"] > writes:
+        orphans.replace(orphans.read().where(is_kept), {**orphans.notes(), "writes": writes})
+
+
 def readmit_orphans(warehouse: Warehouse) -> DataFrame:
     """Move the orphans that resolve by now into the fact table, and return them as fact rows.
 

@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.codegen.cache.maxEntries": "3000",
     }
-    session = get_spark("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = get_spark("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

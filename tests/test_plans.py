@@ -90,6 +90,12 @@ def test_columns_and_filters_reach_the_files(explain):
     assert not re.search("_flag|_base_num|on_scene", scan)
 
 
+def test_join_keys_are_not_worked_out_again_in_a_filter(explain):
+    filters = [line for line in explain("peak_hours").splitlines() if ") Filter " in line]
+    assert filters
+    assert not any(re.search(r"year\(|hour\(", line) for line in filters)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())

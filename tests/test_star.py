@@ -3,11 +3,15 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from hailhouse.crosscheck import duckdb_sql, over_layers
 from hailhouse.operators.numbering import number_rows
 from hailhouse.plans import queries as reports
 from hailhouse.plans import views
+from hailhouse.quality.rejects import balance_stored_layers
+from hailhouse.sources import inputs
 from hailhouse.warehouse import build, dimensions, modeled, queries, staging, star
 from hailhouse.warehouse.adhoc import star_warehouse
 from hailhouse.warehouse.store import MissingStep
@@ -122,6 +126,26 @@ def test_an_incremental_load_survives_stops_and_changes_no_key(spark, small_star
     assert_same_rows(small_star[TRIP_ORPHANS].read().select("reasons"), [("unknown_zone",), ("missing_license",)])
 
 
+def test_a_corrected_file_is_retracted_even_after_stops(spark, small_star):
+    december, march = MONDAY - timedelta(days=20), MONDAY.replace(month=3)
+    first = delivery(1, "a", [trip(december), trip(march, tips=1.0), trip(pulocationid=9), trip(wait=9000)])
+    other, corrected = delivery(2, "b", [trip(march, tips=2.0)]), delivery(3, "a", [trip(march, tips=3.0)])
+    before = rows_of(small_star[FACT_TRIP].read())
+    for file in (first, other):
+        build.load_new_deliveries(small_star, samples.deliveries(spark, file))
+
+    for table in (TRIP_ORPHANS, TRIP_CLEAN, TRIP_REJECTS):
+        with pytest.raises(Killed), killed_before_commit(table):
+            build.load_new_deliveries(small_star, samples.deliveries(spark, corrected), retract=True)
+    build.load_new_deliveries(small_star, samples.deliveries(spark, corrected), retract=True)
+
+    fact = small_star[FACT_TRIP].read()
+    assert_same_rows(fact.where("trip_id <= 3"), before)
+    assert_same_rows(fact.where("trip_id > 3").select("date_id", "tips"), [(20260305, 2), (20260305, 3)])
+    assert_same_rows(small_star[TRIP_CLEAN].read().select("trip_id"), zip(range(1, 6)))
+    assert balance_stored_layers(small_star).where("NOT balanced").isEmpty()
+
+
 def test_orphans_are_readmitted_once_even_after_a_stop(spark, small_star):
     dimensions.merge_zone_file(small_star, samples.text_lines(spark, samples.ZONE_FILE))
     with pytest.raises(Killed), killed_before_commit(TRIP_ORPHANS):
@@ -148,7 +172,7 @@ def test_trips_are_numbered_again_if_their_split_changes(spark, warehouse, tmp_p
         return numbered
 
     monkeypatch.setattr(modeled, "number_rows", number_while_the_cluster_grows)
-    modeled.build_modeled(warehouse, spark.read.parquet(f"{folder}/trip_records.parquet"))
+    modeled.build_modeled(warehouse, inputs.trips(spark, folder))
 
     clean = warehouse[TRIP_CLEAN].read()
     assert "numbering the trips again" in caplog.text
@@ -156,6 +180,23 @@ def test_trips_are_numbered_again_if_their_split_changes(spark, warehouse, tmp_p
     assert_same_rows(clean.select("tips"), zip(range(30)))
 
 
+def test_ids_stay_gapless_when_tasks_fail_midway_and_run_again(spark, warehouse, tmp_path):
+    folder = samples.write_input_folder(tmp_path / "in", [trip(seconds=seconds) for seconds in range(900)])
+
+    @F.udf("boolean")
+    def survives(seconds):
+        if seconds >= 600 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task's executor is lost")
+        return True
+
+    trips = inputs.trips(spark, folder).where(survives("trip_time"))
+    modeled.build_modeled(warehouse, trips)
+    clean = warehouse[TRIP_CLEAN].read()
+    assert_same_rows(clean.select("trip_id"), zip(range(1, 901)))
+    assert_same_rows(clean.select("trip_time_seconds"), zip(range(900)))
+    assert_same_rows(modeled.with_reproducible_ids(trips).select("trip_id", "trip_time"), enumerate(range(900), 1))
+
+
 def test_the_star_names_the_step_that_is_missing(spark, warehouse):
     with pytest.raises(MissingStep, match="no modeled table"):
         star.build_star(warehouse)
