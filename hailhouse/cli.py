@@ -66,6 +66,10 @@ def _parser() -> ArgumentParser:
     command = add(commands.deliveries, warehouse, landing)
     command.add_argument("--retract", action="store_true", help="take out the earlier trips of files sent again")
 
+    for follower in (commands.merge, commands.summarize):
+        add(follower, warehouse, landing).add_argument("--monthly", help="monthly trip file to take in first")
+    add(commands.quarantine, warehouse, trip_file)
+
     command = add(commands.stream, warehouse, landing)
     command.add_argument("--job", choices=commands.STREAMS, default="stage_trips", help="default: %(default)s")
     command.add_argument("--files-per-batch", type=int, help="most files to take in one micro-batch")
@@ -80,6 +84,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--cutoff", required=True, type=date.fromisoformat, help="first date held out for evaluation")
     add(commands.score, warehouse, model, trip_file, result)
 
+    command = add(commands.forecast, warehouse, trip_file)
+    command.add_argument("--first-day", required=True, type=date.fromisoformat, help="first date of the week")
+
     command = add(commands.query, result)
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
     command.add_argument("--data", required=True, help="folder of input tables")

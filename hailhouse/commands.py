@@ -5,20 +5,21 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from hailhouse import schemas
-from hailhouse.directory import QUERIES
+from hailhouse.directory import OPTIONAL_TABLES, QUERIES
 from hailhouse.models import supervised
+from hailhouse.models.forecast import store_forecast
 from hailhouse.models.specs import TRIP_MODELS, with_tipped
 from hailhouse.operators.constraints import ConstraintError
 from hailhouse.plans import layout
+from hailhouse.quality import rejects
 from hailhouse.quality.checks import profile_columns
-from hailhouse.quality.rejects import balance_stored_layers
 from hailhouse.quality.runs import last_run
 from hailhouse.session import get_spark
 from hailhouse.sources import parquet, zone_csv
 from hailhouse.streaming import spells, totals
 from hailhouse.streaming.batches import catch_up
 from hailhouse.streaming.ingest import distinct_trips, stage_trips
-from hailhouse.warehouse import Warehouse, dimensions, modeled, staging
+from hailhouse.warehouse import Warehouse, current_trips, dimensions, modeled, staging, summary
 from hailhouse.warehouse import build as layers
 from hailhouse.warehouse.run_log import RunLog
 from hailhouse.warehouse.star import audit_star, build_star, readmit_orphans
@@ -67,9 +68,31 @@ def star(args: Namespace) -> None:
 
 def deliveries(args: Namespace) -> None:
     """Take the files that have newly landed through all layers."""
+    layers.load_new_deliveries(_warehouse(args), _delivered(args), args.retract)
+
+
+def merge(args: Namespace) -> None:
+    """Merge landed files into the table that holds one current row per trip."""
     warehouse = _warehouse(args)
-    rows = parquet.read_checked(warehouse.spark, args.landing, schemas.DELIVERED_TRIP if args.tagged else schemas.TRIP)
-    layers.load_new_deliveries(warehouse, rows if args.tagged else parquet.files_as_deliveries(rows), args.retract)
+    if args.monthly:
+        current_trips.merge_trips(warehouse, parquet.read_trip_file(warehouse.spark, args.monthly))
+    print(current_trips.merge_trips(warehouse, _delivered(args)))
+
+
+def summarize(args: Namespace) -> None:
+    """Bring the daily revenue summary up to date with the landed files."""
+    warehouse = _warehouse(args)
+    dim_zone = dimensions.stored_zones(warehouse)
+    if args.monthly:
+        summary.apply_monthly_file(warehouse, parquet.read_trip_file(warehouse.spark, args.monthly), dim_zone)
+    summary.apply_deliveries(warehouse, _delivered(args), dim_zone)
+
+
+def quarantine(args: Namespace) -> None:
+    """Split a trip file into the rows that would reach the fact table and the rest, with their reasons."""
+    warehouse = _warehouse(args)
+    trips = parquet.read_trip_file(warehouse.spark, args.trips)
+    rejects.quarantine(warehouse, trips, dimensions.stored_zones(warehouse))
 
 
 def stream(args: Namespace) -> None:
@@ -97,7 +120,7 @@ def readmit(args: Namespace) -> None:
 
 def compact(args: Namespace) -> None:
     """Merge the small files that incremental loads leave, and list the paths that are no longer in use."""
-    for path in layers.compact_tables(_warehouse(args)):
+    for path in layers.compact_tables(_warehouse(args), OPTIONAL_TABLES):
         print(path)
 
 
@@ -113,7 +136,7 @@ def audit(args: Namespace) -> None:
     warehouse = _warehouse(args)
     broken = audit_star(warehouse).where("violations > 0").collect()
     faults = [f"{table} breaks {kind} ({column}): {rows} rows" for table, kind, column, rows in broken]
-    if dates := balance_stored_layers(warehouse).where("NOT balanced").count():
+    if dates := rejects.balance_stored_layers(warehouse).where("NOT balanced").count():
         faults.append(f"the layers don't add up on {dates} dates")
     if faults:
         raise ConstraintError("; ".join(faults))
@@ -123,7 +146,7 @@ def audit(args: Namespace) -> None:
 def sql(args: Namespace) -> None:
     """Run a SQL statement over the warehouse's tables and views."""
     warehouse = _warehouse(args)
-    layers.publish(warehouse)
+    layers.publish(warehouse, OPTIONAL_TABLES)
     _put_out(warehouse.spark.sql(args.statement), args)
 
 
@@ -149,6 +172,13 @@ def score(args: Namespace) -> None:
     _put_out(supervised.score(warehouse, TRIP_MODELS[args.model], trips), args)
 
 
+def forecast(args: Namespace) -> None:
+    """Store a week of hourly pickups per zone, forecast from the trips before it."""
+    warehouse = _warehouse(args)
+    trips = parquet.read_trip_file(warehouse.spark, args.trips)
+    store_forecast(warehouse, trips, dimensions.stored_zones(warehouse), args.first_day)
+
+
 def query(args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _put_out(QUERIES[args.name](get_spark(), args.data), args)
@@ -164,6 +194,12 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(get_spark(), args.warehouse)
 
 
+def _delivered(args: Namespace) -> DataFrame:
+    if args.tagged:
+        return parquet.read_checked(get_spark(), args.landing, schemas.DELIVERED_TRIP)
+    return parquet.files_as_deliveries(parquet.read_checked(get_spark(), args.landing, schemas.TRIP))
+
+
 def _put_out(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

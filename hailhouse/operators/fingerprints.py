@@ -1,0 +1,42 @@
+"""Narrowing a wide table down to the few rows that may have an equal, before anything wide is shuffled.
+
+Rows are compared by an eight-byte fingerprint. Different rows that share one merely stay in, so grouping
+or joining what is left by the real columns gives exact results. If there are too many fingerprints to
+broadcast, all rows stay in: a shuffle join would cost more than it saves.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hailhouse.functions.values import fingerprint
+from hailhouse.sources.scratch import materialize_with_totals
+
+# Up to this many fingerprints are broadcast, as a hash table of roughly 100 MB.
+MAX_BROADCAST_PRINTS = 2_000_000
+
+
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A part of the rows that has all those whose ``columns`` occur more than once."""
+    repeated = _prints(rows, columns).groupBy("_print").count().where("count > 1").drop("count")
+    candidates, _ = _split(rows, columns, repeated)
+    return candidates
+
+
+def split_by_match(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``columns`` may equal those of one of the ``others``, and the rows whose certainly don't."""
+    return _split(rows, columns, _prints(others, columns).distinct())
+
+
+def _prints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(f"{fingerprint(columns)} AS _print")
+
+
+def _split(rows: DataFrame, columns: Sequence[str], prints: DataFrame) -> tuple[DataFrame, DataFrame]:
+    prints, size = materialize_with_totals(prints, prints="count(*)")
+    if size["prints"] > MAX_BROADCAST_PRINTS:
+        return rows, rows.where("false")
+    has_print = F.expr(f"{fingerprint(columns)} = _print")
+    wanted = F.broadcast(prints)
+    return rows.join(wanted, has_print, "left_semi"), rows.join(wanted, has_print, "left_anti")

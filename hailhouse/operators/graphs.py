@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.sources.scratch import materialize, materialize_with_totals
 
-# Up to this many edges, some 30 MB, are broadcast. Beyond it every step of a walk is a shuffle join.
+# Up to this many edges, roughly 60 MB, are broadcast. Beyond it every step of a walk is a shuffle join.
 MAX_BROADCAST_EDGES = 1_000_000
 
 _WALK_STEPS_PER_PASS = 10

@@ -2,8 +2,8 @@
 
 By date, the table has a folder per pickup date with rows in pickup order, so a time range opens only
 its dates and skips row groups within them. By zone, rows are sorted on both locations, so a read skips
-the pages of other zones. A layout speeds up the reads that filter on it; a report over all trips gains only
-from the better compression.
+the pages of other zones. A layout speeds up the reads that filter on it; a report over all trips gains
+only from the better compression.
 """
 
 import logging

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailhouse.functions.exact import fits_decimal
 from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.functions.values import is_missing, without_nan
-from hailhouse.operators.repeats import possible_repeats
+from hailhouse.operators.fingerprints import possible_repeats
 from hailhouse.schemas import AMOUNTS, FLAGS, TRIP, TRIP_IDENTITY
 from hailhouse.warehouse import rules
 

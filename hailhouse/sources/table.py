@@ -41,6 +41,10 @@ class Partitioning:
     kind: str
     expression: str
 
+    def within(self, rows: DataFrame, partitions: Iterable[str]) -> DataFrame:
+        """The rows that belong in any of the partitions."""
+        return rows.where(F.expr(self.expression).cast("string").isin(list(partitions)))
+
 
 @dataclass(frozen=True)
 class TableSpec:

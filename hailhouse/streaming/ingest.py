@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import DataStreamWriter
 
+from hailhouse.operators.fingerprints import split_by_match
 from hailhouse.schemas import TRIP
 from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.table import TableSpec
@@ -67,8 +68,12 @@ def distinct_trips(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
     table = warehouse[TRIP_DISTINCT]
 
     def write(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            passed_on = table.read(table.partitions_of(batch.rows))
-            table.append(batch.rows.distinct().subtract(passed_on), batch.notes)
+        if not batch.is_new_to(table):
+            return
+        fresh = batch.rows.distinct()
+        if dates := table.partitions_of(batch.rows):
+            passed_on, _ = split_by_match(table.read(dates), BY_PICKUP_DATE.within(batch.rows, dates), list(TRIP))
+            fresh = fresh.subtract(passed_on)
+        table.append(fresh, batch.notes)
 
     return for_each_batch(rules.staged_trips(trips.select(*TRIP)), warehouse, "distinct_trips", write)

@@ -1,6 +1,7 @@
 """The jobs that run through all layers."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from hailhouse import schemas
 from hailhouse.plans.views import publish_views
 from hailhouse.sources import catalog, zone_csv
 from hailhouse.sources.parquet import read_checked
+from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse.deliveries import DeliveryLoader
 from hailhouse.warehouse.dimensions import load_zone_file, store_dimension, zone_dimension
 from hailhouse.warehouse.modeled import build_modeled, extend_modeled, first_outdated_write, rewind_modeled
@@ -20,9 +22,13 @@ from hailhouse.warehouse.tables import AUDIT_TABLES, DATA_TABLES, DIM_ZONE, TRIP
 log = logging.getLogger(__name__)
 
 
-def publish(warehouse: Warehouse) -> None:
-    """Put the three namespaces, their typed tables and the views in the catalog, creating what is absent."""
-    for spec in (TRIP_RAW, TRIP_CLEAN, *AUDIT_TABLES):
+def publish(warehouse: Warehouse, optional: Sequence[TableSpec] = ()) -> None:
+    """Put the three namespaces, their typed tables and the views in the catalog, creating what is absent.
+
+    Of the ``optional`` tables, those that have been written are added.
+    """
+    written = [spec for spec in optional if warehouse[spec].exists()]
+    for spec in (TRIP_RAW, TRIP_CLEAN, *AUDIT_TABLES, *written):
         catalog.register(warehouse[spec])
     publish_views(warehouse)
 
@@ -75,12 +81,12 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, counts).toDF("layer", "table_name", "row_count")
 
 
-def compact_tables(warehouse: Warehouse) -> list[str]:
+def compact_tables(warehouse: Warehouse, optional: Sequence[TableSpec] = ()) -> list[str]:
     """Merge the files of the partitions that several loads have added to, and return all unused paths.
 
     Those are left in place, because a running query may still be reading them.
     """
-    tables = [warehouse[spec] for spec in (*DATA_TABLES, *AUDIT_TABLES)]
+    tables = [warehouse[spec] for spec in (*DATA_TABLES, *AUDIT_TABLES, *optional)]
     for table in tables:
         table.compact()
     return [path for table in tables for path in table.unused_paths()]

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hailhouse.operators.fingerprints import split_by_match
 from hailhouse.schemas import TRIP, TRIP_IDENTITY
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import rules
@@ -42,23 +43,25 @@ def merge_trips(warehouse: Warehouse, trips: DataFrame) -> dict[str, int]:
     table = warehouse[TRIP_CURRENT]
     if "delivery_id" not in trips.columns:
         trips = trips.selectExpr("*", "CAST(NULL AS BIGINT) AS delivery_id")
-    changes = rules.staged_trips(trips.select(*TRIP, "delivery_id"))
-    dates = table.partitions_of(changes)
-
-    stored = table.read(dates).selectExpr(*TRIP, "delivery_id", "action != 'inserted' AS in_monthly_file")
-    winners = (
-        stored.union(changes.selectExpr("*", "delivery_id IS NULL"))
-        .groupBy(*_GROUPING)
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"), F.max("in_monthly_file").alias("in_monthly_file"))
-        .selectExpr(
-            *TRIP_IDENTITY,
-            "winner.*",
-            "CASE WHEN winner.delivery_id IS NULL THEN 'kept' WHEN in_monthly_file THEN 'matched' "
-            "ELSE 'inserted' END AS action",
-        )
+    changes = rules.staged_trips(
+        trips.selectExpr(*TRIP, "delivery_id", "if(delivery_id IS NULL, 'kept', 'inserted') AS action")
     )
-    table.replace_partitions(winners, dates)
+
+    if dates := table.partitions_of(changes):
+        contested, safe = split_by_match(table.read(dates), BY_PICKUP_DATE.within(changes, dates), TRIP_IDENTITY)
+        table.replace_partitions(safe.unionByName(_winners(contested.union(changes))), dates)
+    else:
+        table.append(_winners(changes))
 
     counts = dict.fromkeys(ACTIONS, 0) | dict(table.read().groupBy("action").count().collect())
     log.info("current trips: %s", counts)
     return counts
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """The row of each trip that takes precedence. Rows with different actions make theirs 'matched'."""
+    trips = versions.groupBy(*_GROUPING).agg(
+        F.max(F.struct(*_PRECEDENCE)).alias("winner"),
+        F.expr("if(min(action) = max(action), min(action), 'matched') AS action"),
+    )
+    return trips.selectExpr(*TRIP_IDENTITY, "winner.*", "action")

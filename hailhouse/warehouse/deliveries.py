@@ -17,25 +17,24 @@ from hailhouse.warehouse.staging import load_counters, staging_rows
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import LOAD_KEY, TRIP_RAW
 
-_DELIVERY = {"delivery_id": "bigint", "dataset": "string"}
+_DELIVERY = ["delivery_id", "dataset"]
 
 
 class Delivery(NamedTuple):
     delivery_id: int
     dataset: str
-    rows_read: int
-    rows_loaded: int
     load_key: str
 
     def new_run(self) -> Run:
-        return Run(self.dataset, self.delivery_id, LoadCounts(self.rows_read, self.rows_loaded))
+        return Run(self.dataset, self.delivery_id)
 
 
 class DeliveryLoader:
     """Loads the ``delivered`` trips, which carry their delivery's id, dataset and time.
 
     A file that is sent again is loaded beside its earlier deliveries, or with ``replace_earlier``
-    in their place: readers then see either the old rows or the new ones, never a mix.
+    in their place: readers then see either the old rows or the new ones, never a mix. Of deliveries
+    that are done or already superseded, only the id and the dataset are read.
     """
 
     def __init__(self, warehouse: Warehouse, delivered: DataFrame, replace_earlier: bool = False):
@@ -43,7 +42,7 @@ class DeliveryLoader:
         self._log = RunLog(warehouse)
         self._delivered = delivered
         self._replace_earlier = replace_earlier
-        self._landed = materialize(delivered.groupBy(*_DELIVERY).agg(*load_counters()))
+        self._landed = materialize(delivered.select(_DELIVERY).distinct())
 
     def run(self, batch_size: int = 200) -> int:
         """Load all that is pending and return the number of deliveries.
@@ -58,60 +57,59 @@ class DeliveryLoader:
 
     def batches(self, size: int) -> Iterator[list[Delivery]]:
         """The next unfinished deliveries in arrival order, looked up afresh for each batch."""
-        while batch := self._pending().orderBy(*_DELIVERY).limit(size).collect():
+        while batch := self._pending().orderBy(_DELIVERY).limit(size).collect():
             yield [Delivery(*row) for row in batch]
             if len(batch) < size:
                 return
 
     def load(self, batch: Sequence[Delivery]) -> None:
-        with self._log.running([delivery.new_run() for delivery in batch]):
+        """Stage the batch, as one logged run per delivery."""
+        runs = {delivery.load_key: delivery.new_run() for delivery in batch}
+        with self._log.running(list(runs.values())):
+            for load_key, *counts in self._rows(batch).groupBy("load_key").agg(*load_counters()).collect():
+                runs[load_key].counts = LoadCounts(*counts)
             self.write(batch)
 
     def write(self, batch: Sequence[Delivery]) -> None:
         """Stage the batch's accepted rows, in place of those of any earlier attempt."""
-        loads = [(delivery.delivery_id, delivery.dataset, delivery.load_key) for delivery in batch]
-        wanted = literal_rows(self._staging.spark, loads, {**_DELIVERY, "load_key": "string"})
-        in_range = F.col("delivery_id").between(batch[0].delivery_id, batch[-1].delivery_id)
-        rows = self._delivered.where(in_range).join(F.broadcast(wanted), list(_DELIVERY))
-
         replaced = {delivery.load_key for delivery in batch}
         if self._replace_earlier:
             datasets = {_dataset_part(key) for key in replaced}
             replaced = {key for key in self._staging.partitions() if _dataset_part(key) in datasets}
-        self._staging.replace_partitions(staging_rows(rows), replaced)
+        self._staging.replace_partitions(staging_rows(self._rows(batch)), replaced)
 
     def status(self) -> DataFrame:
         """Per delivery, the log's counters beside the rows and SUCCESS entries actually found."""
-        logged = self._successes().groupBy(*_DELIVERY).agg(
-            *(F.max(counter).alias(counter) for counter in ("rows_read", "rows_loaded", "rejected_rows")),
-            F.count("*").alias("success_runs"),
+        counters = ("rows_read", "rows_loaded", "rejected_rows")
+        logged = (
+            self._successes()
+            .groupBy(_DELIVERY)
+            .agg(*(F.max(counter).alias(counter) for counter in counters), F.count("*").alias("success_runs"))
         )
-        staged = self._staging.read().groupBy(*_DELIVERY).agg(F.count("*").alias("staged_rows"))
+        staged = self._staging.read().groupBy(_DELIVERY).agg(F.count("*").alias("staged_rows"))
         return (
-            self._landed.select(*_DELIVERY)
-            .join(logged, list(_DELIVERY), "left")
-            .join(staged, list(_DELIVERY), "left")
-            .selectExpr(
-                *_DELIVERY,
-                "rows_read",
-                "rows_loaded",
-                "rejected_rows",
-                "coalesce(staged_rows, 0) AS staged_rows",
-                "CAST(coalesce(success_runs, 0) AS INT) AS success_runs",
-            )
+            self._landed.join(logged, _DELIVERY, "left")
+            .join(staged, _DELIVERY, "left")
+            .fillna(0, ["staged_rows", "success_runs"])
+            .selectExpr(*_DELIVERY, *counters, "staged_rows", "CAST(success_runs AS INT) AS success_runs")
         )
 
+    def _rows(self, batch: Sequence[Delivery]) -> DataFrame:
+        """The batch's rows with their ``load_key``. The range of ids lets the reader skip other deliveries."""
+        schema = {"delivery_id": "bigint", "dataset": "string", "load_key": "string"}
+        in_range = self._delivered.where(F.col("delivery_id").between(batch[0].delivery_id, batch[-1].delivery_id))
+        return in_range.join(F.broadcast(literal_rows(self._staging.spark, batch, schema)), _DELIVERY)
+
     def _successes(self) -> DataFrame:
         return self._log.read().where(f"status = '{SUCCESS}' AND delivery_id IS NOT NULL")
 
     def _pending(self) -> DataFrame:
-        done = self._successes().select(*_DELIVERY)
+        done = self._successes().select(_DELIVERY)
         candidates = self._landed
         if self._replace_earlier:
-            known = candidates.select(*_DELIVERY).union(done)
-            newest = known.groupBy("dataset").agg(F.max("delivery_id").alias("delivery_id"))
-            candidates = candidates.join(newest, list(_DELIVERY), "left_semi")
-        return candidates.join(done, list(_DELIVERY), "left_anti").selectExpr("*", f"{LOAD_KEY} AS load_key")
+            newest = candidates.union(done).groupBy("dataset").agg(F.max("delivery_id").alias("delivery_id"))
+            candidates = candidates.join(newest, _DELIVERY, "left_semi")
+        return candidates.join(done, _DELIVERY, "left_anti").selectExpr("*", f"{LOAD_KEY} AS load_key")
 
 
 def _dataset_part(load_key: str) -> str:

@@ -7,7 +7,7 @@ overwrites its file's contributions, and the days that this touches are added up
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.sources.scratch import materialize
+from hailhouse.sources.scratch import materialize_with_totals
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse.measures import fact_trips, total_of
 from hailhouse.warehouse.store import Warehouse
@@ -58,15 +58,14 @@ def apply_deliveries(warehouse: Warehouse, delivered: DataFrame, dim_zone: DataF
     """Let the summary cover each dataset's newest delivery. Those it has seen, and older ones, are skipped."""
     stored = warehouse[CONTRIBUTIONS].read()
     applied = stored.groupBy("dataset").agg(F.max("delivery_id").alias("applied_id"))
-    pending = materialize(
-        delivered.groupBy("dataset")
-        .agg(F.max("delivery_id").alias("delivery_id"), F.expr("CAST(max(delivered_at) AS DATE) AS full_date"))
-        .join(applied, "dataset", "left")
-        .where("applied_id IS NULL OR delivery_id > applied_id")
-        .drop("applied_id")
+    newest = delivered.groupBy("dataset").agg(
+        F.max("delivery_id").alias("delivery_id"), F.expr("CAST(max(delivered_at) AS DATE) AS full_date")
     )
-    if not pending.isEmpty():
-        trips = delivered.join(pending, ["dataset", "delivery_id"], "left_semi")
+    unseen = newest.join(applied, "dataset", "left").where("applied_id IS NULL OR delivery_id > applied_id")
+    pending, ids = materialize_with_totals(unseen.drop("applied_id"), lowest="min(delivery_id)")
+    if ids["lowest"] is not None:
+        recent = delivered.where(F.col("delivery_id") >= ids["lowest"])
+        trips = recent.join(pending, ["dataset", "delivery_id"], "left_semi")
         totals = daily_totals(fact_trips(trips, dim_zone), "dataset", "delivery_id")
         # The pending rows go in without figures, so that even a delivery without trips is remembered.
         _revise(

@@ -76,6 +76,19 @@ def test_a_stream_of_totals_reads_plain_files_and_the_stored_zones(run, warehous
     assert_same_rows(warehouse[LIVE_REVENUE].read().select("total_trips", "total_revenue"), [(3, 36)])
 
 
+def test_the_tables_of_further_jobs_can_be_queried_by_name(run, data):
+    monthly, landing = f"{data}/trip_records.parquet", f"{data}/trip_deliveries.parquet"
+    run("zones", f"{data}/zone_lookup.parquet")
+    assert "'matched': 1" in run("merge", landing, "--tagged", "--monthly", monthly)
+    run("summarize", landing, "--tagged", "--monthly", monthly)
+    run("quarantine", monthly)
+    run("forecast", monthly, "--first-day", "2026-01-12")
+    figures = """
+        SELECT (SELECT count(*) FROM staging.trip_current), (SELECT sum(total_trips) FROM analytics.daily_summary),
+            (SELECT count(*) FROM staging.trip_quarantine), (SELECT count(*) FROM analytics.demand_forecast)"""
+    assert "|3|4|2|1344|" in run("sql", figures).replace(" ", "")
+
+
 def test_a_trained_model_scores_a_file(run, data):
     trips = "--model", "trip_time_model", f"{data}/trip_records.parquet"
     assert "no trip_time_model" in run("score", *trips, status=1)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailhouse.operators import constraints, graphs, intervals, numbering, quantiles, repeats
+from hailhouse.operators import constraints, fingerprints, graphs, intervals, numbering, quantiles
 from hailhouse.operators.kmeans import k_means
 from hailhouse.sources.frames import literal_rows
 from tests import brute_force
@@ -153,7 +153,17 @@ def test_k_means_makes_one_cluster_per_distinct_point_if_there_are_few(spark):
 
 @pytest.mark.parametrize(("broadcast_limit", "unique_rows_kept"), [(2, 0), (1, 2)])
 def test_possible_repeats_include_every_repeated_row(spark, monkeypatch, broadcast_limit, unique_rows_kept):
-    monkeypatch.setattr(repeats, "MAX_BROADCAST_PRINTS", broadcast_limit)
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_PRINTS", broadcast_limit)
     repeated, unique = [(1, None, 10), (1, None, 11), (2, 2, 12), (2, 2, 12)], [(None, 1, 13), (2, 3, 14)]
-    found = repeats.possible_repeats(numbers(spark, repeated + unique, "a", "b", "other"), ["a", "b"])
+    found = fingerprints.possible_repeats(numbers(spark, repeated + unique, "a", "b", "other"), ["a", "b"])
     assert_same_rows(found, repeated + unique[:unique_rows_kept])
+
+
+@pytest.mark.parametrize(("broadcast_limit", "candidates"), [(2, 2), (1, 4)])
+def test_a_split_never_rules_out_a_matching_row(spark, monkeypatch, broadcast_limit, candidates):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_PRINTS", broadcast_limit)
+    schema, rows = {"a": "double", "b": "double"}, [(0.0, 1.0), (2.0, None), (None, 2.0), (3.0, 1.0)]
+    others = literal_rows(spark, [(-0.0, 1.0), (2.0, None), (2.0, None)], schema)
+    maybe, never = fingerprints.split_by_match(literal_rows(spark, rows, schema), others, ["a", "b"])
+    assert_same_rows(maybe, rows[:candidates])
+    assert_same_rows(never, rows[candidates:])
