@@ -1,7 +1,7 @@
 """Spark settings: those of the library's own session, and the one that wide jobs need in any session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +35,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def compilable_code(spark: SparkSession) -> Iterator[None]:
-    """Keep generated methods small enough to be compiled while the block runs, unless the session has a limit.
-
-    Rounding all measures of a trip in one stage exceeds that size, and runs four times slower if interpreted.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None):
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that value while the block runs, unless the session has a value of its own."""
+    if spark.conf.get(key, None):
         yield
         return
-    spark.conf.set(_METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT)
+        spark.conf.unset(key)
+
+
+def compilable_code(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep generated methods small enough to be compiled while the block runs, unless the session has a limit.
+
+    Rounding all measures of a trip in one stage exceeds that size, and runs four times slower if interpreted.
+    """
+    return default_setting(spark, _METHOD_LIMIT, SETTINGS[_METHOD_LIMIT])

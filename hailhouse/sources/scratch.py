@@ -7,8 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hailhouse.session import default_setting
 from hailhouse.sources.filesystem import FileSystem
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -21,11 +24,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it tells the planner the true size of the result. Spark then
     broadcasts it in a join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
-    it otherwise, which is why lookups derived from trips need no broadcast hint.
+    it otherwise, which is why lookups derived from trips need no broadcast hint. The shuffle files
+    that led to the result are freed at once, so a job of many steps needs disk only for its largest.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    with default_setting(spark, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
