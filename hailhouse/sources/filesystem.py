@@ -51,3 +51,7 @@ class FileSystem:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return self._fs.makeQualified(folder).toString()
+
+    def remove_folder(self, folder: str) -> None:
+        """Only for scratch tables, which remove what they wrote into a temporary folder of their own."""
+        self._fs.delete(self._path(folder), True)

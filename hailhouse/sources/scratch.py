@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +20,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, root).create_temporary_folder(root, f"hailhouse-{label}")
 
 
+class ScratchTable:
+    """Rows written once to a new scratch folder: the ``rows`` as read back, and the named SQL aggregates' ``totals``.
+
+    The shuffle files that led to them are freed at once, so a job of many steps needs disk only for its largest.
+    """
+
+    def __init__(self, rows: DataFrame, partition_by: str | None = None, /, **aggregates: str):
+        spark, observation = rows.sparkSession, Observation()
+        self._path, self._partition_by = f"{scratch_folder(spark, 'step')}/rows", partition_by
+        if aggregates:
+            rows = rows.observe(observation, *(F.expr(text).alias(name) for name, text in aggregates.items()))
+        with default_setting(spark, _FREE_SHUFFLES, "true"):
+            rows.write.parquet(self._path, partitionBy=partition_by)
+        stored = spark.read.schema(rows.schema).parquet(self._path)
+        self.rows = stored.select(*rows.columns) if partition_by else stored
+        self.totals = observation.get if aggregates else {}
+
+    def discard(self, partition: str | None = None) -> None:
+        """Remove the files of one partition, or all, before the application ends."""
+        folder = self._path if partition is None else f"{self._path}/{self._partition_by}={quote(partition, safe='')}"
+        FileSystem(self.rows.sparkSession, self._path).remove_folder(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from the scratch folder.
 
     This cuts the lineage, and it tells the planner the true size of the result. Spark then
     broadcasts it in a join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles
-    it otherwise, which is why lookups derived from trips need no broadcast hint. The shuffle files
-    that led to the result are freed at once, so a job of many steps needs disk only for its largest.
+    it otherwise, which is why lookups derived from trips need no broadcast hint.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    with default_setting(spark, _FREE_SHUFFLES, "true"):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows).rows
 
 
-def materialize_with_totals(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_with_totals(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """``materialize``, and the values of the named SQL aggregates over all rows, gathered in the same pass."""
-    totals = Observation()
-    stored = materialize(rows.observe(totals, *(F.expr(text).alias(name) for name, text in aggregates.items())))
-    return stored, totals.get
+    stored = ScratchTable(rows, **aggregates)
+    return stored.rows, stored.totals
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
