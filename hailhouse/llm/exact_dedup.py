@@ -54,7 +54,7 @@ def find_copies(docs: DataFrame, memory_bytes: int = 32 * 2**20) -> DataFrame:
     rows = rows.repartition(F.coalesce(F.col("digest"), F.col("doc_id").cast("string").cast("binary")))
     rows = materialize(rows.mapInArrow(partial(_resolve, folder, memory_bytes), _ROW_DDL).drop("content", "characters"))
 
-    resolved = rows.where("digest IS NOT NULL").selectExpr("doc_id", "winner AS keep_id", "copies AS group_size", "digest")
+    resolved = rows.where("digest IS NOT NULL").withColumnsRenamed({"winner": "keep_id", "copies": "group_size"})
     pointers = rows.where("digest IS NULL").select("doc_id", "winner")
     followers = pointers.join(resolved.withColumnRenamed("doc_id", "winner"), "winner").drop("winner")
     groups = resolved.unionByName(followers)

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailhouse.llm import corpus
+from hailhouse.llm import corpus, toxicity
 from hailhouse.llm.exact_dedup import find_copies
+from hailhouse.llm.importance import select_like
+from hailhouse.llm.language_model import score_documents
+from hailhouse.llm.near_dedup import find_near_copies
 from hailhouse.llm.quality_rules import screen
+from hailhouse.llm.recipes import evened_mixture, packed_pieces
 from hailhouse.llm.sharding import assign_shards, shared_line_links
+from hailhouse.llm.substring_dedup import remove_repeats
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +24,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and its verdict under the cutoffs that the labels certify for its language."""
     verdicts = screen(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir, "quality")).verdicts
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    return verdicts.selectExpr("doc_id", *counts, "base_failed", "kept", "array_join(broken_rules, ',') AS broken")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,4 +32,59 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus.identified(corpus.texts(corpus.documents(spark, data_dir)))
     checksums = docs.selectExpr("doc_id", "crc32(CAST(text AS BINARY)) AS text_crc32")
     places = assign_shards(docs, shared_line_links(docs)).join(checksums, "doc_id")
-    return places.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard")
+    return places.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard"
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 100 bytes that also starts earlier is removed."""
+    return remove_repeats(corpus.documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(text) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(text, 256) AS kept_sha256",
+    )
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at five-word shingles and a similarity of 0.8."""
+    return find_near_copies(corpus.documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1,024 tokens."""
+    return packed_pieces(corpus.documents(spark, data_dir))
+
+
+def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the text labelled as good, and whether it is drawn."""
+    return select_like(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir, "quality"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Pitman-Yor model that has not seen the held-out seventh."""
+    scores = score_documents(corpus.documents(spark, data_dir), corpus.fold(7) != 2)
+    return scores.selectExpr(
+        "doc_id", "NOT trains AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document enters a mixture of the corpus's size with sources and languages evened out."""
+    labelled = corpus.labels(spark, data_dir, "quality")
+    return evened_mixture(corpus.documents(spark, data_dir), labelled, budget=1.0, max_rate=4.0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = corpus.documents(spark, data_dir), corpus.fold(5) == 0
+    model = toxicity.train(docs, corpus.labels(spark, data_dir, "toxic").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        F.size("offending").alias("n_offending_sentences"),
+    )

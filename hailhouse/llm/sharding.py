@@ -107,9 +107,12 @@ def grant_moves(requests: list[Row], loads: list[int], quota: tuple[float, float
 
 def _merge_copies(sized: DataFrame, most_bytes: float) -> DataFrame:
     """Each document's ``node``: the first document with its text, or itself if those are too large together."""
-    groups = sized.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), F.sum("size").alias("bytes"))
-    groups = materialize(groups.where((F.col("n") > 1) & (F.col("bytes") <= most_bytes)).select("content", "first"))
-    return materialize(sized.join(groups, "content", "left").selectExpr("doc_id", "size", "coalesce(first, doc_id) AS node"))
+    groups = sized.groupBy("content").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.sum("size").alias("bytes")
+    )
+    groups = groups.where((F.col("copies") > 1) & (F.col("bytes") <= most_bytes))
+    merged = sized.join(materialize(groups.select("content", "first")), "content", "left")
+    return materialize(merged.selectExpr("doc_id", "size", "coalesce(first, doc_id) AS node"))
 
 
 def _edges(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -134,10 +137,10 @@ def _propagate(
         tried.append((totals["cut"], wishes.select("node", "size", "shard"), loads))
         if number == max_passes or not totals["cut"] or (number >= 2 and totals["cut"] > 0.99 * tried[-3][0]):
             break
-        requests = wishes.where("wanted IS NOT NULL").groupBy("shard", "wanted", "priority").agg(F.sum("size").alias("size"))
-        lowest, loads = grant_moves(requests.collect(), loads, quota)
+        requests = wishes.where("wanted IS NOT NULL").groupBy("shard", "wanted", "priority")
+        lowest, loads = grant_moves(requests.agg(F.sum("size").alias("size")).collect(), loads, quota)
         granted = F.col("priority") >= _constant(lowest, "array<int>")[F.col("shard") * shards + F.col("wanted")]
-        placed = wishes.select("node", "size", F.when(granted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
+        placed = wishes.select("node", "size", F.coalesce(F.when(granted, F.col("wanted")), "shard").alias("shard"))
     return min(tried, key=lambda attempt: attempt[0])[1:]
 
 

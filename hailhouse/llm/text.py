@@ -1,14 +1,13 @@
 """Many texts as flat arrays, so that a task splits, compares and hashes them without a loop over their words."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-BLOCK_BYTES = 2**20
-
 
 class Ragged(NamedTuple):
     """Rows of different lengths: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -72,13 +71,19 @@ def ragged(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike = np.u
     return Ragged(values, (offsets - offsets[0]) // values.itemsize)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows into pieces of about ``size`` bytes of ``column``, which bounds a task's arrays."""
     for batch in batches:
         for start, end in zip(*runs(ragged(batch[column]).offsets[:-1] // size)):
             yield batch.slice(start, end - start)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of the column by which the rows are sorted, a stream of its rows."""
+    pieces = (batch[start:end] for batch in batches for start, end in zip(*runs(batch[column].to_numpy())))
+    return (group for _, group in groupby(pieces, lambda piece: piece[column][0].as_py()))
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space: the blank, and tab to carriage return."""
     return (data == 32) | between(data, "\t", "\r")
