@@ -22,15 +22,22 @@ from hailhouse.sources.scratch import materialize
 _STEM_BYTES = range(3, 9)
 # Features are counted in this many slots. Each keeps its whole hash in the model.
 _COUNT_SLOTS = 2**22
+# Training starts from the belief that this many sentences without any feature were harmless.
+_PRIOR_SENTENCES = 10**6
 _STEPS, _STEP_SIZE = 300, 0.3
 
 
 class ToxicityModel(NamedTuple):
-    """The log odds of a sentence: ``bias`` plus the ``weights`` of its words' ``features``, which are sorted hashes."""
+    """The log odds of a sentence: ``bias`` plus the ``weights`` of its words' ``features``, which are sorted hashes.
+
+    ``leak`` is the hazard that a document is toxic for no sentence's fault. It takes up wrong labels, which
+    would otherwise be blamed on all sentences a little and make every very long text toxic.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 class _Sentences(NamedTuple):
@@ -69,8 +76,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
 
     Those are the sentences whose own chance reaches ``threshold``, or the worst of a document that reaches it
     only as a whole. Each has its byte range ``start`` to ``end``, its ``score`` and its ``text``.
-    A null or empty text, or one without words, scores 0. Rows with null or repeated ids are scored each on
-    its own. No documents give no rows.
+    A null or empty text, or one without words, scores just the model's leak. Rows with null or repeated ids
+    are scored each on its own. No documents give no rows.
     """
     sentence = "struct<start: bigint, end: bigint, score: double, text: string>"
     schema = f"doc_id bigint, score double, offending array<{sentence}>"
@@ -84,42 +91,44 @@ def fit(examples: pa.Table, max_features: int, penalty: float) -> ToxicityModel:
     """
     features, evidence = _telling_features(examples, max_features)
     if not len(features):
-        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -np.inf)
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -np.inf, 0.0)
     toxic = examples["label"].to_numpy() == 1
     hit_sentence, hit_feature, sentence_doc, plain = _instances(examples, features)
 
-    values, first_moment, second_moment = np.append(np.zeros(len(features)), -8.0), 0.0, 0.0
+    values, first_moment, second_moment = np.append(np.zeros(len(features)), [-8.0, -4.0]), 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        weights, bias = values[:-1], values[-1]
+        weights, bias, leak = values[:-2], values[-2], np.exp(values[-1])
         hazards = np.logaddexp(0, bias + np.bincount(hit_sentence, weights[hit_feature], len(sentence_doc)))
-        totals = np.bincount(sentence_doc, hazards, len(toxic)) + plain * np.logaddexp(0, bias)
+        totals = np.bincount(sentence_doc, hazards, len(toxic)) + plain * np.logaddexp(0, bias) + leak
         by_total = np.where(toxic, 1 / np.expm1(totals.clip(1e-12, 50)), -1)
         by_odds = by_total[sentence_doc] * -np.expm1(-hazards)
         by_weight = np.bincount(hit_feature, by_odds[hit_sentence], len(features)) - penalty / evidence**2
-        gradient = np.append(by_weight, by_odds.sum() + by_total @ plain / (1 + np.exp(-bias)))
+        by_bias = by_odds.sum() + (by_total @ plain - _PRIOR_SENTENCES) / (1 + np.exp(-bias))
+        gradient = np.append(by_weight, [by_bias, by_total.sum() * leak])
         first_moment = 0.9 * first_moment + 0.1 * gradient
         second_moment = 0.95 * second_moment + 0.05 * gradient**2
         direction = first_moment / (1 - 0.9**step) / (np.sqrt(second_moment / (1 - 0.95**step)) + 1e-9)
         values += _STEP_SIZE * (1 - step / _STEPS) * direction
-        values[:-1] = values[:-1].clip(0)
-    return ToxicityModel(features, values[:-1], float(values[-1]))
+        values[:-2] = values[:-2].clip(0)
+    return ToxicityModel(features, values[:-2], float(values[-2]), float(np.exp(values[-1])))
 
 
 def _telling_features(examples: pa.Table, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the clearest excess of toxic documents, and that evidence as a log likelihood ratio."""
+    """The features with the clearest excess in toxic documents, and that evidence as a log likelihood ratio.
+
+    A word counts once per document.
+    """
     everywhere, in_toxic = np.zeros(_COUNT_SLOTS, np.int32), np.zeros(_COUNT_SLOTS, np.int32)
-    candidates = [np.empty(0, np.uint64)]
+    features = np.empty(0, np.uint64)
     for block in blocks(examples.to_batches()):
         sentences = _split(ragged(block["text"]))
         words = Ragged(sentences.words.values, sentences.words.offsets[sentences.starts.offsets])
-        for index, label in enumerate(block["label"].to_pylist()):
-            found = sentences.features[words.row(index)].ravel()
-            everywhere[found % _COUNT_SLOTS] += 1
-            if label == 1:
-                in_toxic[found % _COUNT_SLOTS] += 1
-                candidates.append(found[in_toxic[found % _COUNT_SLOTS] > 1])
-        candidates = [np.unique(np.concatenate(candidates))]
-    features = candidates[0]
+        owners, codes = np.divmod(np.unique(words.owners() * 2**32 + words.values, return_counts=True)[0], 2**32)
+        found = sentences.features[codes]
+        of_toxic = found[block["label"].to_numpy()[owners] == 1].ravel()
+        np.add.at(everywhere, found.ravel() % _COUNT_SLOTS, np.int32(1))
+        np.add.at(in_toxic, of_toxic % _COUNT_SLOTS, np.int32(1))
+        features = np.union1d(features, of_toxic[in_toxic[of_toxic % _COUNT_SLOTS] > 1])
     hits, trials = in_toxic[features % _COUNT_SLOTS], everywhere[features % _COUNT_SLOTS]
     usual, rate = (in_toxic.sum() + 1) / (everywhere.sum() + 2), hits / (trials + 1e-6)
     evidence = hits * np.log(rate / usual) + (trials - hits) * np.log((1 - rate) / (1 - usual))
