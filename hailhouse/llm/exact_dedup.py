@@ -111,7 +111,7 @@ def _few_contents(records: Iterable[pa.RecordBatch], store: SpillStore) -> Itera
 
 def _combine(memory_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle: a record for each distinct content of a table's worth of texts, and pointers for the rest."""
-    for load in _loads(map(_records, blocks(batches)), memory_bytes):
+    for load in _loads(map(text_records, blocks(batches)), memory_bytes):
         winners, copies = _contest(load)
         yield from blocks([_winners(load, winners, copies)], "content")
         lost = winners != load["doc_id"].to_numpy()
@@ -131,7 +131,8 @@ def _resolve(folder: str, memory_bytes: int, batches: Iterable[pa.RecordBatch])
         yield from pointers.drain(0)
 
 
-def _records(block: pa.RecordBatch) -> pa.RecordBatch:
+def text_records(block: pa.RecordBatch) -> pa.RecordBatch:
+    """One record for each ``doc_id`` and ``text``."""
     text = ragged(block["text"])
     content = text.where(~is_space(text.values))
     return _rows(
