@@ -6,6 +6,7 @@ as views under their names.
 """
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,5 +21,7 @@ def duckdb_sql(query: Callable) -> str | None:
 
 
 def over_layers(statement: str) -> str:
-    """The statement with the shared definitions in front of it."""
-    return f"{_LAYERS.read_text()}SELECT * FROM (\n{statement})"
+    """The statement with the shared definitions in front of it, if it names any of them."""
+    layers = _LAYERS.read_text()
+    names = re.findall(r"(\w+)(?: \([\w, ]+\))? AS NOT MATERIALIZED", layers)
+    return f"{layers}SELECT * FROM (\n{statement})" if set(names) & set(re.findall(r"\w+", statement)) else statement
