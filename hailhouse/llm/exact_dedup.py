@@ -49,7 +49,9 @@ def find_copies(docs: DataFrame, memory_bytes: int = 32 * 2**20) -> DataFrame:
     No documents give no rows.
     """
     folder = scratch_folder(docs.sparkSession, "spill")
-    rows = corpus.identified(corpus.texts(docs)).mapInArrow(partial(_combine, memory_bytes), _ROW_DDL)
+    # In a fixed order, a task that runs again makes the same records and pointers as its lost attempt.
+    texts = corpus.identified(corpus.texts(docs)).sortWithinPartitions("doc_id")
+    rows = texts.mapInArrow(partial(_combine, memory_bytes), _ROW_DDL)
     # Pointers are spread by their own id, so of a huge group only one record per table meets in one task.
     rows = rows.repartition(F.coalesce(F.col("digest"), F.col("doc_id").cast("string").cast("binary")))
     rows = materialize(rows.mapInArrow(partial(_resolve, folder, memory_bytes), _ROW_DDL).drop("content", "characters"))
