@@ -8,8 +8,9 @@ from hailhouse.llm.exact_dedup import find_copies
 from hailhouse.llm.importance import select_like
 from hailhouse.llm.language_model import score_documents
 from hailhouse.llm.near_dedup import find_near_copies
+from hailhouse.llm.packing import pack
 from hailhouse.llm.quality_rules import screen
-from hailhouse.llm.recipes import evened_mixture, packed_pieces
+from hailhouse.llm.recipes import checksummed_pieces, evened_mixture
 from hailhouse.llm.sharding import assign_shards, shared_line_links
 from hailhouse.llm.substring_dedup import remove_repeats
 
@@ -55,7 +56,7 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
-    return packed_pieces(corpus.documents(spark, data_dir))
+    return pack(checksummed_pieces(corpus.documents(spark, data_dir)).drop("ids"))
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:

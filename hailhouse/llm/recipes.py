@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.llm.mixing import mix, tempered_weights
-from hailhouse.llm.packing import pack
 from hailhouse.llm.tokens import default_tokenizer_file, token_pieces
 
 
@@ -18,7 +17,6 @@ def evened_mixture(docs: DataFrame, labelled: DataFrame, budget: float, max_rate
     return mix(docs, languages, *weights, budget=budget, max_rate=max_rate)
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Every piece's place in sequences of 1,024 byte-level tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, default_tokenizer_file())
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces of at most 1,024 byte-level tokens, each with the CRC-32 of its ids."""
+    return token_pieces(docs, default_tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))

@@ -68,5 +68,5 @@ def test_odd_rows_pass_all_stages_with_their_columns(spark, odd_docs, odd_texts,
 
 def test_no_documents_give_no_sequences(spark, no_docs, corpus_folder):
     packed = corpus_pipeline.run(spark, corpus_folder(no_docs, []))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.isEmpty()
