@@ -13,7 +13,8 @@ from hailhouse.llm.exact_dedup import find_copies
 from hailhouse.llm.importance import select_like
 from hailhouse.llm.mixing import resample
 from hailhouse.llm.near_dedup import find_near_copies
-from hailhouse.llm.recipes import evened_mixture, packed_pieces
+from hailhouse.llm.packing import pack
+from hailhouse.llm.recipes import checksummed_pieces, evened_mixture
 from hailhouse.sources.scratch import materialize
 
 
@@ -42,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 1,024 tokens."""
-    return packed_pieces(docs)
+    """Every piece of every row, with its token ids and its place in a sequence of 1,024 tokens."""
+    return pack(checksummed_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
