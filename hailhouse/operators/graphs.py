@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from hailhouse.sources.scratch import materialize, materialize_with_totals
 
-# Up to this many edges, roughly 60 MB, are broadcast. Beyond it every step of a walk is a shuffle join.
-MAX_BROADCAST_EDGES = 1_000_000
-
 _WALK_STEPS_PER_PASS = 10
 _LEGS_PER_PASS = 4
 _JUMPS_PER_PASS = 8
@@ -27,8 +24,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     moves = edges.join(outflow, "source").selectExpr("source AS node", "target", "weight / outflow AS chance")
     # An edge of chance 0 to itself keeps a node without arrivals in the result of every step.
-    moves, size = materialize_with_totals(moves.union(nodes.selectExpr("node", "node", "0D")), edges="count(*)")
-    is_small = size["edges"] <= MAX_BROADCAST_EDGES
+    moves = materialize(moves.union(nodes.selectExpr("node", "node", "0D")))
 
     scores = nodes.join(outflow.withColumnRenamed("source", "node"), "node", "left")
     scores, totals = _stored_scores(scores.selectExpr("node", "outflow IS NULL AS stuck", "1D AS score", "0D AS old"))
@@ -36,10 +32,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         # What arrives by jumps is held fixed within a pass. That affects the sum of the scores
         # that the steps tend to, but not their proportions.
         jumps = ((1 - damping) * totals["mass"] + damping * totals["stuck_mass"]) / totals["nodes"]
-        # With broadcast moves and the scores in one partition, a whole pass is a single stage.
-        walked, ways = (scores.coalesce(1), F.broadcast(moves)) if is_small else (scores, moves)
+        walked = scores
         for _ in range(_WALK_STEPS_PER_PASS):
-            arrivals = walked.join(ways, "node").groupBy(F.expr("target AS node"))
+            arrivals = walked.join(moves, "node").groupBy(F.expr("target AS node"))
             walked = arrivals.agg(F.expr(f"{damping}D * sum(score * chance) + {jumps!r}D AS score"))
         scores, totals = _stored_scores(scores.selectExpr("node", "stuck", "score AS old").join(walked, "node"))
     return scores.select("node", (F.col("score") / F.lit(totals["mass"])).alias("score"))

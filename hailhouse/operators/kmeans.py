@@ -28,7 +28,7 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
     seen = []
     while centres not in seen:
         seen.append(dict(centres))
-        while len(centres) < k and (seed := _worst_served(points, centres)):
+        while len(centres) < k and (seed := _next_seed(points, centres)):
             centres[max(centres, default=0) + 1] = seed
         centres = _means(_assign(points, centres))
     return _assign(points, centres)
@@ -46,11 +46,16 @@ def _assign(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _worst_served(points: DataFrame, centres: Centres) -> tuple[float, ...] | None:
-    """The point that most clearly lacks a centre; none if every point lies on one."""
+def _next_seed(points: DataFrame, centres: Centres) -> tuple[float, ...] | None:
+    """A point drawn in proportion to its squared distance from the centres (k-means++); none if all lie on one.
+
+    Always taking the furthest would give every outlier a cluster. The draw depends on the ids alone.
+    """
     apart = _assign(points, centres).where(F.col("distance") > 10.0 ** (2 - _CENTRE_PLACES))
-    worst = apart.orderBy(F.expr(f"round(confidence * distance * distance, {_CENTRE_PLACES})").desc(), "id").first()
-    return tuple(worst.features) if worst else None
+    luck = f"-ln((pmod(xxhash64(id, {len(centres)}), 1000000) + 0.5D) / 1000000)"
+    chance = F.expr(f"round(log1p(confidence) * distance * distance / {luck}, {_CENTRE_PLACES})")
+    drawn = apart.orderBy(chance.desc(), "id").first()
+    return tuple(drawn.features) if drawn else None
 
 
 def _means(assigned: DataFrame) -> Centres:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hailhouse.functions.exact import fits_decimal
 from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.functions.values import is_missing, without_nan
-from hailhouse.operators.fingerprints import possible_repeats
+from hailhouse.operators.matching import repeated_rows
 from hailhouse.schemas import AMOUNTS, FLAGS, TRIP, TRIP_IDENTITY
 from hailhouse.warehouse import rules
 
@@ -77,7 +77,7 @@ def domain_violations(rows: DataFrame, table_name: str, domains: Mapping[str, st
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """The trip identities with several rows: how many ``copies``, and in how many different ``versions``."""
-    versions = possible_repeats(trips, TRIP_IDENTITY).selectExpr(*without_nan(TRIP)).groupBy(*TRIP).count()
+    versions = repeated_rows(trips, TRIP_IDENTITY).selectExpr(*without_nan(TRIP)).groupBy(*TRIP).count()
     identities = versions.groupBy(*TRIP_IDENTITY).agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
     return identities.where("copies > 1")
 

@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import DataStreamWriter
 
-from hailhouse.operators.fingerprints import split_by_match
+from hailhouse.operators.matching import unmatched
 from hailhouse.schemas import TRIP
 from hailhouse.sources.frames import literal_rows
+from hailhouse.sources.scratch import cached
 from hailhouse.sources.table import TableSpec
 from hailhouse.streaming.batches import Batch, for_each_batch
 from hailhouse.warehouse import Warehouse, rules
@@ -70,10 +71,7 @@ def distinct_trips(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
     def write(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        fresh = batch.rows.distinct()
-        if dates := table.partitions_of(batch.rows):
-            passed_on, _ = split_by_match(table.read(dates), BY_PICKUP_DATE.within(batch.rows, dates), list(TRIP))
-            fresh = fresh.subtract(passed_on)
-        table.append(fresh, batch.notes)
+        with cached(batch.rows.distinct()) as fresh:
+            table.append(unmatched(fresh, table.read(table.partitions_of(fresh)), list(TRIP)), batch.notes)
 
     return for_each_batch(rules.staged_trips(trips.select(*TRIP)), warehouse, "distinct_trips", write)

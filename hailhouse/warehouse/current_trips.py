@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.operators.fingerprints import split_by_match
+from hailhouse.operators.matching import split_by_match
 from hailhouse.schemas import TRIP, TRIP_IDENTITY
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import rules

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hailhouse.operators import constraints, fingerprints, graphs, intervals, numbering, quantiles
+from hailhouse.operators import constraints, graphs, intervals, matching, numbering, quantiles
 from hailhouse.operators.kmeans import k_means
 from hailhouse.sources.frames import literal_rows
 from tests import brute_force
@@ -107,9 +108,7 @@ def test_peak_overlap_counts_what_is_open_at_each_start(spark):
     assert_same_rows(intervals.hourly_peak_overlap(rows, ["key"], "first", "last"), expected)
 
 
-@pytest.mark.parametrize("broadcast_limit", [graphs.MAX_BROADCAST_EDGES, 0])
-def test_page_rank_solves_the_walk(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_EDGES", broadcast_limit)
+def test_page_rank_solves_the_walk(spark):
     rng, nodes = random.Random(3), list(range(12))
     # Node 10 has no way out, and node 11 no edge at all.
     edges = [(a, b, rng.randrange(1, 50)) for a in range(10) for b in range(11) if rng.random() < 0.6]
@@ -151,19 +150,23 @@ def test_k_means_makes_one_cluster_per_distinct_point_if_there_are_few(spark):
     brute_force.assert_stable_clusters(points, clusters_of(spark, points, partitions=2), clusters=2)
 
 
-@pytest.mark.parametrize(("broadcast_limit", "unique_rows_kept"), [(2, 0), (1, 2)])
-def test_possible_repeats_include_every_repeated_row(spark, monkeypatch, broadcast_limit, unique_rows_kept):
-    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_PRINTS", broadcast_limit)
-    repeated, unique = [(1, None, 10), (1, None, 11), (2, 2, 12), (2, 2, 12)], [(None, 1, 13), (2, 3, 14)]
-    found = fingerprints.possible_repeats(numbers(spark, repeated + unique, "a", "b", "other"), ["a", "b"])
-    assert_same_rows(found, repeated + unique[:unique_rows_kept])
+def test_k_means_does_not_spend_its_clusters_on_single_outliers(spark):
+    rng = np.random.default_rng(6)
+    crowds = [rng.normal(centre, 0.01, (40, 2)) for centre in ([0, 0], [0, 1], [1, 0], [1, 1])]
+    points = dict(enumerate(np.concatenate([*crowds, [[-1, -1], [2, 2]]]).tolist()))
+    sizes = Counter(cluster for _, cluster, _ in clusters_of(spark, points, partitions=2))
+    assert sorted(sizes.values()) == [40, 40, 41, 41]
 
 
-@pytest.mark.parametrize(("broadcast_limit", "candidates"), [(2, 2), (1, 4)])
-def test_a_split_never_rules_out_a_matching_row(spark, monkeypatch, broadcast_limit, candidates):
-    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_PRINTS", broadcast_limit)
-    schema, rows = {"a": "double", "b": "double"}, [(0.0, 1.0), (2.0, None), (None, 2.0), (3.0, 1.0)]
+@pytest.mark.parametrize("broadcast_below", ["10m", "-1"])
+def test_matching_is_exact_whichever_join_spark_picks(spark, configure, broadcast_below):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_below)
+    repeated, unique = [(1, None, 10), (1, None, 11), (2, 2, 12), (2, 2, 12)], [(None, 1, 13), (2, 3, 14), (1, 0, 15)]
+    found = matching.repeated_rows(numbers(spark, repeated + unique, "a", "b", "other"), ["a", "b"])
+    assert_same_rows(found, repeated)
+
+    schema, rows = {"a": "double", "b": "double"}, [(0.0, 1.0), (2.0, None), (None, 2.0), (2.0, 0.0)]
     others = literal_rows(spark, [(-0.0, 1.0), (2.0, None), (2.0, None)], schema)
-    maybe, never = fingerprints.split_by_match(literal_rows(spark, rows, schema), others, ["a", "b"])
-    assert_same_rows(maybe, rows[:candidates])
-    assert_same_rows(never, rows[candidates:])
+    matched, rest = matching.split_by_match(literal_rows(spark, rows, schema), others, ["a", "b"])
+    assert_same_rows(matched, rows[:2])
+    assert_same_rows(rest, rows[2:])
