@@ -61,21 +61,27 @@ def far_out_fares(trips: DataFrame, min_group_size: int = 20, reach: int = 3) ->
     )
 
 
-def mistaxed_trips(trips: DataFrame) -> DataFrame:
-    """The clean trips whose sales tax is more than two cents and one percent off the month's usual rate.
+def mistaxed_trips(trips: DataFrame, min_month_trips: int = 30) -> DataFrame:
+    """The clean trips whose sales tax is more than two cents and one percent off the usual rate.
 
-    Tax is due on the base fare and the tolls, and the usual rate is the lower median. Where a trip
-    departs from it, either the tax wasn't charged or the fare was changed after it was taxed.
+    Tax is due on the base fare and the tolls, and none on a sum of 0 or less. Where a trip departs from that,
+    either the tax wasn't charged or the fare was changed after it was taxed. The usual rate is the lower median
+    of the ``month_trips`` with a positive sum in its month. With fewer than ``min_month_trips`` of those, as
+    under a wrong clock, it is that of all months.
     """
     amounts = computed_once(taxable="base_passenger_fare_cents + tolls_cents", tax="sales_tax_cents")
     clean = with_measures(rules.clean_trips(trips)).selectExpr("*", f"{month_id('pickup_datetime')} AS month", amounts)
-    taxed = clean.where("taxable > 0")
     rate = f"least(greatest(tax * {_RATE_PARTS} div taxable, 0), {_RATE_PARTS})"
-    rates = with_positions_unsplit(value_counts(taxed, ["month"], rate), ["month"])
-    usual = materialize(rates.groupBy("month").agg(discrete_quantile(0.5).alias("rate")))
+    rates = value_counts(clean.where("taxable > 0"), ["month"], rate)
+    # A null month stands for all of them.
+    rates = rates.groupingSets([["month", "value"], ["value"]], "month", "value")
+    rates = with_positions_unsplit(rates.agg(F.sum("n").alias("n")), ["month"]).groupBy("month")
+    usual = materialize(rates.agg(discrete_quantile(0.5).alias("month_rate"), F.sum("n").alias("month_trips")))
+    (overall,) = usual.where("month IS NULL").selectExpr("coalesce(max(month_rate), 0)").first()
     return (
-        taxed.join(usual, "month")
-        .selectExpr("*", f"(taxable * rate + {_RATE_PARTS // 2}) div {_RATE_PARTS} AS expected")
+        clean.join(usual, "month", "left")
+        .selectExpr("*", f"if(month_trips >= {min_month_trips}, month_rate, {overall}) AS rate")
+        .selectExpr("*", f"(greatest(taxable, 0) * rate + {_RATE_PARTS // 2}) div {_RATE_PARTS} AS expected")
         .where("abs(tax - expected) * 100 > greatest(200, expected)")
         .selectExpr(
             "hvfhs_license_num",
@@ -86,5 +92,6 @@ def mistaxed_trips(trips: DataFrame) -> DataFrame:
             f"{from_units('tax', 2, 10)} AS sales_tax",
             f"{from_units('expected', 2, 10)} AS expected_tax",
             f"rate / {_RATE_PARTS} AS usual_rate",
+            "coalesce(month_trips, 0) AS month_trips",
         )
     )
