@@ -60,12 +60,21 @@ def _parser() -> ArgumentParser:
     command.add_argument("zones", help="zone list, as CSV or Parquet")
     command.add_argument("--merge", action="store_true", help="keep the zones that the CSV file no longer lists")
 
+    command = add(commands.edition, warehouse)
+    command.add_argument("zones", help="zone list, as CSV or Parquet")
+    command.add_argument("--first-day", type=date.fromisoformat, help="default: in force from the beginning")
+
     add(commands.clean, warehouse)
     add(commands.star, warehouse)
 
     command = add(commands.deliveries, warehouse, landing)
     command.add_argument("--retract", action="store_true", help="take out the earlier trips of files sent again")
 
+    add(commands.gate, warehouse, landing, result)
+
+    command = add(commands.expire, warehouse)
+    command.add_argument("--keep-from", required=True, type=date.fromisoformat, help="first date that stays live")
+
     for follower in (commands.merge, commands.summarize):
         add(follower, warehouse, landing).add_argument("--monthly", help="monthly trip file to take in first")
     add(commands.quarantine, warehouse, trip_file)

@@ -21,9 +21,12 @@ from hailhouse.streaming.batches import catch_up
 from hailhouse.streaming.ingest import distinct_trips, stage_trips
 from hailhouse.warehouse import Warehouse, current_trips, dimensions, modeled, staging, summary
 from hailhouse.warehouse import build as layers
+from hailhouse.warehouse.gate import DeliveryGate
+from hailhouse.warehouse.loads import StagedLoads
+from hailhouse.warehouse.retention import expire_trips
 from hailhouse.warehouse.run_log import RunLog
 from hailhouse.warehouse.star import audit_star, build_star, readmit_orphans
-from hailhouse.warehouse.tables import FACT_TRIP
+from hailhouse.warehouse.zone_history import apply_edition
 
 _STREAMS_WITH_ZONES = (totals.daily_revenue, totals.sliding_waits)
 _OTHER_STREAMS = (stage_trips, distinct_trips, totals.hourly_close, totals.zone_demand, spells.busy_spells)
@@ -56,6 +59,12 @@ def zones(args: Namespace) -> None:
         layers.load_zones(warehouse, args.zones)
 
 
+def edition(args: Namespace) -> None:
+    """Record a zone list in the zone history, as the edition in force from a date on."""
+    warehouse = _warehouse(args)
+    apply_edition(warehouse, layers.read_zones(warehouse, args.zones), args.first_day)
+
+
 def clean(args: Namespace) -> None:
     """Rebuild the modeled table from staging."""
     modeled.build_modeled(_warehouse(args))
@@ -71,6 +80,18 @@ def deliveries(args: Namespace) -> None:
     layers.load_new_deliveries(_warehouse(args), _delivered(args), args.retract)
 
 
+def gate(args: Namespace) -> None:
+    """Audit the files that have newly landed: stage those that pass, and hold back the others."""
+    loader = DeliveryGate(_warehouse(args), _delivered(args))
+    loader.run()
+    _put_out(loader.status(), args)
+
+
+def expire(args: Namespace) -> None:
+    """Move the trips before a date from the fact table to cold storage."""
+    print(f"{expire_trips(_warehouse(args), args.keep_from):,} dates moved")
+
+
 def merge(args: Namespace) -> None:
     """Merge landed files into the table that holds one current row per trip."""
     warehouse = _warehouse(args)
@@ -110,7 +131,7 @@ def stream(args: Namespace) -> None:
 
 def dedupe(args: Namespace) -> None:
     """Fold the repeated rows of staging."""
-    print(f"{staging.fold_repeats(_warehouse(args)):,} rows removed")
+    print(f"{StagedLoads(_warehouse(args)).fold_repeats():,} rows removed")
 
 
 def readmit(args: Namespace) -> None:
@@ -152,10 +173,7 @@ def sql(args: Namespace) -> None:
 
 def layouts(args: Namespace) -> None:
     """Copy the fact table into the other layouts, and time the reports on each."""
-    warehouse = _warehouse(args)
-    fact = warehouse[FACT_TRIP]
-    copies = {name: layout.store_layout(warehouse, fact.read(), name) for name in (layout.PLAIN, layout.BY_ZONE)}
-    _put_out(layout.benchmark(warehouse, {**copies, layout.BY_DATE: fact}), args)
+    _put_out(layout.benchmark(_warehouse(args)), args)
 
 
 def train(args: Namespace) -> None:

@@ -14,7 +14,7 @@ from hailhouse.quality import rejects
 from hailhouse.reports import queries as reports
 from hailhouse.streaming import ingest, spells, totals
 from hailhouse.streaming import queries as streaming
-from hailhouse.warehouse import current_trips, summary
+from hailhouse.warehouse import current_trips, gate, summary, tables, zone_history
 from hailhouse.warehouse import queries as warehouse
 
 # Each takes a session and an input folder, and returns a DataFrame.
@@ -28,6 +28,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 # The tables that a warehouse only has once their own job has run.
 OPTIONAL_TABLES = (
     current_trips.TRIP_CURRENT,
+    gate.DELIVERY_AUDITS,
+    gate.TRIP_HELD,
+    tables.FACT_TRIP_COLD,
+    zone_history.ZONE_EDITIONS,
+    zone_history.ZONE_HISTORY,
     summary.DAILY_SUMMARY,
     summary.CONTRIBUTIONS,
     rejects.TRIP_ACCEPTED,

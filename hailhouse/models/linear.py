@@ -1,25 +1,25 @@
-"""Linear models of a single trip: fitted with MLlib, and applied as a plain column expression.
+"""Linear models of a single trip: fitted with MLlib, and applied by looking up and adding their weights.
 
 Trips are first folded into weighted cells of nearly equal features. That is the only pass over the
 training rows: the solver's own passes read the cells, whose number the features bound.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailhouse.functions.shapes import double_array
+from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.scratch import materialize_with_totals
 
-# A fitted model: by feature, one weight for a number or the intercept, and one per code for a category.
-Weights = Mapping[str, Sequence[float]]
+# A fitted model: by feature, a weight for each value of a category that training saw, or one for the feature as such.
+Weights = Mapping[str, Mapping[str | None, float]]
 INTERCEPT = "intercept"
 
 # Numeric features are logarithms, so a cell spans about 10% of the underlying value.
@@ -30,7 +30,7 @@ _CELL_WIDTH = 0.1
 class ModelSpec:
     """What a model learns, from which trips and features. All expressions are Spark SQL.
 
-    ``categories`` are small codes from 0 and ``numbers`` are finite; neither may be null. With
+    ``categories`` may have any values, and ``numbers`` are finite and not null. With
     ``bounds`` the ``target`` column is a positive quantity, fitted as a logarithm and predicted
     within them. Without, it is a boolean whose probability is predicted. ``penalty`` is the weight,
     in trips, of the belief that a feature has no effect.
@@ -53,39 +53,47 @@ def train(spec: ModelSpec, trips: DataFrame) -> Weights | None:
     if not totals["trips"]:
         return None
 
-    encoded = [f"{name}_encoded" for name in spec.categories]
+    codes, encoded = ([f"{name}_{step}" for name in spec.categories] for step in ("code", "encoded"))
     settings = {"weightCol": "weight", "regParam": spec.penalty / totals["trips"], "standardization": False}
     stages = [
-        OneHotEncoder(inputCols=list(spec.categories), outputCols=encoded, handleInvalid="keep"),
+        StringIndexer(inputCols=list(spec.categories), outputCols=codes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=codes, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=[*spec.numbers, *encoded], outputCol="features"),
         # A touch of L1 selects the solver that copes with codes that never occur.
         LinearRegression(elasticNetParam=0.001, **settings) if spec.bounds else LogisticRegression(**settings),
     ]
-    encoder, _, fitted = Pipeline(stages=stages).fit(cells).stages
+    indexer, encoder, _, fitted = Pipeline(stages=stages).fit(cells).stages
 
-    sizes = dict.fromkeys(spec.numbers, 1) | dict(zip(spec.categories, encoder.categorySizes))
     coefficients = iter(fitted.coefficients.toArray().tolist())
-    return {INTERCEPT: [fitted.intercept]} | {name: list(islice(coefficients, size)) for name, size in sizes.items()}
+    weights = {INTERCEPT: {None: fitted.intercept}} | {name: {None: next(coefficients)} for name in spec.numbers}
+    for name, values, size in zip(spec.categories, indexer.labelsArray, encoder.categorySizes):
+        # After the values comes the code that nulls were trained under. It is not kept.
+        weights[name] = dict(zip(values, list(islice(coefficients, size))))
+    return weights
 
 
-def prediction(spec: ModelSpec, weights: Weights | None) -> Column:
-    """The model's prediction for a usable trip; null without weights. Unseen codes have no effect."""
+def with_prediction(spec: ModelSpec, weights: Weights | None, trips: DataFrame) -> DataFrame:
+    """Add the model's prediction to usable trips; null without weights. Null and unseen values have no effect."""
     if weights is None:
-        return F.lit(None).cast("double")
-    score = F.lit(weights[INTERCEPT][0])
+        return trips.withColumn(spec.prediction, F.lit(None).cast("double"))
+    score = F.lit(weights[INTERCEPT][None])
     for name, number in spec.numbers.items():
-        score += F.expr(number) * weights[name][0]
-    for name, code in spec.categories.items():
-        score += F.expr(f"coalesce(get({double_array(weights[name])}, CAST({code} AS INT)), 0D)")
+        score += F.expr(number) * weights[name][None]
+    for name, category in spec.categories.items():
+        value, effect = f"_{name}", f"_{name}_effect"
+        effects = literal_rows(trips.sparkSession, weights.get(name, {}).items(), {value: "string", effect: "double"})
+        trips = trips.join(effects, F.expr(f"CAST({category} AS STRING) = {value}"), "left")
+        score += F.coalesce(effect, F.lit(0.0))
     if spec.bounds:
         lowest, highest = map(F.lit, spec.bounds)
-        return F.greatest(lowest, F.least(highest, F.exp(score)))
-    return 1 / (1 + F.exp(-score))
+        return trips.withColumn(spec.prediction, F.greatest(lowest, F.least(highest, F.exp(score))))
+    return trips.withColumn(spec.prediction, 1 / (1 + F.exp(-score)))
 
 
 def _cells(spec: ModelSpec, trips: DataFrame) -> DataFrame:
-    """One row per cell: its codes, its mean numbers and ``label``, and its trips as ``weight``."""
-    features = {name: F.expr(text) for name, text in {**spec.categories, **spec.numbers}.items()}
+    """One row per cell: its categories, its mean numbers and ``label``, and its trips as ``weight``."""
+    features = {name: F.expr(text).cast("string") for name, text in spec.categories.items()}
+    features |= {name: F.expr(text) for name, text in spec.numbers.items()}
     cell = [*spec.categories, *(F.floor(F.col(name) / _CELL_WIDTH) for name in spec.numbers)]
     if spec.bounds:
         label = F.ln(spec.target)

@@ -2,16 +2,18 @@
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import is_weekend
 from hailhouse.models.specs import CHARGED, METERED
+from hailhouse.sources.scratch import materialize
 
 # A share of a variance below this is rounding noise.
 _NOISE = 1e-12
 
 _VARIABLES = ("miles", "minutes", "fare")
+_PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
 
 
 def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -20,14 +22,60 @@ def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     One pass gathers means and covariances, from which the normal equations are solved in closed form.
     Where miles or minutes are constant or move in lockstep, no single answer exists and all are null.
     """
-    moments = _priced(trips).groupBy("hvfhs_license_num").agg(
+    return _solved(_moments(trips), min_trips)
+
+
+def price_index(trips: DataFrame, min_trips: int = 30) -> DataFrame:
+    """Per provider with a rate card, kind of day and hour: the fares charged over those that the card gives.
+
+    Trips are longer at some hours and slower at others, so mean fares say little about prices. An
+    index above 1 is a surcharge on trips of the same length and duration.
+    """
+    weekend, hour = F.expr(is_weekend("pickup_datetime")), F.hour("pickup_datetime").cast("smallint")
+    hours = materialize(_moments(trips, weekend.alias("is_weekend"), hour.alias("hour")))
+    cards = _solved(_pooled(hours), min_trips).where("per_mile IS NOT NULL").drop("trips")
+    by_the_card = "flat_charge + per_mile * mean_miles + per_minute * mean_minutes"
+    return (
+        hours.where("hour IS NOT NULL")
+        .join(cards, "hvfhs_license_num")
+        .selectExpr(
+            "hvfhs_license_num",
+            "is_weekend",
+            "hour",
+            "trips",
+            "mean_fare AS avg_fare",
+            f"try_divide(mean_fare, {by_the_card}) AS price_index",
+        )
+    )
+
+
+def _moments(trips: DataFrame, *keys: Column) -> DataFrame:
+    groups = _priced(trips).groupBy("hvfhs_license_num", *keys)
+    return groups.agg(
         F.count("*").alias("trips"),
-        F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
-        *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES),
-        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(_VARIABLES, 2)),
+        *(F.expr(f"{kind}({name}) AS {kind}_{name}") for kind in ("min", "max", "mean") for name in _VARIABLES),
+        *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in _PAIRS),
     )
+
+
+def _pooled(moments: DataFrame) -> DataFrame:
+    """Each license's moments from those of its groups: their covariances, plus the covariances of their means."""
+    whole = Window.partitionBy("hvfhs_license_num")
+    shares = moments.withColumn("share", F.col("trips") / F.sum("trips").over(whole))
+    means = {name: F.sum(F.col("share") * F.col(f"mean_{name}")).over(whole) for name in _VARIABLES}
+    licenses = shares.withColumns(means).groupBy("hvfhs_license_num")
+    return licenses.agg(
+        F.sum("trips").alias("trips"),
+        *(F.expr(f"{kind}({kind}_{name}) AS {kind}_{name}") for kind in ("min", "max") for name in _VARIABLES),
+        *(F.first(name).alias(f"mean_{name}") for name in _VARIABLES),
+        *(F.expr(f"sum(share * ({a}_{b} + (mean_{a} - {a}) * (mean_{b} - {b}))) AS {a}_{b}") for a, b in _PAIRS),
+    )
+
+
+def _solved(moments: DataFrame, min_trips: int) -> DataFrame:
+    both_vary = "min_miles < max_miles AND min_minutes < max_minutes"
     determinant = "miles_miles * minutes_minutes - miles_minutes * miles_minutes"
-    solvable = f"both_vary AND {determinant} > {_NOISE}D * miles_miles * minutes_minutes"
+    solvable = f"{both_vary} AND {determinant} > {_NOISE}D * miles_miles * minutes_minutes"
     unexplained = "fare_fare - per_mile * miles_fare - per_minute * minutes_fare"
     return (
         moments.where(F.col("trips") >= min_trips)
@@ -48,33 +96,6 @@ def rate_cards(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     )
 
 
-def price_index(trips: DataFrame) -> DataFrame:
-    """Per provider with a rate card, kind of day and hour: the fares charged over those that the card gives.
-
-    Trips are longer at some hours and slower at others, so mean fares say little about prices. An
-    index above 1 is a surcharge on trips of the same length and duration.
-    """
-    hours = (
-        _priced(trips)
-        .where("pickup_datetime IS NOT NULL")
-        .groupBy(
-            "hvfhs_license_num",
-            F.expr(is_weekend("pickup_datetime")).alias("is_weekend"),
-            F.hour("pickup_datetime").cast("smallint").alias("hour"),
-        )
-        .agg(F.count("*").alias("trips"), *(F.avg(name).alias(name) for name in _VARIABLES))
-    )
-    cards = rate_cards(trips).where("per_mile IS NOT NULL").drop("trips")
-    return hours.join(cards, "hvfhs_license_num").selectExpr(
-        "hvfhs_license_num",
-        "is_weekend",
-        "hour",
-        "trips",
-        "fare AS avg_fare",
-        "try_divide(fare, flat_charge + per_mile * miles + per_minute * minutes) AS price_index",
-    )
-
-
 def _priced(trips: DataFrame) -> DataFrame:
     return trips.where(f"hvfhs_license_num IS NOT NULL AND {METERED} AND {CHARGED}").selectExpr(
         "*", "trip_miles AS miles", "trip_time / 60 AS minutes", "base_passenger_fare AS fare"

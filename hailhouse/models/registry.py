@@ -16,8 +16,8 @@ log = logging.getLogger(__name__)
 MODEL_WEIGHTS = TableSpec(
     "analytics",
     "model_weights",
-    {"model": "string", "feature": "string", "code": "int", "weight": "double"},
-    key=("model", "feature", "code"),
+    {"model": "string", "feature": "string", "value": "string", "weight": "double"},
+    key=("model", "feature", "value"),
     partitioning=Partitioning("model", "string", "model"),
 )
 
@@ -31,15 +31,15 @@ MODEL_METRICS = TableSpec(
 
 
 def store_weights(warehouse: Warehouse, model: str, weights: Weights) -> None:
-    rows = [(model, name, code, weight) for name, values in weights.items() for code, weight in enumerate(values)]
+    rows = [(model, name, value, weight) for name, values in weights.items() for value, weight in values.items()]
     frame = literal_rows(warehouse.spark, rows, MODEL_WEIGHTS.columns)
-    warehouse[MODEL_WEIGHTS].write_partition(frame.coalesce(1), model, replace=True)
+    warehouse[MODEL_WEIGHTS].replace_partitions(frame.coalesce(1), [model], into=model)
 
 
 def load_weights(warehouse: Warehouse, model: str) -> Weights:
-    weights = defaultdict(list)
-    for row in sorted(warehouse[MODEL_WEIGHTS].read([model]).collect()):
-        weights[row.feature].append(row.weight)
+    weights = defaultdict(dict)
+    for row in warehouse[MODEL_WEIGHTS].read([model]).collect():
+        weights[row.feature][row.value] = row.weight
     if not weights:
         raise MissingStep(f"the warehouse has no {model} yet")
     return dict(weights)

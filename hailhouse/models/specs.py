@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from hailhouse.domain import PROVIDER_NAMES
 from hailhouse.functions.clock import hour_and_kind_of_day
 from hailhouse.functions.values import all_of, is_airport, is_finite, is_positive, is_set, or_zero
 from hailhouse.models.linear import ModelSpec
@@ -13,11 +12,7 @@ MAX_MILES, MAX_SECONDS, MAX_FARE = 200, 21_600, 2_000
 METERED = all_of((is_positive("trip_miles", MAX_MILES), is_positive("trip_time", MAX_SECONDS)))
 CHARGED = is_positive("base_passenger_fare", MAX_FARE)
 
-# Zone ids from here on share a code with a lower one.
-_ZONE_CODES = 300
-
 _TRIP = ("hvfhs_license_num", "pickup_datetime", "pulocationid", "dolocationid")
-_PROVIDER = f"coalesce(array_position(array({', '.join(map(repr, PROVIDER_NAMES))}), hvfhs_license_num), 0)"
 _HOUR = hour_and_kind_of_day("pickup_datetime")
 _AIRPORTS = f"if({is_airport('pulocationid')}, 1, 0) + if({is_airport('dolocationid')}, 2, 0)"
 _SHARED = f"CAST({is_set('shared_request_flag')} AS INT)"
@@ -28,7 +23,7 @@ FARE_MODEL = ModelSpec(
     target="base_passenger_fare",
     prediction="predicted_fare",
     bounds=(0.01, MAX_FARE),
-    categories={"provider": _PROVIDER, "hour": _HOUR, "airports": _AIRPORTS, "shared": _SHARED},
+    categories={"provider": "hvfhs_license_num", "hour": _HOUR, "airports": _AIRPORTS, "shared": _SHARED},
     numbers={"log_miles": "log1p(trip_miles)", "log_minutes": "log1p(trip_time / 60)"},
     shown=(*_TRIP, "trip_miles", "trip_time", "base_passenger_fare"),
 )
@@ -39,7 +34,7 @@ TRIP_TIME_MODEL = ModelSpec(
     target="trip_time",
     prediction="predicted_seconds",
     bounds=(1, MAX_SECONDS),
-    categories={"hour": _HOUR, "pickup_zone": f"coalesce(pmod(pulocationid, {_ZONE_CODES}), 0)"},
+    categories={"hour": _HOUR, "pickup_zone": "pulocationid"},
     numbers={"log_miles": "log1p(trip_miles * 10)"},
     shown=(*_TRIP, "trip_miles", "trip_time"),
 )
@@ -50,7 +45,7 @@ TIP_MODEL = ModelSpec(
     target="tipped",
     prediction="tip_probability",
     categories={
-        "provider": _PROVIDER,
+        "provider": "hvfhs_license_num",
         "three_hours": f"{_HOUR} div 3",
         "airports": _AIRPORTS,
         "shared": _SHARED,

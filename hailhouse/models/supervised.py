@@ -42,4 +42,4 @@ def score(warehouse: Warehouse, spec: ModelSpec, trips: DataFrame) -> DataFrame:
 
 
 def _scored(spec: ModelSpec, weights: Weights | None, trips: DataFrame) -> DataFrame:
-    return trips.where(spec.usable).select(*spec.shown, linear.prediction(spec, weights).alias(spec.prediction))
+    return linear.with_prediction(spec, weights, trips.where(spec.usable)).select(*spec.shown, spec.prediction)

@@ -69,7 +69,14 @@ def _nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _unresolved(rows: DataFrame, foreign_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows are counted per value of each key first, so the joins see one row per value."""
+    used = rows.groupingSets([[column] for column in foreign_keys], *foreign_keys).agg(
+        *(F.expr(f"if(grouping({column}) = 0, count(*), 0) AS _rows_{column}") for column in foreign_keys)
+    )
     for column, parent in foreign_keys.items():
-        rows = rows.join(parent.toDF(f"_{column}"), F.expr(f"{column} = _{column}"), "left")
-    counts = (("'foreign_key'", quoted(column), f"count(*) - count(_{column})") for column in foreign_keys)
-    return rows.selectExpr(stacked(_REPORT, counts))
+        used = used.join(parent.toDF(f"_{column}"), F.expr(f"{column} = _{column}"), "left")
+    counts = (
+        ("'foreign_key'", quoted(column), f"coalesce(sum(if(_{column} IS NULL, _rows_{column}, 0)), 0)")
+        for column in foreign_keys
+    )
+    return used.selectExpr(stacked(_REPORT, counts))

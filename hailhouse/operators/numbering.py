@@ -47,13 +47,14 @@ def number_in_order(
     return numbered
 
 
-def id_blocks(rows: DataFrame, column: str, *keys: Column | str) -> DataFrame:
+def id_blocks(rows: DataFrame, column: str, *keys: Column | str, **more: Column) -> DataFrame:
     """The ``row_count`` and ``distinct_ids`` of each block of 64 neighbouring whole-number ids, per key.
 
     Adding them up counts distinct ids exactly. A block is one bit mask, so ids that were handed out
-    in sequence shuffle a 64th of the rows that ``count(DISTINCT)`` would.
+    in sequence shuffle a 64th of the rows that ``count(DISTINCT)`` would. ``more`` are further aggregates.
     """
     return rows.groupBy(*keys, F.shiftright(column, 6).alias("block")).agg(
         F.count("*").alias("row_count"),
         F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, {column} & 63))), 0) AS distinct_ids"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )

@@ -1,35 +1,43 @@
 """Physical layouts of the fact table, which do for Parquet what indexes do for a database.
 
-By date, the table has a folder per pickup date with rows in pickup order, so a time range opens only
-its dates and skips row groups within them. By zone, rows are sorted on both locations, so a read skips
-the pages of other zones. A layout speeds up the reads that filter on it; a report over all trips gains
-only from the better compression.
+A layout sorts trips into folders, and a read opens only the folders that can hold its trips:
+
+- by date, the fact table's own: one folder per pickup date, in pickup order;
+- by time: one folder per date and quarter of the day, in pickup order, for reads by range and by hour of day;
+- by zone: a grid of pickup zones by dropoff zones, of which a read by either zone opens one row or column.
+  Neighbouring ids fall in different folders, and the busiest zone is spread over a whole row.
+
+Within a folder, the sort order lets Parquet skip row groups. A report over all trips gains nothing from a layout.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import replace
-from datetime import datetime
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.plans.metrics import run_measured
 from hailhouse.plans.views import VIEWS, Star
-from hailhouse.session import compilable_code
 from hailhouse.sources.frames import literal_rows
-from hailhouse.sources.table import Table, TableSpec
+from hailhouse.sources.table import Partitioning, Table, TableSpec
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import FACT_TRIP
 
 log = logging.getLogger(__name__)
 
-PLAIN, BY_DATE, BY_ZONE = "plain", "by_date", "by_zone"
+PLAIN, BY_DATE, BY_TIME, BY_ZONE = "plain", "by_date", "by_time", "by_zone"
 
-LAYOUTS = {
+_HOURS_PER_FOLDER, _GRID = 6, 8
+_TIME_FOLDER = Partitioning("time_cell", "bigint", f"date_id * 100L + time_id div {_HOURS_PER_FOLDER}")
+_ZONE_FOLDER = Partitioning("zone_cell", "int", f"pmod(pu_location_id, {_GRID}) * 100 + pmod(do_location_id, {_GRID})")
+
+_COPIES = {
     PLAIN: replace(FACT_TRIP, partitioning=None, sort_by=()),
-    BY_DATE: FACT_TRIP,
-    BY_ZONE: replace(FACT_TRIP, partitioning=None, sort_by=("pu_location_id", "do_location_id")),
+    BY_TIME: replace(FACT_TRIP, partitioning=_TIME_FOLDER),
+    BY_ZONE: replace(FACT_TRIP, partitioning=_ZONE_FOLDER, sort_by=("pu_location_id", "do_location_id")),
 }
 
 LAYOUT_TIMINGS = TableSpec(
@@ -51,7 +59,7 @@ LAYOUT_TIMINGS = TableSpec(
 
 DAILY_TRIPS = """
     SELECT full_date, total_trips
-    FROM (SELECT date_id, count(*) AS total_trips FROM {trips} GROUP BY date_id) JOIN {dim_date} USING (date_id)"""
+    FROM (SELECT date_id, count(*) AS total_trips FROM {trips} GROUP BY date_id) {join_dim_date}"""
 
 TOP_PICKUP_NAMES = """
     SELECT zone_name, borough, sum(trips) AS trip_count
@@ -61,53 +69,93 @@ TOP_PICKUP_NAMES = """
     ORDER BY trip_count DESC, zone_name, borough
     LIMIT 10"""
 
+_FARES = "SELECT time_id, count(*) AS trips, sum(total_fare) AS fares FROM {trips} GROUP BY time_id"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The trips that meet a ``condition``, and for some layouts a test of which ``folders`` can hold any."""
+
+    condition: str = "true"
+    folders: Mapping[str, Callable[[int], bool]] = field(default_factory=dict)
+
+    def read(self, layout: str, table: Table) -> DataFrame:
+        can_hold = self.folders.get(layout)
+        partitions = [name for name in table.partitions() if can_hold(int(name))] if can_hold else None
+        return table.read(partitions).where(self.condition)
+
 
-def store_layout(warehouse: Warehouse, fact: DataFrame, layout: str) -> Table:
-    """Store a copy of the fact table in the given layout, beside the table itself."""
-    table = warehouse[replace(LAYOUTS[layout], name=f"{FACT_TRIP.name}_{layout}", columns=dict(fact.dtypes))]
-    with compilable_code(warehouse.spark):
-        table.replace(fact)
-    return table
+ALL_TRIPS = Selection()
 
 
-def pickups_between(fact: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The trips picked up from ``start`` until just before ``end``. The date bounds prune the folders."""
-    return fact.where(
-        f"date_id BETWEEN {start:%Y%m%d} AND {end:%Y%m%d} "
-        f"AND pickup_datetime >= TIMESTAMP_NTZ '{start}' AND pickup_datetime < TIMESTAMP_NTZ '{end}'"
+def picked_up_between(start: datetime, end: datetime) -> Selection:
+    """The trips picked up from ``start`` until just before ``end``."""
+    first, last = (int(f"{at:%Y%m%d}{at.hour // _HOURS_PER_FOLDER:02}") for at in (start, end - datetime.resolution))
+    return Selection(
+        f"pickup_datetime >= TIMESTAMP_NTZ '{start}' AND pickup_datetime < TIMESTAMP_NTZ '{end}'",
+        {BY_DATE: lambda day: first // 100 <= day <= last // 100, BY_TIME: lambda cell: first <= cell <= last},
     )
 
 
-def benchmark(warehouse: Warehouse, layouts: Mapping[str, Table]) -> DataFrame:
-    """The cost on each layout of the nine views, and of drill-downs into the busiest date and pickup zone."""
-    busiest = (F.mode(column, deterministic=True) for column in ("date_id", "pu_location_id"))
-    date_id, zone = layouts[PLAIN].read().select(*busiest).fillna(0).first()
-    fares = "SELECT time_id, count(*) AS trips, sum(total_fare) AS fares FROM {trips}"
+def picked_up_in_hour(hour: int) -> Selection:
+    return Selection(f"time_id = {hour}", {BY_TIME: lambda cell: cell % 100 == hour // _HOURS_PER_FOLDER})
+
+
+def picked_up_in_zone(zone: int) -> Selection:
+    return Selection(f"pu_location_id = {zone}", {BY_ZONE: lambda cell: cell // 100 == zone % _GRID})
+
+
+def dropped_off_in_zone(zone: int) -> Selection:
+    return Selection(f"do_location_id = {zone}", {BY_ZONE: lambda cell: cell % 100 == zone % _GRID})
+
+
+def store_layouts(warehouse: Warehouse, *layouts: str) -> dict[str, Table]:
+    """The whole fact table in each of the layouts. All but its own are stored as copies beside it."""
+    fact = warehouse[FACT_TRIP]
+    copies = {
+        name: warehouse[replace(_COPIES[name], name=f"{FACT_TRIP.name}_{name}")] for name in layouts if name != BY_DATE
+    }
+    if copies:
+        rows = fact.read()
+        warehouse.run_together(*(partial(copy.replace, rows) for copy in copies.values()))
+    return {name: copies.get(name, fact) for name in layouts}
+
+
+def benchmark(warehouse: Warehouse) -> DataFrame:
+    """The cost on each layout of the nine views, and of drill-downs into the busiest date, hour and zones."""
+    layouts = store_layouts(warehouse, PLAIN, BY_DATE, BY_TIME, BY_ZONE)
+    busiest = (F.mode(name, deterministic=True) for name in ("date_id", "time_id", "pu_location_id", "do_location_id"))
+    date_id, hour, origin, destination = layouts[PLAIN].read().select(*busiest).fillna(0).first()
+    midnight = datetime.strptime(f"{date_id or 19700101:08}", "%Y%m%d")
     drill_downs = {
-        "one_date": f"{fares} WHERE date_id = {date_id} GROUP BY time_id",
-        "one_pickup_zone": f"{fares} WHERE pu_location_id = {zone} GROUP BY time_id",
+        "one_date": picked_up_between(midnight, midnight + timedelta(days=1)),
+        "one_pickup_range": picked_up_between(midnight + timedelta(hours=17), midnight + timedelta(hours=30)),
+        "one_hour": picked_up_in_hour(hour),
+        "one_pickup_zone": picked_up_in_zone(origin),
+        "one_dropoff_zone": dropped_off_in_zone(destination),
     }
-    _, timings = compare_layouts(warehouse, layouts, VIEWS | drill_downs)
+    reports = {name: (statement, ALL_TRIPS) for name, statement in VIEWS.items()}
+    reports |= {name: (_FARES, selection) for name, selection in drill_downs.items()}
+    _, timings = compare_layouts(warehouse, layouts, reports)
     return timings.drop("plan", "measured_at")
 
 
 def compare_layouts(
-    warehouse: Warehouse, layouts: Mapping[str, Table], statements: Mapping[str, str]
+    warehouse: Warehouse, layouts: Mapping[str, Table], reports: Mapping[str, tuple[str, Selection]]
 ) -> tuple[dict[tuple[str, str], DataFrame], DataFrame]:
-    """Run reports, written like the views, on each copy of the fact table. They return a row per day at most.
+    """Run reports on each layout. A report is a statement, written like the views, and the trips that it reads.
 
     Returns the result of each (report, layout), and the costs, which are also appended to the timings
-    table. A report's first run pays for code generation, so compare times only at realistic sizes.
+    table. Each runs once untimed first, so that no layout pays for code generation or a cold cache.
     """
-    stars = {layout: Star.stored(warehouse, table.read()) for layout, table in layouts.items()}
     results, costs = {}, []
-    for name, statement in statements.items():
-        for layout, star in stars.items():
-            plan = star.sql(statement)
-            rows, cost = run_measured(plan, layouts[layout].path)
+    for name, (statement, selection) in reports.items():
+        for layout, table in layouts.items():
+            results[name, layout] = plan = Star.stored(warehouse, selection.read(layout, table)).sql(statement)
+            run_measured(plan, table.path)
+            rows, cost = run_measured(plan, table.path)
             log.info("%s on layout %s: %.2f s, %d rows read", name, layout, cost.seconds, cost.rows_read)
-            results[name, layout] = literal_rows(warehouse.spark, rows, dict(plan.dtypes))
-            costs.append((name, layout, *cost, len(rows), datetime.now()))
+            costs.append((name, layout, *cost, rows, datetime.now()))
     timings = literal_rows(warehouse.spark, costs, LAYOUT_TIMINGS.columns)
     warehouse[LAYOUT_TIMINGS].append(timings.coalesce(1))
     return results, timings

@@ -4,7 +4,7 @@ import time
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 _SCAN_METRICS = ("numFiles", "filesSize", "numOutputRows")
 
@@ -19,15 +19,15 @@ class Cost(NamedTuple):
     plan: str
 
 
-def run_measured(query: DataFrame, table_path: str) -> tuple[list[Row], Cost]:
-    """Collect a small result, and total the metrics of the scans of the table at ``table_path``."""
+def run_measured(query: DataFrame, table_path: str) -> tuple[int, Cost]:
+    """Compute a result without fetching it. Return its number of rows, and the cost of reading ``table_path``."""
     # A plan that has run before would reuse its file list and shuffles, so measure a fresh one.
-    query = query.selectExpr("*")
+    # PySpark has no EXPLAIN ANALYZE, so the figures are taken from the plan that ran.
+    execution = query.selectExpr("*")._jdf.queryExecution()
     started = time.perf_counter()
-    rows = query.collect()
+    rows = execution.toRdd().count()
     seconds = time.perf_counter() - started
-    # PySpark has no EXPLAIN ANALYZE, so the figures are taken from the plan that ran.
-    plan = query._jdf.queryExecution().executedPlan()
+    plan = execution.executedPlan()
     scans = [
         scan
         for scan in _file_scans(plan)

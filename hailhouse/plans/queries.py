@@ -1,17 +1,18 @@
 """The reporting views and layout trials, run on an input folder."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.plans import layout, views
 from hailhouse.sources import inputs
-from hailhouse.sources.frames import conform
 from hailhouse.sources.scratch import materialize
-from hailhouse.sources.table import Table
-from hailhouse.warehouse import Warehouse, dimensions, measures
 from hailhouse.warehouse.adhoc import star_warehouse, zones
-from hailhouse.warehouse.tables import DIM_DATE, DIM_TIME, DIM_ZONE, FACT_OUTLINE, FACT_TRIP
+from hailhouse.warehouse.tables import FACT_OUTLINE, FACT_TRIP
+
+_WEEKEND_START, _WEEKEND_END = datetime(2026, 1, 16, 17), datetime(2026, 1, 19, 6)
+_COSTS = ("read_by", "rows_scanned", "run_seconds")
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,61 +67,64 @@ def publish_bi_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per day, read from a plain fact table ('before') and from one laid out by date ('after')."""
-    return _before_and_after(spark, data_dir, layout.BY_DATE, "daily_trips", layout.DAILY_TRIPS)
+    """Trips per day, read from a plain fact table ('before') and from one laid out by date and hour ('after')."""
+    report = layout.DAILY_TRIPS, layout.ALL_TRIPS
+    return _before_and_after(spark, data_dir, layout.BY_TIME, daily_trips=report).drop(*_COSTS)
 
 
 def layout_top_pickup_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup places by name, from a plain fact table and from one laid out by zone."""
-    return _before_and_after(spark, data_dir, layout.BY_ZONE, "top_pickup_names", layout.TOP_PICKUP_NAMES)
+    report = layout.TOP_PICKUP_NAMES, layout.ALL_TRIPS
+    return _before_and_after(spark, data_dir, layout.BY_ZONE, top_pickup_names=report).drop(*_COSTS)
+
+
+def layout_dropoff_zone_reads(spark: SparkSession, data_dir: str, zone: int = 138) -> DataFrame:
+    """The trips that end in one zone, fetched from a plain fact table and from one laid out by zone."""
+    columns = "trip_id, provider_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id"
+    report = f"SELECT {columns} FROM {{trips}}", layout.dropped_off_in_zone(zone)
+    return _before_and_after(spark, data_dir, layout.BY_ZONE, dropoff_zone=report).drop(*_COSTS)
+
+
+def layout_hour_range_reads(
+    spark: SparkSession, data_dir: str, hour: int = 8, start: datetime = _WEEKEND_START, end: datetime = _WEEKEND_END
+) -> DataFrame:
+    """What a read by hour of day and one by pickup range cost, on a plain fact table and one laid out by time."""
+    totals = "SELECT count(*) AS total_trips, coalesce(sum(trip_time_seconds), 0) AS total_trip_seconds FROM {trips}"
+    by_hour, by_range = layout.picked_up_in_hour(hour), layout.picked_up_between(start, end)
+    return _before_and_after(spark, data_dir, layout.BY_TIME, hour=(totals, by_hour), range=(totals, by_range))
 
 
 def layout_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run time and data read on each layout of the fact table: for the views, the busiest date and zone."""
-    return layout.benchmark(*_layout_trial(spark, data_dir, layout.BY_DATE, layout.BY_ZONE))
+    """Run time and data read on each layout of the fact table: for the views, and by date, hour, range and zone."""
+    return layout.benchmark(star_warehouse(spark, data_dir))
 
 
 def pickup_range_extract(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = datetime(2026, 1, 16, 17),
-    end: datetime = datetime(2026, 1, 19, 6),
+    spark: SparkSession, data_dir: str, start: datetime = _WEEKEND_START, end: datetime = _WEEKEND_END
 ) -> DataFrame:
     """The trips picked up in a time range, by default one long weekend, from a fact table stored by date."""
-    table = layout.store_layout(Warehouse.temporary(spark), _fact(spark, data_dir), layout.BY_DATE)
-    return layout.pickups_between(table.read(), start, end).select(*FACT_OUTLINE)
+    fact = star_warehouse(spark, data_dir)[FACT_TRIP]
+    return layout.picked_up_between(start, end).read(layout.BY_DATE, fact).select(*FACT_OUTLINE)
 
 
 def _star(spark: SparkSession, data_dir: str) -> views.Star:
     return views.Star.unstored(inputs.trips(spark, data_dir), zones(spark, data_dir))
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table without its surrogate keys, which no layout or report depends on."""
-    trips = measures.as_decimals(measures.fact_trips(inputs.trips(spark, data_dir), zones(spark, data_dir)))
-    return conform(trips, {name: kind for name, kind in FACT_TRIP.columns.items() if name in trips.columns})
-
-
-def _layout_trial(spark: SparkSession, data_dir: str, *layouts: str) -> tuple[Warehouse, dict[str, Table]]:
-    """A warehouse with the dimensions that reports read, a plain fact table and a copy per layout."""
-    warehouse = Warehouse.temporary(spark)
-    copies = {layout.PLAIN: layout.store_layout(warehouse, _fact(spark, data_dir), layout.PLAIN)}
-    fact = copies[layout.PLAIN].read()
-
-    def store_copies() -> None:
-        copies.update({name: layout.store_layout(warehouse, fact, name) for name in layouts})
-
-    warehouse.run_together(
-        store_copies,
-        lambda: warehouse[DIM_DATE].replace(dimensions.date_dimension(fact)),
-        lambda: warehouse[DIM_TIME].replace(dimensions.hour_dimension(spark)),
-        lambda: warehouse[DIM_ZONE].replace(zones(spark, data_dir)),
+def _before_and_after(
+    spark: SparkSession, data_dir: str, arranged: str, **reports: tuple[str, layout.Selection]
+) -> DataFrame:
+    """The reports' rows from the plain and from the arranged fact table, each with what its read cost."""
+    warehouse, moments = star_warehouse(spark, data_dir), {layout.PLAIN: "before", arranged: "after"}
+    results, timings = layout.compare_layouts(warehouse, layout.store_layouts(warehouse, *moments), reports)
+    labelled = (
+        results[cost.query, cost.layout].selectExpr(
+            f"'{moments[cost.layout]}' AS layout",
+            f"'{cost.query}' AS read_by",
+            "*",
+            f"{cost.rows_read}L AS rows_scanned",
+            f"{cost.seconds!r}D AS run_seconds",
+        )
+        for cost in timings.collect()
     )
-    return warehouse, copies
-
-
-def _before_and_after(spark: SparkSession, data_dir: str, arranged: str, name: str, statement: str) -> DataFrame:
-    warehouse, copies = _layout_trial(spark, data_dir, arranged)
-    results, _ = layout.compare_layouts(warehouse, copies, {name: statement})
-    before, after = results[name, layout.PLAIN], results[name, arranged]
-    return before.selectExpr("'before' AS layout", "*").union(after.selectExpr("'after'", "*"))
+    return reduce(DataFrame.union, labelled)

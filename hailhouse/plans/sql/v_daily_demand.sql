@@ -4,5 +4,5 @@ WITH days AS (
 )
 SELECT full_date, day_name, is_weekend, total_trips,
        CAST(rank() OVER (ORDER BY total_trips DESC) AS BIGINT) AS demand_rank
-FROM days JOIN {dim_date} USING (date_id)
+FROM days {join_dim_date}
 ORDER BY full_date

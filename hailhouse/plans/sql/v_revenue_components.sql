@@ -14,5 +14,5 @@ WITH days AS (
 )
 SELECT full_date, day_name, is_weekend, days.* EXCEPT (date_id),
        CAST(round(try_divide(total_tips, total_base_fare), 4) * 100 AS DECIMAL(20, 2)) AS tips_pct_of_fare
-FROM days JOIN {dim_date} USING (date_id)
+FROM days {join_dim_date}
 ORDER BY full_date

@@ -3,6 +3,6 @@ WITH days AS (
     SELECT date_id, count(*) AS total_trips FROM {trips} GROUP BY date_id
 )
 SELECT full_date, day_name, is_weekend, total_trips
-FROM days JOIN {dim_date} USING (date_id)
+FROM days {join_dim_date}
 ORDER BY total_trips DESC, full_date
 LIMIT 5

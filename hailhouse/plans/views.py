@@ -1,7 +1,7 @@
 """The nine reporting views.
 
 Each is one file of Spark SQL in the ``sql`` folder, written over the placeholders ``{trips}``,
-``{dim_date}``, ``{dim_time}`` and ``{dim_zone}``, and can be published in the catalog or run on
+``{dim_time}``, ``{dim_zone}`` and ``{join_dim_date}``, and can be published in the catalog or run on
 DataFrames. All follow one plan: aggregate the trips on their integer keys first, and join the
 dimensions to the few rows left. So no trip is shuffled, and a day or zone with a third of all trips
 costs no more than any other.
@@ -28,13 +28,17 @@ VIEWS = {
 
 _DIMENSIONS = (DIM_DATE, DIM_TIME, DIM_ZONE)
 
+_JOIN_STORED_DATES = "JOIN {dim_date} USING (date_id)"
+_DAY = dimensions.date_columns("make_date(floor(date_id / 10000), pmod(date_id, 10000) div 100, pmod(date_id, 100))")
+_DERIVE_DATES = f"JOIN LATERAL (SELECT {', '.join(f'{_DAY[name]} AS {name}' for name in _DAY if name != 'date_id')})"
+
 
 @dataclass(frozen=True)
 class Star:
     """What the views read: the fact trips with whole-number measures, and the dimensions."""
 
     trips: DataFrame
-    dim_date: DataFrame
+    dim_date: DataFrame | None
     dim_time: DataFrame
     dim_zone: DataFrame
 
@@ -49,18 +53,18 @@ class Star:
     def unstored(cls, trips: DataFrame, dim_zone: DataFrame) -> "Star":
         """The star as a plan over raw trips, to report on a file without loading it.
 
-        The dates are those of all pickups, which takes only that one column to find. The views'
-        inner joins drop the ones without fact trips.
+        A date dimension would take a second scan, so its columns are worked out for the aggregated days.
         """
         dim_time = dimensions.hour_dimension(trips.sparkSession)
-        return cls(measures.fact_trips(trips, dim_zone), dimensions.date_dimension(trips), dim_time, dim_zone)
+        return cls(measures.fact_trips(trips, dim_zone), None, dim_time, dim_zone)
 
     def view(self, name: str) -> DataFrame:
         return self.sql(VIEWS[name])
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement that is written over the views' placeholders."""
-        return self.trips.sparkSession.sql(statement, **vars(self))
+        dates = _DERIVE_DATES if self.dim_date is None else _JOIN_STORED_DATES
+        return self.trips.sparkSession.sql(statement.replace("{join_dim_date}", dates), **vars(self))
 
 
 def publish_views(warehouse: Warehouse) -> None:
@@ -68,6 +72,7 @@ def publish_views(warehouse: Warehouse) -> None:
     for spec in STAR_TABLES:
         catalog.register(warehouse[spec])
     sources = {spec.name: spec.full_name for spec in _DIMENSIONS}
+    sources["join_dim_date"] = _JOIN_STORED_DATES.format(**sources)
     sources["trips"] = f"(SELECT *, {', '.join(measures.FROM_DECIMALS)} FROM {FACT_TRIP.full_name})"
     for name, statement in VIEWS.items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {NAMESPACE}.{name} AS {statement.format(**sources)}")

@@ -10,7 +10,7 @@ from hailhouse.functions.shapes import quoted, stacked
 from hailhouse.schemas import TRIP
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import Warehouse, rules
-from hailhouse.warehouse.tables import FACT_TRIP, TRIP_CLEAN, TRIP_ORPHANS, TRIP_RAW, TRIP_REJECTS
+from hailhouse.warehouse.tables import FACT_TRIP, FACT_TRIP_COLD, TRIP_CLEAN, TRIP_ORPHANS, TRIP_RAW, TRIP_REJECTS
 
 TRIP_ACCEPTED = TableSpec("staging", "trip_accepted", TRIP)
 TRIP_QUARANTINE = TableSpec("staging", "trip_quarantine", {**TRIP, "reasons": "string"})
@@ -50,7 +50,8 @@ def balance_stored_layers(warehouse: Warehouse) -> DataFrame:
     They are if each layer has handed every trip to the next or set it aside. Otherwise a load is
     unfinished, or staging has changed since the later layers were built.
     """
-    tables = (TRIP_RAW, TRIP_CLEAN, TRIP_REJECTS, FACT_TRIP, TRIP_ORPHANS)
+    tables = (TRIP_RAW, TRIP_CLEAN, TRIP_REJECTS, FACT_TRIP, FACT_TRIP_COLD, TRIP_ORPHANS)
+    balanced = "trip_raw = trip_clean + trip_rejects AND trip_clean = fact_trip + fact_trip_cold + trip_orphans"
     dates = (
         warehouse[spec].read().selectExpr("CAST(pickup_datetime AS DATE) AS pickup_date", f"'{spec.name}' AS place")
         for spec in tables
@@ -59,7 +60,7 @@ def balance_stored_layers(warehouse: Warehouse) -> DataFrame:
         reduce(DataFrame.union, dates)
         .groupBy("pickup_date")
         .agg(*(F.count_if(F.col("place") == spec.name).alias(spec.name) for spec in tables))
-        .selectExpr("*", "trip_raw = trip_clean + trip_rejects AND trip_clean = fact_trip + trip_orphans AS balanced")
+        .selectExpr("*", f"{balanced} AS balanced")
     )
 
 

@@ -63,7 +63,8 @@ def hourly_flow(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
     sums = F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")
     busy_hours = ends.groupBy("location_id", F.expr(hour_start("moment")).alias("hour_start")).agg(*sums)
 
-    # Quiet hours are filled in as zeros: each zone's hours of the day, joined to those of each date.
+    # Quiet hours are filled in as zeros. This join on the hour is the product of dates and zones, which is the
+    # size of the result, and doesn't grow with the trips.
     hour = "explode(sequence(0, 23)) AS hour"
     dates = busy_hours.where("pickups + dropoffs > 0").selectExpr("CAST(hour_start AS DATE) AS day").distinct()
     all_hours = (

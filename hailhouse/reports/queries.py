@@ -1,8 +1,10 @@
 """The reports, each run on an input folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hailhouse.reports import demand, network, places, providers, routes, service
+from hailhouse.reports import demand, fleet, network, places, providers, routes, service
 from hailhouse.sources import inputs
 from hailhouse.warehouse.adhoc import zones
 
@@ -105,3 +107,13 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones grouped into areas by their riders' most common destinations."""
     return network.service_areas(inputs.trips(spark, data_dir), zones(spark, data_dir))
+
+
+def next_request_gaps(spark: SparkSession, data_dir: str, max_gap: timedelta = timedelta(hours=1)) -> DataFrame:
+    """How long a car that ends a trip waits for its provider's next request in that zone, by hour of day."""
+    return fleet.request_gaps(inputs.trips(spark, data_dir), max_gap)
+
+
+def pooling_potential(spark: SparkSession, data_dir: str, max_apart: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Per route, the trips that could have shared a car with one that left within five minutes."""
+    return fleet.pooling(inputs.trips(spark, data_dir), max_apart)

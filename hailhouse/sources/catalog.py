@@ -1,6 +1,8 @@
 """Stored tables under their names in Spark's catalog, so that SQL clients and views can use them.
 
-The entries are external tables: changing or dropping one never touches a file.
+The entries are external: changing or dropping one never touches a file. A table of one folder is an entry whose
+location moves. One of many folders is a view of the live ones, over a partitioned entry ``<name>_files``. Either
+way a single statement switches readers from the old rows to the new.
 """
 
 from __future__ import annotations
@@ -12,53 +14,72 @@ from hailhouse.functions.shapes import quoted
 from hailhouse.schemas import ddl
 
 if TYPE_CHECKING:
-    from hailhouse.sources.table import Table
+    from hailhouse.sources.table import Table, Version
 
-# Table property that marks an entry as ours and names the stored table behind it.
-_PATH_PROPERTY = "hailhouse.path"
+# Properties that mark an entry as ours, and name the stored table and the version behind it.
+_PATH, _VERSION = "hailhouse.path", "hailhouse.version"
 
 
 def register(table: Table) -> None:
     """Create the table's namespace and typed entry if absent, and point it at the current rows."""
-    spark, spec = table.spark, table.spec
-    if spark.catalog.tableExists(spec.full_name):
-        registered = _registered_path(table)
-        if registered is None:
-            raise ValueError(f"the catalog already has an unrelated {spec.full_name}")
-        if registered != table.path:
-            spark.sql(f"DROP TABLE {spec.full_name}")
+    spark, spec, entry = table.spark, table.spec, _entry_name(table)
+    found = {name: _properties(table, name) for name in {spec.full_name, entry}}
+    for name, properties in found.items():
+        if properties is not None and _PATH not in properties:
+            raise ValueError(f"the catalog already has an unrelated {name}")
+    if found[entry] and found[entry][_PATH] != table.path:
+        spark.sql(f"DROP TABLE {entry}")
     partitioned_by = f"PARTITIONED BY ({', '.join(spec.folder_columns)})" if spec.folder_columns else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {spec.layer} LOCATION {quoted(posixpath.dirname(table.path))}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {spec.full_name} ({ddl({**spec.columns, **spec.folder_columns})}) "
+        f"CREATE TABLE IF NOT EXISTS {entry} ({ddl({**spec.columns, **spec.folder_columns})}) "
         f"USING parquet {partitioned_by} LOCATION {quoted(table.data_path)} "
-        f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {quoted(table.path)})"
+        f"TBLPROPERTIES ('{_PATH}' = {quoted(table.path)})"
     )
-    _point_at_current_rows(table)
+    _point_at(table, table.version())
 
 
-def refresh(table: Table) -> None:
-    """Let the catalog follow a write, if the table is registered."""
-    if table.spark.catalog.tableExists(table.spec.full_name) and _registered_path(table) == table.path:
-        _point_at_current_rows(table)
+def refresh(table: Table, before: Version, after: Version) -> None:
+    """Let the catalog follow a write, if the table is registered. Unless it has missed one, nothing is listed."""
+    properties = _properties(table, table.spec.full_name) or {}
+    if properties.get(_PATH) == table.path:
+        _point_at(table, after, set(before.folders) if properties.get(_VERSION) == str(before.number) else None)
 
 
-def _registered_path(table: Table) -> str | None:
-    properties = table.spark.sql(f"SHOW TBLPROPERTIES {table.spec.full_name}").collect()
-    return dict(properties).get(_PATH_PROPERTY)
+def _entry_name(table: Table) -> str:
+    return table.spec.full_name + ("_files" if table.spec.folder_columns else "")
 
 
-def _point_at_current_rows(table: Table) -> None:
-    spark, name, folders = table.spark, table.spec.full_name, table.version().folders
+def _properties(table: Table, name: str) -> dict[str, str] | None:
+    spark = table.spark
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if spark.catalog.tableExists(name) else None
+
+
+def _point_at(table: Table, version: Version, listed: set[str] | None = None) -> None:
+    spark, entry = table.spark, _entry_name(table)
     if not table.spec.folder_columns:
-        location = f"{table.data_path}/{folders[0]}" if folders else f"{table.path}/empty"
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
+        location = f"{table.data_path}/{version.folders[0]}" if version.folders else f"{table.path}/empty"
+        spark.sql(f"ALTER TABLE {entry} SET LOCATION {quoted(location)}")
         return
-    listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    if stale := listed.difference(folders):
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, stale))}")
-    if added := set(folders).difference(listed):
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, added))}")
+    if listed is None:
+        listed = {row[0] for row in spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+    if added := set(version.folders).difference(listed):
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(map(_partition_clause, added))}")
+    _switch_view(table, version)
+    if stale := listed.difference(version.folders):
+        spark.sql(f"ALTER TABLE {entry} DROP IF EXISTS {', '.join(map(_partition_clause, stale))}")
+
+
+def _switch_view(table: Table, version: Version) -> None:
+    spec = table.spec
+    folder = " || '/' || ".join(f"'{column}=' || {column}" for column in spec.folder_columns)
+    is_live = f"{folder} IN ({', '.join(map(quoted, version.folders))})" if version.folders else "false"
+    columns = (name for name in {**spec.columns, **spec.folder_columns} if name != "write_id")
+    table.spark.sql(
+        f"CREATE OR REPLACE VIEW {spec.full_name} "
+        f"TBLPROPERTIES ('{_PATH}' = {quoted(table.path)}, '{_VERSION}' = '{version.number}') "
+        f"AS SELECT {', '.join(columns)} FROM {_entry_name(table)} WHERE {is_live}"
+    )
 
 
 def _partition_clause(folder: str) -> str:

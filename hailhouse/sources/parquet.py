@@ -1,6 +1,9 @@
 """Parquet input, read with a declared schema."""
 
 import posixpath
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ _WIDENS_TO = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float
 # A stream works off a larger backlog in several micro-batches, which bounds the work that a stop can undo.
 _BATCH_BYTES = 2**40
 
+_FOOTERS_AT_ONCE = 32
+
 
 class InputError(ValueError):
     """An input is missing or doesn't have the expected layout."""
@@ -36,20 +41,29 @@ def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """``read_declared``, after a check of the file's own columns.
+    """``read_declared``, after a check of every file's own columns. Only the files' footers are read for it.
 
     Left alone, Spark would fill a missing column with nulls and report a wrong type only from
     inside a task.
     """
-    found = {name.lower(): kind for name, kind in read_as_found(spark, path).dtypes}
-    faults = [f"column {name} is missing" for name in schema if name not in found]
-    faults += [
-        f"column {name} is {found[name]}, expected {kind}"
-        for name, kind in schema.items()
-        if name in found and kind not in (found[name], _WIDENS_TO.get(found[name]))
-    ]
-    if faults:
-        raise InputError(f"{path}: {'; '.join(faults)}")
+    whole = read_as_found(spark, path)
+    files = sorted(map(unquote, whole.inputFiles()))
+
+    def check(file: str) -> None:
+        rows = whole if len(files) == 1 else spark.read.parquet(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
+        found = {name.lower(): kind for name, kind in whole.dtypes if f"/{name}=" in file}
+        found |= {name.lower(): kind for name, kind in rows.dtypes}
+        faults = [f"column {name} is missing" for name in schema if name not in found]
+        faults += [
+            f"column {name} is {found[name]}, expected {kind}"
+            for name, kind in schema.items()
+            if name in found and kind not in (found[name], _WIDENS_TO.get(found[name]))
+        ]
+        if faults:
+            raise InputError(f"{file}: {'; '.join(faults)}")
+
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, files))
     return read_declared(spark, path, schema)
 
 

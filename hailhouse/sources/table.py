@@ -6,15 +6,17 @@ table. Until that file exists, readers see the table as it was, and a job may re
 that it replaces. Nothing is deleted. A table has one writer at a time.
 
     <table>/data/write_id=<id>/[<partition column>=<value>/]part-*.parquet
-    <table>/versions/<number>.json
+    <table>/versions/<page>/<number>.json
 """
 
 import json
+import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,11 @@ Check = Callable[[DataFrame], None]
 _MIN_SLOTS = 200
 _SALTS = 8
 
+TARGET_FILE_BYTES = 128 * 2**20
+_MERGES_PER_JOB = 200
+# The newest version is found by listing the pages and then just the last one.
+_VERSIONS_PER_PAGE = 1000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -85,16 +92,20 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
-    def without(self, partitions: Iterable) -> "Version":
-        dropped = set(_in_partitions(self.folders, partitions))
-        return Version(self.number, [folder for folder in self.folders if folder not in dropped], self.notes)
+
+class Merge(NamedTuple):
+    """Folders of small files, and their ``rows`` in one Spark partition for each file that they should become."""
+
+    folders: list[str]
+    rows: DataFrame
 
 
 class Table:
     """A stored table.
 
     A write's ``notes`` are recorded together with its rows. Its ``check`` gets the written rows before
-    they become visible, and may raise to keep them out.
+    they become visible, and may raise to keep them out. If all rows go ``into`` one partition, naming it
+    spares Spark from sorting them by partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -105,8 +116,10 @@ class Table:
         self.data_path = f"{self.path}/data"
 
     def version(self) -> Version:
-        newest = self._files.last_match(f"{self.path}/versions/*.json")
-        return Version(**json.loads(self._files.read_text(newest))) if newest else Version()
+        for page in reversed(self._files.glob(f"{self.path}/versions/*")):
+            if newest := self._files.last_match(f"{page}/*.json"):
+                return Version(**json.loads(self._files.read_text(newest)))
+        return Version()
 
     def exists(self) -> bool:
         """Whether the table was ever written, with or without rows."""
@@ -120,13 +133,9 @@ class Table:
         folders = self.version().folders
         return self._scan(folders if partitions is None else _in_partitions(folders, partitions))
 
-    def read_appended(self, after: int) -> DataFrame:
-        """The rows of an appendable table without those of its first ``after`` writes, whose files stay unopened."""
-        return self._scan(self.version().folders[after:])
-
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return {_partition(folder) for folder in self.version().folders}
+        return {partition_of(folder) for folder in self.version().folders}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The existing partitions that any of the rows belong in. One value per partition is collected."""
@@ -136,31 +145,34 @@ class Table:
         wanted = rows.selectExpr(self.spec.partitioning.expression).distinct().collect()
         return existing.intersection(str(value) for (value,) in wanted)
 
-    def replace(self, rows: DataFrame, notes: dict | None = None, check: Check | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, notes: dict | None = None, check: Check | None = None, into: str | None = None
+    ) -> None:
         """Replace all rows and all notes."""
-        self._commit(Version(self.version().number), self._write(rows), notes, check)
+        current = self.version()
+        self._commit(Version(current.number, current.folders), current.folders, self._write(rows, into), notes, check)
 
-    def append(self, rows: DataFrame, notes: dict | None = None, check: Check | None = None) -> None:
+    def append(
+        self, rows: DataFrame, notes: dict | None = None, check: Check | None = None, into: str | None = None
+    ) -> None:
         if not self.spec.folder_columns:
             raise TypeError(f"{self.spec.full_name} is not declared appendable")
-        self._commit(self.version(), self._write(rows), notes, check)
+        self._commit(self.version(), [], self._write(rows, into), notes, check)
 
-    def undo_appends(self, after: int, notes: dict | None = None) -> None:
-        """Drop the rows that ``read_appended`` returns. No file is read or written for it."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable, notes: dict | None = None, into: str | None = None
+    ) -> None:
+        """Empty the given partitions and add the rows, in one step. Other partitions aren't touched."""
         current = self.version()
-        self._commit(Version(current.number, current.folders[:after], current.notes), [], notes)
+        self._commit(current, _in_partitions(current.folders, partitions), self._write(rows, into), notes)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, notes: dict | None = None) -> None:
-        """Empty the given partitions and add the rows, in one step. Other partitions aren't touched."""
-        self._commit(self.version().without(partitions), self._write(rows), notes)
+    def replace_folders(self, rows: DataFrame, folders: list[str], notes: dict | None = None) -> None:
+        self._commit(self.version(), folders, self._write(rows), notes)
 
-    def write_partition(self, rows: DataFrame, partition: str, replace: bool) -> None:
-        """Add to or replace one partition. Naming it spares Spark from sorting the rows by partition."""
-        current, column = self.version(), self.spec.partitioning.column
-        folder = f"{_new_write()}/{column}={partition}"
-        columns = {name: kind for name, kind in self.spec.columns.items() if name != column}
-        conform(rows, columns).write.parquet(f"{self.data_path}/{folder}")
-        self._commit(current.without([partition]) if replace else current, [folder])
+    def drop_partitions(self, partitions: Iterable, notes: dict | None = None) -> None:
+        """Empty the given partitions. No file is read or written for it."""
+        current = self.version()
+        self._commit(current, _in_partitions(current.folders, partitions), [], notes)
 
     def upsert(self, rows: DataFrame, keep_if: str = "true", notes: dict | None = None) -> None:
         """Insert or overwrite rows by key, rewriting only their partitions. One that fails ``keep_if`` deletes."""
@@ -171,37 +183,73 @@ class Table:
         self.replace_partitions(stored.join(rows, same_key, "left_anti").union(rows.where(keep_if)), touched, notes)
 
     def compact(self) -> int:
-        """Rewrite each partition that several writes have added to as one, and return their number."""
-        writes = Counter(map(_partition, self.version().folders))
+        """Rewrite each partition that several writes have added to as one, and return their number.
+
+        Of a table without partitions, it is the groups of small files that are rewritten and counted.
+        """
+        if not self.spec.partitioning:
+            return sum(map(self._apply, self.small_file_merges(TARGET_FILE_BYTES)))
+        writes = Counter(map(partition_of, self.version().folders))
         scattered = [partition for partition, count in writes.items() if count > 1]
         if scattered:
             self.replace_partitions(self.read(scattered), scattered)
         return len(scattered)
 
+    def small_file_merges(self, target_bytes: int) -> Iterator[list[Merge]]:
+        """Batches of merges: of folders that together fit one file, and of a larger one that has only small files."""
+        groups: list[tuple[list[str], list[int]]] = []
+        sizes = {folder: self._files.sizes(f"{self.data_path}/{folder}/*.parquet") for folder in self.version().folders}
+        for folder in sorted(sizes, key=lambda folder: sum(sizes[folder])):
+            if not groups or sum(groups[-1][1]) + sum(sizes[folder]) > target_bytes:
+                groups.append(([], []))
+            groups[-1][0].append(folder)
+            groups[-1][1].extend(sizes[folder])
+        wanted = [
+            (folders, math.ceil(sum(files) / target_bytes))
+            for folders, files in groups
+            if len(files) > 1 and (sum(files) <= target_bytes or max(files) < target_bytes / 2)
+        ]
+        for first in range(0, len(wanted), _MERGES_PER_JOB):
+            batch = wanted[first : first + _MERGES_PER_JOB]
+            yield [Merge(folders, self._scan(folders).coalesce(files)) for folders, files in batch]
+
     def add_notes(self, notes: dict) -> None:
-        self._commit(self.version(), [], notes)
+        self._commit(self.version(), [], [], notes)
 
     def unused_paths(self) -> list[str]:
         """The folders and version files that replaced versions and stopped writes left, for a retention job."""
         current = self.version()
         live = {self._version_file(current), *(f"{self.data_path}/{folder}" for folder in current.folders)}
-        found = self._leaf_folders("write_id=*") + self._files.glob(f"{self.path}/versions/*")
+        found = self._leaf_folders("write_id=*") + self._files.glob(f"{self.path}/versions/*/*")
         return [path for path in found if path not in live]
 
-    def _commit(self, base: Version, added: list[str], notes: dict | None = None, check: Check | None = None) -> None:
+    def _apply(self, merges: list[Merge]) -> int:
+        folders = [folder for merge in merges for folder in merge.folders]
+        self.replace_folders(reduce(DataFrame.union, (merge.rows for merge in merges)), folders)
+        return len(merges)
+
+    def _commit(
+        self, base: Version, removed: list[str], added: list[str], notes: dict | None, check: Check | None = None
+    ) -> None:
         """Publish the version after ``base``. This fails if another writer got there first."""
         if check:
             check(self._scan(added))
-        version = Version(base.number + 1, base.folders + added, {**base.notes, **(notes or {})})
+        folders = sorted(set(base.folders).difference(removed).union(added))
+        version = Version(base.number + 1, folders, {**base.notes, **(notes or {})})
         self._files.create_text(self._version_file(version), json.dumps(asdict(version)))
-        catalog.refresh(self)
+        catalog.refresh(self, base, version)
 
     def _version_file(self, version: Version) -> str:
-        return f"{self.path}/versions/{version.number:012d}.json"
+        return f"{self.path}/versions/{version.number // _VERSIONS_PER_PAGE:09d}/{version.number:012d}.json"
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, into: str | None = None) -> list[str]:
         """Write the rows where no reader looks yet, and return the folders that hold them."""
         partitioning, folder = self.spec.partitioning, _new_write()
+        if into:
+            folder = f"{folder}/{partitioning.column}={into}"
+            columns = {name: kind for name, kind in self.spec.columns.items() if name != partitioning.column}
+            conform(rows, columns).write.parquet(f"{self.data_path}/{folder}")
+            return [folder]
         partition_by = {partitioning.column: partitioning.kind} if partitioning else {}
         if partitioning and partitioning.column not in rows.columns:
             rows = rows.selectExpr("*", f"{partitioning.expression} AS {partitioning.column}")
@@ -238,10 +286,10 @@ def _new_write() -> str:
     return f"write_id={uuid.uuid4().hex[:16]}"
 
 
-def _partition(folder: str) -> str:
+def partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 def _in_partitions(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if _partition(folder) in wanted]
+    return [folder for folder in folders if partition_of(folder) in wanted]

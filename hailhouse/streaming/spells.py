@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hailhouse.functions.clock import month_id
 from hailhouse.operators.intervals import event_spans, merge_spans
 from hailhouse.sources.scratch import cached
-from hailhouse.sources.table import TableSpec
+from hailhouse.sources.table import Table, TableSpec
 from hailhouse.streaming.batches import Batch, for_each_batch
 from hailhouse.warehouse import Warehouse
 from hailhouse.warehouse.tables import by_month
@@ -34,7 +35,7 @@ def busy_spells(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
         if not batch.is_new_to(table):
             return
         with cached(event_spans(batch.rows, ["location_id"], "pickup_datetime", MAX_GAP)) as fresh:
-            touched = table.partitions_of(_within_reach(table.read(), fresh))
+            touched = table.partitions_of(_within_reach(table.read(_open_months(table, fresh)), fresh))
             spans = table.read(touched).toDF(*fresh.columns).union(fresh)
             spells = merge_spans(spans, ["location_id"], MAX_GAP).toDF(*BUSY_SPELLS.columns)
             table.replace_partitions(spells, touched, batch.notes)
@@ -43,6 +44,13 @@ def busy_spells(warehouse: Warehouse, trips: DataFrame) -> DataStreamWriter:
     return for_each_batch(pickups, warehouse, "busy_spells", write)
 
 
+def _open_months(table: Table, fresh: DataFrame) -> list[str]:
+    """The stored months from a gap before the earliest new pickup on. Spells that ended before stay as they are."""
+    earliest = fresh.agg((F.min("span_start") - F.lit(MAX_GAP)).alias("moment"))
+    (first,) = earliest.selectExpr(month_id("moment")).first()
+    return [month for month in table.partitions() if 0 <= first <= int(month)]
+
+
 def _within_reach(spells: DataFrame, fresh: DataFrame) -> DataFrame:
     """The spells that, with a gap at either end, reach into a month in which their zone has new pickups."""
     first = F.trunc((F.col("spell_start") - F.lit(MAX_GAP)).cast("date"), "month")

@@ -13,7 +13,7 @@ from hailhouse.sources.table import TableSpec
 from hailhouse.streaming.batches import Batch, add_to_totals, for_each_batch
 from hailhouse.warehouse import Warehouse
 from hailhouse.warehouse.measures import fact_trips, total_of, with_wait
-from hailhouse.warehouse.tables import by_month
+from hailhouse.warehouse.tables import by_day, by_month
 
 QUARTER_HOUR = timedelta(minutes=15)
 
@@ -22,9 +22,10 @@ GRACE = timedelta(hours=48)
 
 
 def _totals_table(name: str, keys: Schema, figures: Schema) -> TableSpec:
-    """A table of aggregates whose first key is a date or a time."""
+    """A table of aggregates whose first key is a date, stored by month, or a time, stored by day."""
     key = tuple(keys)
-    return TableSpec("analytics", name, {**keys, **figures}, key, partitioning=by_month(key[0]), sort_by=key)
+    partitioning = by_month(key[0]) if keys[key[0]] == "date" else by_day(key[0])
+    return TableSpec("analytics", name, {**keys, **figures}, key, partitioning=partitioning, sort_by=key)
 
 
 _REVENUES = {"total_base_fare": "base_passenger_fare", "total_tips": "tips", "total_revenue": "total_fare"}

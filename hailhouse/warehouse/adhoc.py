@@ -12,9 +12,9 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.zone_dimension(inputs.zone_list(spark, data_dir))
 
 
-def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse with the modeled table and the star schema of the input folder."""
+def star_warehouse(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> Warehouse:
+    """A temporary warehouse with the modeled table and the star of the folder's monthly file, or of ``trips``."""
     warehouse = Warehouse.temporary(spark)
-    modeled.build_modeled(warehouse, rules.staged_trips(inputs.trips(spark, data_dir)))
+    modeled.build_modeled(warehouse, rules.staged_trips(inputs.trips(spark, data_dir) if trips is None else trips))
     star.build_star(warehouse, inputs.zone_list(spark, data_dir))
     return warehouse

@@ -12,10 +12,11 @@ from hailhouse.sources import catalog, zone_csv
 from hailhouse.sources.parquet import read_checked
 from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse.deliveries import DeliveryLoader
-from hailhouse.warehouse.dimensions import load_zone_file, store_dimension, zone_dimension
-from hailhouse.warehouse.modeled import build_modeled, extend_modeled, first_outdated_write, rewind_modeled
+from hailhouse.warehouse.dimensions import read_zone_file, store_dimension, zone_dimension
+from hailhouse.warehouse.loads import StagedLoads
+from hailhouse.warehouse.modeled import build_modeled, extend_modeled, replaced_loads, retract_modeled
 from hailhouse.warehouse.staging import ingest_file
-from hailhouse.warehouse.star import build_star, extend_star, rewind_star
+from hailhouse.warehouse.star import build_star, extend_star, retract_from_star
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import AUDIT_TABLES, DATA_TABLES, DIM_ZONE, TRIP_CLEAN, TRIP_RAW
 
@@ -33,12 +34,16 @@ def publish(warehouse: Warehouse, optional: Sequence[TableSpec] = ()) -> None:
     publish_views(warehouse)
 
 
-def load_zones(warehouse: Warehouse, path: str) -> None:
-    """Replace the zone dimension from a CSV file, or from Parquet if the name doesn't end in .csv."""
+def read_zones(warehouse: Warehouse, path: str) -> DataFrame:
+    """A zone list as a zone dimension: from a CSV file, or from Parquet if the name doesn't end in .csv."""
     if path.lower().endswith(".csv"):
-        load_zone_file(warehouse, zone_csv.read_lines(warehouse.spark, path))
-    else:
-        store_dimension(warehouse, DIM_ZONE, zone_dimension(read_checked(warehouse.spark, path, schemas.ZONE_LIST)))
+        return read_zone_file(warehouse, zone_csv.read_lines(warehouse.spark, path))[0]
+    return zone_dimension(read_checked(warehouse.spark, path, schemas.ZONE_LIST))
+
+
+def load_zones(warehouse: Warehouse, path: str) -> None:
+    """Replace the zone dimension with a zone list."""
+    store_dimension(warehouse, DIM_ZONE, read_zones(warehouse, path))
 
 
 def build_warehouse(warehouse: Warehouse, trips_path: str, zones_path: str) -> DataFrame:
@@ -59,15 +64,16 @@ def load_new_deliveries(warehouse: Warehouse, delivered: DataFrame, retract: boo
     """Take each dataset's newest delivery through all layers, unless it has been loaded before.
 
     By default the star only grows and no trip id changes, so a file that is sent again after it was
-    loaded counts twice. With ``retract`` its earlier trips are taken out. What was loaded with or after
-    them is modeled again and gets new ids, while older trips stay as they are.
+    loaded counts twice. With ``retract`` its earlier trips are taken out. All other trips keep their ids,
+    and the corrected file's trips get ids that were never used.
     """
     DeliveryLoader(warehouse, delivered, replace_earlier=True).run()
-    outdated = first_outdated_write(warehouse)
-    if outdated is not None and retract:
-        rewind_star(warehouse, outdated)
-        rewind_modeled(warehouse)
-    elif outdated is not None:
+    replaced = replaced_loads(warehouse)
+    if replaced and retract:
+        # The modeled layer goes last: as long as it has these loads, a restart comes here again.
+        retract_from_star(warehouse, replaced)
+        retract_modeled(warehouse, replaced)
+    elif replaced:
         log.warning("the star holds trips of files that were sent again; retract them or rebuild")
     extend_modeled(warehouse)
     extend_star(warehouse)
@@ -82,11 +88,14 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def compact_tables(warehouse: Warehouse, optional: Sequence[TableSpec] = ()) -> list[str]:
-    """Merge the files of the partitions that several loads have added to, and return all unused paths.
+    """Merge the small files that loads and streams leave, and return all unused paths.
 
     Those are left in place, because a running query may still be reading them.
     """
     tables = [warehouse[spec] for spec in (*DATA_TABLES, *AUDIT_TABLES, *optional)]
     for table in tables:
-        table.compact()
+        if table.spec is TRIP_RAW:
+            StagedLoads(warehouse).merge_small_files()
+        else:
+            table.compact()
     return [path for table in tables for path in table.unused_paths()]

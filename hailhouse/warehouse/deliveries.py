@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.scratch import materialize
+from hailhouse.warehouse.loads import StagedLoads
 from hailhouse.warehouse.run_log import SUCCESS, LoadCounts, Run, RunLog
 from hailhouse.warehouse.staging import load_counters, staging_rows
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import LOAD_KEY, TRIP_RAW
+from hailhouse.warehouse.tables import LOAD_KEY
 
-_DELIVERY = ["delivery_id", "dataset"]
+DELIVERY_KEY = ["delivery_id", "dataset"]
 
 
 class Delivery(NamedTuple):
@@ -37,12 +38,14 @@ class DeliveryLoader:
     that are done or already superseded, only the id and the dataset are read.
     """
 
+    _FINISHED = (SUCCESS,)
+
     def __init__(self, warehouse: Warehouse, delivered: DataFrame, replace_earlier: bool = False):
-        self._staging = warehouse[TRIP_RAW]
+        self._staging = StagedLoads(warehouse)
         self._log = RunLog(warehouse)
         self._delivered = delivered
         self._replace_earlier = replace_earlier
-        self._landed = materialize(delivered.select(_DELIVERY).distinct())
+        self._landed = materialize(delivered.select(DELIVERY_KEY).distinct())
 
     def run(self, batch_size: int = 200) -> int:
         """Load all that is pending and return the number of deliveries.
@@ -57,7 +60,7 @@ class DeliveryLoader:
 
     def batches(self, size: int) -> Iterator[list[Delivery]]:
         """The next unfinished deliveries in arrival order, looked up afresh for each batch."""
-        while batch := self._pending().orderBy(_DELIVERY).limit(size).collect():
+        while batch := self._pending().orderBy(DELIVERY_KEY).limit(size).collect():
             yield [Delivery(*row) for row in batch]
             if len(batch) < size:
                 return
@@ -72,44 +75,42 @@ class DeliveryLoader:
 
     def write(self, batch: Sequence[Delivery]) -> None:
         """Stage the batch's accepted rows, in place of those of any earlier attempt."""
-        replaced = {delivery.load_key for delivery in batch}
-        if self._replace_earlier:
-            datasets = {_dataset_part(key) for key in replaced}
-            replaced = {key for key in self._staging.partitions() if _dataset_part(key) in datasets}
-        self._staging.replace_partitions(staging_rows(self._rows(batch)), replaced)
+        identity = _dataset_part if self._replace_earlier else str
+        replaced = {identity(delivery.load_key) for delivery in batch}
+        self._staging.add(staging_rows(self._rows(batch)), lambda key: identity(key) in replaced)
 
     def status(self) -> DataFrame:
         """Per delivery, the log's counters beside the rows and SUCCESS entries actually found."""
         counters = ("rows_read", "rows_loaded", "rejected_rows")
         logged = (
-            self._successes()
-            .groupBy(_DELIVERY)
+            self._finished()
+            .groupBy(DELIVERY_KEY)
             .agg(*(F.max(counter).alias(counter) for counter in counters), F.count("*").alias("success_runs"))
         )
-        staged = self._staging.read().groupBy(_DELIVERY).agg(F.count("*").alias("staged_rows"))
+        staged = self._staging.table.read().groupBy(DELIVERY_KEY).agg(F.count("*").alias("staged_rows"))
         return (
-            self._landed.join(logged, _DELIVERY, "left")
-            .join(staged, _DELIVERY, "left")
+            self._landed.join(logged, DELIVERY_KEY, "left")
+            .join(staged, DELIVERY_KEY, "left")
             .fillna(0, ["staged_rows", "success_runs"])
-            .selectExpr(*_DELIVERY, *counters, "staged_rows", "CAST(success_runs AS INT) AS success_runs")
+            .selectExpr(*DELIVERY_KEY, *counters, "staged_rows", "CAST(success_runs AS INT) AS success_runs")
         )
 
     def _rows(self, batch: Sequence[Delivery]) -> DataFrame:
         """The batch's rows with their ``load_key``. The range of ids lets the reader skip other deliveries."""
         schema = {"delivery_id": "bigint", "dataset": "string", "load_key": "string"}
         in_range = self._delivered.where(F.col("delivery_id").between(batch[0].delivery_id, batch[-1].delivery_id))
-        return in_range.join(F.broadcast(literal_rows(self._staging.spark, batch, schema)), _DELIVERY)
+        return in_range.join(F.broadcast(literal_rows(in_range.sparkSession, batch, schema)), DELIVERY_KEY)
 
-    def _successes(self) -> DataFrame:
-        return self._log.read().where(f"status = '{SUCCESS}' AND delivery_id IS NOT NULL")
+    def _finished(self) -> DataFrame:
+        return self._log.read().where(F.col("status").isin(*self._FINISHED)).where("delivery_id IS NOT NULL")
 
     def _pending(self) -> DataFrame:
-        done = self._successes().select(_DELIVERY)
+        done = self._finished().select(DELIVERY_KEY)
         candidates = self._landed
         if self._replace_earlier:
             newest = candidates.union(done).groupBy("dataset").agg(F.max("delivery_id").alias("delivery_id"))
-            candidates = candidates.join(newest, _DELIVERY, "left_semi")
-        return candidates.join(done, _DELIVERY, "left_anti").selectExpr("*", f"{LOAD_KEY} AS load_key")
+            candidates = candidates.join(newest, DELIVERY_KEY, "left_semi")
+        return candidates.join(done, DELIVERY_KEY, "left_anti").selectExpr("*", f"{LOAD_KEY} AS load_key")
 
 
 def _dataset_part(load_key: str) -> str:

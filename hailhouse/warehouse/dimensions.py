@@ -20,22 +20,27 @@ log = logging.getLogger(__name__)
 _NAME_WIDTH = 9
 
 
+def date_columns(day: str) -> dict[str, str]:
+    """The date dimension's columns for a date. The week starts with Sunday as 0; weeks are ISO weeks."""
+    return {
+        "date_id": date_id(day),
+        "full_date": day,
+        "year": f"year({day})",
+        "month": f"month({day})",
+        "month_name": f"rpad(date_format({day}, 'MMMM'), {_NAME_WIDTH})",
+        "day": f"day({day})",
+        "day_of_week": f"dayofweek({day}) - 1",
+        "day_name": f"rpad(date_format({day}, 'EEEE'), {_NAME_WIDTH})",
+        "is_weekend": is_weekend(day),
+        "week_of_year": f"weekofyear({day})",
+    }
+
+
 def date_dimension(trips: DataFrame) -> DataFrame:
-    """One row per date on which a trip starts. The week starts with Sunday as 0; weeks are ISO weeks."""
+    """One row per date on which a trip starts."""
     midnights = trips.selectExpr(f"{day_start('pickup_datetime')} AS midnight").distinct()
-    described = midnights.selectExpr("CAST(midnight AS DATE) AS full_date").selectExpr(
-        f"{date_id('full_date')} AS date_id",
-        "full_date",
-        "year(full_date) AS year",
-        "month(full_date) AS month",
-        f"rpad(date_format(full_date, 'MMMM'), {_NAME_WIDTH}) AS month_name",
-        "day(full_date) AS day",
-        "dayofweek(full_date) - 1 AS day_of_week",
-        f"rpad(date_format(full_date, 'EEEE'), {_NAME_WIDTH}) AS day_name",
-        f"{is_weekend('full_date')} AS is_weekend",
-        "weekofyear(full_date) AS week_of_year",
-    )
-    return conform(described, DIM_DATE.columns)
+    columns = date_columns("CAST(midnight AS DATE)")
+    return conform(midnights.selectExpr(*(f"{value} AS {name}" for name, value in columns.items())), DIM_DATE.columns)
 
 
 def hour_dimension(spark: SparkSession) -> DataFrame:
@@ -125,7 +130,7 @@ def add_providers(warehouse: Warehouse, trips: DataFrame, arrival: str) -> DataF
 
 def load_zone_file(warehouse: Warehouse, lines: DataFrame) -> int:
     """Replace the zone dimension with the lines of a zone CSV file; return the number of rejected lines."""
-    zones, rejected = _read_zone_file(warehouse, lines)
+    zones, rejected = read_zone_file(warehouse, lines)
     store_dimension(warehouse, DIM_ZONE, zones)
     return rejected
 
@@ -135,13 +140,13 @@ def merge_zone_file(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     A zone that the file no longer lists is 'retired' but stays, so that old trips still resolve.
     """
-    zones, _ = _read_zone_file(warehouse, lines)
+    zones, _ = read_zone_file(warehouse, lines)
     changes = zone_changes(warehouse[DIM_ZONE].read(), zones)
     store_dimension(warehouse, DIM_ZONE, changes.selectExpr("*", "NULL AS zone_code"))
     return changes
 
 
-def _read_zone_file(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, int]:
+def read_zone_file(warehouse: Warehouse, lines: DataFrame) -> tuple[DataFrame, int]:
     """The file as a zone dimension and its number of rejected lines, which are stored aside."""
     zone_list, rejected = parse_zone_lines(lines)
     rejects = warehouse[ZONE_REJECTS]

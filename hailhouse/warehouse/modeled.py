@@ -1,7 +1,7 @@
 """The modeled layer: staged trips filtered, typed and numbered.
 
-The modeled table and its rejects grow write by write. For each write, their notes list the ``loads`` of
-staging that it took, and for the modeled table also the last trip id in use (``last_ids``).
+The modeled table and its rejects have a folder for each load of staging. Their notes list the ``loads`` that
+they have taken, and for the modeled table the highest id ever handed out (``last_id``), which never falls.
 """
 
 import logging
@@ -16,14 +16,18 @@ from hailhouse.operators.numbering import number_in_order, number_rows
 from hailhouse.schemas import TRIP
 from hailhouse.session import compilable_code, shuffle_partitions
 from hailhouse.sources.scratch import checkpoint
-from hailhouse.sources.table import Check, TableSpec
+from hailhouse.sources.table import Check
 from hailhouse.warehouse import measures, rules
+from hailhouse.warehouse.loads import StagedLoads
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_RAW, TRIP_REJECTS
+from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_REJECTS
 
 log = logging.getLogger(__name__)
 
-_Write = Callable[[DataFrame, dict, Check], None]
+_Write = Callable[[DataFrame, dict, Check, str | None], None]
+
+# The load of trips that were handed over directly. No file can replace it.
+_UNSTAGED = "unstaged"
 
 # The order of reproducible trip ids.
 _ID_ORDER = (
@@ -42,16 +46,17 @@ def build_modeled(warehouse: Warehouse, staged: DataFrame | None = None) -> None
     Trips are numbered from 1 without gaps. Those that break a cleaning rule, such as a value out of
     range, are kept in the rejects table with their reasons.
     """
-    loads = []
+    loads = [_UNSTAGED]
     if staged is None:
-        loads = sorted(warehouse[TRIP_RAW].partitions())
-        staged = warehouse[TRIP_RAW].read(loads)
+        staging = StagedLoads(warehouse)
+        loads = sorted(staging.keys())
+        staged = staging.read(loads)
 
     # A new ``numbering`` tells the star that the trip ids it holds are void.
-    notes = {"loads": [loads], "last_ids": [], "numbering": uuid.uuid4().hex}
+    notes = {"loads": [], "last_id": 0, "numbering": uuid.uuid4().hex}
     warehouse.run_together(
-        lambda: _store_clean(warehouse[TRIP_CLEAN].replace, staged, notes),
-        lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": [loads]}),
+        lambda: _store_clean(warehouse[TRIP_CLEAN].replace, staged, loads, notes),
+        lambda: warehouse[TRIP_REJECTS].replace(_rejects(staged), {"loads": loads}, into=_only(loads)),
     )
 
 
@@ -61,43 +66,40 @@ def extend_modeled(warehouse: Warehouse) -> None:
     Each table notes its loads together with their rows, so a restart adds nothing twice. A load that
     was ingested again or folded after it was modeled stays as it was until the next ``build_modeled``.
     """
-    staging, clean, rejects = warehouse[TRIP_RAW], warehouse[TRIP_CLEAN], warehouse[TRIP_REJECTS]
+    staging, clean, rejects = StagedLoads(warehouse), warehouse[TRIP_CLEAN], warehouse[TRIP_REJECTS]
     if not (clean.exists() and rejects.exists()):
         build_modeled(warehouse)
         return
 
     def extend_clean() -> None:
         notes = clean.notes()
-        if new := sorted(staging.partitions().difference(*notes["loads"])):
-            _store_clean(clean.append, staging.read(new), {**notes, "loads": [*notes["loads"], new]})
+        if new := sorted(staging.keys().difference(notes["loads"])):
+            _store_clean(clean.append, staging.read(new), new, notes)
 
     def extend_rejects() -> None:
         seen = rejects.notes()["loads"]
-        if new := sorted(staging.partitions().difference(*seen)):
-            rejects.append(_rejects(staging.read(new)), {"loads": [*seen, new]})
+        if new := sorted(staging.keys().difference(seen)):
+            rejects.append(_rejects(staging.read(new)), {"loads": [*seen, *new]}, into=_only(new))
 
     warehouse.run_together(extend_clean, extend_rejects)
 
 
-def first_outdated_write(warehouse: Warehouse, spec: TableSpec = TRIP_CLEAN) -> int | None:
-    """The position of the table's first write with a load that has since been replaced in staging, if any."""
-    staged = warehouse[TRIP_RAW].partitions()
-    writes = warehouse[spec].notes().get("loads", [])
-    return next((position for position, loads in enumerate(writes) if not staged.issuperset(loads)), None)
+def replaced_loads(warehouse: Warehouse) -> set[str]:
+    """The loads that were modeled but have since been replaced in staging."""
+    modeled = {load for spec in (TRIP_CLEAN, TRIP_REJECTS) for load in warehouse[spec].notes().get("loads", [])}
+    return modeled - StagedLoads(warehouse).keys() - {_UNSTAGED}
 
 
-def rewind_modeled(warehouse: Warehouse) -> None:
-    """Undo all writes from the first outdated one on. ``extend_modeled`` then adds again what is still staged."""
-    # The modeled table goes last: as long as it is outdated, a restart comes here again.
-    for spec in (TRIP_REJECTS, TRIP_CLEAN):
-        kept, notes = first_outdated_write(warehouse, spec), warehouse[spec].notes()
-        if kept is not None:
-            warehouse[spec].undo_appends(kept, {key: notes[key][:kept] for key in notes.keys() & {"loads", "last_ids"}})
+def retract_modeled(warehouse: Warehouse, loads: set[str]) -> None:
+    """Take those loads out. Their ids are not used again."""
+    for table in (warehouse[TRIP_REJECTS], warehouse[TRIP_CLEAN]):
+        if table.exists():
+            table.drop_partitions(loads, {"loads": sorted(set(table.notes()["loads"]) - loads)})
 
 
-def last_trip_id(warehouse: Warehouse, writes: int | None = None) -> int:
-    """The highest id in the modeled table, or in its first ``writes``; 0 without any."""
-    return max(warehouse[TRIP_CLEAN].notes()["last_ids"][:writes], default=0)
+def last_trip_id(warehouse: Warehouse) -> int:
+    """The highest id that was handed out; 0 without any."""
+    return warehouse[TRIP_CLEAN].notes()["last_id"]
 
 
 def with_reproducible_ids(trips: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def with_reproducible_ids(trips: DataFrame) -> DataFrame:
     return number_in_order(picked_up, "trip_id", order, tasks=shuffle_partitions(trips.sparkSession))
 
 
-def _store_clean(write: _Write, staged: DataFrame, notes: dict) -> None:
+def _store_clean(write: _Write, staged: DataFrame, loads: list[str], notes: dict) -> None:
     """Number the clean trips while they are written, and verify the ids before the rows become visible.
 
     Spark splits the same files in the same way for the count and for the write, unless the cluster
@@ -115,13 +117,13 @@ def _store_clean(write: _Write, staged: DataFrame, notes: dict) -> None:
     """
 
     def attempt(clean: DataFrame) -> None:
-        numbered, ids = number_rows(clean, "trip_id", max(notes["last_ids"], default=0) + 1)
+        numbered, ids = number_rows(clean, "trip_id", notes["last_id"] + 1)
         typed = measures.as_decimals(measures.with_measures(numbered))
-        last_ids = [*notes["last_ids"], ids.stop - 1]
+        after = {**notes, "loads": [*notes["loads"], *loads], "last_id": ids.stop - 1}
         with compilable_code(staged.sparkSession):
-            write(typed, {**notes, "last_ids": last_ids}, lambda stored: enforce_ids(stored, "trip_id", ids))
+            write(typed, after, lambda stored: enforce_ids(stored, "trip_id", ids), _only(loads))
 
-    trips = rules.clean_trips(staged.selectExpr(*TRIP))
+    trips = rules.clean_trips(staged.selectExpr(*TRIP, *([] if _only(loads) else ["load_key"])))
     try:
         attempt(trips)
     except ConstraintError as error:
@@ -131,3 +133,7 @@ def _store_clean(write: _Write, staged: DataFrame, notes: dict) -> None:
 
 def _rejects(staged: DataFrame) -> DataFrame:
     return rules.broken_rows(staged, rules.CLEAN_RULES)
+
+
+def _only(loads: list[str]) -> str | None:
+    return loads[0] if len(loads) == 1 else None

@@ -1,5 +1,7 @@
 """The loading jobs, each run on an input folder and a temporary warehouse, returning what it stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,14 @@ from hailhouse.functions.clock import time_id
 from hailhouse.operators.numbering import id_blocks
 from hailhouse.sources import inputs
 from hailhouse.sources.scratch import materialize
+from hailhouse.sources.table import TARGET_FILE_BYTES
 from hailhouse.warehouse import build, current_trips, dimensions, modeled, rules, staging, star, summary
 from hailhouse.warehouse.adhoc import star_warehouse, zones
-from hailhouse.warehouse.deliveries import DeliveryLoader
+from hailhouse.warehouse.deliveries import DELIVERY_KEY, DeliveryLoader
 from hailhouse.warehouse.dimensions import store_dimension
+from hailhouse.warehouse.gate import DeliveryGate
+from hailhouse.warehouse.loads import StagedLoads
+from hailhouse.warehouse.retention import expire_trips
 from hailhouse.warehouse.run_log import RunLog
 from hailhouse.warehouse.store import Warehouse
 from hailhouse.warehouse.tables import (
@@ -21,9 +27,11 @@ from hailhouse.warehouse.tables import (
     DIM_ZONE,
     FACT_OUTLINE,
     FACT_TRIP,
+    FACT_TRIP_COLD,
     TRIP_CLEAN,
     TRIP_RAW,
 )
+from hailhouse.warehouse.zone_history import ZONE_HISTORY, apply_edition, pickups_by_zone_version
 
 MONTHLY_DATASET = "trips_2026-01.parquet"
 
@@ -82,7 +90,7 @@ def dedupe_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after its repeated rows were folded, with the number of copies behind each row."""
     warehouse = Warehouse.temporary(spark)
     staging.ingest_file(warehouse, inputs.path(data_dir, inputs.TRIPS))
-    staging.fold_repeats(warehouse)
+    StagedLoads(warehouse).fold_repeats()
     return warehouse[TRIP_RAW].read().select(*schemas.TRIP, "copies")
 
 
@@ -93,6 +101,29 @@ def replace_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[TRIP_RAW].read().select("delivery_id", "dataset", *schemas.TRIP)
 
 
+def gate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's audit and where its rows ended up, with files that are cut short or too dirty held back."""
+    gate = DeliveryGate(Warehouse.temporary(spark), inputs.deliveries(spark, data_dir))
+    gate.run()
+    return gate.status()
+
+
+def compact_staging(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Each delivery's rows and the table's files, before and after the small files of staging were merged."""
+    warehouse = Warehouse.temporary(spark)
+    loader = DeliveryLoader(warehouse, inputs.deliveries(spark, data_dir))
+    loader.run()
+
+    def state(moment: str) -> DataFrame:
+        files = len(warehouse[TRIP_RAW].read().inputFiles())
+        return loader.status().selectExpr(*DELIVERY_KEY, f"staged_rows AS rows_{moment}", f"{files}L AS files_{moment}")
+
+    before = state("before")
+    StagedLoads(warehouse).merge_small_files(target_bytes)
+    both = before.join(state("after"), DELIVERY_KEY)
+    return both.select(*DELIVERY_KEY, "rows_before", "rows_after", "files_before", "files_after")
+
+
 def upsert_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per trip after the deliveries were merged into the monthly file."""
     warehouse = Warehouse.temporary(spark)
@@ -145,6 +176,22 @@ def retract_replaced_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.agg(F.sum("row_count").alias("trips"), F.sum("distinct_ids").alias("distinct_trip_ids"))
 
 
+def expire_old_trips(spark: SparkSession, data_dir: str, keep_from: date = date(2026, 1, 1)) -> DataFrame:
+    """Trips and revenue per tier and date, after the older trips of two monthly files were moved to cold storage."""
+    trips = inputs.trips(spark, data_dir).unionByName(inputs.archive(spark, data_dir), allowMissingColumns=True)
+    warehouse = star_warehouse(spark, data_dir, trips)
+    expire_trips(warehouse, keep_from)
+    live, cold = warehouse[FACT_TRIP].read(), warehouse[FACT_TRIP_COLD].read()
+    stored = live.withColumn("tier", F.lit("live")).union(cold.withColumn("tier", F.lit("cold")))
+    day = F.col("pickup_datetime").cast("date").alias("full_date")
+    blocks = id_blocks(stored, "trip_id", "tier", day, revenue=F.sum("total_fare"))
+    return blocks.groupBy("tier", "full_date").agg(
+        F.sum("row_count").alias("total_trips"),
+        F.sum("distinct_ids").alias("distinct_trip_ids"),
+        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
+    )
+
+
 def readmit_orphan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that join the fact table once the new zone file, merged into the dimension, lists their zones."""
     warehouse = star_warehouse(spark, data_dir)
@@ -197,6 +244,15 @@ def upsert_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.merge_zone_file(warehouse, inputs.zone_file_lines(spark, data_dir))
 
 
+def zone_history_report(spark: SparkSession, data_dir: str, new_from: date = date(2026, 1, 20)) -> DataFrame:
+    """Trips per date and pickup zone, under the name and borough that the zone had on that day."""
+    warehouse = Warehouse.temporary(spark)
+    new_edition, _ = dimensions.read_zone_file(warehouse, inputs.zone_file_lines(spark, data_dir))
+    apply_edition(warehouse, zones(spark, data_dir), None)
+    apply_edition(warehouse, new_edition, new_from)
+    return pickups_by_zone_version(inputs.trips(spark, data_dir), warehouse[ZONE_HISTORY].read())
+
+
 def upsert_dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider dimension after the deliveries' new licenses were added, each with its first delivery."""
     warehouse = Warehouse.temporary(spark)

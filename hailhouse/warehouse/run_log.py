@@ -17,7 +17,7 @@ from hailhouse.warehouse.tables import ETL_RUN_LOG, page_of
 
 log = logging.getLogger(__name__)
 
-RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
+RUNNING, SUCCESS, HELD, FAILED = "RUNNING", "SUCCESS", "HELD", "FAILED"
 
 
 class LoadCounts(NamedTuple):
@@ -34,11 +34,15 @@ class LoadCounts(NamedTuple):
 
 @dataclass
 class Run:
-    """One attempt to load a file. The job fills in ``counts``, and the log the ``run_id``."""
+    """One attempt to load a file. The job fills in ``counts``, and the log the ``run_id``.
+
+    A run that ends well but has a reason in ``held_for`` is closed as HELD, with no rows loaded.
+    """
 
     dataset: str
     delivery_id: int | None = None
     counts: LoadCounts | None = None
+    held_for: str | None = None
     run_id: int | None = None
     start_ts: datetime = field(default_factory=datetime.now)
     _started: float = field(default_factory=time.monotonic)
@@ -46,6 +50,8 @@ class Run:
     def row(self, status: str, error: str | None) -> tuple:
         end_ts = None if status == RUNNING else self.start_ts + timedelta(seconds=time.monotonic() - self._started)
         counters = (*self.counts, self.counts.rejected_rows) if status == SUCCESS else (None, None, None)
+        if status == SUCCESS and self.held_for:
+            status, error, counters = HELD, self.held_for, (self.counts.rows_read, 0, self.counts.rejected_rows)
         return (self.run_id, self.dataset, self.start_ts, end_ts, *counters, status, error, self.delivery_id)
 
 

@@ -1,6 +1,5 @@
-"""Loading trip files into the staging table, and repairing it."""
+"""Loading trip files into the staging table."""
 
-import logging
 import posixpath
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,11 +9,10 @@ from hailhouse import schemas
 from hailhouse.sources.frames import literal_rows
 from hailhouse.sources.parquet import read_trip_file
 from hailhouse.warehouse import rules
+from hailhouse.warehouse.loads import StagedLoads
 from hailhouse.warehouse.run_log import LoadCounts, Run, RunLog
 from hailhouse.warehouse.store import Warehouse
-from hailhouse.warehouse.tables import LOAD_KEY, TRIP_RAW
-
-log = logging.getLogger(__name__)
+from hailhouse.warehouse.tables import LOAD_KEY
 
 
 def load_counters() -> list[Column]:
@@ -23,8 +21,8 @@ def load_counters() -> list[Column]:
 
 
 def staging_rows(delivered: DataFrame) -> DataFrame:
-    """The accepted rows of delivered trips, as the staging table holds them."""
-    return rules.staged_trips(delivered).selectExpr("*", "1 AS copies")
+    """The accepted rows of delivered trips that have their ``load_key``, as the staging table holds them."""
+    return rules.staged_trips(delivered).selectExpr("*", "1L AS copies", "NULL AS origins")
 
 
 def ingest_file(
@@ -44,24 +42,9 @@ def ingest_file(
     with RunLog(warehouse).running([run]):
         counters = Observation()
         trips = read_trip_file(warehouse.spark, path, layout).observe(counters, *load_counters())
-        origin = {"dataset": F.lit(run.dataset), "delivery_id": F.lit(None), "delivered_at": F.lit(None)}
         load = literal_rows(warehouse.spark, [(None, run.dataset, None)], schemas.DELIVERY)
-        (load_key,) = load.selectExpr(LOAD_KEY).first()
-        warehouse[TRIP_RAW].write_partition(staging_rows(trips.withColumns(origin)), load_key, replace)
+        origin = load.selectExpr("*", f"{LOAD_KEY} AS load_key").first()
+        rows = staging_rows(trips.withColumns({name: F.lit(value) for name, value in origin.asDict().items()}))
+        StagedLoads(warehouse).add(rows, lambda key: replace and key == origin.load_key, origin.load_key)
         run.counts = LoadCounts(**counters.get)
     return run.counts
-
-
-def fold_repeats(warehouse: Warehouse) -> int:
-    """Keep one row for all identical rows of a load, and return how many rows that removes.
-
-    The row's ``copies`` says how many it stands for. Repeats across files stay, because each file
-    can still be replaced on its own; ``current_trips`` merges those.
-    """
-    table = warehouse[TRIP_RAW]
-    staged = table.read()
-    distinct = staged.groupBy(*schemas.DELIVERED_TRIP, "load_key").agg(F.sum("copies").alias("copies"))
-    table.replace_partitions(distinct, table.partitions())
-    removed = staged.count() - table.read().count()
-    log.info("removed %s repeated rows from staging", f"{removed:,}")
-    return removed

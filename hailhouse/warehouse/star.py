@@ -4,12 +4,13 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hailhouse.functions.clock import day_start
 from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import dimensions, rules
 from hailhouse.warehouse.dimensions import store_dimension, stored_zones
 from hailhouse.warehouse.measures import FACT_KEYS
-from hailhouse.warehouse.modeled import last_trip_id
 from hailhouse.warehouse.store import MissingStep, Warehouse
 from hailhouse.warehouse.tables import (
     DIM_DATE,
@@ -17,6 +18,7 @@ from hailhouse.warehouse.tables import (
     DIM_TIME,
     DIM_ZONE,
     FACT_TRIP,
+    FACT_TRIP_COLD,
     STAR_TABLES,
     TRIP_CLEAN,
     TRIP_ORPHANS,
@@ -41,11 +43,14 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
         if table.exists():
             table.add_notes({"numbering": None})
 
-    steps = [
-        lambda: store_dimension(warehouse, DIM_PROVIDER, dimensions.provider_dimension(clean)),
-        lambda: store_dimension(warehouse, DIM_DATE, dimensions.date_dimension(clean)),
-        lambda: store_dimension(warehouse, DIM_TIME, dimensions.hour_dimension(warehouse.spark)),
-    ]
+    def store_from_trips() -> None:
+        seen = _licenses_and_dates(clean)
+        warehouse.run_together(
+            lambda: store_dimension(warehouse, DIM_PROVIDER, dimensions.provider_dimension(seen)),
+            lambda: store_dimension(warehouse, DIM_DATE, dimensions.date_dimension(seen)),
+        )
+
+    steps = [store_from_trips, lambda: store_dimension(warehouse, DIM_TIME, dimensions.hour_dimension(warehouse.spark))]
     if zone_list is not None:
         steps.append(lambda: store_dimension(warehouse, DIM_ZONE, dimensions.zone_dimension(zone_list)))
     warehouse.run_together(*steps)
@@ -59,34 +64,42 @@ def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None
 def extend_star(warehouse: Warehouse) -> None:
     """Add the modeled trips that the star lacks, with their dates and providers. Nothing stored changes.
 
-    The fact and orphans tables note how many writes of the modeled table they have taken, so a restart
+    The fact and orphans tables note which loads of the modeled table they have taken, so a restart
     adds nothing twice. If that table was renumbered or a rebuild is unfinished, the star is rebuilt.
     """
     progress = _progress(warehouse)
     fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
     if not _is_in_step(warehouse):
         build_star(warehouse)
-    elif fact.notes() != progress:
-        new, unjudged = (warehouse[TRIP_CLEAN].read_appended(table.notes()["writes"]) for table in (fact, orphans))
+    elif fact.notes() != progress or orphans.notes() != progress:
+        new, unjudged = (
+            warehouse[TRIP_CLEAN].read(set(progress["loads"]).difference(table.notes()["loads"]))
+            for table in (fact, orphans)
+        )
+        seen = _licenses_and_dates(new)
         warehouse.run_together(
-            lambda: dimensions.add_providers(warehouse, new, arrival="trip_id"),
-            lambda: dimensions.add_dates(warehouse, new),
+            lambda: dimensions.add_providers(warehouse, seen, arrival="trip_id"),
+            lambda: dimensions.add_dates(warehouse, seen),
             lambda: orphans.append(_orphans(warehouse, unjudged), progress),
         )
         fact.append(_fact_rows(warehouse, new), progress, warehouse.constraints(FACT_TRIP))
 
 
-def rewind_star(warehouse: Warehouse, writes: int) -> None:
-    """Take out the trips after the first ``writes`` of the modeled table. Only their dates are rewritten."""
+def retract_from_star(warehouse: Warehouse, loads: set[str]) -> None:
+    """Take out the trips of those loads of the modeled table. Only their dates are rewritten, and no id changes."""
     if not _is_in_step(warehouse):
         return
-    fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
-    is_kept = f"trip_id <= {last_trip_id(warehouse, writes)}"
-    if fact.notes()["writes"] > writes:
-        dates = fact.partitions_of(warehouse[TRIP_CLEAN].read_appended(writes))
-        fact.replace_partitions(fact.read(dates).where(is_kept), dates, {"writes": writes})
-    if orphans.notes()["writes"] > writes:
-        orphans.replace(orphans.read().where(is_kept), {**orphans.notes(), "writes": writes})
+    withdrawn, numbering = warehouse[TRIP_CLEAN].read(loads), warehouse[TRIP_CLEAN].notes()["numbering"]
+    for table in (warehouse[FACT_TRIP], warehouse[FACT_TRIP_COLD], warehouse[TRIP_ORPHANS]):
+        notes = table.notes()
+        if notes.get("numbering") != numbering:
+            continue
+        notes["loads"] = sorted(set(notes.get("loads", [])) - loads)
+        if table.spec.partitioning:
+            dates = table.partitions_of(withdrawn)
+            table.replace_partitions(table.read(dates).join(withdrawn, "trip_id", "left_anti"), dates, notes)
+        else:
+            table.replace(table.read().join(withdrawn, "trip_id", "left_anti"), notes)
 
 
 def readmit_orphans(warehouse: Warehouse) -> DataFrame:
@@ -120,6 +133,12 @@ def audit_star(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
+def _licenses_and_dates(clean: DataFrame) -> DataFrame:
+    """The first trip of each license and date, from which both dimensions follow without another scan."""
+    day = F.expr(day_start("pickup_datetime")).alias("pickup_datetime")
+    return materialize(clean.groupBy("hvfhs_license_num", day).agg(F.min("trip_id").alias("trip_id")))
+
+
 def _fact_rows(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """The modeled trips that resolve against the stored dimensions, with their keys."""
     providers = warehouse[DIM_PROVIDER].read().select("hvfhs_license_num", "provider_id")
@@ -136,7 +155,7 @@ def _progress(warehouse: Warehouse) -> dict:
     modeled = warehouse[TRIP_CLEAN].version()
     if not modeled.number:
         raise MissingStep("the warehouse has no modeled table yet")
-    return {"numbering": modeled.notes["numbering"], "writes": len(modeled.folders)}
+    return {"numbering": modeled.notes["numbering"], "loads": sorted(modeled.notes["loads"])}
 
 
 def _is_in_step(warehouse: Warehouse) -> bool:

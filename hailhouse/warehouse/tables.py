@@ -1,5 +1,7 @@
 """Declarations of the core tables in the three layers: staging, modeled and analytics."""
 
+from dataclasses import replace
+
 from hailhouse import schemas
 from hailhouse.functions.clock import date_id, month_id
 from hailhouse.schemas import AMOUNTS, FLAGS
@@ -8,14 +10,21 @@ from hailhouse.sources.table import Partitioning, TableSpec
 # A load is one delivery, or a file ingested directly. Its key is a safe folder name for any dataset.
 LOAD_KEY = "concat(substr(sha2(dataset, 256), 1, 32), '-', coalesce(CAST(delivery_id AS STRING), 'direct'))"
 
-BY_PICKUP_DATE = Partitioning("date_id", "int", date_id("pickup_datetime"))
+BY_LOAD = Partitioning("load_key", "string", "load_key")
+
+# Where a staged row came from, and how many times.
+ORIGIN = {**schemas.DELIVERY, "load_key": "string", "copies": "bigint"}
 
 # A page of a log holds 2 ** 10 entries.
 _PAGE_BITS = 10
 
 
+def by_day(column: str) -> Partitioning:
+    return Partitioning("date_id", "int", date_id(column))
+
+
 def by_month(column: str) -> Partitioning:
-    """Monthly partitions, the right size for tables of aggregates."""
+    """Monthly partitions, the right size for tables with few rows per day."""
     return Partitioning("month_id", "int", month_id(column))
 
 
@@ -32,12 +41,14 @@ def _all_but(columns: schemas.Schema, *nullable: str) -> tuple[str, ...]:
     return tuple(name for name in columns if name not in nullable)
 
 
+BY_PICKUP_DATE = by_day("pickup_datetime")
+
 TRIP_RAW = TableSpec(
     "staging",
     "trip_raw",
-    # ``copies`` is 1 until repeated rows are folded into one.
-    {**schemas.TRIP, **schemas.DELIVERY, "copies": "bigint", "load_key": "string"},
-    partitioning=Partitioning("load_key", "string", LOAD_KEY),
+    # ``copies`` is 1 and ``origins`` null until repeated rows are folded into one.
+    {**schemas.TRIP, **ORIGIN, "origins": f"array<struct<{schemas.ddl(ORIGIN)}>>"},
+    partitioning=Partitioning("folder", "string", "load_key"),
 )
 
 ETL_RUN_LOG = TableSpec(
@@ -74,11 +85,11 @@ TRIP_CLEAN = TableSpec(
         **dict.fromkeys(FLAGS, "boolean"),
     },
     key=("trip_id",),
-    appendable=True,
+    partitioning=BY_LOAD,
 )
 
 # Staged trips that cleaning turns down, and clean trips that the star schema can't resolve.
-TRIP_REJECTS = TableSpec("modeled", "trip_rejects", {**schemas.TRIP, "reasons": "string"}, appendable=True)
+TRIP_REJECTS = TableSpec("modeled", "trip_rejects", {**schemas.TRIP, "reasons": "string"}, partitioning=BY_LOAD)
 TRIP_ORPHANS = TableSpec("analytics", "trip_orphans", {**TRIP_CLEAN.columns, "reasons": "string"}, appendable=True)
 
 _DATE_COLUMNS = {
@@ -157,6 +168,9 @@ FACT_TRIP = TableSpec(
     sort_by=("pickup_datetime",),
 )
 
+# The trips that have passed the retention date.
+FACT_TRIP_COLD = replace(FACT_TRIP, name="fact_trip_cold")
+
 # The fact columns that a listing of single trips shows.
 FACT_OUTLINE = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "trip_miles", "total_fare")
 

@@ -41,6 +41,13 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_pinned_columns(query: str, result: DataFrame) -> DataFrame:
+    """Check the names, order and types of a ready-made query's columns, which its users rely on."""
+    pinned = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
+    assert ", ".join(map(" ".join, result.dtypes)) == pinned.get(query)
+    return result
+
+
 def _order(row: tuple) -> list:
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
     doubles = [f"{value + 0.0:.8e}" if isinstance(value, float) else "" for value in row]

@@ -11,6 +11,12 @@ from hailhouse.warehouse.dimensions import zone_dimension
 from tests import samples
 
 
+def input_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -58,12 +64,12 @@ def dim_zone(spark):
 @pytest.fixture(scope="session")
 def city_dir():
     """A month of realistic trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return input_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_city_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return input_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -44,6 +44,7 @@ def test_a_warehouse_is_built_extended_and_queried(spark, run, data, tmp_path):
 
     run("zones", f"{data}/zones.csv")
     assert "fact_trip breaks foreign_key (pu_location_id): 1 rows" in run("audit", status=1)
+    assert "1 dates moved" in run("expire", "--keep-from", "2026-02-01")
 
 
 def test_the_layers_can_be_run_one_by_one(run, data):
@@ -82,6 +83,8 @@ def test_the_tables_of_further_jobs_can_be_queried_by_name(run, data):
     assert "'matched': 1" in run("merge", landing, "--tagged", "--monthly", monthly)
     run("summarize", landing, "--tagged", "--monthly", monthly)
     run("quarantine", monthly)
+    assert "cut_short" in run("gate", landing, "--tagged")
+    run("edition", f"{data}/zones.csv", "--first-day", "2026-01-20")
     run("forecast", monthly, "--first-day", "2026-01-12")
     figures = """
         SELECT (SELECT count(*) FROM staging.trip_current), (SELECT sum(total_trips) FROM analytics.daily_summary),

@@ -1,5 +1,6 @@
 """Loading files into staging: the run log, bad files, stops, and files that are sent again."""
 
+import random
 from datetime import timedelta
 from decimal import Decimal
 
@@ -11,6 +12,8 @@ from hailhouse.sources import inputs
 from hailhouse.sources.parquet import InputError
 from hailhouse.warehouse import current_trips, queries, staging, summary
 from hailhouse.warehouse.deliveries import DeliveryLoader
+from hailhouse.warehouse.gate import TRIP_HELD, DeliveryGate
+from hailhouse.warehouse.loads import StagedLoads
 from hailhouse.warehouse.run_log import RunLog
 from hailhouse.warehouse.tables import ETL_RUN_LOG, TRIP_RAW
 from tests import samples
@@ -47,7 +50,7 @@ def test_a_second_ingest_appends_unless_it_replaces(warehouse, trip_file):
     staging.ingest_file(warehouse, trip_file)
     assert warehouse[TRIP_RAW].read().count() == 6
 
-    assert staging.fold_repeats(warehouse) == 4
+    assert StagedLoads(warehouse).fold_repeats() == 4
     assert_same_rows(warehouse[TRIP_RAW].read().select("tips", "copies"), [(0.0, 4), (1.0, 2)])
 
     staging.ingest_file(warehouse, trip_file, replace=True)
@@ -81,6 +84,14 @@ def test_a_bad_file_fails_the_run_with_a_clear_message(warehouse, tmp_path, layo
     assert message in error
 
 
+def test_one_short_file_in_a_folder_fails_the_run_and_is_named(warehouse, tmp_path):
+    for name, layout in (("a", schemas.TRIP), ("b [old]", schemas.OLDER_TRIP), ("c", schemas.TRIP)):
+        samples.write_parquet(tmp_path / "month" / f"{name}.parquet", [trip()], layout)
+    with pytest.raises(InputError, match=r"b \[old\].parquet: column cbd_congestion_fee is missing"):
+        staging.ingest_file(warehouse, str(tmp_path / "month"))
+    assert logged(warehouse, "status") == [("FAILED",)]
+
+
 def test_columns_may_come_in_another_case_and_a_narrower_type(warehouse, tmp_path):
     layout = {"PULocationID": "int"} | {name: kind for name, kind in schemas.TRIP.items() if name != "pulocationid"}
     staging.ingest_file(warehouse, samples.write_parquet(tmp_path / "a.parquet", [trip(PULocationID=7)], layout))
@@ -122,6 +133,63 @@ def test_a_file_sent_again_replaces_only_its_own_rows(spark, warehouse):
     assert set(emptied.inputFiles()) < set(before.inputFiles())
 
 
+def test_repeats_are_folded_across_files_that_can_still_be_replaced(spark, warehouse):
+    def load(*files):
+        DeliveryLoader(warehouse, samples.deliveries(spark, *files), replace_earlier=True).run()
+
+    def staged():
+        return warehouse[TRIP_RAW].read().select("dataset", "tips", "copies")
+
+    shared, own = trip(), trip(tips=1.0)
+    load(delivery(1, "a", [shared, shared, own]), delivery(2, "b", [trip(tips=-0.0)]), delivery(3, "c", [shared] * 4))
+    assert StagedLoads(warehouse).fold_repeats() == 6
+    assert_same_rows(staged(), [("a", 0.0, 7), ("a", 1.0, 1)])
+
+    load(delivery(4, "a", [trip(tips=2.0)]))
+    assert_same_rows(staged(), [("b", 0.0, 5), ("a", 2.0, 1)])
+    StagedLoads(warehouse).merge_small_files()
+    load(delivery(5, "b", [REJECTED]))
+    assert_same_rows(staged(), [("c", 0.0, 4), ("a", 2.0, 1)])
+    assert StagedLoads(warehouse).read(StagedLoads(warehouse).keys()).count() == 2
+
+
+def test_small_files_are_merged_and_large_ones_left_alone(spark, warehouse):
+    large = delivery(1, "large", samples.random_trips(random.Random(0), 5000))
+    small = [delivery(number, "small", [trip(tips=float(number))]) for number in (2, 3, 4)]
+    DeliveryLoader(warehouse, samples.deliveries(spark, large, *small).coalesce(1)).run()
+    loads, before = StagedLoads(warehouse), warehouse[TRIP_RAW].read()
+    with pytest.raises(Killed), killed_before_commit(TRIP_RAW):
+        loads.merge_small_files(60_000)
+    for _ in range(2):
+        loads.merge_small_files(60_000)
+        files = set(warehouse[TRIP_RAW].read().inputFiles())
+        assert len(files) == 2 and len(files.intersection(before.inputFiles())) == 1
+    assert_same_rows(warehouse[TRIP_RAW].read(), before)
+
+
+def test_the_gate_holds_back_whole_files_on_its_limits_even_after_stops(spark, warehouse):
+    evening, earlier = MONDAY.replace(hour=20), MONDAY.replace(hour=20) - timedelta.resolution
+    files = (
+        delivery(1, "just clean", [trip(evening)] * 19 + [REJECTED]),
+        delivery(2, "dirty", [trip(evening)] * 18 + [REJECTED]),
+        delivery(3, "short", [trip(earlier), trip(evening + timedelta(days=1)), REJECTED]),
+        delivery(4, "no valid row", [REJECTED]),
+    )
+    gate = DeliveryGate(warehouse, samples.deliveries(spark, *files))
+    for table, commits_allowed in ((TRIP_HELD, 0), (ETL_RUN_LOG, 1)):
+        with pytest.raises(Killed), killed_before_commit(table, commits_allowed):
+            gate.run()
+    assert (gate.run(), gate.run()) == (4, 0)
+    expected = [
+        (1, evening, "published", 19, 0),
+        (2, evening, "too_dirty", 0, 19),
+        (3, earlier, "cut_short", 0, 3),
+        (4, None, "too_dirty", 0, 1),
+    ]
+    assert_same_rows(gate.status().drop("dataset", "rows_read", "rejected_rows", "main_date"), expected)
+    assert logged(warehouse, "status", "rows_loaded")[-4:] == [("SUCCESS", 19), *[("HELD", 0)] * 3]
+
+
 def test_merging_trips_rewrites_only_their_dates_and_can_be_repeated(spark, warehouse):
     table, tuesday = warehouse[current_trips.TRIP_CURRENT], MONDAY + timedelta(days=1)
     current_trips.merge_trips(warehouse, samples.trips(spark, trip(tips=9.0), trip(tuesday)))

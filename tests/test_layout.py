@@ -2,34 +2,67 @@
 
 from datetime import datetime
 
+import pytest
+
+from hailhouse.crosscheck import over_layers
 from hailhouse.plans import layout, queries
 from hailhouse.plans.metrics import run_measured
 from hailhouse.plans.views import VIEWS
 from hailhouse.warehouse.adhoc import star_warehouse
 from hailhouse.warehouse.tables import FACT_TRIP
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_pinned_columns, assert_same_rows, sql_rows
 
 
-def test_the_benchmark_shows_each_layout_reading_less_for_its_drill_down(spark, small_city_dir, configure):
-    # With pages this short, a few thousand rows are enough for some to be skipped.
-    configure("parquet.page.row.count.limit", "100")
-    costs = {(row.query, row.layout): row for row in queries.layout_benchmark(spark, small_city_dir).collect()}
+def test_the_benchmark_shows_each_layout_reading_less_for_its_drill_down(spark, small_city_dir):
+    found = assert_pinned_columns("layout_benchmark", queries.layout_benchmark(spark, small_city_dir))
+    costs = {(row.query, row.layout): row for row in found.collect()}
 
-    assert len(costs) == (len(VIEWS) + 2) * 3
+    assert len(costs) == (len(VIEWS) + 5) * 4
     for (query, _), cost in costs.items():
         assert cost.seconds > 0
         assert cost.result_rows == costs[query, layout.PLAIN].result_rows
-    all_rows = costs["v_daily_demand", layout.PLAIN].rows_read
-    assert 0 < costs["one_date", layout.BY_DATE].rows_read < all_rows / 10
-    assert 0 < costs["one_pickup_zone", layout.BY_ZONE].rows_read < all_rows / 3
-    assert costs["one_pickup_zone", layout.PLAIN].rows_read == all_rows
-
-
-def test_a_time_range_opens_only_its_dates_and_adjoining_ranges_add_up(spark, small_city_dir):
-    fact = star_warehouse(spark, small_city_dir)[FACT_TRIP]
-    start, middle, end = datetime(2026, 1, 9, 17), datetime(2026, 1, 10), datetime(2026, 1, 11, 6)
-    whole, first, second = (
-        layout.pickups_between(fact.read(), *ends) for ends in ((start, end), (start, middle), (middle, end))
-    )
-    assert_same_rows(first.union(second), whole)
-    assert run_measured(whole, fact.path)[1].files == 3
+    for query, arranged, most in (
+        ("one_date", layout.BY_DATE, 1 / 10),
+        ("one_pickup_range", layout.BY_TIME, 1 / 20),
+        ("one_hour", layout.BY_TIME, 1 / 2),
+        ("one_pickup_zone", layout.BY_ZONE, 1 / 3),
+        ("one_dropoff_zone", layout.BY_ZONE, 1 / 3),
+    ):
+        whole, part = costs["v_daily_demand", arranged], costs[query, arranged]
+        assert 0 < part.rows_read < most * whole.rows_read and part.files < whole.files / 3
+        assert costs[query, layout.PLAIN].files == costs["v_daily_demand", layout.PLAIN].files
+
+
+def test_every_layout_holds_the_whole_fact_table_and_adjoining_ranges_add_up(spark, awkward_dir):
+    warehouse = star_warehouse(spark, awkward_dir)
+    tables = layout.store_layouts(warehouse, layout.PLAIN, layout.BY_DATE, layout.BY_TIME, layout.BY_ZONE)
+    start, middle, end = datetime(2026, 1, 9, 17), datetime(2026, 1, 10), datetime(2026, 1, 11, 12)
+    ranges = [layout.picked_up_between(*ends) for ends in ((start, end), (start, middle), (middle, end))]
+    for name, table in tables.items():
+        assert table.read().dtypes == list(FACT_TRIP.columns.items())
+        assert_same_rows(table.read(), warehouse[FACT_TRIP].read())
+        parts = ranges[1].read(name, table).union(ranges[2].read(name, table))
+        assert_same_rows(parts, ranges[0].read(layout.PLAIN, tables[layout.PLAIN]))
+    fact = tables[layout.BY_DATE]
+    assert run_measured(ranges[0].read(layout.BY_DATE, fact), fact.path)[1].files == 3
+
+
+@pytest.mark.parametrize(("folder", "zone"), [("awkward_dir", 132), ("empty_dir", 138)])
+def test_both_layouts_give_the_trips_that_end_in_a_zone(spark, request, folder, zone):
+    data_dir = request.getfixturevalue(folder)
+    found = assert_pinned_columns("layout_dropoff_zone_reads", queries.layout_dropoff_zone_reads(spark, data_dir, zone))
+    before, after = (found.where(f"layout = '{moment}'").drop("layout") for moment in ("before", "after"))
+    assert_same_rows(after, before)
+    expected = f"SELECT {', '.join(after.columns[1:])} FROM fact_table WHERE do_location_id = {zone}"
+    assert_same_rows(after.drop("trip_id"), sql_rows(data_dir, over_layers(expected)))
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_both_layouts_give_the_totals_of_an_hour_and_a_range(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = assert_pinned_columns("layout_hour_range_reads", queries.layout_hour_range_reads(spark, data_dir))
+    totals = "SELECT unnest(['before', 'after']), '{}', count(*), coalesce(sum(trip_time_seconds), 0) FROM facts"
+    weekend = "pickup_datetime >= '2026-01-16 17:00' AND pickup_datetime < '2026-01-19 06:00'"
+    expected = f"{totals.format('hour')} WHERE hour = 8 UNION ALL {totals.format('range')} WHERE {weekend}"
+    measured = found.where("rows_scanned >= total_trips AND run_seconds > 0").drop("rows_scanned", "run_seconds")
+    assert_same_rows(measured, sql_rows(data_dir, over_layers(expected)))

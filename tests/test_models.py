@@ -76,6 +76,22 @@ def test_the_stored_model_owes_nothing_to_later_trips(spark, warehouse, awkward_
         assert 0 < row[spec.prediction] < (math.inf if spec.bounds else 1)
 
 
+def test_only_the_zones_and_licenses_seen_in_training_have_an_effect(spark, warehouse):
+    later = MONDAY + timedelta(days=21)
+    slow = trip(seconds=1800, pulocationid=132, hvfhs_license_num="NEW", base_passenger_fare=90.0)
+    training = [trip(), slow, {**slow, "hvfhs_license_num": "OTHER", "base_passenger_fare": 20.0}] * 50
+    probes = [trip(later, pulocationid=zone) for zone in (2, 132, 302, 432, 999, None)]
+    probes += [trip(later, hvfhs_license_num=name) for name in ("NEW", "OTHER")]
+    trips = samples.trips(spark, *training, *probes)
+
+    timed = supervised.train_and_score(warehouse, specs.TRIP_TIME_MODEL, trips, CUTOFF)
+    seconds = dict(rows_of(timed.select("pulocationid", "predicted_seconds")))
+    assert seconds[2] < seconds[302] == seconds[432] == seconds[999] == seconds[None] < seconds[132]
+    priced = supervised.train_and_score(warehouse, specs.FARE_MODEL, trips, CUTOFF)
+    fares = dict(rows_of(priced.select("hvfhs_license_num", "predicted_fare")))
+    assert fares["NEW"] > 3 * fares["OTHER"]
+
+
 @pytest.mark.parametrize(
     ("spec", "expected"),
     [(specs.FARE_MODEL, 12.0), (specs.TRIP_TIME_MODEL, 600.0), (specs.TIP_MODEL, 0.0)],
@@ -88,6 +104,7 @@ def test_one_training_trip_is_enough_and_none_gives_null(spark, warehouse, spec,
 
     later = trip(MONDAY + timedelta(days=21))
     assert_same_rows(predicted(later), [(None,)])
+    assert_same_rows(predicted(trip(hvfhs_license_num=None, pulocationid=None), later), [(expected,)])
     assert_same_rows(predicted(trip(), later), [(expected,)])
 
 

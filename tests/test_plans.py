@@ -84,6 +84,15 @@ def test_generated_methods_are_small_enough_to_be_compiled(explain, name):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explain(name, "codegen")))) < 8000
 
 
+@pytest.mark.parametrize("name", VIEW_QUERIES)
+def test_a_view_scans_the_trips_once(explain, name):
+    assert explain(name).count("trip_records") == 1
+
+
+def test_the_price_index_goes_on_from_the_moments_of_its_one_scan(explain):
+    assert "trip_records" not in explain("hourly_price_index")
+
+
 def test_columns_and_filters_reach_the_files(explain):
     [scan] = [line for line in explain("top_pickup_zones").splitlines() if "trip_records" in line]
     assert "GreaterThanOrEqual(trip_miles,0.0)" in scan

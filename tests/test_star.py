@@ -14,11 +14,13 @@ from hailhouse.quality.rejects import balance_stored_layers
 from hailhouse.sources import inputs
 from hailhouse.warehouse import build, dimensions, modeled, queries, staging, star
 from hailhouse.warehouse.adhoc import star_warehouse
+from hailhouse.warehouse.retention import expire_trips
 from hailhouse.warehouse.store import MissingStep
 from hailhouse.warehouse.tables import (
     DIM_DATE,
     DIM_PROVIDER,
     FACT_TRIP,
+    FACT_TRIP_COLD,
     TRIP_CLEAN,
     TRIP_ORPHANS,
     TRIP_REJECTS,
@@ -126,23 +128,41 @@ def test_an_incremental_load_survives_stops_and_changes_no_key(spark, small_star
     assert_same_rows(small_star[TRIP_ORPHANS].read().select("reasons"), [("unknown_zone",), ("missing_license",)])
 
 
-def test_a_corrected_file_is_retracted_even_after_stops(spark, small_star):
-    december, march = MONDAY - timedelta(days=20), MONDAY.replace(month=3)
+def test_only_the_corrected_file_is_retracted_even_after_stops(spark, small_star):
+    december, march, april = MONDAY - timedelta(days=20), MONDAY.replace(month=3), MONDAY.replace(month=4)
     first = delivery(1, "a", [trip(december), trip(march, tips=1.0), trip(pulocationid=9), trip(wait=9000)])
-    other, corrected = delivery(2, "b", [trip(march, tips=2.0)]), delivery(3, "a", [trip(march, tips=3.0)])
-    before = rows_of(small_star[FACT_TRIP].read())
-    for file in (first, other):
-        build.load_new_deliveries(small_star, samples.deliveries(spark, file))
-
-    for table in (TRIP_ORPHANS, TRIP_CLEAN, TRIP_REJECTS):
+    beside, later = delivery(2, "b", [trip(march, tips=2.0)]), delivery(3, "c", [trip(april, tips=2.0)])
+    corrected = samples.deliveries(spark, delivery(4, "a", [trip(march, tips=3.0)]))
+    for files in ((first, beside), (later,)):
+        build.load_new_deliveries(small_star, samples.deliveries(spark, *files))
+    fact = small_star[FACT_TRIP]
+    others, untouched = fact.read().where("trip_id <= 3 OR tips = 2"), fact.read([20260405]).inputFiles()
+
+    for table in (TRIP_ORPHANS, TRIP_REJECTS, TRIP_CLEAN):
         with pytest.raises(Killed), killed_before_commit(table):
-            build.load_new_deliveries(small_star, samples.deliveries(spark, corrected), retract=True)
-    build.load_new_deliveries(small_star, samples.deliveries(spark, corrected), retract=True)
+            build.load_new_deliveries(small_star, corrected, retract=True)
+    build.load_new_deliveries(small_star, corrected, retract=True)
 
-    fact = small_star[FACT_TRIP].read()
-    assert_same_rows(fact.where("trip_id <= 3"), before)
-    assert_same_rows(fact.where("trip_id > 3").select("date_id", "tips"), [(20260305, 2), (20260305, 3)])
-    assert_same_rows(small_star[TRIP_CLEAN].read().select("trip_id"), zip(range(1, 6)))
+    assert_same_rows(fact.read().where("tips != 3"), others)
+    assert_same_rows(fact.read().where("tips = 3").select("trip_id", "date_id"), [(9, 20260305)])
+    assert fact.read([20260405]).inputFiles() == untouched
+    assert balance_stored_layers(small_star).where("NOT balanced").isEmpty()
+
+
+def test_expired_trips_move_once_even_after_a_stop_or_a_rebuild(spark, small_star):
+    february = MONDAY.replace(month=2, day=1)
+    build.load_new_deliveries(small_star, samples.deliveries(spark, delivery(1, "a", [trip(february)])))
+    fact, cold = small_star[FACT_TRIP], small_star[FACT_TRIP_COLD]
+    expiring, staying = fact.read([20260105]), fact.read([20260201]).inputFiles()
+    with pytest.raises(Killed), killed_before_commit(FACT_TRIP):
+        expire_trips(small_star, february.date())
+    assert [expire_trips(small_star, february.date()) for _ in range(2)] == [1, 0]
+    assert_same_rows(cold.read(), expiring)
+    assert fact.read().inputFiles() == staying
+
+    modeled.build_modeled(small_star)
+    star.build_star(small_star)
+    expire_trips(small_star, february.date())
     assert balance_stored_layers(small_star).where("NOT balanced").isEmpty()
 
 

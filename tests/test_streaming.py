@@ -2,6 +2,8 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,8 @@ from hailhouse.crosscheck import duckdb_sql
 from hailhouse.sources.parquet import stream_declared
 from hailhouse.streaming import ingest, queries, spells, totals
 from hailhouse.streaming.batches import catch_up
-from hailhouse.warehouse import modeled, staging
+from hailhouse.warehouse import build, modeled
+from hailhouse.warehouse.loads import StagedLoads
 from hailhouse.warehouse.tables import TRIP_CLEAN, TRIP_RAW
 from tests import samples
 from tests.comparing import assert_same_rows, sql_rows
@@ -120,5 +123,40 @@ def test_streamed_trips_are_modeled_once_even_if_staging_is_folded_meanwhile(war
         delivery_landing.add(delivery(1, "a", [trip(tips=tips)]))
         delivery_landing.run(ingest.stage_trips)
         modeled.extend_modeled(warehouse)
-        staging.fold_repeats(warehouse)
+        StagedLoads(warehouse).fold_repeats()
     assert_same_rows(warehouse[TRIP_CLEAN].read().select("trip_id", "tips"), [(1, 1), (2, 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (spells.busy_spells, spells.BUSY_SPELLS),
+        (totals.zone_demand, totals.LIVE_DEMAND),
+        (ingest.distinct_trips, ingest.TRIP_DISTINCT),
+    ],
+    ids=["spells", "demand", "distinct"],
+)
+def test_a_batch_opens_no_file_of_earlier_months(warehouse, trip_landing, job, table):
+    trip_landing.add([trip(MONDAY.replace(month=month)) for month in (1, 2, 3)])
+    trip_landing.run(job)
+    files = [Path(urlparse(uri).path) for uri in warehouse[table].read().inputFiles()]
+    history = {path: path.read_bytes() for path in files}
+    for path, content in history.items():
+        # Deliberately corrupted, so that reading the file would fail the stream.
+        path.write_bytes(b"x" * len(content))
+    trip_landing.add([trip(MONDAY.replace(month=4))])
+    trip_landing.run(job)
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert warehouse[table].read().count() == 4
+
+
+def test_compaction_merges_what_micro_batches_leave(warehouse, delivery_landing):
+    for tips in (1.0, 2.0, 3.0):
+        delivery_landing.add(delivery(1, "a", [trip(tips=tips)], MONDAY + timedelta(days=9)))
+    delivery_landing.run(ingest.stage_trips)
+    delivery_landing.run(totals.hourly_close)
+    build.compact_tables(warehouse, [totals.LATE_TRIPS])
+    for spec in (TRIP_RAW, totals.LATE_TRIPS):
+        assert len(warehouse[spec].read().inputFiles()) == 1
+        assert_same_rows(warehouse[spec].read().select("tips"), [(1.0,), (2.0,), (3.0,)])

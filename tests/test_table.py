@@ -1,6 +1,7 @@
 """Stored tables change completely or not at all, and the catalog follows them."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
@@ -92,6 +93,24 @@ def test_sql_sees_only_what_is_published(spark, warehouse, rows, spec):
     assert_same_rows(spark.sql(f"SELECT id, label FROM {spec.full_name}"), [(12, "c")])
 
 
+def test_a_stop_during_the_catalog_switch_leaves_sql_on_the_old_rows(spark, warehouse, rows):
+    table = warehouse[BY_TENS]
+    table.replace(rows((1, "old")))
+    catalog.register(table)
+    with pytest.raises(Killed), patch.object(catalog, "_switch_view", side_effect=Killed):
+        table.replace(rows((2, "new")))
+    assert_same_rows(spark.table(BY_TENS.full_name), [(1, "old", 0)])
+    table.append(rows((13, "newer")))
+    assert_same_rows(spark.table(BY_TENS.full_name), [(2, "new", 0), (13, "newer", 1)])
+
+
+def test_the_newest_version_is_found_across_pages(warehouse, monkeypatch):
+    monkeypatch.setattr("hailhouse.sources.table._VERSIONS_PER_PAGE", 3)
+    for step in range(8):
+        warehouse[PLAIN].add_notes({"step": step})
+        assert warehouse[PLAIN].notes() == {"step": step}
+
+
 def test_an_unrelated_catalog_table_is_left_alone(spark, warehouse, tmp_path):
     spec = replace(PLAIN, layer="default", name="taken")
     spark.sql(f"CREATE TABLE {spec.full_name} (id INT) USING parquet LOCATION '{tmp_path / 'other'}'")

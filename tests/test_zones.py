@@ -1,11 +1,14 @@
 """Reading the zone CSV file, and keeping the zone dimension."""
 
+from datetime import date
+
 import pytest
 
 from hailhouse.sources import zone_csv
 from hailhouse.sources.parquet import InputError
 from hailhouse.warehouse import build, dimensions
 from hailhouse.warehouse.tables import DIM_ZONE, ZONE_REJECTS
+from hailhouse.warehouse.zone_history import ZONE_HISTORY, apply_edition
 from tests import samples
 from tests.comparing import assert_same_rows
 
@@ -58,3 +61,24 @@ def test_a_merge_keeps_retired_zones_and_can_be_repeated(spark, warehouse, dim_z
     assert_same_rows(merged.select("location_id"), zip([1, 2, 3, 4, 5, 6, 7, 8, 132]))
     assert_same_rows(again.groupBy("action").count(), [("unchanged", 5), ("retired", 4)])
     assert_same_rows(warehouse[DIM_ZONE].read(), merged)
+
+
+def test_the_history_follows_editions_in_any_order_and_ignores_repeats(spark, warehouse):
+    february, march = date(2026, 2, 1), date(2026, 3, 1)
+    editions = {
+        march: [(1, "Steady", "North"), (2, "Old", "North"), (3, "Away", "South")],
+        None: [(1, "Steady", "North"), (2, "Old", "North"), (3, "Away", "South")],
+        february: [(1, "Steady", "North"), (2, "New", "North")],
+    }
+    for first_day in (*editions, None):
+        zones = spark.createDataFrame(editions[first_day], "location_id bigint, zone_name string, borough string")
+        apply_edition(warehouse, zones, first_day)
+    expected = [
+        (1, "Steady", None, None),
+        (2, "Old", None, february),
+        (2, "New", february, march),
+        (2, "Old", march, None),
+        (3, "Away", None, february),
+        (3, "Away", march, None),
+    ]
+    assert_same_rows(warehouse[ZONE_HISTORY].read().drop("borough"), expected)
