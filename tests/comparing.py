@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 def assert_pinned_columns(query: str, result: DataFrame) -> DataFrame:
     """Check the names, order and types of a ready-made query's columns, which its users rely on."""
     pinned = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
-    assert ", ".join(map(" ".join, result.dtypes)) == pinned.get(query)
+    found = ", ".join(map(" ".join, result.dtypes))
+    assert found == pinned.get(query), f"{query} returns {found}"
     return result
 
 
