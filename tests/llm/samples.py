@@ -11,7 +11,10 @@ from hailhouse.sources.frames import literal_rows
 from tests.comparing import rows_of
 
 COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
-SYLLABLES = {"en": "th er on an re he in ed nd ha at en".split(), "de": "sch ung ei ch ä ü keit zu pf tz ge be".split()}
+SYLLABLES = {
+    "en": "th er on an re he in ed nd ha at en".split(),
+    "de": "sch ung ei ch ä ü keit zu pf tz ge be".split(),
+}
 
 # Names that the operators use for their own results and steps.
 CLASHING = (

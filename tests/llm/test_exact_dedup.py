@@ -47,7 +47,8 @@ def test_buckets_are_split_until_they_fit_however_weak_the_digest(tmp_path, dige
     with SpillStore(f"file:{tmp_path}", memory_bytes=1000) as store:
         groups = pa.Table.from_batches(grace_groups((records[at : at + 10] for at in range(0, 600, 10)), store))
         assert store.spilled_bytes > records.nbytes
-    assert_same_rows(zip(*groups.select(["doc_id", "winner", "copies"]).to_pydict().values()), brute_force.copies(texts))
+    found = zip(*groups.select(["doc_id", "winner", "copies"]).to_pydict().values())
+    assert_same_rows(found, brute_force.copies(texts))
 
 
 def test_odd_rows_and_no_rows(odd_docs, odd_texts, no_docs):

@@ -21,10 +21,8 @@ def assert_base_columns(scores, texts, trains):
     tokens = {doc_id: [*brute_force.lower_words(text), ""] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id, words in tokens.items() if trains(doc_id) for token in words)
     total, size = counts.total(), counts.total() + len(counts) + 1
-    expected = [
-        (key, len(run), sum(t in counts for t in run), total, math.fsum(math.log10((counts[t] + 1) / size) for t in run))
-        for key, run in tokens.items()
-    ]
+    bases = {key: math.fsum(math.log10((counts[token] + 1) / size) for token in run) for key, run in tokens.items()}
+    expected = [(key, len(run), sum(word in counts for word in run), total, bases[key]) for key, run in tokens.items()]
     assert_same_rows(scores.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
 
 
