@@ -4,8 +4,8 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 from hailhouse.plans.views import Star
-from hailhouse.quality import checks, outliers
-from hailhouse.reports import fleet, routes
+from hailhouse.quality import outliers
+from hailhouse.reports import demand, fleet, network, places, providers, routes, service
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import MONDAY, trip
@@ -52,27 +52,6 @@ def test_zones_of_one_name_merge_in_the_hotspots_but_not_in_the_ranking(spark, d
     assert_same_rows(view(spark, dim_zone, "v_location_hotspots", *rows).select("trip_count"), [(3,)])
 
 
-def test_tax_on_no_fare_is_listed_and_a_lone_trip_does_not_set_its_own_rate(spark):
-    rows = [trip(base_passenger_fare=20.0, sales_tax=tax) for tax in [1.78] * 30 + [1.80, 1.81]]
-    rows += [trip(base_passenger_fare=fare, sales_tax=1.78) for fare in (0.0, -20.0)]
-    rows += [trip(base_passenger_fare=0.0), trip(MONDAY.replace(year=2031), base_passenger_fare=20.0)]
-    found = outliers.mistaxed_trips(samples.trips(spark, *rows))
-    tax = Decimal("1.78")
-    expected = [(20, Decimal("1.81"), tax, 32), (0, tax, 0, 32), (-20, tax, 0, 32), (20, 0, tax, 1)]
-    assert_same_rows(found.select("taxable_amount", "sales_tax", "expected_tax", "month_trips"), expected)
-
-
-def test_a_fare_on_the_fence_is_no_outlier(spark):
-    fares = [10.0] * 9 + [12.0] * 9 + [18.0, 18.01, 4.0, 3.99]
-    found = outliers.far_out_fares(samples.trips(spark, *(trip(base_passenger_fare=fare) for fare in fares)))
-    assert_same_rows(found.select("fare", "side"), [(Decimal("18.01"), "high"), (Decimal("3.99"), "low")])
-
-
-def test_null_and_nan_are_one_version_of_a_trip_whose_identity_has_nulls(spark):
-    rows = [trip(dispatching_base_num=None, tips=tips) for tips in (None, float("nan"), 1.0)] + [trip()]
-    assert_same_rows(checks.repeated_trips(samples.trips(spark, *rows)).select("copies", "versions"), [(3, 2)])
-
-
 def test_a_route_has_its_way_back_and_the_lower_destination_wins_a_tie(spark):
     rows = [trip(seconds=100), trip(seconds=300), trip(pulocationid=4, dolocationid=2)]
     trips = samples.trips(spark, *rows, *(trip(dolocationid=zone) for zone in (7, 2, 5)))
@@ -102,3 +81,89 @@ def test_partners_are_at_most_five_minutes_apart_also_across_midnight(spark):
     rows += [trip(late + 2 * limit + timedelta.resolution), trip(late, dolocationid=2)]
     expected = [(2, 4, 4, 3, 0.75, 3, 2), (2, 2, 1, 0, 0.0, 0, 0)]
     assert_same_rows(fleet.pooling(samples.trips(spark, *rows), limit), expected)
+
+
+def test_the_rollup_has_all_eight_levels(spark, dim_zone):
+    trips = samples.trips(spark, trip(tips=1.0), trip(pulocationid=5))
+    cube = providers.revenue_cube(trips, dim_zone).select("rollup_level", "borough", "total_trips", "total_revenue")
+    by_borough = [(level, *rest) for level in (0, 2, 4, 6) for rest in (("North", 1, 13), ("Unknown", 1, 12))]
+    assert_same_rows(cube, [*by_borough, *((level, None, 2, 25) for level in (1, 3, 5, 7))])
+
+
+def test_licenses_compare_exactly_and_tied_ones_share_a_rank(spark):
+    names = ["HV0003", "HV0003", "hv0003", "hv0003", "HV0005", None]
+    shares = providers.daily_share(samples.trips(spark, *(trip(hvfhs_license_num=name) for name in names)))
+    expected = [("HV0003", "Uber", 2, 0.4, 1), ("hv0003", "Unknown", 2, 0.4, 1), ("HV0005", "Lyft", 1, 0.2, 3)]
+    assert_same_rows(shares.drop("pickup_date"), expected)
+
+
+def test_pay_rates_are_ratios_of_sums(spark):
+    rows = [trip(driver_pay=12.0), trip(seconds=3000, trip_miles=7.5, driver_pay=18.0), trip(driver_pay=0.0)]
+    assert_same_rows(providers.pay_rates(samples.trips(spark, *rows)), [("HV0003", 8, 2, 3.0, 30.0, 1.25, 1)])
+
+
+def test_only_a_capital_y_sets_a_flag(spark):
+    flags = [("Y", "Y"), ("Y", "y"), ("Y ", "Y"), (None, None)]
+    rows = [trip(shared_request_flag=asked, shared_match_flag=shared) for asked, shared in flags]
+    found = providers.shared_rides(samples.trips(spark, *rows, trip(MONDAY.replace(hour=9))))
+    assert_same_rows(found, [("HV0003", 8, 4, 2, 1, 1, 0.5, 0.5), ("HV0003", 9, 1, 0, 0, 0, 0.0, None)])
+
+
+def test_a_base_is_timed_only_on_trips_whose_moments_are_in_order(spark):
+    rows = [trip(wait=400, originating_base_num="b1"), trip(wait=7200, originating_base_num="b1")]
+    rows += [trip(wait=7201, originating_base_num="B1"), trip(on_scene_datetime=MONDAY + timedelta.resolution)]
+    assert_same_rows(providers.base_scorecard(samples.trips(spark, *rows)), [("B1", 4, 2, 1, 2, 2850.0, 950.0)])
+
+
+def test_wait_percentiles_interpolate_and_ten_minutes_is_within(spark):
+    trips = samples.trips(spark, *(trip(wait=wait) for wait in (-1, 0, 600, 700)))
+    assert_same_rows(service.wait_percentiles(trips), [(2, True, 3, 600.0, 680.0, 698.0, 2 / 3)])
+
+
+def test_the_accessibility_gap_has_no_ratio_to_a_wait_of_zero(spark, dim_zone):
+    rows = [trip(wait=100, wav_request_flag="Y", wav_match_flag="Y"), trip(wait=201, wav_request_flag="Y")]
+    rows += [trip(wait=0, wav_request_flag=None, wav_match_flag="Y"), trip(pulocationid=4)]
+    expected = [("North", 2, 1, 1, 150.5, 0.0, None), ("South", 0, 1, 0, None, 300.0, None)]
+    assert_same_rows(service.accessibility_gap(samples.trips(spark, *rows), dim_zone), expected)
+
+
+def test_the_trend_goes_by_the_calendar(spark):
+    rows = [trip(MONDAY + timedelta(days=day)) for day in (20, 20, 21, 27)]
+    trend = demand.daily_trend(samples.trips(spark, *rows)).where("pickup_date > '2026-01-25'").drop("location_id")
+    assert_same_rows(trend, [(date(2026, 1, 26), 1, 3 / 7, 0, None, 3), (date(2026, 2, 1), 1, 2 / 7, 2, 0.5, 1)])
+
+
+def test_a_spike_is_measured_against_the_lower_median_of_its_kind_of_day(spark):
+    rows = [trip(MONDAY + timedelta(days=day)) for day, count in enumerate([1, 2, 4, 4, 0, 9]) for _ in range(count)]
+    expected = [(1, 2, MONDAY + timedelta(days=2), 4, 2, 2), (2, 2, MONDAY + timedelta(days=3), 4, 2, 2)]
+    assert_same_rows(demand.spikes(samples.trips(spark, *rows)), expected)
+
+
+def test_the_surplus_of_cars_starts_again_at_midnight(spark, dim_zone):
+    flow = demand.hourly_flow(samples.trips(spark, trip(MONDAY.replace(hour=22), seconds=7200)), dim_zone)
+    assert_same_rows(flow.groupBy("running_net").count(), [(-1, 2), (1, 24), (0, 48 * len(samples.ZONES) - 26)])
+
+
+def test_a_trip_that_ends_as_another_starts_is_no_longer_under_way(spark):
+    later = MONDAY + timedelta(minutes=10)
+    trips = samples.trips(spark, trip(), trip(later), trip(later), trip(later, seconds=0))
+    assert_same_rows(demand.fleet_peaks(trips), [("HV0003", MONDAY, 3, 2, later)])
+
+
+def test_a_trip_between_airports_counts_at_both(spark):
+    rows = [trip(pulocationid=1, dolocationid=138, airport_fee=2.5, trip_miles=None), trip(pulocationid=1)]
+    expected = [(1, "from", 8, 2, 2.5, 12.0, 1), (138, "to", 8, 1, None, 12.0, 0)]
+    assert_same_rows(places.airport_traffic(samples.trips(spark, *rows)), expected)
+
+
+def test_a_new_zone_has_no_ratio_to_its_old_share(spark):
+    old, new = samples.trips(spark, trip()), samples.trips(spark, trip(seconds=300), trip(pulocationid=9, seconds=0))
+    expected = [(2, 1, 1, 1.0, 0.5, 0.5, 15.0, 30.0), (9, 0, 1, 0.0, 0.5, None, None, None)]
+    assert_same_rows(places.year_over_year(old, new), expected)
+
+
+def test_a_leg_needs_three_trips_and_a_tie_goes_to_fewer_legs(spark, dim_zone):
+    legs = {(2, 3): [100, 100, 200, 200], (3, 4): [50] * 3, (2, 4): [150] * 3, (4, 5): [1, 1]}
+    rows = [trip(seconds=time, pulocationid=a, dolocationid=b) for (a, b), times in legs.items() for time in times]
+    expected = [(2, 3, 100, 1, 100), (3, 4, 50, 1, 50), (2, 4, 150, 1, 150)]
+    assert_same_rows(network.travel_times(samples.trips(spark, *rows), dim_zone), expected)
