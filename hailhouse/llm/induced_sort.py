@@ -30,7 +30,7 @@ def terminated(strings: Ragged) -> np.ndarray:
 
 
 def sorted_suffixes(
-    chunks: Iterable[np.ndarray], depth: int, store: SpillStore, batch_rows: int = 2**16
+    chunks: Iterable[np.ndarray], depth: int, store: SpillStore, batch_rows: int = 2**15
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All suffixes of the ``terminated`` chunks, largest first, in batches.
 

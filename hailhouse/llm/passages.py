@@ -17,7 +17,7 @@ from hailhouse.llm.text import ragged, ranges, runs, scramble
 
 _ANCHORS = Topic("anchors", np.dtype([("key", "u8"), ("place", "i8"), ("repeated", "?")]))
 _HOMES = Topic("homes", np.dtype("i8"))
-_SEGMENTS_PER_BLOCK = 250_000
+_SEGMENTS_PER_BLOCK = 125_000
 _WINDOWS_AT_ONCE = 2**15
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 

@@ -20,11 +20,11 @@ from hailhouse.llm.spill import SpillQueue, SpillStore
 from hailhouse.llm.text import blocks, ragged, ranges, runs, sorted_groups
 from hailhouse.sources.scratch import materialize, materialize_with_totals, scratch_folder
 
-_CHUNK_BYTES = 2**19
+_CHUNK_BYTES = 2**18
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**20, memory_bytes: int = 64 * 2**20
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**20, memory_bytes: int = 32 * 2**20
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts earlier.
 
@@ -78,6 +78,8 @@ def _search_shards(
 ) -> Iterator[pa.RecordBatch]:
     with SpillStore(folder, memory_bytes) as store:
         for shard in sorted_groups(batches, "shard"):
+            # Arrow's allocator would otherwise hold on to the peak of every earlier shard and step.
+            pa.default_memory_pool().release_unused()
             yield from _search_shard(shard, width, store)
 
 
