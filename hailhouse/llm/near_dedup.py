@@ -111,10 +111,10 @@ def _open_pairs(
     needed = F.ceil(F.sum("load") / cell_words)
     guests = materialize(strays.groupBy("bucket").agg(needed.alias("stray_groups"), F.max("reach").alias("longest")))
     hosts = hopeful.join(guests, "bucket").where("size <= longest")
-    strays = strays.join(materialize(hosts.groupBy("bucket").agg(needed.alias("host_groups"))), "bucket")
+    grids = materialize(hosts.groupBy("bucket", "stray_groups").agg(needed.alias("host_groups")))
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        side = side.withColumn(own, _lot(f"{own}_groups"))
+        side = side.select("bucket", "doc_id", "root").join(grids, "bucket").withColumn(own, _lot(f"{own}_groups"))
         side = side.withColumn(other, F.expr(f"explode(sequence(0L, {other}_groups - 1))"))
         return side.select(F.xxhash64("bucket", "stray", "host").alias("cell"), "doc_id", "root")
 
