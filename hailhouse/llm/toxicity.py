@@ -123,7 +123,7 @@ def _telling_features(examples: pa.Table, limit: int) -> tuple[np.ndarray, np.nd
     for block in blocks(examples.to_batches()):
         sentences = _split(ragged(block["text"]))
         words = Ragged(sentences.words.values, sentences.words.offsets[sentences.starts.offsets])
-        owners, codes = np.divmod(np.unique(words.owners() * 2**32 + words.values, return_counts=True)[0], 2**32)
+        owners, codes = np.divmod(np.unique(words.owners() * 2**32 + words.values), 2**32)
         found = sentences.features[codes]
         of_toxic = found[block["label"].to_numpy()[owners] == 1].ravel()
         np.add.at(everywhere, found.ravel() % _COUNT_SLOTS, np.int32(1))
