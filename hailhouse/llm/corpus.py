@@ -42,7 +42,15 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The identified documents, with all their columns, except those whose verdict is not ``kept``."""
-    return _in_order_of(docs, docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "anti"))
+    return _in_order_of(docs, docs.join(unbounded(verdicts.where("NOT kept").select("doc_id")), "doc_id", "anti"))
+
+
+def unbounded(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join as growing with the corpus.
+
+    It is then hashed partition by partition at every size and never broadcast, and the wide side isn't sorted.
+    """
+    return narrow.hint("shuffle_hash")
 
 
 def agreed(labelled: DataFrame) -> DataFrame:

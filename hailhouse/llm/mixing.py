@@ -53,7 +53,8 @@ def mix(
 def resample(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     """The identified documents with all their columns, each as many times as the mixture has ``copies`` of it."""
     drawn = mixture.select(F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"))
-    return docs.select("doc_id", F.struct("*").alias("document")).join(drawn, "doc_id").select("document.*")
+    whole = docs.select("doc_id", F.struct("*").alias("document"))
+    return whole.join(corpus.unbounded(drawn), "doc_id").select("document.*")
 
 
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: Sequence[str], max_docs: int) -> DataFrame:
