@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailhouse.sources.frames import literal_rows
@@ -82,7 +82,7 @@ def with_prediction(spec: ModelSpec, weights: Weights | None, trips: DataFrame)
     for name, category in spec.categories.items():
         value, effect = f"_{name}", f"_{name}_effect"
         effects = literal_rows(trips.sparkSession, weights.get(name, {}).items(), {value: "string", effect: "double"})
-        trips = trips.join(effects, F.expr(f"CAST({category} AS STRING) = {value}"), "left")
+        trips = trips.join(effects, _label(category) == F.col(value), "left")
         score += F.coalesce(effect, F.lit(0.0))
     if spec.bounds:
         lowest, highest = map(F.lit, spec.bounds)
@@ -90,9 +90,14 @@ def with_prediction(spec: ModelSpec, weights: Weights | None, trips: DataFrame)
     return trips.withColumn(spec.prediction, 1 / (1 + F.exp(-score)))
 
 
+def _label(category: str) -> Column:
+    """A category's value as text, in brackets because MLlib takes no empty label."""
+    return F.expr(f"concat('[', CAST({category} AS STRING), ']')")
+
+
 def _cells(spec: ModelSpec, trips: DataFrame) -> DataFrame:
     """One row per cell: its categories, its mean numbers and ``label``, and its trips as ``weight``."""
-    features = {name: F.expr(text).cast("string") for name, text in spec.categories.items()}
+    features = {name: _label(text) for name, text in spec.categories.items()}
     features |= {name: F.expr(text) for name, text in spec.numbers.items()}
     cell = [*spec.categories, *(F.floor(F.col(name) / _CELL_WIDTH) for name in spec.numbers)]
     if spec.bounds:

@@ -11,6 +11,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary: list[str] = []
 
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -54,8 +55,12 @@ class FileSystem:
         folder = self._path(f"{parent}/{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
-        return self._fs.makeQualified(folder).toString()
+        self._temporary.append(self._fs.makeQualified(folder).toString())
+        return self._temporary[-1]
 
-    def remove_folder(self, folder: str) -> None:
-        """Only for scratch tables, which remove what they wrote into a temporary folder of their own."""
-        self._fs.delete(self._path(folder), True)
+    def remove_temporary(self, path: str) -> None:
+        """Remove something early from a temporary folder that this object made. Any other path is refused."""
+        target = self._path(path)
+        if not target.toString().startswith(tuple(f"{folder}/" for folder in self._temporary)):
+            raise ValueError(f"{path} is not in a temporary folder of this job")
+        self._fs.delete(target, True)

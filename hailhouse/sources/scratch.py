@@ -28,7 +28,9 @@ class ScratchTable:
 
     def __init__(self, rows: DataFrame, partition_by: str | None = None, /, **aggregates: str):
         spark, observation = rows.sparkSession, Observation()
-        self._path, self._partition_by = f"{scratch_folder(spark, 'step')}/rows", partition_by
+        root = _shared_root(spark)
+        self._files, self._partition_by = FileSystem(spark, root), partition_by
+        self._path = f"{self._files.create_temporary_folder(root, 'hailhouse-step')}/rows"
         if aggregates:
             rows = rows.observe(observation, *(F.expr(text).alias(name) for name, text in aggregates.items()))
         with default_setting(spark, _FREE_SHUFFLES, "true"):
@@ -40,7 +42,7 @@ class ScratchTable:
     def discard(self, partition: str | None = None) -> None:
         """Remove the files of one partition, or all, before the application ends."""
         folder = self._path if partition is None else f"{self._path}/{self._partition_by}={quote(partition, safe='')}"
-        FileSystem(self.rows.sparkSession, self._path).remove_folder(folder)
+        self._files.remove_temporary(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

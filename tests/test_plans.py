@@ -6,7 +6,8 @@ import pytest
 
 from hailhouse.directory import QUERIES
 from hailhouse.session import compilable_code
-from hailhouse.sources.scratch import checkpoint, materialize
+from hailhouse.sources.filesystem import FileSystem
+from hailhouse.sources.scratch import ScratchTable, checkpoint, materialize
 
 VIEW_QUERIES = [
     "daily_demand",
@@ -112,6 +113,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_only_a_jobs_own_scratch_files_can_be_removed(spark, tmp_path):
+    stored, files = ScratchTable(spark.range(4).selectExpr("id", "id % 2 AS part"), "part"), FileSystem(spark, "/")
+    stored.discard("0")
+    assert {file.split("/")[-2] for file in stored.rows.inputFiles() if files.is_file(file)} == {"part=1"}
+    own = files.create_temporary_folder(str(tmp_path), "own")
+    for path in (str(tmp_path), f"{own}/.."):
+        with pytest.raises(ValueError, match="not in a temporary folder"):
+            files.remove_temporary(path)
+
+
 def test_a_borrowed_session_gets_its_settings_back(spark):
     session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
     session.conf.unset(setting)
