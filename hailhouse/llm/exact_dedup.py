@@ -85,7 +85,8 @@ def grace_groups(records: Iterable[pa.RecordBatch], store: SpillStore, depth: in
     loads = _loads(records, store.memory_bytes)
     first, second = next(loads, None), next(loads, None)
     if second is None:
-        yield from [] if first is None else [_settled(first, *_contest(first))]
+        if first is not None:
+            yield _settled(first, *_contest(first))
         return
     buckets = SpillQueue(store)
     for load in chain([first, second], loads):
