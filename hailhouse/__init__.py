@@ -1,3 +1,3 @@
 """A ride-hail trip warehouse on Spark: loading, star schema, checks, reports, models and streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

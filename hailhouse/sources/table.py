@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.schemas import Schema, ddl
-from hailhouse.session import shuffle_partitions
+from hailhouse.session import default_setting, shuffle_partitions
 from hailhouse.sources import catalog
 from hailhouse.sources.filesystem import FileSystem
 from hailhouse.sources.frames import conform, literal_rows
@@ -166,8 +166,12 @@ class Table:
         current = self.version()
         self._commit(current, _in_partitions(current.folders, partitions), self._write(rows, into), notes)
 
-    def replace_folders(self, rows: DataFrame, folders: list[str], notes: dict | None = None) -> None:
-        self._commit(self.version(), folders, self._write(rows), notes)
+    def merge_folders(self, merges: Sequence[Merge], notes: dict | None = None) -> None:
+        """Replace the merges' folders with their rows, in one job and one step."""
+        # Otherwise Spark runs a union of single partitions as one task.
+        with default_setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
+            added = self._write(reduce(DataFrame.union, (merge.rows for merge in merges)))
+        self._commit(self.version(), [folder for merge in merges for folder in merge.folders], added, notes)
 
     def drop_partitions(self, partitions: Iterable, notes: dict | None = None) -> None:
         """Empty the given partitions. No file is read or written for it."""
@@ -188,7 +192,10 @@ class Table:
         Of a table without partitions, it is the groups of small files that are rewritten and counted.
         """
         if not self.spec.partitioning:
-            return sum(map(self._apply, self.small_file_merges(TARGET_FILE_BYTES)))
+            batches = list(self.small_file_merges(TARGET_FILE_BYTES))
+            for merges in batches:
+                self.merge_folders(merges)
+            return sum(map(len, batches))
         writes = Counter(map(partition_of, self.version().folders))
         scattered = [partition for partition, count in writes.items() if count > 1]
         if scattered:
@@ -223,11 +230,6 @@ class Table:
         found = self._leaf_folders("write_id=*") + self._files.glob(f"{self.path}/versions/*/*")
         return [path for path in found if path not in live]
 
-    def _apply(self, merges: list[Merge]) -> int:
-        folders = [folder for merge in merges for folder in merge.folders]
-        self.replace_folders(reduce(DataFrame.union, (merge.rows for merge in merges)), folders)
-        return len(merges)
-
     def _commit(
         self, base: Version, removed: list[str], added: list[str], notes: dict | None, check: Check | None = None
     ) -> None:

@@ -8,7 +8,6 @@ to the first, and keeps them all in ``origins``.
 import logging
 import uuid
 from collections.abc import Callable, Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,14 +77,13 @@ class StagedLoads:
     def merge_small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Merge small files across loads into files of up to ``target_bytes``. No row changes."""
         for merges in self.table.small_file_merges(target_bytes):
-            by_folder, shared, parts = self._by_folder(), {}, []
+            by_folder, moved = self._by_folder(), []
+            shared = {folder: loads for folder, loads in by_folder.items() if loads != [folder]}
             for merge in merges:
                 folder = _new_folder()
                 shared[folder] = sorted({key for old in merge.folders for key in by_folder[partition_of(old)]})
-                parts.append(merge.rows.withColumn("folder", F.lit(folder)))
-            shared |= {folder: loads for folder, loads in by_folder.items() if loads != [folder]}
-            replaced = [old for merge in merges for old in merge.folders]
-            self.table.replace_folders(reduce(DataFrame.union, parts), replaced, {"shared": shared})
+                moved.append(merge._replace(rows=merge.rows.withColumn("folder", F.lit(folder))))
+            self.table.merge_folders(moved, {"shared": shared})
 
     def _by_folder(self) -> dict[str, list[str]]:
         version = self.table.version()

@@ -153,6 +153,22 @@ def test_repeats_are_folded_across_files_that_can_still_be_replaced(spark, wareh
     assert StagedLoads(warehouse).read(StagedLoads(warehouse).keys()).count() == 2
 
 
+def test_folding_all_deliveries_leaves_their_distinct_rows(spark, warehouse, city_dir):
+    DeliveryLoader(warehouse, inputs.deliveries(spark, city_dir)).run()
+    StagedLoads(warehouse).fold_repeats()
+    distinct = f"SELECT {', '.join(schemas.TRIP)}, count(*) FROM all_staged WHERE dataset IS NOT NULL GROUP BY ALL"
+    folded = warehouse[TRIP_RAW].read().select(*schemas.TRIP, "copies")
+    assert_same_rows(folded, sql_rows(city_dir, over_layers(distinct)))
+
+
+def test_compaction_reports_every_delivery_with_its_rows_unchanged(spark, awkward_dir):
+    report = queries.compact_staging(spark, awkward_dir).where("files_after = 1 AND files_before > 1")
+    staged = """
+        SELECT delivery_id, dataset, count(source_table), count(source_table)
+        FROM (SELECT DISTINCT delivery_id, dataset FROM trip_deliveries) NATURAL LEFT JOIN all_staged GROUP BY ALL"""
+    assert_same_rows(report.drop("files_before", "files_after"), sql_rows(awkward_dir, over_layers(staged)))
+
+
 def test_small_files_are_merged_and_large_ones_left_alone(spark, warehouse):
     large = delivery(1, "large", samples.random_trips(random.Random(0), 5000))
     small = [delivery(number, "small", [trip(tips=float(number))]) for number in (2, 3, 4)]

@@ -1,7 +1,9 @@
 """Stored tables change completely or not at all, and the catalog follows them."""
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 
@@ -81,6 +83,17 @@ def test_compaction_merges_appended_files_and_keeps_rows_and_notes(warehouse, ro
     assert table.compact() == 0
 
 
+def test_each_group_of_small_files_becomes_a_file_of_its_own(warehouse, rows):
+    table = warehouse[replace(PLAIN, appendable=True)]
+    for number in range(6):
+        table.append(rows((number, "a")).coalesce(1))
+    size = max(Path(urlparse(file).path).stat().st_size for file in table.read().inputFiles())
+    for merges in table.small_file_merges(target_bytes=2 * size):
+        table.merge_folders(merges)
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read().select("id"), zip(range(6)))
+
+
 @pytest.mark.parametrize("spec", [PLAIN, BY_TENS], ids=lambda spec: spec.name)
 def test_sql_sees_only_what_is_published(spark, warehouse, rows, spec):
     table = warehouse[spec]
