@@ -42,7 +42,7 @@ def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness(), cell_word
     sketched = materialize(docs.mapInArrow(partial(_sketches, likeness), schema))
     copies = _same_wording(sketched)
     members, split_members = _bucket_members(sketched.join(copies, "doc_id", "anti"), cell_words)
-    candidates = materialize(docs.join(members.select("doc_id").distinct(), "doc_id"))
+    candidates = materialize(docs.join(corpus.unbounded(members.select("doc_id").distinct()), "doc_id"))
 
     cell = F.xxhash64("bucket", _lot("cells")).alias("cell")
     roots = components(_search(members.select(cell, "doc_id", F.col("doc_id").alias("root")), candidates, likeness))
@@ -75,7 +75,8 @@ def _bucket_members(sketched: DataFrame, cell_words: int) -> tuple[DataFrame, in
     # Close copies meet in most of their buckets. Of buckets with the same members, one is enough.
     distinct = buckets.where("texts > 1").groupBy("company", "load").agg(F.min("bucket").alias("bucket"))
     distinct = materialize(distinct.select("bucket", F.ceil(F.col("load") / cell_words).alias("cells")))
-    members, totals = materialize_with_totals(entries.join(distinct, "bucket"), split="count_if(cells > 1)")
+    members = entries.join(corpus.unbounded(distinct), "bucket")
+    members, totals = materialize_with_totals(members, split="count_if(cells > 1)")
     return members, totals["split"]
 
 
@@ -127,7 +128,7 @@ def _lot(count: str) -> Column:
 
 def _search(cells: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the ``root`` ids of near copies that share a ``cell``."""
-    filled = cells.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
+    filled = corpus.unbounded(cells).join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
     return filled.mapInArrow(partial(_links, likeness), "first bigint, second bigint")
 
 
