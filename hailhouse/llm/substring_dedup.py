@@ -40,7 +40,7 @@ def remove_repeats(
     spans = _repeated_spans(docs, min_bytes, shard_bytes, memory_bytes)
     by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, text binary"
-    return docs.join(materialize(by_document), "doc_id", "left").mapInArrow(_cut_out, schema)
+    return docs.join(corpus.unbounded(materialize(by_document)), "doc_id", "left").mapInArrow(_cut_out, schema)
 
 
 def _repeated_spans(docs: DataFrame, width: int, shard_bytes: int, memory_bytes: int) -> DataFrame:
