@@ -34,10 +34,13 @@ _HOURS_PER_FOLDER, _GRID = 6, 8
 _TIME_FOLDER = Partitioning("time_cell", "bigint", f"date_id * 100L + time_id div {_HOURS_PER_FOLDER}")
 _ZONE_FOLDER = Partitioning("zone_cell", "int", f"pmod(pu_location_id, {_GRID}) * 100 + pmod(do_location_id, {_GRID})")
 
-_COPIES = {
-    PLAIN: replace(FACT_TRIP, partitioning=None, sort_by=()),
-    BY_TIME: replace(FACT_TRIP, partitioning=_TIME_FOLDER),
-    BY_ZONE: replace(FACT_TRIP, partitioning=_ZONE_FOLDER, sort_by=("pu_location_id", "do_location_id")),
+LAYOUTS = {
+    PLAIN: replace(FACT_TRIP, name="fact_trip_plain", partitioning=None, sort_by=()),
+    BY_DATE: FACT_TRIP,
+    BY_TIME: replace(FACT_TRIP, name="fact_trip_by_time", partitioning=_TIME_FOLDER),
+    BY_ZONE: replace(
+        FACT_TRIP, name="fact_trip_by_zone", partitioning=_ZONE_FOLDER, sort_by=("pu_location_id", "do_location_id")
+    ),
 }
 
 LAYOUT_TIMINGS = TableSpec(
@@ -109,16 +112,12 @@ def dropped_off_in_zone(zone: int) -> Selection:
     return Selection(f"do_location_id = {zone}", {BY_ZONE: lambda cell: cell % 100 == zone % _GRID})
 
 
-def store_layouts(warehouse: Warehouse, *layouts: str) -> dict[str, Table]:
-    """The whole fact table in each of the layouts. All but its own are stored as copies beside it."""
-    fact = warehouse[FACT_TRIP]
-    copies = {
-        name: warehouse[replace(_COPIES[name], name=f"{FACT_TRIP.name}_{name}")] for name in layouts if name != BY_DATE
-    }
-    if copies:
-        rows = fact.read()
-        warehouse.run_together(*(partial(copy.replace, rows) for copy in copies.values()))
-    return {name: copies.get(name, fact) for name in layouts}
+def store_layouts(warehouse: Warehouse, *layouts: str, source: str = BY_DATE) -> dict[str, Table]:
+    """The whole fact table in each of the layouts, copied from the ``source`` layout in which it was built."""
+    tables, rows = {name: warehouse[LAYOUTS[name]] for name in layouts}, warehouse[LAYOUTS[source]].read()
+    if copies := [partial(table.replace, rows) for name, table in tables.items() if name != source]:
+        warehouse.run_together(*copies)
+    return tables
 
 
 def benchmark(warehouse: Warehouse) -> DataFrame:

@@ -115,8 +115,10 @@ def _before_and_after(
     spark: SparkSession, data_dir: str, arranged: str, **reports: tuple[str, layout.Selection]
 ) -> DataFrame:
     """The reports' rows from the plain and from the arranged fact table, each with what its read cost."""
-    warehouse, moments = star_warehouse(spark, data_dir), {layout.PLAIN: "before", arranged: "after"}
-    results, timings = layout.compare_layouts(warehouse, layout.store_layouts(warehouse, *moments), reports)
+    warehouse = star_warehouse(spark, data_dir, fact_spec=layout.LAYOUTS[layout.PLAIN])
+    moments = {layout.PLAIN: "before", arranged: "after"}
+    tables = layout.store_layouts(warehouse, *moments, source=layout.PLAIN)
+    results, timings = layout.compare_layouts(warehouse, tables, reports)
     labelled = (
         results[cost.query, cost.layout].selectExpr(
             f"'{moments[cost.layout]}' AS layout",

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hailhouse.sources import inputs
+from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import dimensions, modeled, rules, star
 from hailhouse.warehouse.store import Warehouse
+from hailhouse.warehouse.tables import FACT_TRIP
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,9 +14,11 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.zone_dimension(inputs.zone_list(spark, data_dir))
 
 
-def star_warehouse(spark: SparkSession, data_dir: str, trips: DataFrame | None = None) -> Warehouse:
+def star_warehouse(
+    spark: SparkSession, data_dir: str, trips: DataFrame | None = None, fact_spec: TableSpec = FACT_TRIP
+) -> Warehouse:
     """A temporary warehouse with the modeled table and the star of the folder's monthly file, or of ``trips``."""
     warehouse = Warehouse.temporary(spark)
     modeled.build_modeled(warehouse, rules.staged_trips(inputs.trips(spark, data_dir) if trips is None else trips))
-    star.build_star(warehouse, inputs.zone_list(spark, data_dir))
+    star.build_star(warehouse, inputs.zone_list(spark, data_dir), fact_spec)
     return warehouse

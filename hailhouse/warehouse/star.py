@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.functions.clock import day_start
 from hailhouse.sources.scratch import materialize
+from hailhouse.sources.table import TableSpec
 from hailhouse.warehouse import dimensions, rules
 from hailhouse.warehouse.dimensions import store_dimension, stored_zones
 from hailhouse.warehouse.measures import FACT_KEYS
@@ -29,15 +30,15 @@ log = logging.getLogger(__name__)
 _LOCATIONS = ("pu_location_id", "do_location_id")
 
 
-def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None) -> None:
+def build_star(warehouse: Warehouse, zone_list: DataFrame | None = None, fact_spec: TableSpec = FACT_TRIP) -> None:
     """Replace the dimensions and then the fact table. Without a ``zone_list`` the stored zones stay.
 
     Trips without a license or with an unlisted zone go to the orphans table. A table whose new rows
     break a key, a required column or a foreign key keeps its old ones, and the job fails. Every step
-    replaces, so the job can be started again after a stop.
+    replaces, so the job can be started again after a stop. A layout trial passes its own ``fact_spec``.
     """
     clean, progress = warehouse[TRIP_CLEAN].read(), _progress(warehouse)
-    fact, orphans = warehouse[FACT_TRIP], warehouse[TRIP_ORPHANS]
+    fact, orphans = warehouse[fact_spec], warehouse[TRIP_ORPHANS]
     # From here until they are replaced, the two tables may not agree with the dimensions.
     for table in (fact, orphans):
         if table.exists():
