@@ -61,7 +61,8 @@ def _repeated_spans(docs: DataFrame, width: int, shard_bytes: int, memory_bytes:
     shards = passages.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(part_count(spark, total, shard_bytes))))
     shards = shards.drop("home").repartition("shard").sortWithinPartitions("shard", "doc_id", "start")
     search = partial(_search_shards, width, scratch_folder(spark, "spill"), memory_bytes)
-    return shards.mapInArrow(search, "doc_id bigint, start bigint, end bigint").union(copies)
+    # Stored on its own, the costly sorting isn't repeated when an executor is lost afterwards.
+    return materialize(shards.mapInArrow(search, "doc_id bigint, start bigint, end bigint")).union(copies)
 
 
 def _distinct(passages: DataFrame) -> tuple[DataFrame, int, DataFrame]:
