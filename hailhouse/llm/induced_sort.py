@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from hailhouse.llm.spill import SpillQueue, SpillStore
-from hailhouse.llm.text import Ragged, ragged, runs, stable_order
+from hailhouse.llm.text import Ragged, offsets_of, ragged, runs, stable_order
 
 _UP, _DOWN = 1, -1
 _UNLIMITED = np.iinfo(np.int16).max
@@ -30,17 +30,17 @@ def terminated(strings: Ragged) -> np.ndarray:
 
 
 def sorted_suffixes(
-    chunks: Iterable[np.ndarray], depth: int, store: SpillStore, batch_rows: int = 2**15
+    chunks: Iterable[np.ndarray], depth: int, store: SpillStore, batch_rows: int = 2**15, shortest: int = 0
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All suffixes of the ``terminated`` chunks, largest first, in batches.
 
     A batch has their positions in the chunks laid end to end, and how many bytes each has in common with the one
-    before, up to ``depth``. Matches stop at the end of a string. Memory holds the store's budget, one chunk and
-    a few batches.
+    before, up to ``depth``. Matches stop at the end of a string. Suffixes of fewer than ``shortest`` bytes may be
+    left out. Memory holds the store's budget, one chunk and a few batches.
     """
     if not 0 < depth < _UNLIMITED:
         raise ValueError(f"the depth must be from 1 to {_UNLIMITED - 1}")
-    for suffixes in _Level(store, np.arange(258), batch_rows).sort(chunks, depth):
+    for suffixes in _Level(store, np.arange(258), batch_rows).sort(chunks, depth, shortest):
         yield _positions(suffixes), suffixes["common"].to_numpy()
 
 
@@ -54,57 +54,65 @@ class _Level:
         self._store, self._bounds, self._batch_rows = store, lane_bounds, batch_rows
         self.symbol_type = np.min_scalar_type(lane_bounds[-1])
 
-    def sort(self, text: Iterable[np.ndarray], depth: int = 0) -> Iterator[pa.RecordBatch]:
-        """The tuples of all suffixes, largest first; with a ``depth``, they have ``common`` too."""
-        chunks, seeds, firsts = SpillQueue(self._store), SpillQueue(self._store), [0]
+    def sort(self, text: Iterable[np.ndarray], depth: int = 0, shortest: int = 0) -> Iterator[pa.RecordBatch]:
+        """The tuples of the suffixes, largest first; with a ``depth``, they have ``common`` too."""
+        chunks, spellings, kinds = SpillQueue(self._store), SpillQueue(self._store), SpillQueue(self._store)
+        first_seeds, first_kinds = [0], [0]
         for symbols in text:
-            starts, ends = _stretches(symbols)
-            opens_string = (starts == 0) | (symbols[starts - 1] == 0)
-            origins = np.where(opens_string, -1, firsts[-1] - 1 + np.arange(len(ends)))
-            seeds.push(self._lanes(symbols[ends]), _tuples(symbols, starts, ends, origins))
+            spelling, distinct, last_symbols = _distinct_stretches(symbols, first_kinds[-1])
+            kinds.push(self._lanes(last_symbols), distinct)
+            spellings.push(0, pa.record_batch({"kind": spelling}))
             chunks.push(0, pa.record_batch({"symbol": symbols}))
-            firsts.append(firsts[-1] + len(ends))
-        ranks = self._seed_ranks(seeds, np.array(firsts))
-        for suffixes, _ in self._induce(self._ordered_seeds(chunks, ranks, depth), depth):
+            first_seeds.append(first_seeds[-1] + len(spelling))
+            first_kinds.append(first_kinds[-1] + len(distinct) + 1)
+        numbers, count, pivots = self._number_stretches(kinds, np.array(first_kinds))
+        numbered = (of_kind[seeds["kind"].to_numpy()] for of_kind, seeds in zip(numbers.by_chunk(), spellings.drain(0)))
+        ranks = self._seed_ranks(numbered, count, pivots, np.array(first_seeds))
+        for suffixes, _ in self._induce(self._ordered_seeds(chunks, ranks, depth, shortest), depth):
             yield suffixes
 
-    def _seed_ranks(self, seeds: SpillQueue, firsts: np.ndarray) -> Iterator[np.ndarray]:
-        """For each chunk, the places of its seeds among all seeds."""
-        numbers, count, pivots = self._number_stretches(seeds, firsts)
+    def _seed_ranks(
+        self, numbered: Iterator[np.ndarray], count: int, pivots: np.ndarray, firsts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each chunk, the places of its seeds among all seeds, given the numbers of the stretches they start."""
         if not count:
-            return map(np.arange, firsts, firsts[1:])
+            return (first + np.arange(len(numbers)) for first, numbers in zip(firsts, numbered))
         bounds = np.unique([0, 1, *(count + 1 - pivots), *(count + 2 - pivots), count + 1])
         deeper = _Level(self._store, bounds, self._batch_rows)
-        names = (np.where(n > 0, count + 1 - n, 0).astype(deeper.symbol_type) for n in numbers.by_chunk())
-        ranks, remaining = _SeedValues(self._store, firsts), firsts[-1]
+        names = (np.where(n > 0, count + 1 - n, 0).astype(deeper.symbol_type) for n in numbered)
+        ranks, remaining = _ChunkValues(self._store, firsts), firsts[-1]
         for suffixes in deeper.sort(names):
             ranks.set(_positions(suffixes), remaining - 1 - np.arange(len(suffixes)))
             remaining -= len(suffixes)
         return ranks.by_chunk()
 
-    def _number_stretches(self, seeds: SpillQueue, firsts: np.ndarray) -> tuple["_SeedValues", int, np.ndarray]:
+    def _number_stretches(self, kinds: SpillQueue, firsts: np.ndarray) -> tuple["_ChunkValues", int, np.ndarray]:
         """Induction from unordered seeds sorts their stretches. Number the distinct ones from 1, largest first.
 
         Also returns how many there are, and the number at every batch's worth of seeds, which delimit the next lanes.
         """
-        numbers, pivots, count, seen = _SeedValues(self._store, firsts), [], 0, 0
+        numbers, pivots, count, last_seed = _ChunkValues(self._store, firsts), [], 0, -1
         previous = pa.array([b""])
-        for suffixes, is_small in self._induce(seeds, 0):
-            origins = suffixes["origin"].to_numpy()
-            whole = np.flatnonzero(is_small & (suffixes["left"].to_numpy() == 0) & (origins >= 0))
+        for suffixes, is_small in self._induce(kinds, 0):
+            whole = np.flatnonzero(is_small & (suffixes["left"].to_numpy() == 0))
             if len(whole):
                 stretches = pa.concat_arrays([previous, suffixes["stretch"].take(whole)])
                 found = count + np.cumsum(pc.not_equal(stretches[1:], stretches[:-1]))
-                numbers.set(origins[whole], found)
-                pivots.extend(found[-seen % self._batch_rows :: self._batch_rows])
-                previous, count, seen = stretches[-1:], int(found[-1]), seen + len(whole)
+                numbers.set(suffixes["origin"].to_numpy()[whole], found)
+                last_seeds = last_seed + offsets_of(suffixes["copies"].to_numpy()[whole])
+                pivots.extend(found[np.diff(last_seeds // self._batch_rows) > 0])
+                previous, count, last_seed = stretches[-1:], int(found[-1]), last_seeds[-1]
         return numbers, count, np.array(pivots)
 
-    def _ordered_seeds(self, chunks: SpillQueue, ranks: Iterator[np.ndarray], depth: int) -> SpillQueue:
+    def _ordered_seeds(self, chunks: SpillQueue, ranks: Iterator[np.ndarray], depth: int, shortest: int) -> SpillQueue:
         by_rank, position = SpillQueue(self._store), 0
         for chunk, rank in zip(chunks.drain(0), ranks):
             symbols = chunk["symbol"].to_numpy()
             starts, ends = _stretches(symbols)
+            if shortest:
+                # A seed induces only the suffixes of its own stretch, so the others don't miss it.
+                needed = _room(symbols, starts) >= shortest
+                starts, ends, rank = starts[needed], ends[needed], rank[needed]
             more = _heads(symbols, ends, depth) if depth else {}
             tuples = _tuples(symbols, starts, ends, position + starts, rank=rank, symbol=symbols[ends], **more)
             by_rank.push(rank // self._batch_rows, tuples)
@@ -228,21 +236,21 @@ class _CommonPrefixes:
         return {"common": common, "run": run}
 
 
-class _SeedValues:
-    """A number per seed, set in any order and read back chunk by chunk. Seeds that got none have 0."""
+class _ChunkValues:
+    """A number per item, set in any order and read back chunk by chunk. Items that got none have 0."""
 
     def __init__(self, store: SpillStore, firsts: np.ndarray):
         self._queue, self._firsts = SpillQueue(store), firsts
 
-    def set(self, seeds: np.ndarray, values: np.ndarray) -> None:
-        chunks = np.searchsorted(self._firsts, seeds, "right") - 1
-        self._queue.push(chunks, pa.record_batch({"seed": seeds, "value": values}))
+    def set(self, items: np.ndarray, values: np.ndarray) -> None:
+        chunks = np.searchsorted(self._firsts, items, "right") - 1
+        self._queue.push(chunks, pa.record_batch({"item": items, "value": values}))
 
     def by_chunk(self) -> Iterator[np.ndarray]:
         for chunk, size in enumerate(np.diff(self._firsts)):
             values = np.zeros(size, np.int64)
             for batch in self._queue.drain(chunk, np.inf):
-                values[batch["seed"].to_numpy() - self._firsts[chunk]] = batch["value"].to_numpy()
+                values[batch["item"].to_numpy() - self._firsts[chunk]] = batch["value"].to_numpy()
             yield values
 
 
@@ -256,12 +264,33 @@ def _stretches(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, seeds[:-1] + (symbols[seeds[:-1]] == 0)), seeds
 
 
+def _distinct_stretches(symbols: np.ndarray, first_kind: int) -> tuple[np.ndarray, pa.RecordBatch, np.ndarray]:
+    """Equal stretches get equal names, so a chunk has each *kind* of them sorted only once.
+
+    Returns the kind that starts at each seed, from 1, or 0 at the end of a string; a tuple for each kind, with its
+    ``copies`` and the ``origin`` ``first_kind`` plus that number; and the last symbol of each.
+    """
+    _, seeds = _stretches(symbols)
+    inner = np.flatnonzero(symbols[seeds])
+    coded = _cut(symbols, seeds[inner], seeds[inner + 1]).dictionary_encode()
+    kinds, spelling = ragged(coded.dictionary, symbols.dtype), np.zeros(len(seeds), np.int32)
+    spelling[inner] = coded.indices.to_numpy() + 1
+    tuples = {
+        "origin": first_kind + 1 + np.arange(len(coded.dictionary)),
+        "left": (kinds.lengths - 1).astype(np.int32),
+        "stretch": coded.dictionary,
+        "copies": np.bincount(spelling)[1:].astype(np.int32),
+    }
+    return spelling, pa.record_batch(tuples), kinds.values[kinds.offsets[1:] - 1]
+
+
 def _extendable(values: np.ndarray, offsets: np.ndarray, left: np.ndarray, induced: np.ndarray, way: int) -> tuple:
     """The tuples whose next longer suffix is of the kind that this sweep induces, and its first symbol."""
-    here, before = values[offsets + left], values[offsets + left - 1]
+    places = offsets + left
+    here, before = values.take(places), values.take(places - 1)
     onward = before > here if way == _UP else before < here
     chosen = np.flatnonzero((left > 0) & (onward | (induced & (before == here))))
-    return chosen, before[chosen]
+    return chosen, before.take(chosen)
 
 
 def _order_by_sources(keys: np.ndarray, sources: np.ndarray, tied: np.ndarray) -> np.ndarray:
@@ -289,15 +318,20 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 def _heads(symbols: np.ndarray, seeds: np.ndarray, depth: int) -> dict:
     """Each seed's first bytes, how many of them lie in its string, and how often its first symbol repeats."""
     heads = sliding_window_view(np.pad(symbols.astype(np.uint8), (0, depth)), depth)[seeds]
-    string_ends, (starts, ends) = np.flatnonzero(symbols == 0), runs(symbols)
-    room = np.minimum(string_ends[np.searchsorted(string_ends, seeds)] - seeds, depth)
+    room, (starts, ends) = np.minimum(_room(symbols, seeds), depth), runs(symbols)
     run = np.minimum(np.repeat(ends, ends - starts)[seeds] - seeds, room)
     head = Ragged(heads.ravel(), depth * np.arange(len(seeds) + 1)).to_binary()
     return {"head": head, "room": room.astype(np.int16), "run": run.astype(np.int16)}
 
 
+def _room(symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The distance from each of the rising positions to the end of its string."""
+    string_ends = np.flatnonzero(symbols == 0)
+    return np.repeat(string_ends, np.diff(np.searchsorted(positions, string_ends, "right"), prepend=0)) - positions
+
+
 def _common_heads(seeds: pa.RecordBatch, previous: pa.RecordBatch | None, depth: int) -> np.ndarray:
-    # The very first seed is the end of a string, and has nothing in common even with itself.
+    # The very first seed is compared with itself. The sweep replaces that value, as for the first of every lane.
     previous = seeds[:1] if previous is None else previous
     heads, room = ragged(seeds["head"]).values.reshape(-1, depth), np.append(previous["room"], seeds["room"])
     differs = np.ones((len(heads), depth + 1), bool)
@@ -307,10 +341,14 @@ def _common_heads(seeds: pa.RecordBatch, previous: pa.RecordBatch | None, depth:
 
 
 def _tuples(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, origins: np.ndarray, **more) -> pa.RecordBatch:
-    stretches = Ragged(symbols, np.array([0, len(symbols)])).slices(starts, ends - starts + 1).to_binary()
+    stretches = _cut(symbols, starts, ends)
     return pa.record_batch({"origin": origins, "left": (ends - starts).astype(np.int32), "stretch": stretches, **more})
 
 
+def _cut(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    return Ragged(symbols, np.array([0, len(symbols)])).slices(starts, ends - starts + 1).to_binary()
+
+
 def _positions(suffixes: pa.RecordBatch) -> np.ndarray:
     return suffixes["origin"].to_numpy() + suffixes["left"].to_numpy()
 

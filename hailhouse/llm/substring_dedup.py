@@ -97,7 +97,7 @@ def _search_shard(passages: Iterable[pa.RecordBatch], width: int, store: SpillSt
             firsts.append(positions[-1])
             yield terminated(text)
 
-    for later in _later_occurrences(sorted_suffixes(chunks(), width, store), width):
+    for later in _later_occurrences(sorted_suffixes(chunks(), width, store, shortest=width), width):
         repeats.push(np.searchsorted(firsts, later, "right") - 1, pa.record_batch({"at": later}))
     for chunk, entries in enumerate(directory.drain(0)):
         for found in repeats.drain(chunk, np.inf):

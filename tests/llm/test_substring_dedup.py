@@ -36,6 +36,22 @@ def test_suffixes_and_common_prefixes_are_exact(tmp_path, alphabet, batch_rows):
         assert_sorts([b"", *strings, b"", b"", *strings[:3], fibonacci[-1]], store, batch_rows)
 
 
+@pytest.mark.parametrize("shortest", [1, 6, 30])
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_leaving_out_short_suffixes_keeps_the_others_exact(tmp_path, shortest, batch_rows):
+    rng = random.Random(7)
+    strings = [b"", b"ab", *(bytes(rng.choices(b"aabc", k=rng.randrange(60))) for _ in range(20))] * 2
+    chunks = (terminated(ragged(pa.array(strings[at : at + 2], pa.binary()))) for at in range(0, len(strings), 2))
+    with SpillStore(f"file:{tmp_path}", 2**20) as store:
+        positions, common = map(np.concatenate, zip(*sorted_suffixes(chunks, 12, store, batch_rows, shortest)))
+    suffixes = [string[at:] for string in strings for at in range(len(string) + 1)]
+    assert {at for at, suffix in enumerate(suffixes) if len(suffix) >= shortest} <= set(positions)
+    assert len(positions) < len(suffixes)
+    assert positions.tolist() == sorted(set(positions), key=lambda at: (suffixes[at], at), reverse=True)
+    heads = [suffixes[at][:12] for at in positions]
+    assert common.tolist() == [0, *(len(commonprefix(pair)) for pair in zip(heads, heads[1:]))]
+
+
 def test_a_text_far_larger_than_memory_is_sorted(tmp_path):
     rng = random.Random(5)
     strings = [bytes(rng.choices(b"abc", k=200)) for _ in range(150)] * 2
