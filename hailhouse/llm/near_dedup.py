@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hailhouse.llm import corpus
 from hailhouse.llm.components import components, to_roots
 from hailhouse.llm.order_minhash import TOLERANCE, Likeness, shingle_sets, shingles, sketch, spanning_links, word_hashes
-from hailhouse.llm.parcels import Topic, look_up, part_count
+from hailhouse.llm.parcels import Inquiry, Topic, look_up, part_count
 from hailhouse.llm.text import Ragged, blocks, sorted_groups
 from hailhouse.sources.scratch import materialize, materialize_with_totals
 
@@ -91,13 +91,11 @@ def _open_pairs(
     """
     involved = texts.join(members.select("doc_id").distinct(), "doc_id").withColumn("root", F.col("doc_id"))
     involved, totals = materialize_with_totals(to_roots(involved, "root", roots), bytes="sum(octet_length(text))")
+    ask = partial(_ask_holders, likeness.shingle_words)
     counted = look_up(
         involved,
         part_count(texts.sparkSession, totals["bytes"] / 2, _SHINGLES_PER_BLOCK),
-        (_HOLDERS, _IS_FOREIGN),
-        partial(_ask_holders, likeness.shingle_words),
-        _in_several_classes,
-        _count_foreign,
+        Inquiry(_HOLDERS, _IS_FOREIGN, ask, _merge_holders, _in_several_classes, _count_foreign),
         "doc_id bigint, root bigint, size bigint, foreign bigint",
     )
     reach = (F.col("foreign") * (1 + 1 / likeness.threshold) - F.col("size")) * (1 + TOLERANCE)
@@ -160,9 +158,8 @@ def _ask_holders(width: int, block: pa.Table) -> tuple[np.ndarray, tuple[pa.Tabl
     return holders, (block, Ragged(index, sets.offsets))
 
 
-def _in_several_classes(questions: np.ndarray) -> np.ndarray:
-    holders, index = _merge_holders(questions)
-    return (holders["lowest"] < holders["highest"])[index]
+def _in_several_classes(holders: np.ndarray) -> np.ndarray:
+    return holders["lowest"] < holders["highest"]
 
 
 def _count_foreign(context: tuple[pa.Table, Ragged], is_foreign: np.ndarray) -> pa.Table:

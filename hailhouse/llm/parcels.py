@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.llm.text import offsets_of, runs, scramble, stable_order
@@ -108,35 +108,85 @@ def deliver(parcels: DataFrame, work: Callable[[Inbox], Iterable[pa.RecordBatch]
     return parcels.groupBy("part").applyInArrow(run, schema)
 
 
-def look_up(
-    rows: DataFrame,
-    parts: int,
-    topics: tuple[Topic, Topic],
-    ask: Callable[[pa.Table], tuple[np.ndarray, Any]],
-    answer: Callable[[np.ndarray], np.ndarray],
-    finish: Callable[[Any, np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Let blocks of documents learn something about their keys that depends on the whole corpus.
-
-    ``ask`` turns a block into one question per distinct ``key``, in key order, and whatever ``finish`` needs.
-    ``answer`` gets the questions of all blocks for a share of the keys. A key in every document so costs one
-    record per block. ``finish`` makes the block's result from its answers.
+class Inquiry(NamedTuple):
+    """What blocks of documents want to learn about their keys, and how the whole corpus answers it.
+
+    ``ask`` turns a block into one ``question`` per distinct ``key``, and whatever ``finish`` needs. ``merge`` joins
+    the questions about each key into one, and also returns where each went. ``answer`` gives the ``reply`` to
+    questions merged from all blocks. ``finish`` makes a block's result from its replies.
     """
-    question, reply = topics
 
-    def questions_of(key, block):
-        questions, _ = ask(block)
-        return pa.table(send(question, key[0].as_py(), questions, part_of(questions["key"], parts)))
+    question: Topic
+    reply: Topic
+    ask: Callable[[pa.Table], tuple[np.ndarray, Any]]
+    merge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+    answer: Callable[[np.ndarray], np.ndarray]
+    finish: Callable[[Any, np.ndarray], pa.Table]
+
+
+class Routes(NamedTuple):
+    """Parts are numbered with ``hops`` digits to the ``base``. Each hop sets one digit to that of a key's own part."""
+
+    base: int
+    hops: int
+
+    @classmethod
+    def between(cls, parts: int, fan_out: int) -> "Routes":
+        """The fewest hops that connect at least that many parts, if none sends to more than ``fan_out`` others."""
+        hops = max(math.ceil(math.log(parts, fan_out)), 1)
+        return cls(min(math.ceil(parts ** (1 / hops)), fan_out), hops)
 
-    def result_of(key, block, parcels):
-        questions, context = ask(block)
-        return finish(context, Inbox(key[0].as_py(), parcels).answers(reply, part_of(questions["key"], parts)))
+    @property
+    def parts(self) -> int:
+        return self.base**self.hops
 
-    by_block = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("block")
-    asked = by_block.applyInArrow(questions_of, PARCEL)
-    answered = deliver(asked, lambda inbox: [inbox.reply(question, reply, answer(inbox.read(question)))])
-    return by_block.cogroup(answered.groupBy("part")).applyInArrow(result_of, schema)
+    def next_parts(self, sender: int, keys: np.ndarray, hop: int) -> np.ndarray:
+        unit = self.base**hop
+        return sender + (part_of(keys, self.parts) // unit % self.base - sender // unit % self.base) * unit
+
+
+def look_up(rows: DataFrame, parts: int, inquiry: Inquiry, schema: str, fan_out: int = 512) -> DataFrame:
+    """Deal the rows by ``doc_id`` into at least ``parts`` blocks, and return what the inquiry makes of each.
+
+    No part exchanges parcels with more than ``fan_out`` others at a hop, so parcels stay full at any corpus size.
+    Questions are merged on the way, so even a key in every document brings no part more than ``fan_out`` records.
+    """
+    routes = Routes.between(parts, fan_out)
+    by_block = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(routes.parts))).groupBy("block")
+    return _round_trip(by_block, inquiry, routes, 0, schema)
+
+
+def _round_trip(senders: GroupedData, inquiry: Inquiry, routes: Routes, hop: int, schema: str) -> DataFrame:
+    """Send each group's questions one hop further. Unless that is the last, the parts there ask on in their turn."""
+
+    def questions_of(key, rows):
+        sender, (questions, _) = key[0].as_py(), inquiry.ask(rows)
+        return pa.table(send(inquiry.question, sender, questions, routes.next_parts(sender, questions["key"], hop)))
+
+    def result_of(key, rows, parcels):
+        inbox, (questions, context) = Inbox(key[0].as_py(), parcels), inquiry.ask(rows)
+        receivers = routes.next_parts(inbox.part, questions["key"], hop)
+        return inquiry.finish(context, inbox.answers(inquiry.reply, receivers))
+
+    def gather(parcels):
+        inbox = Inbox(parcels["part"][0].as_py(), parcels)
+        questions, index = inquiry.merge(inbox.read(inquiry.question))
+        return questions, (inbox, index)
+
+    def pass_back(context, answers):
+        inbox, index = context
+        return pa.table(inbox.reply(inquiry.question, inquiry.reply, answers[index]))
+
+    def settle(parcels):
+        questions, context = gather(parcels)
+        return pass_back(context, inquiry.answer(questions))
+
+    asked = senders.applyInArrow(questions_of, PARCEL).groupBy("part")
+    if hop + 1 < routes.hops:
+        answered = _round_trip(asked, inquiry._replace(ask=gather, finish=pass_back), routes, hop + 1, PARCEL)
+    else:
+        answered = asked.applyInArrow(settle, PARCEL)
+    return senders.cogroup(answered.groupBy("part")).applyInArrow(result_of, schema)
 
 
 def part_count(spark: SparkSession, amount: float, per_part: float) -> int:

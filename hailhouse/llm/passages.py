@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hailhouse.llm.parcels import Topic, look_up, part_count
+from hailhouse.llm.parcels import Inquiry, Topic, look_up, part_count
 from hailhouse.llm.text import ragged, ranges, runs, scramble
 
 _ANCHORS = Topic("anchors", np.dtype([("key", "u8"), ("place", "i8"), ("repeated", "?")]))
@@ -50,10 +50,7 @@ def shared_passages(pieces: DataFrame, total_bytes: int, cutting: Cutting) -> Da
     return look_up(
         pieces.select("doc_id", "start", "text"),
         part_count(pieces.sparkSession, total_bytes / windows_per_segment, _SEGMENTS_PER_BLOCK),
-        (_ANCHORS, _HOMES),
-        partial(_ask, cutting),
-        _homes,
-        partial(_passages, cutting),
+        Inquiry(_ANCHORS, _HOMES, partial(_ask, cutting), _merged, _homes, partial(_passages, cutting)),
         "doc_id bigint, start bigint, home bigint, text binary",
     )
 
@@ -119,9 +116,8 @@ def _merged(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _ANCHORS.records(keys, places, repeated), index
 
 
-def _homes(questions: np.ndarray) -> np.ndarray:
-    anchors, index = _merged(questions)
-    return (anchors["place"] * anchors["repeated"])[index]
+def _homes(anchors: np.ndarray) -> np.ndarray:
+    return anchors["place"] * anchors["repeated"]
 
 
 def _passages(cutting: Cutting, segments: _Segments, homes: np.ndarray) -> pa.Table:
