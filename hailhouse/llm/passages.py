@@ -131,7 +131,8 @@ def _passages(cutting: Cutting, segments: _Segments, homes: np.ndarray) -> pa.Ta
     end = start + np.minimum(np.repeat(windows, cuts) - skipped, most) + cutting.width - 1
 
     block, text = segments.block, ragged(segments.block["text"])
-    data = memoryview(text.values)
+    # Arrow never releases a memoryview that it has read, which would keep every block in the worker.
+    data = text.values.tobytes()
     return pa.table(
         {
             "doc_id": block["doc_id"].take(row),

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hailhouse.llm import corpus
+from hailhouse.llm import corpus, passages
 from hailhouse.llm.induced_sort import sorted_suffixes, terminated
 from hailhouse.llm.spill import SpillStore
 from hailhouse.llm.substring_dedup import remove_repeats
@@ -60,6 +60,17 @@ def test_a_text_far_larger_than_memory_is_sorted(tmp_path):
         assert store.spilled_bytes > 100 * store.memory_bytes
 
 
+def test_a_worker_lets_go_of_each_block_that_it_has_cut():
+    def cut_a_block():
+        cutting, text = passages.Cutting(100, 32, 1000), samples.prose(random.Random(8), 2000).encode()
+        anchors, segments = passages._ask(cutting, pa.table({"doc_id": [1, 2], "start": [0, 0], "text": [text] * 2}))
+        return len(passages._passages(cutting, segments, passages._homes(anchors)))
+
+    before = pa.total_allocated_bytes()
+    assert cut_a_block()
+    assert pa.total_allocated_bytes() <= before
+
+
 def test_realistic_documents(spark, small_city_dir):
     docs = corpus.documents(spark, small_city_dir)
     assert sorted(rows_of(remove_repeats(docs))) == brute_force.without_repeats(samples.texts_by_id(docs), 100)
