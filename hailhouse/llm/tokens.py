@@ -14,8 +14,10 @@ from hailhouse.llm import corpus
 from hailhouse.llm.text import Ragged, between, blocks, offsets_of, ragged, ranges
 
 TOKEN = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+_BLOCK_BYTES = 4 * 2**20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 32 * 2**20
+_JOINED_WORDS, _PHRASES_PER_CALL = 64, 32
+_NO_WORDS = pa.array([], pa.binary())
 
 
 def default_tokenizer_file() -> str:
@@ -46,39 +48,50 @@ class WordEncoder:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = _NO_WORDS
 
     def encode(self, text: Ragged) -> Ragged:
-        edges = _word_edges(text)
-        words = Ragged(text.values, edges).to_binary().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        ids = ragged(pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices), TOKEN)
+        if len(self._known) > _REMEMBERED_WORDS or self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known_ids = _NO_WORDS
+        is_edge, known = _is_word_edge(text.values), len(self._known)
+        is_edge[text.offsets] = True
+        edges = np.flatnonzero(is_edge)
+        # Coded in front of the text, the known words keep their numbers and the new ones follow.
+        words = pa.concat_arrays([self._known, Ragged(text.values, edges).to_binary()]).dictionary_encode()
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids_of(words.dictionary[known:])])
+        self._known = words.dictionary
+        ids = ragged(self._known_ids.take(words.indices[known:]), TOKEN)
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, text.offsets)])
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        (encoding,) = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), ragged(pa.array(spelled)).offsets)
-        data, cuts = ids.tobytes(), (cuts * TOKEN.itemsize).tolist()
-        self._known.update(zip(words, [data[start:end] for start, end in zip(cuts, cuts[1:])]))
+    def _ids_of(self, new: pa.BinaryArray) -> pa.BinaryArray:
+        """The tokenizer is faster on longer strings, so it gets the words joined where no token spans the joint."""
+        words = ragged(_as_text(new))
+        cuts = np.union1d(words.offsets[~_is_word_edge(words.values)[words.offsets]], words.offsets[::_JOINED_WORDS])
+        phrases, ids = Ragged(words.values, cuts).to_binary().view(pa.string()).to_pylist(), [np.empty(0, TOKEN)]
+        for first in range(0, len(phrases), _PHRASES_PER_CALL):
+            some = phrases[first : first + _PHRASES_PER_CALL]
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, TOKEN))
+        ids = np.concatenate(ids)
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)).to_binary()
 
 
-def _word_edges(text: Ragged) -> np.ndarray:
+def _as_text(words: pa.BinaryArray) -> pa.StringArray:
+    """Bytes that are not UTF-8 become the replacement character."""
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in words.to_pylist()])
+
+
+def _is_word_edge(data: np.ndarray) -> np.ndarray:
     """Places that no byte-level token spans: before a blank that leads a letter, and after a word's last letter."""
-    data = text.values
     letter, blank = between(data | 32, "a", "z"), data == ord(" ")
     closes = blank | (data == ord("\n")) | (data == ord(".")) | (data == ord(","))
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[:-2] = blank[:-1] & letter[1:]
     is_edge[1:-1] |= letter[:-1] & closes[1:]
-    is_edge[text.offsets] = True
-    return np.flatnonzero(is_edge)
+    return is_edge
 
 
 def _pieces(
@@ -87,7 +100,7 @@ def _pieces(
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = WordEncoder(tokenizer_file)
-    for block in blocks(batches):
+    for block in blocks(batches, size=_BLOCK_BYTES):
         ids = encoder.encode(ragged(block["text"]))
         totals = ids.lengths + 1
         counts = -(-totals // max_length)

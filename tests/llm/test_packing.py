@@ -39,6 +39,17 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer):
     assert [ids.row(index).tolist() for index in range(len(texts))] == [encoding.ids for encoding in expected]
 
 
+@pytest.mark.parametrize("remembered", [0, 50, 10**6])
+def test_ids_do_not_depend_on_the_words_that_are_remembered(tokenizer, monkeypatch, remembered):
+    monkeypatch.setattr("hailhouse.llm.tokens._REMEMBERED_WORDS", remembered)
+    rng, encoder = random.Random(12), WordEncoder(default_tokenizer_file())
+    prose = [samples.prose(rng, length, "de").encode() for length in (5, 20, 400, 20)]
+    # The last text is corrupted on purpose.
+    for text in (b"", *prose, b"", *prose[::-1], b"caf\xc3 au \xff\xfe lait"):
+        ids = encoder.encode(ragged(pa.array([text])))
+        assert ids.row(0).tolist() == tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
 def test_the_rounded_program_is_near_its_lower_bound_where_best_fit_is_not():
     demand = np.zeros(1025, np.int64)
     demand[260:500] = np.random.default_rng(11).integers(5 * 10**8, 15 * 10**8, 240)
