@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hailhouse.functions.values import is_airport, is_positive
 from hailhouse.operators import graphs
-from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions_unsplit
+from hailhouse.operators.quantiles import discrete_quantile, value_counts, with_positions
 from hailhouse.sources.scratch import materialize
 from hailhouse.warehouse import rules
 
@@ -29,7 +29,7 @@ def travel_times(trips: DataFrame, dim_zone: DataFrame, min_trips: int = 3) -> D
     """The quickest chain of legs between any two zones. A leg is a route's lower median duration."""
     timed = _journeys(trips, dim_zone).where(f"source != target AND {is_positive('trip_time')}")
     legs = materialize(
-        with_positions_unsplit(value_counts(timed, _EDGE, "trip_time"), _EDGE)
+        with_positions(value_counts(timed, _EDGE, "trip_time"), _EDGE)
         .where(F.col("group_size") >= min_trips)
         .groupBy(*_EDGE)
         .agg(discrete_quantile(0.5).alias("length"))
