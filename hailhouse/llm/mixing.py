@@ -6,27 +6,31 @@ so that the expected tokens of every domain and source match their targets in th
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hailhouse.llm import corpus
-from hailhouse.sources.scratch import materialize, materialize_with_totals
+from hailhouse.sources.frames import literal_rows
+from hailhouse.sources.scratch import ScratchTable, materialize, materialize_with_totals
 
 _WORD_BUCKETS = 2**14
+_DOMAINS_PER_PASS = 32
+_SOURCES_PER_TASK = 500_000
 
 
-def tempered_weights(values: DataFrame, power: float = 0.5, most: int = 64) -> dict[str, float]:
-    """Weights for the ``most`` frequent values of a one-column table: their counts to a power, which evens them out."""
+def tempered_weights(values: DataFrame, power: float = 0.5) -> DataFrame:
+    """``name`` and ``weight`` of every value of a one-column table: its count to a power, which evens them out."""
     counts = values.toDF("name").where("name IS NOT NULL").groupBy(F.col("name").cast("string").alias("name")).count()
-    return {name: count**power for name, count in counts.orderBy(F.desc("count"), "name").limit(most).collect()}
+    return counts.select("name", F.pow("count", power).alias("weight"))
 
 
 def mix(
     docs: DataFrame,
     labelled: DataFrame,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str, float],
+    source_weights: Mapping[str, float] | DataFrame,
     budget: float = 1.0,
     max_rate: float = 4.0,
     max_training_docs: int = 10_000,
@@ -35,6 +39,7 @@ def mix(
     """Decide how often each document enters a mixture of ``budget`` times the corpus's tokens, which are its words.
 
     ``docs`` also has ``source``; ``labelled`` has ``doc_id`` and its domain as ``label``. Weights are relative.
+    Those of the sources may be a table of any size, with one row per ``name`` and its ``weight``.
     Returns per document ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` (in the order of ``domain_weights``),
     its ``rate`` from 0 to ``max_rate``, and ``copies``, which is the rate rounded up or down at random.
 
@@ -42,7 +47,7 @@ def mix(
     are approached as closely as can be. A null or empty text has no tokens and equal posteriors. Null and
     repeated ids are settled by ``corpus.identified``. No documents give no rows.
     """
-    if min([budget, *domain_weights.values(), *source_weights.values()]) < 0:
+    if min([budget, *domain_weights.values()]) < 0:
         raise ValueError("the budget and the weights can't be negative")
     docs = corpus.identified(corpus.texts(docs, F.col("source").cast("string")))
     members = domain_posteriors(docs, labelled, list(domain_weights), max_training_docs)
@@ -61,12 +66,31 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: Sequence[st
     """``doc_id``, ``source``, ``n_tokens`` and ``posteriors`` by naive Bayes over hashed words, with equal priors.
 
     The evidence is divided by the root of the length. Words are not independent, and without that every
-    longer text would seem to belong to one domain only.
+    longer text would seem to belong to one domain only. Many domains take several passes over the texts,
+    so that the model which each pass broadcasts stays small.
     """
-    numbers = range(len(domains))
     sample = corpus.labelled_sample(docs, labelled.where(F.col("label").isin(list(domains))), max_docs)
-    counts = _word_buckets(sample, "label").where("bucket IS NOT NULL").groupBy("bucket").agg(
-        F.count("*").alias("pooled"), *(F.count_if(F.col("label") == domains[n]).alias(f"in_{n}") for n in numbers)
+    counts = materialize(_word_buckets(sample, "label").where("bucket IS NOT NULL").groupBy("bucket", "label").count())
+    passes = [
+        materialize(_evidence(docs, counts, domains[first : first + _DOMAINS_PER_PASS])).withColumn("at", F.lit(first))
+        for first in range(0, len(domains) or 1, _DOMAINS_PER_PASS)
+    ]
+    evidence = reduce(DataFrame.union, passes).groupBy("doc_id").agg(
+        F.max("n_tokens").alias("n_tokens"),
+        F.expr("flatten(sort_array(collect_list(struct(at, evidence))).evidence) AS evidence"),
+    )
+    evidence = evidence.withColumn("strongest", F.array_max("evidence"))
+    odds = evidence.withColumn("odds", F.expr("transform(evidence, one -> exp(one - strongest))"))
+    posteriors = "aggregate(odds, 0D, (a, b) -> a + b, total -> transform(odds, one -> one / total)) AS posteriors"
+    return docs.select("doc_id", "source").join(odds.selectExpr("doc_id", "n_tokens", posteriors), "doc_id")
+
+
+def _evidence(docs: DataFrame, counts: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and the ``evidence`` for some domains, from word counts by ``bucket`` and ``label``."""
+    numbers = range(len(domains))
+    counts = counts.groupBy("bucket").agg(
+        F.sum("count").alias("pooled"),
+        *(F.sum(F.when(F.col("label") == domains[n], F.col("count")).otherwise(0)).alias(f"in_{n}") for n in numbers),
     )
 
     def log_lift(number: int) -> Column:
@@ -78,60 +102,86 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: Sequence[st
     # The window and the broadcast both hold one row per bucket.
     model = F.broadcast(materialize(counts.select("bucket", *map(log_lift, numbers))))
     words = _word_buckets(docs, "doc_id").join(model, "bucket", "left")
-    evidence = words.groupBy("doc_id").agg(
+    return words.groupBy("doc_id").agg(
         F.count("bucket").alias("n_tokens"),
         F.array(*(F.expr(f"coalesce(sum(lift_{n}), 0D) / sqrt(count(*))") for n in numbers))
         .cast("array<double>")
         .alias("evidence"),
     )
-    odds = evidence.withColumn("odds", F.expr("transform(evidence, one -> exp(one - array_max(evidence)))"))
-    posteriors = "transform(odds, one -> one / aggregate(odds, 0D, (a, b) -> a + b)) AS posteriors"
-    return docs.select("doc_id", "source").join(odds.selectExpr("doc_id", "n_tokens", posteriors), "doc_id")
 
 
 def fit_rates(
     members: DataFrame,
     domain_weights: Sequence[float],
-    source_weights: Mapping[str, float],
+    source_weights: Mapping[str, float] | DataFrame,
     budget: float,
     max_rate: float,
     tolerance: float = 0.002,
     max_steps: int = 60,
 ) -> DataFrame:
-    """Add each document's ``rate``. A step is one pass without a shuffle, and only the totals leave the executors.
+    """Add each document's ``rate``. The sources' totals stay in a table, which each step joins to the documents.
 
     Steps end once no total moves by more than ``tolerance`` of its group's tokens times the budget.
     """
-    sources = F.lit(list(source_weights)).cast("array<string>")
-    domain_count = len(domain_weights)
-    shares = [f"posteriors[{n}]" for n in range(domain_count)]
-    shares += [f"int(source_number = {n})" for n in range(len(source_weights) + 1)]
-    sums = {f"total_{n}": f"coalesce(sum(rate * n_tokens * {share}), 0D)" for n, share in enumerate(shares)}
-
-    def stored(rows: DataFrame, rate: Column) -> tuple[DataFrame, list[float]]:
-        rows, totals = materialize_with_totals(rows.withColumn("rate", rate), **sums)
-        return rows, [totals[name] for name in sums]
-
-    numbered = members.withColumn("source_number", F.coalesce(F.array_position(sources, F.col("source")), F.lit(0)))
-    rates, supply = stored(numbered, F.lit(1.0))
-    unnamed, *named = supply[domain_count:]
-    targets = [
-        *_divide(budget * (unnamed + sum(named)), domain_weights, supply[:domain_count]),
-        budget * unnamed,
-        *_divide(budget * sum(named), list(source_weights.values()), named),
-    ]
+    sums = {f"total_{n}": f"coalesce(sum(rate * n_tokens * posteriors[{n}]), 0D)" for n in range(len(domain_weights))}
+    members = materialize(members)
+    weights = _weight_table(members.sparkSession, source_weights)
+    # Sources without a weight share the null pool.
+    weighted = members.join(weights, F.col("source") == F.col("pool"), "left")
+    rates = ScratchTable(weighted.drop("weight").withColumn("rate", F.lit(1.0)), **sums)
+    supply = [rates.totals[name] for name in sums]
+    sources, whole = materialize_with_totals(
+        weighted.groupBy(F.col("pool").alias("name"), "weight").agg(F.expr("double(sum(n_tokens)) AS supply")),
+        count="count(*)",
+        tokens="coalesce(sum(supply), 0D)",
+        named="coalesce(sum(if(name IS NULL, 0D, supply)), 0D)",
+        weight="sum(if(supply > 0, weight, 0D))",
+    )
+    targets = _divide(whole["tokens"], domain_weights, supply)
+    share = F.when(F.col("supply") > 0, F.col("weight") / (whole["weight"] or 1))
+    target = F.coalesce(share * whole["named"], "supply").alias("target")
+    pools = ScratchTable(sources.select("name", "supply", target, F.col("supply").alias("expected")))
 
-    expected = supply
+    expected, tasks = supply, whole["count"] // _SOURCES_PER_TASK + 1
     for _ in range(max_steps):
         # With each error weighed by its group's tokens, the curvature is at most 2, and about 1 in most directions.
-        pulls = [2 / 3 * (want - have) / (size or 1) for want, have, size in zip(targets, expected, supply)]
-        by_source = F.lit(pulls[domain_count:])[F.col("source_number")]
-        moved = sum((F.col("posteriors")[n] * pulls[n] for n in range(domain_count)), F.col("rate") + by_source)
-        before = expected
-        rates, expected = stored(rates, F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))))
-        if all(abs(new - old) <= tolerance * budget * size for new, old, size in zip(expected, before, supply)):
+        pulls = [(budget * want - have) / (size or 1) for want, have, size in zip(targets, expected, supply)]
+        by_domain = F.zip_with("posteriors", F.lit(pulls).cast("array<double>"), lambda share, pull: share * pull)
+        by_source = (F.col("target") * budget - F.col("expected")) / F.greatest("supply", F.lit(1.0))
+        moved = F.col("rate") + 2 / 3 * F.aggregate(by_domain, by_source, lambda a, b: a + b)
+        rate = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate))).alias("rate")
+        joined = rates.rows.join(pools.rows, F.expr("pool <=> name"))
+        before, outdated = expected, (rates, pools)
+        rates = ScratchTable(joined.select(*members.columns, "pool", rate), **sums)
+        pools = _recounted(pools.rows, rates.rows, tolerance * budget, tasks)
+        expected = [rates.totals[name] for name in sums]
+        for table in outdated:
+            table.discard()
+        settled = all(abs(new - old) <= tolerance * budget * size for new, old, size in zip(expected, before, supply))
+        if settled and not pools.totals["moving"]:
             break
-    return rates.drop("source_number")
+    return rates.rows.drop("pool")
+
+
+def _weight_table(spark: SparkSession, weights: Mapping[str, float] | DataFrame) -> DataFrame:
+    """Each source that has a ``weight``, as a ``pool`` of its own."""
+    if not isinstance(weights, DataFrame):
+        rows = [(name, float(weight)) for name, weight in weights.items()]
+        weights = literal_rows(spark, rows, {"name": "string", "weight": "double"})
+    weights = weights.selectExpr("string(name) AS pool", "double(weight) AS weight").dropna()
+    weights, found = materialize_with_totals(weights, negative="count_if(weight < 0)")
+    if found["negative"]:
+        raise ValueError("the budget and the weights can't be negative")
+    return weights
+
+
+def _recounted(pools: DataFrame, rates: DataFrame, tolerance: float, tasks: int) -> ScratchTable:
+    """The pools with the tokens now ``expected``, and how many are ``moving`` by over ``tolerance`` of their supply."""
+    drawn = rates.selectExpr("pool AS name", "rate * n_tokens AS expected")
+    known = pools.selectExpr("name", "supply", "target", "expected AS before")
+    both = known.unionByName(drawn, allowMissingColumns=True)
+    totals = both.groupBy("name").agg(*(F.sum(name).alias(name) for name in ("supply", "target", "before", "expected")))
+    return ScratchTable(totals.coalesce(tasks), moving=f"count_if(abs(expected - before) > {tolerance}D * supply)")
 
 
 def _divide(tokens: float, weights: Sequence[float], supply: Sequence[float]) -> list[float]:

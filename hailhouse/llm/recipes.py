@@ -13,8 +13,9 @@ def evened_mixture(docs: DataFrame, labelled: DataFrame, budget: float, max_rate
     Languages are the soft domains. The classifier trusts ``lang`` only on the documents listed in ``labelled``.
     """
     languages = docs.selectExpr("doc_id", "lang AS label").join(labelled.select("doc_id"), "doc_id", "semi")
-    weights = [tempered_weights(docs.select(column)) for column in ("lang", "source")]
-    return mix(docs, languages, *weights, budget=budget, max_rate=max_rate)
+    # Every document has a posterior for each language, so this list is no longer than one row of the result.
+    by_language = dict(tempered_weights(docs.select("lang")).orderBy(F.desc("weight"), "name").collect())
+    return mix(docs, languages, by_language, tempered_weights(docs.select("source")), budget=budget, max_rate=max_rate)
 
 
 def checksummed_pieces(docs: DataFrame) -> DataFrame:

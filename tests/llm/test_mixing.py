@@ -46,6 +46,28 @@ def test_soft_members_get_the_rates_that_solve_the_system_or_else_the_nearest_al
     assert rates([1, 0]) == pytest.approx([1.8, 0.0], abs=0.01)
 
 
+def test_each_of_many_sources_gets_its_own_target(spark):
+    sources = ["large"] * 199 + [f"small-{n}" for n in range(199)] * 2
+    docs = samples.documents(spark, [(n, "three equal words", "en", source) for n, source in enumerate(sources)])
+    mixture = evened_mixture(docs, samples.labels(spark, [(0, 1)]), budget=1.0, max_rate=4.0)
+    per_weight = len(sources) / (199**0.5 + 199 * 2**0.5)
+    wanted = {source: per_weight / count**0.5 for source, count in Counter(sources).items()}
+    assert dict(rows_of(mixture.select("source", "rate"))) == pytest.approx(wanted, rel=0.01)
+
+
+def test_each_of_many_languages_gets_its_own_target(spark):
+    # The languages are made up for the test. Each has five words of its own.
+    counts = {f"lang-{n:02d}": 4 if n < 35 else 1 for n in range(70)}
+    languages = list(Counter(counts).elements())
+    texts = {lang: " ".join(f"{lang}-{n % 5}" for n in range(100)) for lang in counts}
+    docs = samples.documents(spark, [(n, texts[lang], lang, "web") for n, lang in enumerate(languages)])
+    mixture = evened_mixture(docs, docs, budget=1.0, max_rate=4.0).collect()
+    assert len(mixture) == len(languages)
+    for row in mixture:
+        assert row.posteriors == pytest.approx([float(lang == languages[row.doc_id]) for lang in counts], abs=1e-6)
+        assert row.rate == pytest.approx(175 / 105 / counts[languages[row.doc_id]] ** 0.5, rel=0.01)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, odd_texts, no_docs):
     labelled, docs = samples.labels(spark, [(4, 1), (6, None), (7, 0), (None, 1)]), corpus.identified(odd_docs)
     mixture = evened_mixture(docs, labelled, budget=1.0, max_rate=3.0)
