@@ -37,9 +37,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words with sources and languages evened out. No document is drawn twice, so no copies return."""
+    """Draw as many words as evened-out sources and languages allow. No document comes twice, so no copies return."""
     docs = corpus.identified(docs)
-    return resample(docs, evened_mixture(docs, corpus.labels(spark, sf_dir, "quality"), budget=0.5, max_rate=1.0))
+    return resample(docs, evened_mixture(docs, corpus.labels(spark, sf_dir, "quality"), budget=None, max_rate=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def mix(
     labelled: DataFrame,
     domain_weights: Mapping[str, float],
     source_weights: Mapping[str, float] | DataFrame,
-    budget: float = 1.0,
+    budget: float | None = 1.0,
     max_rate: float = 4.0,
     max_training_docs: int = 10_000,
     seed: int = 0,
@@ -43,11 +43,14 @@ def mix(
     Returns per document ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` (in the order of ``domain_weights``),
     its ``rate`` from 0 to ``max_rate``, and ``copies``, which is the rate rounded up or down at random.
 
+    A ``budget`` of None is the largest at which no source or domain must give over ``max_rate`` times its tokens.
+    The group that is scarcest for its target so sets the size of the whole mixture.
+
     Sources that are null or have no weight keep their present share together. Targets that can't all be met
     are approached as closely as can be. A null or empty text has no tokens and equal posteriors. Null and
     repeated ids are settled by ``corpus.identified``. No documents give no rows.
     """
-    if min([budget, *domain_weights.values()]) < 0:
+    if min([budget or 0, *domain_weights.values()]) < 0:
         raise ValueError("the budget and the weights can't be negative")
     docs = corpus.identified(corpus.texts(docs, F.col("source").cast("string")))
     members = domain_posteriors(docs, labelled, list(domain_weights), max_training_docs)
@@ -114,7 +117,7 @@ def fit_rates(
     members: DataFrame,
     domain_weights: Sequence[float],
     source_weights: Mapping[str, float] | DataFrame,
-    budget: float,
+    budget: float | None,
     max_rate: float,
     tolerance: float = 0.002,
     max_steps: int = 60,
@@ -140,7 +143,10 @@ def fit_rates(
     targets = _divide(whole["tokens"], domain_weights, supply)
     share = F.when(F.col("supply") > 0, F.col("weight") / (whole["weight"] or 1))
     target = F.coalesce(share * whole["named"], "supply").alias("target")
-    pools = ScratchTable(sources.select("name", "supply", target, F.col("supply").alias("expected")))
+    sources = sources.select("name", "supply", target, F.col("supply").alias("expected"))
+    pools = ScratchTable(sources, cover="coalesce(min(try_divide(supply, target)), 1D)")
+    if budget is None:
+        budget = max_rate * min([pools.totals["cover"], *(size / want for size, want in zip(supply, targets) if want)])
 
     expected, tasks = supply, whole["count"] // _SOURCES_PER_TASK + 1
     for _ in range(max_steps):

@@ -7,7 +7,7 @@ from hailhouse.llm.mixing import mix, tempered_weights
 from hailhouse.llm.tokens import default_tokenizer_file, token_pieces
 
 
-def evened_mixture(docs: DataFrame, labelled: DataFrame, budget: float, max_rate: float) -> DataFrame:
+def evened_mixture(docs: DataFrame, labelled: DataFrame, budget: float | None, max_rate: float) -> DataFrame:
     """A mixture that weighs each source and language by the square root of its number of documents.
 
     Languages are the soft domains. The classifier trusts ``lang`` only on the documents listed in ``labelled``.

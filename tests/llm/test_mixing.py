@@ -68,6 +68,15 @@ def test_each_of_many_languages_gets_its_own_target(spark):
         assert row.rate == pytest.approx(175 / 105 / counts[languages[row.doc_id]] ** 0.5, rel=0.01)
 
 
+@pytest.mark.parametrize("scarce", [("en", "books"), ("de", "web")], ids=["source", "language"])
+def test_without_a_budget_the_scarcest_group_with_any_words_is_drawn_whole(spark, scarce):
+    kinds = [scarce] * 20 + [("en", "web")] * 80
+    rows = [(n, f"{lang} " * 100, lang, source) for n, (lang, source) in enumerate(kinds)]
+    docs = samples.documents(spark, [*rows, (100, "", None, "wordless")])
+    rates = dict(rows_of(evened_mixture(docs, docs, budget=None, max_rate=1.0).select("doc_id", "rate")))
+    assert [rates[n] for n in range(100)] == pytest.approx([1.0] * 20 + [0.5] * 80, abs=0.01)
+
+
 def test_odd_rows_and_no_rows(spark, odd_docs, odd_texts, no_docs):
     labelled, docs = samples.labels(spark, [(4, 1), (6, None), (7, 0), (None, 1)]), corpus.identified(odd_docs)
     mixture = evened_mixture(docs, labelled, budget=1.0, max_rate=3.0)

@@ -58,6 +58,12 @@ def test_each_stage_removes_what_it_is_for_although_tasks_fail(spark, corpus_fol
     assert packed == mixed
 
 
+def test_mixing_keeps_all_of_a_corpus_that_meets_its_targets(spark, corpus_folder):
+    docs = samples.documents(spark, [(n, "three equal words", "en", "web" if n % 2 else "books") for n in range(100)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, corpus_folder(docs, [(0, 1)]))
+    assert sorted(rows_of(mixed.select("doc_id"))) == list(zip(range(100)))
+
+
 def test_odd_rows_pass_all_stages_with_their_columns(spark, odd_docs, odd_texts, corpus_folder):
     folder = corpus_folder(odd_docs, [(4, 1), (6, 1), (7, None), (None, 0)])
     selected, distinct, unlike, mixed, packed = ids_after_each_stage(spark, odd_docs, folder)
