@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 
 from hailhouse.llm import corpus
 from hailhouse.llm.components import components, to_roots
+from hailhouse.llm.lookup import Inquiry, look_up
 from hailhouse.llm.order_minhash import TOLERANCE, Likeness, shingle_sets, shingles, sketch, spanning_links, word_hashes
-from hailhouse.llm.parcels import Inquiry, Topic, look_up, part_count
+from hailhouse.llm.parcels import part_count
 from hailhouse.llm.text import Ragged, blocks, sorted_groups
 from hailhouse.sources.scratch import materialize, materialize_with_totals
 
 # A short text counts as this many words, which also bounds the number of texts in a cell.
 _LEAST_LOAD = 1000
 _SHINGLES_PER_BLOCK = 500_000
-_HOLDERS = Topic("holders", np.dtype([("key", "u8"), ("lowest", "i8"), ("highest", "i8")]))
-_IS_FOREIGN = Topic("is_foreign", np.dtype(bool))
+_IN_SEVERAL_CLASSES = "int(min(lowest) < max(highest))"
 
 
 def find_near_copies(docs: DataFrame, likeness: Likeness = Likeness(), cell_words: int = 250_000) -> DataFrame:
@@ -95,7 +95,7 @@ def _open_pairs(
     counted = look_up(
         involved,
         part_count(texts.sparkSession, totals["bytes"] / 2, _SHINGLES_PER_BLOCK),
-        Inquiry(_HOLDERS, _IS_FOREIGN, ask, _merge_holders, _in_several_classes, _count_foreign),
+        Inquiry("key bigint, lowest bigint, highest bigint", ask, _IN_SEVERAL_CLASSES, _count_foreign),
         "doc_id bigint, root bigint, size bigint, foreign bigint",
     )
     reach = (F.col("foreign") * (1 + 1 / likeness.threshold) - F.col("size")) * (1 + TOLERANCE)
@@ -154,24 +154,20 @@ def _sketches(likeness: Likeness, batches: Iterable[pa.RecordBatch]) -> Iterator
 def _ask_holders(width: int, block: pa.Table) -> tuple[np.ndarray, tuple[pa.Table, Ragged]]:
     sets = shingle_sets(word_hashes(block["text"]), width)
     roots = block["root"].to_numpy()[sets.owners()]
-    holders, index = _merge_holders(_HOLDERS.records(sets.values, roots, roots))
+    holders, index = _merge_holders(sets.values.view(np.int64), roots)
     return holders, (block, Ragged(index, sets.offsets))
 
 
-def _in_several_classes(holders: np.ndarray) -> np.ndarray:
-    return holders["lowest"] < holders["highest"]
-
-
 def _count_foreign(context: tuple[pa.Table, Ragged], is_foreign: np.ndarray) -> pa.Table:
     block, sets = context
     foreign = sets.sums(is_foreign[sets.values])
     return pa.table({"doc_id": block["doc_id"], "root": block["root"], "size": sets.lengths, "foreign": foreign})
 
 
-def _merge_holders(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest class that holds each distinct shingle, and each record's place among those."""
-    keys, index = np.unique(records["key"], return_inverse=True)
+def _merge_holders(hashes: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest class that holds each distinct shingle, and each shingle's place among those."""
+    keys, index = np.unique(hashes, return_inverse=True)
     lowest, highest = np.full(len(keys), 2**63 - 1), np.full(len(keys), -(2**63))
-    np.minimum.at(lowest, index, records["lowest"])
-    np.maximum.at(highest, index, records["highest"])
-    return _HOLDERS.records(keys, lowest, highest), index
+    np.minimum.at(lowest, index, roots)
+    np.maximum.at(highest, index, roots)
+    return np.rec.fromarrays([keys, lowest, highest], names="key,lowest,highest"), index

@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hailhouse.llm.parcels import Inquiry, Topic, look_up, part_count
+from hailhouse.llm.lookup import Inquiry, look_up
+from hailhouse.llm.parcels import part_count
 from hailhouse.llm.text import ragged, ranges, runs, scramble
 
-_ANCHORS = Topic("anchors", np.dtype([("key", "u8"), ("place", "i8"), ("repeated", "?")]))
-_HOMES = Topic("homes", np.dtype("i8"))
+_ANCHOR = "key bigint, place bigint, repeated boolean"
+_HOME = "if(count(*) > 1 OR any(repeated), min(place), 0L)"
 _SEGMENTS_PER_BLOCK = 125_000
 _WINDOWS_AT_ONCE = 2**15
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -50,7 +51,7 @@ def shared_passages(pieces: DataFrame, total_bytes: int, cutting: Cutting) -> Da
     return look_up(
         pieces.select("doc_id", "start", "text"),
         part_count(pieces.sparkSession, total_bytes / windows_per_segment, _SEGMENTS_PER_BLOCK),
-        Inquiry(_ANCHORS, _HOMES, partial(_ask, cutting), _merged, _homes, partial(_passages, cutting)),
+        Inquiry(_ANCHOR, partial(_ask, cutting), _HOME, partial(_passages, cutting)),
         "doc_id bigint, start bigint, home bigint, text binary",
     )
 
@@ -69,7 +70,7 @@ def _ask(cutting: Cutting, block: pa.Table) -> tuple[np.ndarray, _Segments]:
     first_place = (scramble(block["doc_id"].to_numpy()) >> np.uint64(2)).view(np.int64) + 1
     place = first_place[row] + in_document // cutting.place
     keys = anchors[np.searchsorted(changes, start, "right") - 1]
-    questions, index = _merged(_ANCHORS.records(keys, place, np.zeros(len(keys), bool)))
+    questions, index = _merged(keys.view(np.int64), place)
     return questions, _Segments(block, row, start, end, index)
 
 
@@ -107,17 +108,12 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
         hashes, span = hashes[:-step] * _FACTOR + hashes[step:], span + step
 
 
-def _merged(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct anchor with its first place and whether it is repeated, and each record's index among those."""
-    keys, index, counts = np.unique(anchors["key"], return_inverse=True, return_counts=True)
-    places, repeated = np.full(len(keys), 2**63 - 1), counts > 1
-    np.minimum.at(places, index, anchors["place"])
-    repeated[index[anchors["repeated"]]] = True
-    return _ANCHORS.records(keys, places, repeated), index
-
-
-def _homes(anchors: np.ndarray) -> np.ndarray:
-    return anchors["place"] * anchors["repeated"]
+def _merged(anchors: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct anchor with its first place and whether it is repeated, and each anchor's index among those."""
+    keys, index, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    firsts = np.full(len(keys), 2**63 - 1)
+    np.minimum.at(firsts, index, places)
+    return np.rec.fromarrays([keys, firsts, counts > 1], names="key,place,repeated"), index
 
 
 def _passages(cutting: Cutting, segments: _Segments, homes: np.ndarray) -> pa.Table:

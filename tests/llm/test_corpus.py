@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hailhouse.llm import corpus
-from hailhouse.llm.parcels import Inbox, Inquiry, Routes, Topic, look_up, part_of, send
+from hailhouse.llm.lookup import Inquiry, look_up
+from hailhouse.llm.parcels import Inbox, Topic, send
 from hailhouse.llm.running import with_total_before
 from hailhouse.llm.spill import SpillQueue, SpillStore
 from tests.comparing import assert_same_rows, rows_of
@@ -55,35 +56,18 @@ def test_answers_come_back_in_the_order_of_the_questions():
     assert Inbox(77, replies).answers(answer, numbers % 4).tolist() == (numbers / 2).tolist()
 
 
-@pytest.mark.parametrize("parts", [1, 512, 513, 40_000_000])
-def test_every_key_reaches_its_part_and_no_sender_addresses_many(parts):
-    routes, keys = Routes.between(parts, 512), np.arange(20_000, dtype=np.uint64)
-    assert parts <= routes.parts < 1.1 * parts + 1
-    reached = np.random.default_rng(2).integers(0, routes.parts, len(keys))
-    for hop in range(routes.hops):
-        assert len(np.unique(routes.next_parts(int(reached[0]), keys, hop))) <= 512
-        reached = routes.next_parts(reached, keys, hop)
-    assert reached.tolist() == part_of(keys, routes.parts).tolist()
-
-
-@pytest.mark.parametrize("fan_out", [2, 3, 8])
-def test_rows_learn_how_common_their_key_is_over_any_number_of_hops(spark, fan_out):
-    tally = Topic("tally", np.dtype([("key", "u8"), ("count", "i8")]))
-
-    def merge(records):
-        keys, index = np.unique(records["key"], return_inverse=True)
-        return tally.records(keys, np.bincount(index, records["count"])), index
-
+@pytest.mark.parametrize("parts", [1, 8, 513])
+def test_rows_learn_how_common_their_key_is_over_any_number_of_blocks(spark, parts):
     def ask(block):
-        questions, index = merge(tally.records(block["key"].to_numpy(), np.ones(len(block))))
-        return questions, (block["doc_id"], index)
+        keys, index, counts = np.unique(block["key"].to_numpy(), return_inverse=True, return_counts=True)
+        return np.rec.fromarrays([keys, counts], names="key,count"), (block["doc_id"], index)
 
     def finish(context, counts):
         return pa.table({"doc_id": context[0], "count": counts[context[1]]})
 
     rows = spark.range(600).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id * id % 101) AS key")
-    inquiry = Inquiry(tally, Topic("count", np.dtype("i8")), ask, merge, lambda merged: merged["count"], finish)
-    found = look_up(rows, 8, inquiry, "doc_id bigint, count bigint", fan_out)
+    inquiry = Inquiry("key bigint, count bigint", ask, "sum(count)", finish)
+    found = look_up(rows, parts, inquiry, "doc_id bigint, count bigint")
     assert_same_rows(found, rows.join(rows.groupBy("key").count(), "key").select("doc_id", "count"))
 
 

@@ -64,7 +64,7 @@ def test_a_worker_lets_go_of_each_block_that_it_has_cut():
     def cut_a_block():
         cutting, text = passages.Cutting(100, 32, 1000), samples.prose(random.Random(8), 2000).encode()
         anchors, segments = passages._ask(cutting, pa.table({"doc_id": [1, 2], "start": [0, 0], "text": [text] * 2}))
-        return len(passages._passages(cutting, segments, passages._homes(anchors)))
+        return len(passages._passages(cutting, segments, anchors["place"] * anchors["repeated"]))
 
     before = pa.total_allocated_bytes()
     assert cut_a_block()
