@@ -23,10 +23,6 @@ class FileSystem:
         """The matching paths in name order."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
 
-    def sizes(self, pattern: str) -> list[int]:
-        """The bytes of each matching file."""
-        return [status.getLen() for status in self._fs.globStatus(self._path(pattern)) or []]
-
     def last_match(self, pattern: str) -> str | None:
         """The matching path whose name sorts last."""
         matches = self._fs.globStatus(self._path(pattern))

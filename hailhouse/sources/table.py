@@ -13,7 +13,7 @@ import json
 import math
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailhouse.schemas import Schema, ddl
-from hailhouse.session import default_setting, shuffle_partitions
+from hailhouse.session import shuffle_partitions
 from hailhouse.sources import catalog
 from hailhouse.sources.filesystem import FileSystem
 from hailhouse.sources.frames import conform, literal_rows
@@ -35,7 +35,6 @@ _MIN_SLOTS = 200
 _SALTS = 8
 
 TARGET_FILE_BYTES = 128 * 2**20
-_MERGES_PER_JOB = 200
 # The newest version is found by listing the pages and then just the last one.
 _VERSIONS_PER_PAGE = 1000
 
@@ -166,12 +165,9 @@ class Table:
         current = self.version()
         self._commit(current, _in_partitions(current.folders, partitions), self._write(rows, into), notes)
 
-    def merge_folders(self, merges: Sequence[Merge], notes: dict | None = None) -> None:
-        """Replace the merges' folders with their rows, in one job and one step."""
-        # Otherwise Spark runs a union of single partitions as one task.
-        with default_setting(self.spark, "spark.sql.unionOutputPartitioning", "false"):
-            added = self._write(reduce(DataFrame.union, (merge.rows for merge in merges)))
-        self._commit(self.version(), [folder for merge in merges for folder in merge.folders], added, notes)
+    def merge_folders(self, merge: Merge, notes: dict | None = None) -> None:
+        """Replace the merge's folders with its rows, in one step."""
+        self._commit(self.version(), merge.folders, self._write(merge.rows), notes)
 
     def drop_partitions(self, partitions: Iterable, notes: dict | None = None) -> None:
         """Empty the given partitions. No file is read or written for it."""
@@ -189,36 +185,34 @@ class Table:
     def compact(self) -> int:
         """Rewrite each partition that several writes have added to as one, and return their number.
 
-        Of a table without partitions, it is the groups of small files that are rewritten and counted.
+        Of a table without partitions, it is the folders of small files that are rewritten and counted.
         """
         if not self.spec.partitioning:
-            batches = list(self.small_file_merges(TARGET_FILE_BYTES))
-            for merges in batches:
-                self.merge_folders(merges)
-            return sum(map(len, batches))
+            if merge := self.small_file_merge(TARGET_FILE_BYTES):
+                self.merge_folders(merge)
+            return len(merge.folders) if merge else 0
         writes = Counter(map(partition_of, self.version().folders))
         scattered = [partition for partition, count in writes.items() if count > 1]
         if scattered:
             self.replace_partitions(self.read(scattered), scattered)
         return len(scattered)
 
-    def small_file_merges(self, target_bytes: int) -> Iterator[list[Merge]]:
-        """Batches of merges: of folders that together fit one file, and of a larger one that has only small files."""
-        groups: list[tuple[list[str], list[int]]] = []
-        sizes = {folder: self._files.sizes(f"{self.data_path}/{folder}/*.parquet") for folder in self.version().folders}
-        for folder in sorted(sizes, key=lambda folder: sum(sizes[folder])):
-            if not groups or sum(groups[-1][1]) + sum(sizes[folder]) > target_bytes:
-                groups.append(([], []))
-            groups[-1][0].append(folder)
-            groups[-1][1].extend(sizes[folder])
-        wanted = [
-            (folders, math.ceil(sum(files) / target_bytes))
-            for folders, files in groups
-            if len(files) > 1 and (sum(files) <= target_bytes or max(files) < target_bytes / 2)
-        ]
-        for first in range(0, len(wanted), _MERGES_PER_JOB):
-            batch = wanted[first : first + _MERGES_PER_JOB]
-            yield [Merge(folders, self._scan(folders).coalesce(files)) for folders, files in batch]
+    def small_file_merge(self, target_bytes: int) -> Merge | None:
+        """The merge of all folders that have no file over half of ``target_bytes``, if it leaves fewer files."""
+        folders = self.version().folders
+        if not folders:
+            return None
+        files = self._scan(folders).select("_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = files.groupBy(F.regexp_extract("file_path", ".*/(write_id=.*)/", 1).alias("folder")).agg(
+            F.sum("file_size").alias("bytes"), (F.max("file_size") > target_bytes / 2).alias("large")
+        )
+        large, total = sizes.selectExpr("collect_list(if(large, folder, NULL))", "sum(if(large, 0, bytes))").first()
+        small, wanted = sorted(set(folders).difference(large)), math.ceil((total or 1) / target_bytes)
+        rows = self._scan(small)
+        if len(rows.inputFiles()) <= wanted:
+            return None
+        # A rebalance would size its partitions by shuffled bytes rather than by those of the files.
+        return Merge(small, rows.repartitionByRange(wanted, "_metadata.file_path", "_metadata.row_index"))
 
     def add_notes(self, notes: dict) -> None:
         self._commit(self.version(), [], [], notes)

@@ -75,14 +75,12 @@ class StagedLoads:
         return removed
 
     def merge_small_files(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Merge small files across loads into files of up to ``target_bytes``. No row changes."""
-        for merges in self.table.small_file_merges(target_bytes):
-            by_folder, moved = self._by_folder(), []
+        """Merge small files across loads into files of about ``target_bytes``. No row changes."""
+        if merge := self.table.small_file_merge(target_bytes):
+            by_folder, merged = self._by_folder(), _new_folder()
             shared = {folder: loads for folder, loads in by_folder.items() if loads != [folder]}
-            for merge in merges:
-                folder = _new_folder()
-                shared[folder] = sorted({key for old in merge.folders for key in by_folder[partition_of(old)]})
-                moved.append(merge._replace(rows=merge.rows.withColumn("folder", F.lit(folder))))
+            shared[merged] = sorted({key for old in merge.folders for key in by_folder[partition_of(old)]})
+            moved = merge._replace(rows=merge.rows.withColumn("folder", F.lit(merged)))
             self.table.merge_folders(moved, {"shared": shared})
 
     def _by_folder(self) -> dict[str, list[str]]:

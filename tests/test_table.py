@@ -88,12 +88,22 @@ def test_each_group_of_small_files_becomes_a_file_of_its_own(warehouse, rows):
     for number in range(6):
         table.append(rows((number, "a")).coalesce(1))
     size = max(Path(urlparse(file).path).stat().st_size for file in table.read().inputFiles())
-    for merges in table.small_file_merges(target_bytes=2 * size):
-        table.merge_folders(merges)
+    table.merge_folders(table.small_file_merge(target_bytes=2 * size))
     assert len(table.read().inputFiles()) == 3
     assert_same_rows(table.read().select("id"), zip(range(6)))
 
 
+def test_small_files_are_split_where_that_leaves_fewer(warehouse, rows, monkeypatch):
+    table = warehouse[replace(PLAIN, appendable=True)]
+    for number in range(5):
+        table.append(rows((2 * number, "a"), (2 * number + 1, "a")).coalesce(1))
+    size = max(Path(urlparse(file).path).stat().st_size for file in table.read().inputFiles())
+    monkeypatch.setattr("hailhouse.sources.table.TARGET_FILE_BYTES", int(2.6 * size))
+    table.compact()
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read().select("id"), zip(range(10)))
+
+
 @pytest.mark.parametrize("spec", [PLAIN, BY_TENS], ids=lambda spec: spec.name)
 def test_sql_sees_only_what_is_published(spark, warehouse, rows, spec):
     table = warehouse[spec]
